@@ -14,12 +14,13 @@ def latest_accounts(users: DataFrame) -> DataFrame:
 
     An aggregate, unlike a ranking window, reduces a much-repeated uuid before the shuffle.
     """
+    valid_time = F.when(is_valid_time("created_at"), F.col("created_at"))
     return (
         users.where("uuid IS NOT NULL")
         .groupBy("uuid")
         .agg(
             F.expr("max_by(struct(id, reg_platform, status, mobile, email), id) AS latest"),
-            F.min(F.when(is_valid_time("created_at"), F.col("created_at"))).alias("first_created_at"),
+            F.min(valid_time).alias("first_created_at"),
             F.expr("count(*) AS row_count"),
             F.expr("count(DISTINCT reg_platform) AS channel_count"),
         )

@@ -64,11 +64,12 @@ class ContactRegister:
         self._table.merge(first_seen, {"first_day": "least(old.first_day, new.first_day)"})
 
     def figures(self, as_of: date) -> DataFrame:
-        """Per device type, the contacts registered before ``as_of``, all contacts and the growth."""
+        """Per device type: the contacts from before ``as_of``, all contacts, and the growth."""
         counts = (F.count_if(F.col("first_day") < as_of).alias("prev"), F.count("*").alias("curr"))
         return with_growth(self.read().groupBy("device_type").agg(*counts))
 
 
 def user_device_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active account's platforms and contact key, with unnamed codes shown as Unknown."""
-    return account_contacts(read_table(spark, data_dir, USERS), read_table(spark, data_dir, DEVICES))
+    users, devices = read_table(spark, data_dir, USERS), read_table(spark, data_dir, DEVICES)
+    return account_contacts(users, devices)

@@ -49,7 +49,8 @@ def overlaps(
     )
     shared_with_itself = F.max("shared").over(Window.partitionBy("type_b"))
     return (
-        matrix.select("type_a", "type_b", "contacts_a", shared_with_itself.alias("contacts_b"), "shared")
+        matrix.withColumn("contacts_b", shared_with_itself)
+        .select("type_a", "type_b", "contacts_a", "contacts_b", "shared")
         .where("type_a < type_b AND contacts_b > 0")
         .withColumn("jaccard", F.expr("shared / (contacts_a + contacts_b - shared)"))
     )

@@ -1,6 +1,6 @@
 """The counter jobs as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from daymark.cross_check import COUNTERS, INTEGER_VALUE, JSON_OBJECT, READINGS, json_entries
+from daymark.cross_check import COUNTERS, GROWTH, INTEGER_VALUE, JSON_OBJECT, READINGS, json_entries
 
 READINGS_SQL = f"SELECT * FROM {READINGS}"
 
@@ -32,3 +32,13 @@ DAILY_GAINS_SQL = f"""
     SELECT d.platform, day AS record_date, downloads, day != h.record_date AS carried,
            downloads - lag(downloads) OVER (PARTITION BY d.platform ORDER BY day) AS gain
     FROM days d ASOF JOIN highest h ON d.platform = h.platform AND day >= h.record_date"""
+
+COLLECTOR_LAG_SQL = f"""
+    WITH own AS (
+        SELECT meta_id, platform, max(downloads) AS curr,
+               max(max(downloads)) OVER (PARTITION BY platform) AS prev
+        FROM {READINGS} WHERE record_date = '2024-03-10' AND downloads IS NOT NULL
+        GROUP BY meta_id, platform)
+    SELECT meta_id, count(*) AS platforms, count(*) FILTER (curr < prev) AS behind,
+           min(growth_pct) FILTER (prev > 0) AS worst_gap_pct
+    FROM (SELECT *, {GROWTH} FROM own) GROUP BY meta_id"""

@@ -23,7 +23,8 @@ def with_problems(counters: DataFrame) -> DataFrame:
     def is_bad(entry: Column) -> Column:
         return entry["value"].isNotNull() & integer_value(entry["value"]).isNull()
 
-    problem = "CASE WHEN bad_keys IS NULL THEN 'not_object' WHEN size(bad_keys) > 0 THEN 'bad_value' END"
+    problem = """CASE WHEN bad_keys IS NULL THEN 'not_object'
+                      WHEN size(bad_keys) > 0 THEN 'bad_value' END"""
     return (
         with_entries(counters, "meta_value")
         .withColumn("bad_keys", F.sort_array(F.filter("entries", is_bad)["key"]))

@@ -8,13 +8,15 @@ standard JSON object, and a value if it is neither null nor a 64-bit integer.
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.defaults import DOWNLOADS_ROW, UNREPORTED_PLATFORMS
 from daymark.functions.days import utc_date
 from daymark.functions.json_values import integer_value
 from daymark.operators.json_objects import explode_entries
+from daymark.operators.tally import Tally
+from daymark.sinks.history import clustered_by_day
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import SNAPSHOTS, read_table
@@ -39,7 +41,7 @@ def is_reported(excluded: Collection[str] = UNREPORTED_PLATFORMS) -> Column:
 
 
 def readings(
-    snapshots: DataFrame, row_name: str = DOWNLOADS_ROW, skipped: Observation | None = None
+    snapshots: DataFrame, row_name: str = DOWNLOADS_ROW, skipped: Tally | None = None
 ) -> DataFrame:
     """One row per sound reading, adding ``record_date``, ``platform`` and ``downloads``.
 
@@ -47,8 +49,8 @@ def readings(
     """
     entries = _entries(snapshots, row_name)
     if skipped is not None:
-        entries = entries.observe(
-            skipped,
+        entries = skipped.watch(
+            entries,
             F.expr("count_if(NOT is_object) AS texts"),
             F.expr(f"count_if({_BAD_VALUE}) AS values"),
         )
@@ -75,21 +77,25 @@ def daily_highest(sound_readings: DataFrame) -> DataFrame:
     )
 
 
-def log_skipped(skipped: Observation) -> None:
+def log_skipped(skipped: Tally) -> None:
     """Log what ``readings`` skipped. Call it after the action that read them."""
-    counts = skipped.get
+    counts = skipped.result()
     log.log(
         logging.WARNING if any(counts.values()) else logging.INFO,
         "skipped %d damaged counter texts and %d damaged values",
-        counts.get("texts", 0),
-        counts.get("values", 0),
+        counts["texts"],
+        counts["values"],
     )
 
 
 def write_readings(snapshots: DataFrame, folder: str, row_name: str = DOWNLOADS_ROW) -> DataFrame:
-    """Store all sound readings as a table partitioned by ``record_date``, and return it."""
-    skipped = Observation()
-    rows = readings(snapshots, row_name, skipped).select(
+    """Store all sound readings as a table partitioned by ``record_date``, and return it.
+
+    The counters are brought together by day as texts, which are smaller than their readings.
+    """
+    skipped = Tally()
+    by_day = clustered_by_day(counter_rows(snapshots, row_name))
+    rows = readings(by_day, row_name, skipped).select(
         "meta_id", "modified_at", "record_date", "platform", "downloads"
     )
     table = save(rows, folder, partition_by="record_date")

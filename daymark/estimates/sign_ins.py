@@ -16,7 +16,7 @@ PERCENTILES = (50, 90, 99)
 RANK_ACCURACY = 2000
 
 # The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
-MERGE_GROUPS = 256
+MERGE_GROUPS = 128
 
 
 def activation_quantiles(users: DataFrame, devices: DataFrame) -> DataFrame:
@@ -39,28 +39,25 @@ def activation_quantiles(users: DataFrame, devices: DataFrame) -> DataFrame:
 def heavy_accounts(devices: DataFrame, share: float = 0.002) -> DataFrame:
     """Every account with at least ``share`` of all sign-ins, and none with less than half of that.
 
-    One pass fills frequent-items sketches; no id is shuffled. A sketch that tracks m items is off
-    by less than 3 / m of the rows. With m = 16 / share that is under a quarter of ``share``, so a
-    cut at three quarters of it separates the two cases.
+    One pass fills frequent-items sketches; no row is shuffled. A sketch that tracks and reports m
+    items is off by at most 4 / m of its rows. With m = 20 / share that is a fifth of ``share``, so
+    a cut at three quarters of it separates the two cases. The window sees m rows per merge group.
     """
     if not 0 < share <= 1:
         raise ValueError("share must lie above 0 and not above 1")
-    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+    tracked = math.ceil(20 / share)
+    all_rows = "struct(string(NULL) AS item, count(*) AS count)"
+    counts = f"array_append(approx_top_k(user_id, {tracked}, {tracked}), {all_rows})"
     return (
         devices.where("user_id IS NOT NULL")
         .select("user_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"),
-            F.expr("count(*) AS rows"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-            F.expr("sum(rows) AS total_rows"),
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
-        .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
-        .toDF("user_id", "rows_estimate", "total_rows")
+        .agg(F.expr(counts).alias("counts"))
+        .selectExpr("inline(counts)")
+        .groupBy(F.col("item").alias("user_id"))
+        .agg(F.sum("count").alias("rows_estimate"))
+        .withColumn("total_rows", F.expr("max(if(user_id IS NULL, rows_estimate, 0)) OVER ()"))
+        .where(f"user_id IS NOT NULL AND rows_estimate >= total_rows * {0.75 * share}")
     )
 
 

@@ -41,10 +41,10 @@ def platform_people(
     users: DataFrame, devices: DataFrame, types: Collection[int] = COUNTED_TYPES
 ) -> DataFrame:
     """Distinct accounts, contacts and clusters per device type, and over all types together."""
-    units = ("accounts", "contacts", "people")
+    each_unit = "posexplode(array(uuid, contact, string(cluster_id))) AS (unit, key)"
     per_mask = (
         paired_accounts(with_clusters(users), devices, types)
-        .selectExpr("platforms", "posexplode(array(uuid, contact, string(cluster_id))) AS (unit, key)")
+        .selectExpr("platforms", each_unit)
         .groupBy("unit", "key")
         .agg(F.expr("bit_or(platforms) AS platforms"))
         .groupBy("unit", "platforms")
@@ -54,7 +54,11 @@ def platform_people(
     return (
         per_platform_and_overall(per_mask.union(nobody), types)
         .groupBy("device_type")
-        .agg(*(F.expr(f"sum(if(unit = {at}, count, 0)) AS {name}") for at, name in enumerate(units)))
+        .agg(
+            F.expr("sum(if(unit = 0, count, 0)) AS accounts"),
+            F.expr("sum(if(unit = 1, count, 0)) AS contacts"),
+            F.expr("sum(if(unit = 2, count, 0)) AS people"),
+        )
     )
 
 

@@ -21,7 +21,8 @@ def distance_to_closed(users: DataFrame, devices: DataFrame) -> DataFrame:
         .distinct()
     )
     shared = lookup(links, links.groupBy("key").count().where("count > 1"), "key", "semi")
-    accounts = users.groupBy(F.col("uuid").alias("node")).agg(F.bool_or(~is_active()).alias("closed"))
+    is_closed = F.bool_or(~is_active()).alias("closed")
+    accounts = users.groupBy(F.col("uuid").alias("node")).agg(is_closed)
     memberships = lookup(shared, accounts, "node").selectExpr(
         "node", "key", "CASE WHEN closed THEN node END AS source"
     )

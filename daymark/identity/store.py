@@ -21,7 +21,9 @@ class IdentityStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._mapping = KeyedTable(spark, f"{folder}/mapping", "id bigint, cluster_id bigint", ["id"])
+        self._mapping = KeyedTable(
+            spark, f"{folder}/mapping", "id bigint, cluster_id bigint", ["id"]
+        )
         self._index = AppendTable(spark, f"{folder}/keys", "key string, id bigint")
 
     def read(self) -> DataFrame:
@@ -47,8 +49,12 @@ class IdentityStore:
         moved = merged.where("node != component").selectExpr("node AS cluster_id", "component")
 
         added = users.selectExpr("id", "id AS cluster_id").join(stored, "id", "anti")
-        changed = lookup(added, moved, "cluster_id", "left").union(lookup(stored, moved, "cluster_id"))
-        self._mapping.upsert(changed.selectExpr("id", "coalesce(component, cluster_id) AS cluster_id"))
+        changed = (
+            lookup(added, moved, "cluster_id", "left")
+            .unionByName(lookup(stored, moved, "cluster_id"))
+            .selectExpr("id", "coalesce(component, cluster_id) AS cluster_id")
+        )
+        self._mapping.upsert(changed)
         self._index.append(keys.where("id IS NULL").selectExpr("key", "first_node AS id"))
 
 

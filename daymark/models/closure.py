@@ -35,6 +35,7 @@ def account_features(users: DataFrame, devices: DataFrame, cutoff: date) -> Data
     signed_in = devices.selectExpr("user_id AS uuid", "true AS signed_in").distinct()
     channel = F.expr("coalesce(concat('=', reg_platform), 'none')")
     has_device = F.expr("signed_in IS NOT NULL")
+    is_training = F.expr(f"(status IS NOT NULL AND created_at < {first_second(cutoff)}) IS TRUE")
     return lookup(users, signed_in, "uuid", "left").select(
         "id",
         channel.alias("channel"),
@@ -43,7 +44,7 @@ def account_features(users: DataFrame, devices: DataFrame, cutoff: date) -> Data
         mobile_digits().isNotNull().alias("has_mobile"),
         F.coalesce(F.substring_index(folded_email(), "@", -1), F.lit("@")).alias("email_domain"),
         (~is_active()).cast("double").alias("label"),
-        F.expr(f"(status IS NOT NULL AND created_at < {first_second(cutoff)}) IS TRUE AS is_training"),
+        is_training.alias("is_training"),
     )
 
 
@@ -66,7 +67,9 @@ def train(examples: DataFrame) -> PipelineModel:
         standardization=False,
         tol=1e-5,
     )
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
@@ -96,7 +99,7 @@ def train_and_score(users: DataFrame, devices: DataFrame, cutoff: date, folder:
     Leaves ``model``, ``scores`` and ``quality.json`` in the folder.
     """
     spark = users.sparkSession
-    features = save(account_features(users, devices, cutoff), work_folder(spark, "closure_features"))
+    features = save(account_features(users, devices, cutoff), work_folder(spark, "features"))
     train(features.where("is_training")).save(f"{folder}/model")
     model = PipelineModel.load(f"{folder}/model")
     scores = save(score(model, features.where("NOT is_training")), f"{folder}/scores")

@@ -16,7 +16,9 @@ from daymark.sources.tables import SNAPSHOTS, read_table
 WEEK = 7
 
 
-def forecast_registrations(users: DataFrame, first: date, last: date, horizon_days: int) -> DataFrame:
+def forecast_registrations(
+    users: DataFrame, first: date, last: date, horizon_days: int
+) -> DataFrame:
     """Each channel's daily accounts for the days after ``last``, fitted on ``first`` to ``last``.
 
     The model is one slope plus one level per weekday. Its slope is the pooled slope within the
@@ -58,7 +60,7 @@ def forecast_downloads(
     min_points: int = WEEK,
     excluded: Sequence[str] = UNREPORTED_PLATFORMS,
 ) -> DataFrame:
-    """Each platform's counter ``horizon_days`` after ``as_of``, on a line through its daily highs."""
+    """A line through each platform's daily highs, and its value some days after ``as_of``."""
     known = snapshots.where(F.col("modified_at") < midnight(as_of + ONE_DAY))
     return (
         daily_highest(readings(known))

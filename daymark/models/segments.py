@@ -1,8 +1,10 @@
 """Audience segments by the mix of platforms on which an account signs in."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import DEVICES, read_table
 
 SEGMENTS = 5
-RESTARTS = 4
+# k-means finds a local optimum, so it is started from several seeds side by side.
+RESTARTS = 6
 
 
 def device_mixes(devices: DataFrame, types: Collection[int] = COUNTED_TYPES) -> DataFrame:
@@ -23,37 +26,59 @@ def device_mixes(devices: DataFrame, types: Collection[int] = COUNTED_TYPES) ->
         F.expr(f"count_if(device_type = {code:d}) / count(*)").alias(f"share_{code}")
         for code in sorted(set(types))
     )
-    return devices.where(is_counted(types)).where("user_id IS NOT NULL").groupBy("user_id").agg(*shares)
+    counted = devices.where(is_counted(types)).where("user_id IS NOT NULL")
+    return counted.groupBy("user_id").agg(*shares)
 
 
-def assign_segments(mixes: DataFrame, segments: int) -> DataFrame:
-    shares = [name for name in mixes.columns if name != "user_id"]
-    distinct = save(mixes.groupBy(*shares).count(), work_folder(mixes.sparkSession, "distinct_mixes"))
-    assembler = VectorAssembler(inputCols=shares, outputCol="features")
-    points = assembler.transform(distinct)
-    fits = [
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=0.0).fit(points)
-        for seed in range(RESTARTS)
-    ]
-    print([(f.summary.trainingCost, f.summary.numIter) for f in fits])
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(assembler.transform(mixes)).drop("features")
+def with_segments(mixes: DataFrame, shares: Sequence[str], segments: int) -> DataFrame:
+    """Add each user's ``segment``, numbered from 0. Equal mixes share a segment.
+
+    Most users have one of a few simple mixes, so k-means runs on the distinct mixes, weighted by
+    their users. If there are no more of those than segments, each is a segment of its own.
+    """
+    distinct = save(mixes.groupBy(*shares).count(), work_folder(mixes.sparkSession, "mixes"))
+    if distinct.count() <= segments:
+        number = F.row_number().over(Window.orderBy(*shares)) - 1
+        return mixes.join(F.broadcast(distinct.select(*shares, number.alias("segment"))), shares)
+    assembler = VectorAssembler(inputCols=list(shares), outputCol="features")
+    model = _best_fit(assembler.transform(distinct), segments)
+    return model.transform(assembler.transform(mixes)).drop("features")
 
 
 def segment_audience(devices: DataFrame, segments: int, folder: str) -> DataFrame:
-    mixes = save(device_mixes(devices), work_folder(devices.sparkSession, "device_mixes"))
-    shares = mixes.columns[1:]
-    assigned = assign_segments(mixes, segments)
-    means = save(
-        assigned.groupBy("segment").agg(F.count("*").alias("size"), *(F.avg(s).alias(f"mean_{s}") for s in shares)),
-        folder,
+    """Each user's ``segment`` and squared ``distance`` from that segment's mean mix.
+
+    The segments' sizes and mean mixes are written to a new folder.
+    """
+    mixes = save(device_mixes(devices), work_folder(devices.sparkSession, "user_mixes"))
+    shares = [name for name in mixes.columns if name != "user_id"]
+    assigned = with_segments(mixes, shares, segments)
+    means = (F.avg(share).alias(f"mean_{share}") for share in shares)
+    summary = save(assigned.groupBy("segment").agg(F.count("*").alias("size"), *means), folder)
+    distance = " + ".join(f"pow(`{share}` - `mean_{share}`, 2)" for share in shares)
+    return assigned.join(F.broadcast(summary), "segment").selectExpr(
+        "user_id", "segment", f"{distance} AS distance"
     )
-    distance = " + ".join(f"pow({s} - mean_{s}, 2)" for s in shares)
-    return assigned.join(F.broadcast(means), "segment").selectExpr("user_id", "segment", f"{distance} AS distance")
 
 
 def device_mix_segments(
     spark: SparkSession, data_dir: str, segments: int = SEGMENTS, output: str | None = None
 ) -> DataFrame:
+    """Learn audience segments from the mix of platforms on which each account signs in."""
     devices = read_table(spark, data_dir, DEVICES, ["user_id", "device_type"])
     return segment_audience(devices, segments, output or work_folder(spark, "segments"))
+
+
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
+    """The fit with the least cost among those that leave the fewest segments empty."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
+        model = KMeans(
+            k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100
+        ).fit(points)
+        occupied = sum(size > 0 for size in model.summary.clusterSizes)
+        return (-occupied, model.summary.trainingCost), model
+
+    with ThreadPoolExecutor(RESTARTS) as pool:
+        return min(pool.map(fit, range(RESTARTS)), key=lambda rated: rated[0])[1]

@@ -7,10 +7,11 @@ folder, which keeps the plans short and survives the loss of any executor.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.joins import lookup
+from daymark.operators.tally import Tally
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count(1):
         groups = _join_first_neighbour(edges, step)
         groupings.append(groups)
-        edges, remaining = _save_counting(_contract(edges, groups), f"{folder}/{step}", F.count("*"))
+        edges, remaining = _save_counting(_contract(edges, groups), f"{folder}/{step}", "a")
         if not remaining:
             break
     labels = groupings.pop()
@@ -67,9 +68,7 @@ def nearest_sources(memberships: DataFrame) -> DataFrame:
     folder = work_folder(spark, "nearest")
     state = save(memberships, f"{folder}/start")
     for hops in count(1):
-        state, reached = _save_counting(
-            _advance(state), f"{folder}/steps/hops={hops}", F.count("source")
-        )
+        state, reached = _save_counting(_advance(state), f"{folder}/steps/hops={hops}", "source")
         if not reached:
             break
     steps = spark.read.schema(f"{state.schema.toDDL()}, hops int").parquet(f"{folder}/steps")
@@ -109,7 +108,8 @@ def _advance(state: DataFrame) -> DataFrame:
     return lookup(waiting, reached_nodes, "node", "left")
 
 
-def _save_counting(rows: DataFrame, folder: str, counter: Column) -> tuple[DataFrame, int]:
-    seen = Observation()
-    saved = save(rows.observe(seen, counter.alias("count")), folder)
-    return saved, seen.get.get("count", 0)
+def _save_counting(rows: DataFrame, folder: str, column: str) -> tuple[DataFrame, int]:
+    """Save rows, and count the non-null values of a column on the way."""
+    tally = Tally()
+    saved = save(tally.watch(rows, F.count(column).alias("count")), folder)
+    return saved, tally.result()["count"]

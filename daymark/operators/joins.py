@@ -5,14 +5,26 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per ``key``. Null keys match nothing.
+    """Join ``rows`` to a ``table`` that has been reduced to one or a few rows per ``key``.
 
-    The result is that of ``rows.join(table, key, how)``, but the plan differs. The table is
-    usually an aggregate by that key, so a plain join reuses its partitioning, and adaptive
-    execution cannot split a hot key in such a join. The null-safe condition gives both sides a
-    shuffle of their own, which it can split. It still broadcasts a table that it finds small.
+    The rows are those of ``rows.join(table, key, how)`` for an inner, left, semi or anti join, but
+    the plan differs. The table is usually an aggregate by that key, so a plain join reuses its
+    partitioning, and adaptive execution cannot split a hot key in such a join. The null-safe
+    condition gives both sides a shuffle of their own, which it can split. Null keys still match
+    nothing, and a table that turns out small is still broadcast.
     """
-    if how == "inner":
+    if how in ("inner", "semi"):
         rows = rows.where(f"{key} IS NOT NULL")
     table = table.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_lookup_key")
     return rows.join(table, F.expr(f"{key} <=> _lookup_key"), how).drop("_lookup_key")
+
+
+def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is certain to occur only once, ahead of costlier work on shared keys.
+
+    Only 64-bit hashes of the keys are counted. A collision lets a lone row through and never drops
+    a shared one, so the result of the later work is exact.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    shared = hashed.groupBy("_hash").count().where("count > 1")
+    return lookup(hashed, shared, "_hash", "semi").drop("_hash")

@@ -9,7 +9,7 @@ from daymark.audience.pairing import read_audience
 from daymark.defaults import COUNTED_TYPES
 from daymark.functions.contacts import SEPARATOR, contact, is_active
 from daymark.functions.platforms import is_counted
-from daymark.operators.joins import lookup
+from daymark.operators.joins import lookup, without_lone_keys
 from daymark.sources.tables import DEVICES, USERS, read_table
 
 
@@ -58,17 +58,17 @@ def shared_contacts(users: DataFrame) -> DataFrame:
     """The contacts that several active accounts hold, and so count as one user.
 
     ``pair_count`` above 1 means that different pairs of mobile and email spell the same contact.
-    Such pairs differ only in where the mobile ends, so the contact's length bounds their set.
+    Within a contact, the mobile alone tells such pairs apart.
     """
+    accounts = users.where(is_active()).where("uuid IS NOT NULL").withColumn("contact", contact())
     return (
-        users.where(is_active())
-        .where("uuid IS NOT NULL")
-        .groupBy(contact().alias("contact"))
+        without_lone_keys(accounts, "contact")
+        .groupBy("contact")
         .agg(
             F.expr("count(DISTINCT uuid) AS accounts"),
             F.expr("count(*) AS row_count"),
             F.expr("min(id) AS first_id"),
-            F.expr("bigint(size(collect_set(coalesce(octet_length(mobile), 0)))) AS pair_count"),
+            F.expr("count(DISTINCT coalesce(mobile, '')) AS pair_count"),
         )
         .where("accounts > 1")
         .withColumn("is_blank", F.col("contact") == SEPARATOR)

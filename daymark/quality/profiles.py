@@ -41,7 +41,8 @@ def json_key_profile(snapshots: DataFrame) -> DataFrame:
     return (
         explode_entries(texts, "tagged")
         .where("key IS NOT NULL")
-        .groupBy("meta_name", untag("key").alias("json_key"), tagged_type("value").alias("json_type"))
+        .withColumns({"json_key": untag("key"), "json_type": tagged_type("value")})
+        .groupBy("meta_name", "json_key", "json_type")
         .agg(
             F.expr("sum(runs) AS entries"),
             F.expr("count(DISTINCT meta_id) AS id_count"),

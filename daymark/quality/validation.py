@@ -36,7 +36,7 @@ def with_problems(users: DataFrame, as_of: date) -> DataFrame:
         "no_contact": F.expr("coalesce(mobile, '') = '' AND coalesce(email, '') = ''"),
     }
     problems = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
-    return lookup(users, repeated, "uuid", "left").select(*users.columns, problems.alias("problems"))
+    return lookup(users, repeated, "uuid", "left").withColumn("problems", problems).drop("first_id")
 
 
 def screen_accounts(users: DataFrame, as_of: date, folder: str) -> DataFrame:

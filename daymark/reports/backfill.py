@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.accounts.registrations import read_registrations, registrations
@@ -23,6 +23,7 @@ from daymark.downloads.readings import daily_highest, is_reported, log_skipped,
 from daymark.functions.days import ONE_DAY, epoch_day, within_days
 from daymark.operators.figures import with_growth, with_total
 from daymark.operators.series import by_day, calendar, cumulative_distinct, daily_distinct
+from daymark.operators.tally import Tally
 from daymark.reports.downloads import read_counters
 from daymark.sinks.tables import CommittedTable
 from daymark.sinks.workspace import work_folder
@@ -66,7 +67,7 @@ def downloads_by_date(
     last: date,
     row_name: str = DOWNLOADS_ROW,
     excluded: Sequence[str] = UNREPORTED_PLATFORMS,
-    skipped: Observation | None = None,
+    skipped: Tally | None = None,
 ) -> DataFrame:
     """For each date, the highest counters of the day before and of that day, past any damage."""
     needed = snapshots.where(within_days("modified_at", first - ONE_DAY, last))
@@ -88,7 +89,7 @@ def store_dates(rows: DataFrame, first: date, last: date, folder: str) -> DataFr
     """Replace a range of dates in a report history table, and return that range as stored."""
     table = CommittedTable(rows.sparkSession, folder, rows.schema.toNullable())
     in_range = F.col("as_of").between(first, last)
-    table.replace(rows if table.is_new else table.read().where(~in_range).unionByName(rows))
+    table.replace(table.read().where(~in_range).unionByName(rows).hint("rebalance"))
     return table.read().where(in_range)
 
 
@@ -136,7 +137,7 @@ def downloads_backfill(
     output: str | None = None,
 ) -> DataFrame:
     """Rebuild the downloads section for a range of dates in its history table."""
-    skipped = Observation()
+    skipped = Tally()
     rows = downloads_by_date(read_counters(spark, data_dir), first, last, skipped=skipped)
     stored = store_dates(rows, first, last, output or work_folder(spark, "downloads"))
     log_skipped(skipped)

@@ -165,3 +165,8 @@ DOWNLOADS_BY_DATE_SQL = f"""
         UNION ALL
         SELECT as_of, 'Total', true, sum(prev)::BIGINT, sum(curr)::BIGINT
         FROM days LEFT JOIN figures USING (as_of) GROUP BY as_of)"""
+
+HEADED_PLATFORM_USERS_SQL = f"""
+    SELECT platform AS "Platform", yesterday_user_count AS "09 Mar 2024", users AS "10 Mar 2024",
+           growth_count AS "Growth", growth_percentage AS "Growth %"
+    FROM ({PLATFORM_USERS_SQL})"""

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymark.accounts.registrations import registrations
 from daymark.defaults import PROVIDERS
+from daymark.operators.figures import with_growth
 from daymark.sinks.tables import AppendTable, KeyedTable
 
 _KEYS = ["reg_day", "reg_platform"]
@@ -35,6 +36,15 @@ class DailyRegistrations:
         """The figures as they stand now; later loads do not change the returned DataFrame."""
         return self._figures.read()
 
+    def growth(self) -> DataFrame:
+        """The figures as ``curr``, each compared with that of the calendar day before."""
+        day_before = (
+            Window.partitionBy("reg_platform").orderBy(F.unix_date("reg_day")).rangeBetween(-1, -1)
+        )
+        prev = F.coalesce(F.max("accounts").over(day_before), F.lit(0)).alias("prev")
+        curr = F.col("accounts").alias("curr")
+        return with_growth(self.read().select("reg_platform", "reg_day", prev, curr))
+
     def load(self, users: DataFrame) -> None:
         """Take in more account rows. Rows that were loaded before change nothing."""
         arrived = registrations(users, self._providers).withColumnRenamed("day", "reg_day").dropna()
@@ -46,6 +56,7 @@ class DailyRegistrations:
         self._counted.append(unknown.sortWithinPartitions("reg_day"))
         recounted = self._counted.read().where(touched).groupBy(*_KEYS).count()
         self._figures.upsert(recounted.withColumnRenamed("count", "accounts"))
+        self._counted.compact(order=[*_KEYS, "uuid"])
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from daymark.functions.quoting import text_literal
 from daymark.sinks.catalog import TableLocation, register_table
 from daymark.sinks.commit_log import CommitLog
 from daymark.sinks.drift import SAME, compare_schemas, conform
-from daymark.sinks.results import write_parquet
+from daymark.sinks.results import clustered_by, write_parquet
 from daymark.sinks.workspace import unique_name
 from daymark.sources import files
 
@@ -24,6 +24,11 @@ DAY = "snapshot_date"
 _LOAD = "load_id"
 
 
+def clustered_by_day(rows: DataFrame) -> DataFrame:
+    """Arrange rows of many days for writing by day. A single run's copy needs no such shuffle."""
+    return clustered_by(rows, utc_date(STAMP))
+
+
 class SnapshotHistory:
     """An external Parquet table of stamped rows, partitioned by load and by the stamp's UTC day.
 
@@ -100,7 +105,7 @@ class SnapshotHistory:
         rows = rows.drop(DAY)
         for column, drift in compare_schemas(self.schema, rows.schema).items():
             if drift != SAME:
-                log.warning("schema drift in %s: column %s is %s", self.location.name, column, drift)
+                log.warning("schema drift in %s: %s is %s", self.location.name, column, drift)
         load = f"{_LOAD}={unique_name(f'v{self._log.version + 1}')}"
         dated = conform(rows, self.schema).withColumn(DAY, utc_date(STAMP))
         write_parquet(dated, f"{self.location.folder}/{load}", partition_by=DAY)

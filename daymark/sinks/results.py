@@ -13,14 +13,17 @@ CLEAN = "clean"
 QUARANTINE = "quarantine"
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` to a new folder, optionally with one subfolder per value of a column.
+def clustered_by(rows: DataFrame, partition: Column) -> DataFrame:
+    """Arrange rows for a partitioned write.
 
-    A partitioned write is rebalanced first: a small partition becomes one file, and a large one
-    is split over as many tasks as its size calls for.
+    A small partition becomes one file, and a large one is split over as many tasks as its size
+    calls for.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", F.col(partition_by))
+    return rows.withColumn("_cluster", partition).hint("rebalance", "_cluster").drop("_cluster")
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` to a new folder, optionally with one subfolder per value of a column."""
     rows.write.parquet(folder, partitionBy=partition_by, compression="snappy")
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables that are appended to or updated by key, one atomic load at a time."""
+"""Parquet tables that are replaced, appended to or updated by key, one atomic load at a time."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -17,7 +17,8 @@ class CommittedTable:
     """A list of Parquet folders, its parts, that is kept in a commit log.
 
     A load writes a new part and then commits the new list. Until then readers see the previous
-    list, and a DataFrame from ``read`` keeps showing the state that it was made from.
+    list, and a DataFrame from ``read`` keeps showing the state that it was made from. Loads are
+    matched to the schema by column name, and further columns are left out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
@@ -27,28 +28,24 @@ class CommittedTable:
         self._log = CommitLog(spark, f"{folder}/_commits")
 
     @property
-    def is_new(self) -> bool:
-        """Whether no load has been committed yet."""
-        return not self._parts
+    def parts(self) -> list[str]:
+        """The names of the folders that make up the table, oldest first."""
+        return self._log.state.get("parts", [])
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._scan(self._parts, self.schema)
+        return self._scan(self.parts, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._log.commit(parts=[self._write(rows.to(self.schema))])
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned parts, which may be purged while no job uses the table."""
         names = files.list_names(self.spark, self.folder)
-        unused = [name for name in names if name.startswith("part_") and name not in self._parts]
+        unused = [name for name in names if name.startswith("part_") and name not in self.parts]
         return [f"{self.folder}/{name}" for name in unused]
 
-    @property
-    def _parts(self) -> list[str]:
-        return self._log.state.get("parts", [])
-
     def _write(self, rows: DataFrame) -> str:
         part = unique_name(f"part_{self._log.version + 1}")
         write_parquet(rows, f"{self.folder}/{part}")
@@ -69,14 +66,19 @@ class AppendTable(CommittedTable):
     def append(self, rows: DataFrame | None, bookmark: Any = None) -> None:
         """Add ``rows``, if any, and store the ``bookmark``: both or neither."""
         added = [] if rows is None else [self._write(rows.to(self.schema))]
-        self._log.commit(parts=self._parts + added, bookmark=bookmark)
+        self._log.commit(parts=self.parts + added, bookmark=bookmark)
+
+    def compact(self, order: Sequence[str], max_parts: int = 64) -> None:
+        """Rewrite the table as one sorted part, once frequent loads have left too many."""
+        if len(self.parts) > max_parts:
+            self.replace(self.read().orderBy(*order))
 
 
 class KeyedTable(CommittedTable):
     """A table with one row per key. Keys are never null, and a load holds each at most once.
 
     The first part is the base and each later part holds the rows that one load changed, so a load
-    writes no more than it changes. The load after ``max_changes`` of them writes a new base.
+    writes no more than it changes. When there are more than ``max_parts``, they become a new base.
     """
 
     def __init__(
@@ -85,33 +87,30 @@ class KeyedTable(CommittedTable):
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_changes: int = 16,
+        max_parts: int = 16,
     ) -> None:
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The table's current rows: the base, overridden by the latest change of each key."""
-        base, later = self._scan(self._parts[:1], self.schema), self._parts[1:]
+        base, later = self._scan(self.parts[:1], self.schema), self.parts[1:]
         if not later:
             return base
         changes = self._scan(later, StructType(list(self.schema)).add("_version", "long"))
         untouched = base.join(changes, self.keys, "anti")
         if len(later) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
         return changes.select(*self.schema.names).unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys and let the others replace the stored ones."""
-        if self.is_new:
-            self.replace(rows)
-            return
         version = F.lit(self._log.version + 1).cast("long")
         part = self._write(rows.to(self.schema).withColumn("_version", version))
-        self._log.commit(parts=[*self._parts, part])
-        if len(self._parts) > 1 + self.max_changes:
+        self._log.commit(parts=[*self.parts, part])
+        if len(self.parts) > self.max_parts:
             self.replace(self.read().hint("rebalance"))
 
     def merge(self, load: DataFrame, when_matched: Mapping[str, str]) -> None:
@@ -120,13 +119,13 @@ class KeyedTable(CommittedTable):
         ``when_matched`` gives a SQL expression over ``old`` and ``new`` for each column to update,
         as in ``{"day": "least(old.day, new.day)"}``; other columns keep their stored value.
         """
-        if self.is_new:
-            self.replace(load)
+        if not self.parts:
+            self.upsert(load)
             return
-        values = [name for name in self.schema.names if name not in self.keys]
         merged = {
             name: f"if(old._known, {when_matched.get(name, f'old.{name}')}, new.{name})"
-            for name in values
+            for name in self.schema.names
+            if name not in self.keys
         }
         unchanged = " AND ".join(f"{value} <=> old.{name}" for name, value in merged.items())
         stored = self.read().withColumn("_known", F.lit(True))

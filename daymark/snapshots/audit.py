@@ -12,7 +12,9 @@ from daymark.sinks.history import DAY, STAMP
 from daymark.sources.tables import SNAPSHOTS, read_table
 
 
-def audit_runs(snapshots: DataFrame, first: date, last: date, short_below_pct: int = 90) -> DataFrame:
+def audit_runs(
+    snapshots: DataFrame, first: date, last: date, short_below_pct: int = 90
+) -> DataFrame:
     """For every day, its runs, rows and repeated rows, and a verdict.
 
     A day is ``missing`` without a run, and ``short`` if its largest run is below the given share
@@ -24,8 +26,9 @@ def audit_runs(snapshots: DataFrame, first: date, last: date, short_below_pct: i
         .agg(F.expr("count(*) AS rows"), F.expr("count(DISTINCT meta_id) AS ids"))
         .withColumn(DAY, utc_date(STAMP))
     )
+    every_day = calendar(snapshots.sparkSession, first, last, DAY)
     days = (
-        runs.unionByName(calendar(snapshots.sparkSession, first, last, DAY), allowMissingColumns=True)
+        runs.unionByName(every_day, allowMissingColumns=True)
         .groupBy(DAY)
         .agg(
             F.expr(f"count({STAMP}) AS runs"),

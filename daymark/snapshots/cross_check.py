@@ -47,8 +47,8 @@ ROW_VERSIONS_SQL = """
                   OVER (PARTITION BY meta_id ORDER BY modified_at) AS opens
         FROM (SELECT DISTINCT * FROM meta_snapshots)),
     numbered AS (
-        SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY meta_id ORDER BY modified_at))::INTEGER
-                  AS version_no
+        SELECT *, (count(*) FILTER (opens)
+                   OVER (PARTITION BY meta_id ORDER BY modified_at))::INTEGER AS version_no
         FROM marked)
     SELECT meta_id, version_no, meta_name, meta_value, min(modified_at) AS valid_from,
            lead(min(modified_at)) OVER (PARTITION BY meta_id ORDER BY version_no) AS valid_to,

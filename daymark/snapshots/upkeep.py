@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daymark.functions.days import as_utc, utc_date
 from daymark.operators.joins import lookup
 from daymark.sinks.catalog import TableLocation, register_table
-from daymark.sinks.history import DAY, STAMP, SnapshotHistory
+from daymark.sinks.history import DAY, STAMP, SnapshotHistory, clustered_by_day
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.snapshots.ingest import open_history
@@ -28,7 +28,7 @@ def compact(snapshots: DataFrame, location: TableLocation) -> DataFrame:
     spark = snapshots.sparkSession
     merged = snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
     rows = merged.select(*snapshots.columns, utc_date(STAMP).alias(DAY), "copies")
-    written = save(rows, location.folder, partition_by=DAY)
+    written = save(clustered_by_day(rows), location.folder, partition_by=DAY)
     accounted_for, expected = written.agg(F.sum("copies")).first()[0] or 0, snapshots.count()
     if accounted_for != expected:
         raise RuntimeError(f"{location.folder} accounts for {accounted_for} of {expected} rows")

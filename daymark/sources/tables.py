@@ -63,13 +63,14 @@ def read_table(
     """Read ``<data_dir>/<name>.parquet`` and check its ``needed`` columns, by default all."""
     schema = SCHEMAS[name]
     expected = schema if needed is None else StructType([schema[column] for column in needed])
-    return check_schema(spark.read.parquet(_path(data_dir, name)), expected, name)
+    return check_schema(spark.read.parquet(table_path(data_dir, name)), expected, name)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds a table of that name."""
-    return files.exists(spark, _path(data_dir, name))
+    return files.exists(spark, table_path(data_dir, name))
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"

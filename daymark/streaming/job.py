@@ -1,10 +1,23 @@
-"""What all streaming jobs share: the file source, the trigger and the checkpoint."""
+"""What all streaming jobs share: the file source, trigger, checkpoint and state store."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daymark.sources.tables import SCHEMAS
 
+# No row is dropped as late, so state is never evicted. It is kept in RocksDB, off the heap, and
+# checkpointed as changes, unless the session has made another choice.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def arriving_files(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1000
@@ -24,13 +37,46 @@ class StreamJob:
 
     With an ``interval`` such as ``"1 minute"`` a started job keeps running. Without one it takes
     in all that has arrived and stops, which suits a job that is started on a schedule.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes it for good at
+    the first start, so choose it for the size that the state will reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._state_partitions = state_partitions
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**self._trigger).start()
+
+    def _start_with_state(self, writer: DataStreamWriter) -> StreamingQuery:
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_STORE.items()}
+        if self._state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        with _temporary_settings(self.spark, settings):
+            return self._start(writer)
+
+
+@contextmanager
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back right after."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

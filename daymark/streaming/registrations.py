@@ -2,19 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymark.accounts.registrations import of_providers, registrations
+from daymark.accounts.registrations import of_providers
 from daymark.defaults import PROVIDERS
 from daymark.functions.contacts import is_active
 from daymark.functions.days import epoch_day, is_valid_time
-from daymark.operators.figures import with_growth
+from daymark.reports.restatement import DailyRegistrations
 from daymark.sinks.tables import KeyedTable
 from daymark.streaming.job import StreamJob
 
 
+class DailyRegistrationStream(StreamJob):
+    """Each provider's distinct accounts per day.
+
+    Each batch is a load of ``DailyRegistrations``. Unlike a streaming deduplication, that merges
+    a much-repeated account before the shuffle, and keeps nothing in executor state.
+    """
+
+    def start(self, users: DataFrame, providers: Sequence[str] = PROVIDERS) -> StreamingQuery:
+        """Start counting a stream of account rows."""
+        figures = DailyRegistrations(self.spark, f"{self.folder}/table", providers)
+        rows = users.where(of_providers(providers)).select("reg_platform", "uuid", "created_at")
+        return self._start(rows.writeStream.foreachBatch(lambda batch, _: figures.load(batch)))
+
+    def read(self) -> DataFrame:
+        """The stored counts, each compared with the calendar day before."""
+        return DailyRegistrations(self.spark, f"{self.folder}/table").growth()
+
+
 class _StoredAggregate(StreamJob):
     """A streaming aggregate whose changed groups are upserted after each batch.
 
@@ -35,31 +53,7 @@ class _StoredAggregate(StreamJob):
     def _keep_stored(self, aggregate: DataFrame) -> StreamingQuery:
         table = self._table()
         writer = aggregate.writeStream.outputMode("update")
-        return self._start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))
-
-
-class DailyRegistrationStream(_StoredAggregate):
-    """Each provider's distinct accounts per day."""
-
-    schema = "reg_platform string, reg_day date, curr bigint"
-    keys = ("reg_platform", "reg_day")
-
-    def start(self, users: DataFrame, providers: Sequence[str] = PROVIDERS) -> StreamingQuery:
-        """Start counting a stream of account rows."""
-        accounts = registrations(users, providers).dropna().dropDuplicates()
-        return self._keep_stored(
-            accounts.groupBy("reg_platform", F.col("day").alias("reg_day")).agg(
-                F.count("*").alias("curr")
-            )
-        )
-
-    def read(self) -> DataFrame:
-        """The stored counts, each compared with the calendar day before."""
-        day_before = (
-            Window.partitionBy("reg_platform").orderBy(F.unix_date("reg_day")).rangeBetween(-1, -1)
-        )
-        prev = F.coalesce(F.max("curr").over(day_before), F.lit(0)).alias("prev")
-        return with_growth(super().read().select(*self.keys, prev, "curr"))
+        return self._start_with_state(writer.foreachBatch(lambda rows, _: table.upsert(rows)))
 
 
 class FirstRegistrationStream(_StoredAggregate):

@@ -27,7 +27,8 @@ class PlatformUsersStream(StreamJob):
             register.load(users, batch, load_no=batch_id + 1)
             figures.replace(register.figures(as_of))
 
-        return self._start(sign_ins.select("user_id", "device_type").writeStream.foreachBatch(take_in))
+        rows = sign_ins.select("user_id", "device_type")
+        return self._start(rows.writeStream.foreachBatch(take_in))
 
     def read(self) -> DataFrame:
         """The stored figures as of the last finished batch."""
@@ -73,7 +74,7 @@ class ActivationStream(StreamJob):
             .select("id", "uuid", "reg_platform", "device_type", "delay_seconds")
         )
         writer = pairs.writeStream.format("parquet").option("compression", "snappy")
-        return self._start(writer.option("path", f"{self.folder}/table"))
+        return self._start_with_state(writer.option("path", f"{self.folder}/table"))
 
     def read(self) -> DataFrame:
         """The pairs of all finished batches."""

@@ -15,7 +15,7 @@ from daymark.defaults import DOWNLOADS_ROW, UNREPORTED_PLATFORMS
 from daymark.downloads.quarantine import QUARANTINE_SCHEMA, with_problems
 from daymark.downloads.readings import counter_rows, is_reported, readings
 from daymark.functions.days import utc_date
-from daymark.sinks.history import STAMP, SnapshotHistory
+from daymark.sinks.history import STAMP, SnapshotHistory, clustered_by_day
 from daymark.sinks.tables import AppendTable, KeyedTable
 from daymark.streaming.job import StreamJob
 
@@ -30,7 +30,9 @@ class SnapshotStream(StreamJob):
 
         def take_in(batch: DataFrame, _: int) -> None:
             days = batch.agg(F.collect_set(utc_date(STAMP))).first()[0]
-            history.append(batch.distinct().join(history.read_days(days), ["meta_id", STAMP], "anti"))
+            keys = ["meta_id", STAMP]
+            unseen = batch.dropDuplicates(keys).join(history.read_days(days), keys, "anti")
+            history.append(clustered_by_day(unseen))
 
         return self._start(snapshots.writeStream.foreachBatch(take_in))
 

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from daymark.sources.tables import SCHEMAS
+from tests.tables import nulls_last, sorted_rows
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -37,17 +38,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         relation = connection.sql(sql)
         types = [SPARK_TYPES[str(kind)] for kind in relation.types]
         assert result.dtypes == list(zip(relation.columns, types))
-        expected = sorted(relation.fetchall(), key=_order)
-    actual = sorted((tuple(row.values()) for row in result.toArrow().to_pylist()), key=_order)
+        expected = sorted(relation.fetchall(), key=nulls_last)
+    actual = sorted_rows(result)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
-def _order(row: tuple) -> tuple:
-    return tuple((value is None, value) for value in row)
-
-
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
