@@ -1,4 +1,4 @@
-"""The chance that a registration ends up closed, to judge how much of the growth will last."""
+"""The chance that a registration ends up closed, which shows how much of the growth will last."""
 
 import json
 import logging
@@ -74,7 +74,7 @@ def train(examples: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """``id``, ``score`` and, for judging the scores, ``label``, which the model does not read."""
+    """``id``, ``score`` and, for rating the scores, ``label``, which the model does not read."""
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(features).select("id", chance.alias("score"), "label")
 

@@ -44,6 +44,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(_arrow(struct, rows), struct)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows followed by a task that fails, so that a job on them stops partway."""
+    return rows.union(rows.repartition(1).where("raise_error(string(spark_partition_id())) IS NULL"))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as tuples in its own order, with timestamps that know their zone."""
     return [tuple(row.values()) for row in result.toArrow().to_pylist()]
@@ -59,11 +64,18 @@ def nulls_last(row: Sequence) -> tuple:
     return tuple((value is None, value) for value in row)
 
 
+def write_file(path: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Write rows of an input table as a Parquet file that appears all at once."""
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow(SCHEMAS[table], rows), hidden)
+    hidden.rename(path)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all four input tables to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_file(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
