@@ -70,13 +70,23 @@ def device_mix_segments(
 
 
 def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
-    """The fit with the least cost among those that leave the fewest segments empty."""
+    """The fit with the least cost among those that leave the fewest segments empty.
+
+    A seeding step may add only a single centre when the mixes are few or lie close together, so
+    there is one step per segment. The row solver also copes with a seeding that falls short.
+    """
+    k_means = KMeans(
+        k=segments,
+        initSteps=segments,
+        maxIter=100,
+        solver="row",
+        weightCol="count",
+        predictionCol="segment",
+    )
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = KMeans(
-            k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100
-        ).fit(points)
+        model = k_means.fit(points, {k_means.seed: seed})
         occupied = sum(size > 0 for size in model.summary.clusterSizes)
         return (-occupied, model.summary.trainingCost), model
 

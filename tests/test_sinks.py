@@ -40,7 +40,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
 def test_upserts_equal_a_dictionary_also_across_compactions(spark, tmp_path):
     expected = {}
     for load in range(6):
-        rows = [(key, load, None if load % 2 else "set") for key in (0, load, load + 1)]
+        rows = [(key, load, None if load % 2 else "set") for key in {0, load, load + 1}]
         keyed(spark, tmp_path, max_parts=3).upsert(frame(spark, SCHEMA, rows))
         expected |= {row[0]: row for row in rows}
         table = keyed(spark, tmp_path)
