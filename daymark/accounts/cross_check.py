@@ -70,3 +70,13 @@ BURSTS_SQL = f"""
     FROM (SELECT *, slot - dense_rank() OVER (PARTITION BY reg_platform ORDER BY slot) AS burst
           FROM busy)
     GROUP BY reg_platform, burst"""
+
+CHANNEL_SWITCHES_SQL = f"""
+    WITH entries AS (
+        SELECT uuid, reg_platform, min(created_at) AS entered_at FROM {DATED_USERS}
+        WHERE uuid IS NOT NULL AND reg_platform IS NOT NULL AND reg_day IS NOT NULL GROUP BY ALL)
+    SELECT first_channel, later_channel, count(*) AS accounts, avg(seconds) / 86400 AS mean_days
+    FROM (SELECT first(reg_platform) OVER w AS first_channel, reg_platform AS later_channel,
+                 entered_at - first(entered_at) OVER w AS seconds
+          FROM entries WINDOW w AS (PARTITION BY uuid ORDER BY entered_at, reg_platform))
+    WHERE first_channel != later_channel GROUP BY ALL"""

@@ -6,7 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.defaults import ALL_TYPES, COUNTED_TYPES, REPORT_DATE, SERVICE_START
+from daymark.accounts.registrations import read_registrations, registrations
+from daymark.defaults import ALL_TYPES, COUNTED_TYPES, PROVIDERS, REPORT_DATE, SERVICE_START
 from daymark.functions.days import epoch_day
 from daymark.functions.platforms import is_counted
 from daymark.operators.series import by_day, fill_days, trailing_distinct
@@ -25,7 +26,7 @@ def active_accounts(
     There is a series for each device type with a sign-in by ``last``, and one over all of them.
     """
     columns = {f"active_{span}d": span for span in spans}
-    rows = _sign_in_days(devices, last, types)
+    rows = _also_overall(_sign_in_days(devices, last, types))
     series = trailing_distinct(rows, ["device_type"], "user_id", first, last, columns)
     return series.select(F.col("day").alias("as_of"), "device_type", *columns)
 
@@ -43,7 +44,7 @@ def weekly_flows(
     start = first_monday - timedelta(weeks=1)
     days_away = F.datediff("day", F.lag("day").over(by_day(["device_type", "user_id"])))
     weeks = (
-        _sign_in_days(devices, last, types)
+        _also_overall(_sign_in_days(devices, last, types))
         .withColumn("day", F.trunc("day", "week"))
         .distinct()
         .withColumn("days_away", days_away)
@@ -65,6 +66,50 @@ def weekly_flows(
     )
 
 
+def retention_by_cohort(
+    users: DataFrame,
+    devices: DataFrame,
+    first: date,
+    last: date,
+    providers: Sequence[str] = PROVIDERS,
+    types: Collection[int] = COUNTED_TYPES,
+) -> DataFrame:
+    """For each provider's weekly cohorts, the accounts that are ``active`` in each later week.
+
+    An account joins the cohort of its first day with that provider, if that day lies in the range.
+    ``week_no`` counts from 0, the cohort's own week, to the week of ``last``. Both sides are reduced
+    to one row per account and week before they are joined.
+    """
+    cohort = ["reg_platform", "cohort_week"]
+    accounts = (
+        registrations(users, providers)
+        .where("uuid IS NOT NULL")
+        .groupBy("uuid", "reg_platform")
+        .agg(F.min("day").alias("day"))
+        .where(F.col("day").between(first, last))
+        .withColumn("cohort_week", F.trunc("day", "week"))
+    )
+    active_weeks = (
+        _sign_in_days(devices, last, types)
+        .selectExpr("user_id AS uuid", "trunc(day, 'week') AS week")
+        .distinct()
+    )
+    active = (
+        accounts.join(active_weeks, "uuid")
+        .groupBy(*cohort, F.expr("int(datediff(week, cohort_week) div 7) AS week_no"))
+        .agg(F.count("*").alias("active"))
+    )
+    every_week = f"explode(sequence(0, int(datediff(DATE '{last}', cohort_week) div 7))) AS week_no"
+    return (
+        accounts.groupBy(*cohort)
+        .agg(F.count("*").alias("accounts"))
+        .selectExpr("*", every_week)
+        .join(active, [*cohort, "week_no"], "left")
+        .fillna(0, "active")
+        .withColumn("share", F.expr("active / accounts"))
+    )
+
+
 def platform_active_accounts(
     spark: SparkSession, data_dir: str, first: date = SERVICE_START, last: date = REPORT_DATE
 ) -> DataFrame:
@@ -79,10 +124,21 @@ def weekly_growth_accounting(
     return weekly_flows(read_table(spark, data_dir, DEVICES), first, last)
 
 
+def cohort_retention(
+    spark: SparkSession, data_dir: str, first: date = SERVICE_START, last: date = REPORT_DATE
+) -> DataFrame:
+    """Follow weekly cohorts of provisioned accounts: how many still sign in, week by week."""
+    users, devices = read_registrations(spark, data_dir), read_table(spark, data_dir, DEVICES)
+    return retention_by_cohort(users, devices, first, last)
+
+
 def _sign_in_days(devices: DataFrame, last: date, types: Collection[int]) -> DataFrame:
     return (
         devices.where(is_counted(types) & F.col("user_id").isNotNull())
-        .withColumn("day", epoch_day("linked_at"))
+        .select("device_type", "user_id", epoch_day("linked_at").alias("day"))
         .where(F.col("day") <= last)
-        .selectExpr(f"explode(array(device_type, {ALL_TYPES})) AS device_type", "user_id", "day")
     )
+
+
+def _also_overall(sign_ins: DataFrame) -> DataFrame:
+    return sign_ins.withColumn("device_type", F.expr(f"explode(array(device_type, {ALL_TYPES}))"))

@@ -10,7 +10,7 @@ from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from daymark.accounts import arrivals, deduplicate, trends
+from daymark.accounts import arrivals, channels, deduplicate, trends
 from daymark.audience import adoption, contacts, engagement, overlap
 from daymark.downloads import collectors, quarantine, readings, series
 from daymark.estimates import reach, sign_ins
@@ -19,11 +19,12 @@ from daymark.models import closure, forecasts, segments
 from daymark.plans import daily_run, extracts, loads, stored_sql, watch
 from daymark.quality import coverage, profiles, validation
 from daymark.reports import backfill, daily, downloads, platform_users, registered
+from daymark.reports.scope import ReportScope
 from daymark.session import build_session
 from daymark.sinks.catalog import TableLocation
 from daymark.sinks.results import write_parquet
 from daymark.snapshots import audit, ingest, upkeep, versions
-from daymark.sources.database import Connection
+from daymark.sources.database import Connection, DatabaseTable
 
 JOBS = (
     daily_run.daily_run,
@@ -46,10 +47,12 @@ JOBS = (
     extracts.database_extract,
     extracts.database_query,
     extracts.database_ingest,
+    extracts.database_daily_run,
     ingest.snapshot_ingest,
     ingest.snapshot_replace_day,
     upkeep.snapshot_compact_by_day,
     upkeep.snapshot_retention,
+    upkeep.snapshot_unused_folders,
     versions.snapshot_as_of,
     versions.snapshot_day_diff,
     versions.snapshot_change_history,
@@ -65,10 +68,12 @@ JOBS = (
     trends.registration_anomalies,
     arrivals.late_registrations,
     arrivals.provisioning_bursts,
+    channels.channel_switches,
     validation.users_quarantine,
     profiles.source_column_profile,
     profiles.meta_json_key_profile,
     coverage.platform_report_reconciliation,
+    coverage.platform_growth_sources,
     coverage.users_without_platform,
     coverage.shared_contact_keys,
     contacts.user_device_contacts,
@@ -80,6 +85,7 @@ JOBS = (
     adoption.top_accounts_by_devices,
     engagement.platform_active_accounts,
     engagement.weekly_growth_accounting,
+    engagement.cohort_retention,
     clusters.identity_clusters,
     clusters.report_platform_people,
     returning.closed_account_distance,
@@ -168,6 +174,15 @@ def _connection(path: str) -> Connection:
     return Connection(options.pop("url"), options)
 
 
+def _database_table(text: str) -> DatabaseTable:
+    name, split_column = text.rsplit(":", 1)
+    return DatabaseTable(name, split_column)
+
+
+def _report_scope(path: str) -> ReportScope:
+    return ReportScope.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 def _names_by_code(text: str) -> dict[int, str]:
     return {int(code): name for code, name in (pair.split("=", 1) for pair in text.split(","))}
 
@@ -181,5 +196,7 @@ _VALUE_FORMATS: dict[Any, tuple[Callable[[str], Any], str]] = {
     timedelta: (_utc_offset, "+HH:MM"),
     TableLocation: (_table_location, "DATABASE.TABLE=FOLDER"),
     Connection: (_connection, "JSON_FILE"),
+    DatabaseTable: (_database_table, "TABLE:SPLIT_COLUMN"),
+    ReportScope: (_report_scope, "JSON_FILE"),
     Mapping[int, str]: (_names_by_code, "CODE=NAME,..."),
 }

@@ -33,6 +33,13 @@ def with_problems(counters: DataFrame) -> DataFrame:
     )
 
 
+def damaged_rows(counters: DataFrame) -> DataFrame:
+    """The distinct counter rows that have a problem, as ``with_problems`` describes them."""
+    # A plain filter on the problem would be pushed below the parser and make it run again.
+    only_if_any = F.explode(F.array_compact(F.array("problem")))
+    return with_problems(counters.distinct()).withColumn("problem", only_if_any)
+
+
 def screen_counters(snapshots: DataFrame, folder: str, row_name: str = DOWNLOADS_ROW) -> DataFrame:
     """Split the distinct counter rows into a clean and a quarantine table; return the latter."""
     checked = with_problems(counter_rows(snapshots, row_name).distinct())

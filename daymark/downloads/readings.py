@@ -31,8 +31,20 @@ _DAMAGE_MESSAGE = """
 
 
 def counter_rows(snapshots: DataFrame, row_name: str = DOWNLOADS_ROW) -> DataFrame:
-    """The snapshot rows that hold download counters."""
-    return snapshots.where(F.col("meta_name") == row_name).where("meta_value IS NOT NULL")
+    """The snapshot rows that hold download counters, with their ``record_date``."""
+    counters = snapshots.where(F.col("meta_name") == row_name).where("meta_value IS NOT NULL")
+    return counters.withColumn("record_date", utc_date("modified_at"))
+
+
+def distinct_texts(counters: DataFrame, *per: str) -> DataFrame:
+    """Each counter text once for its day and ``per``, with its ``copies`` and ``last_read_at``.
+
+    Parsing a text costs far more than shuffling it. This way retried writes and collectors that
+    agree are parsed once, and the texts of one run are shared out however few files hold them.
+    """
+    return counters.groupBy(*per, "record_date", "meta_value").agg(
+        F.expr("count(*) AS copies"), F.expr("max(modified_at) AS last_read_at")
+    )
 
 
 def is_reported(excluded: Collection[str] = UNREPORTED_PLATFORMS) -> Column:
@@ -40,46 +52,51 @@ def is_reported(excluded: Collection[str] = UNREPORTED_PLATFORMS) -> Column:
     return ~F.col("platform").isin(list(excluded))
 
 
-def readings(
-    snapshots: DataFrame, row_name: str = DOWNLOADS_ROW, skipped: Tally | None = None
-) -> DataFrame:
-    """One row per sound reading, adding ``record_date``, ``platform`` and ``downloads``.
+def readings(counters: DataFrame, skipped: Tally | None = None) -> DataFrame:
+    """One row per sound reading of these counters, adding ``platform`` and ``downloads``.
 
-    A JSON null gives null ``downloads``. Damage is skipped, and counted in ``skipped`` if given.
+    A JSON null gives null ``downloads``. Damage is skipped. If ``skipped`` is given, it counts the
+    damage of each row as often as the row's ``copies`` says.
     """
-    entries = _entries(snapshots, row_name)
+    entries = _entries(counters)
     if skipped is not None:
         entries = skipped.watch(
             entries,
-            F.expr("count_if(NOT is_object) AS texts"),
-            F.expr(f"count_if({_BAD_VALUE}) AS values"),
+            F.expr("sum(if(is_object, 0, copies)) AS texts"),
+            F.expr(f"sum(if({_BAD_VALUE}, copies, 0)) AS values"),
         )
     return entries.where(f"key IS NOT NULL AND NOT ({_BAD_VALUE})")
 
 
-def strict_readings(snapshots: DataFrame, row_name: str = DOWNLOADS_ROW) -> DataFrame:
+def strict_readings(counters: DataFrame) -> DataFrame:
     """Like ``readings``, but any damage fails the job with a message that quotes the counter.
 
     The check is part of ``platform``, so no later filter on the platform can get ahead of it.
     """
     checked = f"if(NOT is_object OR {_BAD_VALUE}, raise_error({_DAMAGE_MESSAGE}), platform)"
-    entries = _entries(snapshots, row_name).withColumn("platform", F.expr(checked))
+    entries = _entries(counters).withColumn("platform", F.expr(checked))
     return entries.where("key IS NOT NULL OR NOT is_object")
 
 
-def daily_highest(sound_readings: DataFrame) -> DataFrame:
-    """The highest ``downloads`` per ``platform`` and ``day``.
+def daily_highest(counters: DataFrame, skipped: Tally | None = None) -> DataFrame:
+    """The highest ``downloads`` per ``platform`` and ``day``, and when it was last read that day.
 
     Rows are different collectors' views of the same counters, so they are compared, not added.
+    Both figures are null if the day has only JSON nulls for the platform.
     """
-    return sound_readings.groupBy("platform", F.col("record_date").alias("day")).agg(
-        F.max("downloads").alias("downloads")
+    return (
+        readings(distinct_texts(counters), skipped)
+        .groupBy("platform", F.col("record_date").alias("day"))
+        .agg(
+            F.expr("max(downloads) AS downloads"),
+            F.expr("max(last_read_at) FILTER (WHERE downloads IS NOT NULL) AS last_read_at"),
+        )
     )
 
 
 def log_skipped(skipped: Tally) -> None:
     """Log what ``readings`` skipped. Call it after the action that read them."""
-    counts = skipped.result()
+    counts = {kind: count or 0 for kind, count in skipped.result().items()}
     log.log(
         logging.WARNING if any(counts.values()) else logging.INFO,
         "skipped %d damaged counter texts and %d damaged values",
@@ -91,11 +108,12 @@ def log_skipped(skipped: Tally) -> None:
 def write_readings(snapshots: DataFrame, folder: str, row_name: str = DOWNLOADS_ROW) -> DataFrame:
     """Store all sound readings as a table partitioned by ``record_date``, and return it.
 
-    The counters are brought together by day as texts, which are smaller than their readings.
+    Repeated rows stay repeated. The counters are brought together by day as texts, which are
+    smaller than their readings, and a large day is split over several tasks.
     """
     skipped = Tally()
-    by_day = clustered_by_day(counter_rows(snapshots, row_name))
-    rows = readings(by_day, row_name, skipped).select(
+    by_day = clustered_by_day(counter_rows(snapshots, row_name)).withColumn("copies", F.lit(1))
+    rows = readings(by_day, skipped).select(
         "meta_id", "modified_at", "record_date", "platform", "downloads"
     )
     table = save(rows, folder, partition_by="record_date")
@@ -109,8 +127,7 @@ def download_readings(spark: SparkSession, data_dir: str, output: str | None = N
     return write_readings(snapshots, output or work_folder(spark, "download_readings"))
 
 
-def _entries(snapshots: DataFrame, row_name: str) -> DataFrame:
-    dated = counter_rows(snapshots, row_name).withColumn("record_date", utc_date("modified_at"))
-    return explode_entries(dated, "meta_value").withColumns(
+def _entries(counters: DataFrame) -> DataFrame:
+    return explode_entries(counters, "meta_value").withColumns(
         {"platform": F.expr("replace(key, '_', ' ')"), "downloads": integer_value(F.col("value"))}
     )

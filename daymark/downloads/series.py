@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymark.defaults import DOWNLOADS_ROW
-from daymark.downloads.readings import daily_highest, readings
+from daymark.downloads.readings import counter_rows, daily_highest, distinct_texts, readings
 from daymark.operators.series import by_day, carry_forward
 from daymark.sources.tables import SNAPSHOTS, read_table
 
@@ -15,7 +15,7 @@ def daily_gains(snapshots: DataFrame, row_name: str = DOWNLOADS_ROW) -> DataFram
     A day without a reading repeats the day before and is marked as ``carried``, so a missed
     snapshot does not look like a fall to zero.
     """
-    highest = daily_highest(readings(snapshots, row_name)).where("downloads IS NOT NULL")
+    highest = daily_highest(counter_rows(snapshots, row_name)).where("downloads IS NOT NULL")
     gain = F.col("downloads") - F.lag("downloads").over(by_day(["platform"]))
     return carry_forward(highest, ["platform"]).select(
         "platform", F.col("day").alias("record_date"), "downloads", "carried", gain.alias("gain")
@@ -25,11 +25,13 @@ def daily_gains(snapshots: DataFrame, row_name: str = DOWNLOADS_ROW) -> DataFram
 def counter_drops(snapshots: DataFrame, row_name: str = DOWNLOADS_ROW) -> DataFrame:
     """The readings that lie below the same collector's previous reading of that platform.
 
-    Copies are merged first, so the window holds one row per ingest run.
+    Copies are merged first, so a collector has at most one text per ingest run. Its texts are
+    brought together before they are unpacked, and the many readings are never shuffled.
     """
+    texts = distinct_texts(counter_rows(snapshots, row_name), "meta_id", "modified_at")
     in_time_order = Window.partitionBy("meta_id", "platform").orderBy("modified_at")
     return (
-        readings(snapshots, row_name)
+        readings(texts.repartition("meta_id"))
         .groupBy("meta_id", "platform", "modified_at")
         .agg(F.max("downloads").alias("downloads"))
         .where("downloads IS NOT NULL")

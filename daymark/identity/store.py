@@ -16,7 +16,8 @@ class IdentityStore:
 
     An update does not go back to the old accounts. The index tells which stored clusters the new
     rows touch, and each of those takes part as a single node, so the graph is of the size of the
-    update. The mapping always equals that of clustering all added rows at once.
+    update. Whatever is joined to the stored tables is written out first, so a small update scans
+    them without shuffling them. The mapping always equals that of clustering all rows at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -35,27 +36,30 @@ class IdentityStore:
 
         Adding the same rows again changes nothing, and completes an update that was stopped.
         """
-        memberships, stored = identity_keys(users), self.read()
+        folder, memberships = work_folder(self._spark, "identity_update"), identity_keys(users)
         keys = save(
-            memberships.groupBy("key")
-            .agg(F.min("node").alias("first_node"), F.count("*").alias("members"))
-            .join(self._index.read(), "key", "left"),
-            work_folder(self._spark, "identity_keys"),
+            memberships.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")),
+            f"{folder}/keys",
+        )
+        known_keys = save(self._index.read().join(keys, "key"), f"{folder}/known_keys")
+        among_new = lookup(memberships, keys.where("members > 1"), "key").select("node", "hub")
+        to_stored = known_keys.join(self.read(), "id").select("cluster_id", "hub")
+        merged = connected_components(among_new.union(to_stored).toDF("a", "b").where("a != b"))
+        moves = save(
+            merged.where("node != component").selectExpr("node AS cluster_id", "component"),
+            f"{folder}/moves",
         )
-        shared = keys.where("members > 1").selectExpr("key", "first_node AS b")
-        among_new = lookup(memberships, shared, "key").selectExpr("node AS a", "b")
-        to_stored = keys.join(stored, "id").selectExpr("first_node AS a", "cluster_id AS b")
-        merged = connected_components(among_new.union(to_stored).where("a != b"))
-        moved = merged.where("node != component").selectExpr("node AS cluster_id", "component")
 
-        added = users.selectExpr("id", "id AS cluster_id").join(stored, "id", "anti")
-        changed = (
-            lookup(added, moved, "cluster_id", "left")
-            .unionByName(lookup(stored, moved, "cluster_id"))
+        added = users.selectExpr("id", "id AS cluster_id").join(
+            self._mapping.read_matching(users, ["id"]), "id", "anti"
+        )
+        self._mapping.upsert(
+            lookup(added, moves, "cluster_id", "left")
+            .unionByName(lookup(self.read(), moves, "cluster_id"))
             .selectExpr("id", "coalesce(component, cluster_id) AS cluster_id")
         )
-        self._mapping.upsert(changed)
-        self._index.append(keys.where("id IS NULL").selectExpr("key", "first_node AS id"))
+        self._index.append(keys.join(known_keys, "key", "anti").withColumnRenamed("hub", "id"))
+        self._index.compact(order=["key"])
 
 
 def cluster_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daymark.accounts.registrations import read_registrations, registrations
 from daymark.defaults import REPORT_DATE, SERVICE_START, UNREPORTED_PLATFORMS
-from daymark.downloads.readings import daily_highest, is_reported, readings
+from daymark.downloads.readings import counter_rows, daily_highest, is_reported
 from daymark.functions.days import ONE_DAY, midnight
 from daymark.operators.series import daily_distinct
 from daymark.sources.tables import SNAPSHOTS, read_table
@@ -63,7 +63,7 @@ def forecast_downloads(
     """A line through each platform's daily highs, and its value some days after ``as_of``."""
     known = snapshots.where(F.col("modified_at") < midnight(as_of + ONE_DAY))
     return (
-        daily_highest(readings(known))
+        daily_highest(counter_rows(known))
         .where(is_reported(excluded))
         .withColumn("x", F.datediff("day", F.lit(as_of + timedelta(days=horizon_days))))
         .groupBy("platform")

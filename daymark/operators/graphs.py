@@ -79,7 +79,7 @@ def _join_first_neighbour(edges: DataFrame, step: int) -> DataFrame:
     """Label each node with the first in this step's ranking among its neighbours and itself."""
 
     def rank(node: str) -> str:
-        return node if step == 1 else f"xxhash64({step}, {node})"
+        return node if step == 1 else f"xxhash64('step {step}', {node})"
 
     first_end = f"if({rank('a')} < {rank('b')}, a, b)"
     return (

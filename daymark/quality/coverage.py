@@ -1,13 +1,15 @@
 """What the users-per-platform section leaves out or merges, and why."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.audience.pairing import read_audience
-from daymark.defaults import COUNTED_TYPES
+from daymark.audience.pairing import paired_accounts, per_platform, read_audience
+from daymark.defaults import COUNTED_TYPES, REPORT_DATE
 from daymark.functions.contacts import SEPARATOR, contact, is_active
+from daymark.functions.days import epoch_day
 from daymark.functions.platforms import is_counted
 from daymark.operators.joins import lookup, without_lone_keys
 from daymark.sources.tables import DEVICES, USERS, read_table
@@ -75,6 +77,41 @@ def shared_contacts(users: DataFrame) -> DataFrame:
     )
 
 
+def growth_sources(
+    users: DataFrame, devices: DataFrame, as_of: date, types: Collection[int] = COUNTED_TYPES
+) -> DataFrame:
+    """Split each platform's reported ``growth`` by the earliest valid day of its contacts.
+
+    The section sets all contacts against those from before ``as_of``. So besides the contacts
+    ``registered_today``, it counts the ``future_dated`` and the ``undated`` as new, day after day.
+    """
+    day, platforms = epoch_day("created_at"), F.col("platforms")
+    stages = {"earlier": day < as_of, "by_today": day <= as_of, "dated": day.isNotNull()}
+    masks = (F.bit_or(F.when(met, platforms).otherwise(0)).alias(n) for n, met in stages.items())
+    contacts = (
+        paired_accounts(users, devices, types)
+        .groupBy("contact")
+        .agg(F.bit_or(platforms).alias("platforms"), *masks)
+    )
+    return (
+        per_platform(contacts, types)
+        .groupBy("device_type")
+        .agg(
+            F.expr("sum(1 - getbit(earlier, bit)) AS growth"),
+            F.expr("sum(getbit(by_today & ~earlier, bit)) AS registered_today"),
+            F.expr("sum(getbit(dated & ~by_today, bit)) AS future_dated"),
+            F.expr("sum(1 - getbit(dated, bit)) AS undated"),
+        )
+    )
+
+
+def platform_growth_sources(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Show how much of each platform's reported growth is real, and how much is faulty times."""
+    return growth_sources(*read_audience(spark, data_dir), as_of)
+
+
 def platform_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every device row: does it reach the platform section, and if not, why."""
     return reconcile_sign_ins(*read_audience(spark, data_dir))

@@ -1,6 +1,6 @@
 """The quality jobs as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from daymark.cross_check import CONTACT, DATED_USERS, IS_COUNTED, json_entries
+from daymark.cross_check import CONTACT, DATED_USERS, IS_COUNTED, PAIRS, json_entries
 from daymark.sources.tables import SCHEMAS
 
 ACCOUNT_PROBLEMS_SQL = f"""
@@ -72,3 +72,11 @@ SHARED_CONTACTS_SQL = f"""
            contact = '_' AS is_blank
     FROM (SELECT *, {CONTACT} AS contact FROM app_users WHERE status = 0 AND uuid IS NOT NULL)
     GROUP BY contact HAVING accounts >= 2"""
+
+GROWTH_SOURCES_SQL = f"""
+    SELECT device_type, count(*) FILTER (day IS NULL OR day >= '2024-03-10') AS growth,
+           count(*) FILTER (day = '2024-03-10') AS registered_today,
+           count(*) FILTER (day > '2024-03-10') AS future_dated,
+           count(*) FILTER (day IS NULL) AS undated
+    FROM (SELECT device_type, contact, min(reg_day) AS day FROM {PAIRS} GROUP BY ALL)
+    GROUP BY ALL"""

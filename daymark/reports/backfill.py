@@ -19,7 +19,7 @@ from daymark.defaults import (
     TOTAL_LABEL,
     UNREPORTED_PLATFORMS,
 )
-from daymark.downloads.readings import daily_highest, is_reported, log_skipped, readings
+from daymark.downloads.readings import counter_rows, daily_highest, is_reported, log_skipped
 from daymark.functions.days import ONE_DAY, epoch_day, within_days
 from daymark.operators.figures import with_growth, with_total
 from daymark.operators.series import by_day, calendar, cumulative_distinct, daily_distinct
@@ -75,7 +75,7 @@ def downloads_by_date(
         "stack(2, day, 0L, downloads, date_add(day, 1), downloads, 0L) AS (as_of, prev, curr)"
     )
     figures = (
-        daily_highest(readings(needed, row_name, skipped))
+        daily_highest(counter_rows(needed, row_name), skipped)
         .where(is_reported(excluded))
         .selectExpr("platform", as_today_and_yesterday)
         .where(F.col("as_of").between(first, last))

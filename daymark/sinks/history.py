@@ -1,6 +1,7 @@
 """The catalogued history of time-stamped copies of a source table."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
@@ -83,6 +84,13 @@ class SnapshotHistory:
             raise ValueError("the new rows must lie on the days that they replace")
         self._commit([p for p in self._partitions if not p.endswith(replaced)] + added)
 
+    def compact(self, max_loads: int = 64) -> None:
+        """Rewrite as one load the days that frequent loads have cut into too many pieces."""
+        loads_per_day = Counter(partition.rpartition("=")[2] for partition in self._partitions)
+        days = [date.fromisoformat(day) for day, n in loads_per_day.items() if n > max_loads]
+        if days:
+            self.replace_days(days, clustered_by_day(self.read_days(days)))
+
     def unused_folders(self) -> list[str]:
         """Retired partitions and abandoned loads, which may be purged while no job is running."""
         root, live = self.location.folder, set(self._partitions)

@@ -36,12 +36,20 @@ class CommittedTable:
         """The table's current rows."""
         return self._scan(self.parts, self.schema)
 
+    def read_matching(self, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that agree in ``keys`` with some row of a load.
+
+        Give it a load that lies in files. Spark then knows the load's size, and if that is small
+        enough to broadcast, the table is scanned but not shuffled.
+        """
+        return self.read().join(load.select(*keys), list(keys), "semi")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._log.commit(parts=[self._write(rows.to(self.schema))])
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned parts, which may be purged while no job uses the table."""
+        """Superseded, staged and abandoned parts, which may be purged while the table is idle."""
         names = files.list_names(self.spark, self.folder)
         unused = [name for name in names if name.startswith("part_") and name not in self.parts]
         return [f"{self.folder}/{name}" for name in unused]
@@ -128,9 +136,10 @@ class KeyedTable(CommittedTable):
             if name not in self.keys
         }
         unchanged = " AND ".join(f"{value} <=> old.{name}" for name, value in merged.items())
-        stored = self.read().withColumn("_known", F.lit(True))
+        staged = self._scan([self._write(load.to(self.schema))], self.schema)
+        stored = self.read_matching(staged, self.keys).withColumn("_known", F.lit(True))
         self.upsert(
-            load.alias("new")
+            staged.alias("new")
             .join(stored.alias("old"), self.keys, "left")
             .where(f"old._known IS NULL OR NOT ({unchanged})")
             .selectExpr(*self.keys, *(f"{value} AS {name}" for name, value in merged.items()))

@@ -13,7 +13,7 @@ from daymark.sinks.history import DAY, STAMP, SnapshotHistory, clustered_by_day
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.snapshots.ingest import open_history
-from daymark.sources.tables import SNAPSHOTS, read_table
+from daymark.sources.tables import SCHEMAS, SNAPSHOTS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -87,3 +87,9 @@ def snapshot_retention(
 ) -> DataFrame:
     """Thin out the history: keep all recent runs and one run per older week."""
     return apply_retention(open_history(spark, data_dir, location), cutoff)
+
+
+def snapshot_unused_folders(spark: SparkSession, location: TableLocation) -> DataFrame:
+    """List the folders of a history that it no longer reads, for the storage's owner to purge."""
+    folders = SnapshotHistory(spark, location, SCHEMAS[SNAPSHOTS]).unused_folders()
+    return spark.tvf.explode(F.lit(folders).cast("array<string>")).toDF("folder")

@@ -8,9 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daymark.audience.contacts import ContactRegister
 from daymark.functions.days import SECONDS_PER_DAY, is_valid_time
-from daymark.sinks.tables import CommittedTable
+from daymark.sinks.tables import AppendTable, CommittedTable
 from daymark.streaming.job import StreamJob
 
+_EVENT_SCHEMA = (
+    "slot bigint, uuid string, at bigint, is_sign_up boolean, "
+    "id bigint, reg_platform string, device_type int"
+)
+_PAIR_SCHEMA = "id bigint, uuid string, reg_platform string, device_type int, delay_seconds bigint"
+
 
 class PlatformUsersStream(StreamJob):
     """The users per platform.
@@ -42,40 +48,70 @@ class PlatformUsersStream(StreamJob):
 class ActivationStream(StreamJob):
     """Every pair of a sign-up and a sign-in of that account soon after it.
 
-    Either side may arrive first, however late, so both stay in the join's state. Time is cut into
-    slots as long as the allowed delay, and the slot is part of the join key. That spreads a busy
-    account over many tasks, and compares a sign-up only with the sign-ins of two slots.
+    Either side may arrive first, however late, so both must be remembered for good. They are kept
+    in a table instead of a streaming join's state, which would grow on the executors without end
+    and hold a hot account in one task. Time is cut into slots no shorter than the allowed delay,
+    and a batch is matched only with the stored events of its own and the neighbouring slots.
     """
 
-    schema = "id bigint, uuid string, reg_platform string, device_type int, delay_seconds bigint"
-
     def start(
         self, sign_ups: DataFrame, sign_ins: DataFrame, max_delay_seconds: int = SECONDS_PER_DAY
     ) -> StreamingQuery:
         """Start matching a stream of account rows with a stream of sign-ins."""
-        own_slot = f"created_at div {max_delay_seconds:d}"
-        accounts = sign_ups.where(is_valid_time("created_at")).selectExpr(
-            "id",
-            "uuid",
-            "reg_platform",
-            "created_at",
-            f"explode(array({own_slot}, {own_slot} + 1)) AS slot",
-        )
-        links = sign_ins.where(is_valid_time("linked_at")).selectExpr(
-            "user_id AS uuid",
-            "device_type",
-            "linked_at",
-            f"linked_at div {max_delay_seconds:d} AS slot",
-        )
-        pairs = (
-            accounts.join(links, ["uuid", "slot"])
-            .withColumn("delay_seconds", F.expr("linked_at - created_at"))
-            .where(F.col("delay_seconds").between(0, max_delay_seconds))
-            .select("id", "uuid", "reg_platform", "device_type", "delay_seconds")
-        )
-        writer = pairs.writeStream.format("parquet").option("compression", "snappy")
-        return self._start_with_state(writer.option("path", f"{self.folder}/table"))
+        seen, pairs = AppendTable(self.spark, f"{self.folder}/events", _EVENT_SCHEMA), self._pairs()
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            # Each table notes the batch together with its rows, so a replay adds nothing twice.
+            if pairs.bookmark != batch_id:
+                pairs.append(_new_pairs(batch, seen.read(), max_delay_seconds), batch_id)
+            if seen.bookmark != batch_id:
+                seen.append(batch.sortWithinPartitions("slot"), batch_id)
+            seen.compact(order=["slot", "uuid", "at"])
+            pairs.compact(order=["id"])
+
+        events = _events(sign_ups, sign_ins, slot_seconds=max(max_delay_seconds, SECONDS_PER_DAY))
+        return self._start(events.writeStream.foreachBatch(take_in))
 
     def read(self) -> DataFrame:
         """The pairs of all finished batches."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+        return self._pairs().read()
+
+    def _pairs(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/table", _PAIR_SCHEMA)
+
+
+def _events(sign_ups: DataFrame, sign_ins: DataFrame, slot_seconds: int) -> DataFrame:
+    """The rows of both sides that can be part of a pair, in one stream."""
+    accounts = sign_ups.selectExpr(
+        "uuid", "created_at AS at", "true AS is_sign_up", "id", "reg_platform"
+    )
+    links = sign_ins.selectExpr(
+        "user_id AS uuid", "linked_at AS at", "false AS is_sign_up", "device_type"
+    )
+    return (
+        accounts.unionByName(links, allowMissingColumns=True)
+        .where(is_valid_time("at") & F.col("uuid").isNotNull())
+        .withColumn("slot", F.expr(f"at div {slot_seconds:d}"))
+    )
+
+
+def _new_pairs(batch: DataFrame, seen: DataFrame, max_delay_seconds: int) -> DataFrame:
+    """The pairs of which at least one side is in the batch."""
+    # Valid times span fewer than 25,000 slots, which bounds this list.
+    slots = batch.agg(F.collect_set("slot")).first()[0]
+    near = seen.where(F.col("slot").isin({slot + step for slot in slots for step in (-1, 0, 1)}))
+    from_new_accounts = _pairs_between(batch, near.unionByName(batch))
+    from_old_accounts = _pairs_between(near, batch)
+    pairs = from_new_accounts.union(from_old_accounts)
+    return pairs.where(F.col("delay_seconds").between(0, max_delay_seconds))
+
+
+def _pairs_between(sign_ups_from: DataFrame, sign_ins_from: DataFrame) -> DataFrame:
+    """Each sign-up with its account's sign-ins of the same and of the next slot."""
+    accounts = sign_ups_from.where("is_sign_up").selectExpr(
+        "id", "uuid", "reg_platform", "at AS created_at", "explode(array(slot, slot + 1)) AS slot"
+    )
+    links = sign_ins_from.where("NOT is_sign_up").select("uuid", "slot", "device_type", "at")
+    return accounts.join(links, ["uuid", "slot"]).selectExpr(
+        "id", "uuid", "reg_platform", "device_type", "at - created_at AS delay_seconds"
+    )

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.defaults import DOWNLOADS_ROW, UNREPORTED_PLATFORMS
-from daymark.downloads.quarantine import QUARANTINE_SCHEMA, with_problems
-from daymark.downloads.readings import counter_rows, is_reported, readings
+from daymark.downloads.quarantine import QUARANTINE_SCHEMA, damaged_rows
+from daymark.downloads.readings import counter_rows, daily_highest, is_reported
 from daymark.functions.days import utc_date
 from daymark.sinks.history import STAMP, SnapshotHistory, clustered_by_day
-from daymark.sinks.tables import AppendTable, KeyedTable
+from daymark.sinks.tables import KeyedTable
 from daymark.streaming.job import StreamJob
 
 STALE_AFTER = timedelta(hours=48)
@@ -30,9 +30,9 @@ class SnapshotStream(StreamJob):
 
         def take_in(batch: DataFrame, _: int) -> None:
             days = batch.agg(F.collect_set(utc_date(STAMP))).first()[0]
-            keys = ["meta_id", STAMP]
-            unseen = batch.dropDuplicates(keys).join(history.read_days(days), keys, "anti")
+            unseen = batch.distinct().join(history.read_days(days), ["meta_id", STAMP], "anti")
             history.append(clustered_by_day(unseen))
+            history.compact()
 
         return self._start(snapshots.writeStream.foreachBatch(take_in))
 
@@ -52,16 +52,10 @@ class DailyDownloadsStream(StreamJob):
             name: f"greatest(old.{name}, new.{name})" for name in ("downloads", "last_read_at")
         }
 
-        def take_in(batch: DataFrame, batch_id: int) -> None:
-            if quarantine.bookmark != batch_id:
-                quarantine.append(with_problems(batch).where("problem IS NOT NULL"), batch_id)
-            highest = (
-                readings(batch, row_name)
-                .where(is_reported(excluded) & F.col("downloads").isNotNull())
-                .groupBy("platform", "record_date")
-                .agg(F.max("downloads").alias("downloads"), F.max(STAMP).alias("last_read_at"))
-            )
-            figures.merge(highest, keep_highest)
+        def take_in(counters: DataFrame, _: int) -> None:
+            quarantine.upsert(damaged_rows(counters))
+            highest = daily_highest(counters).where(is_reported(excluded)).dropna()
+            figures.merge(highest.withColumnRenamed("day", "record_date"), keep_highest)
 
         return self._start(counter_rows(snapshots, row_name).writeStream.foreachBatch(take_in))
 
@@ -77,8 +71,9 @@ class DailyDownloadsStream(StreamJob):
         schema = "platform string, record_date date, downloads bigint, last_read_at timestamp"
         return KeyedTable(self.spark, f"{self.folder}/table", schema, ["platform", "record_date"])
 
-    def _quarantine(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA)
+    def _quarantine(self) -> KeyedTable:
+        folder = f"{self.folder}/quarantine"
+        return KeyedTable(self.spark, folder, QUARANTINE_SCHEMA, ["meta_id", STAMP])
 
 
 class StaleCounterStream(StreamJob):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from daymark.accounts import arrivals, deduplicate, trends
+from daymark.accounts import arrivals, channels, deduplicate, trends
 from daymark.accounts import cross_check as accounts_sql
 from daymark.audience import adoption, contacts, engagement, overlap
 from daymark.audience import cross_check as audience_sql
@@ -56,6 +56,7 @@ SQL_OF_JOB = {
     deduplicate.users_deduplicate: accounts_sql.LATEST_ACCOUNTS_SQL,
     arrivals.late_registrations: accounts_sql.LATENESS_SQL,
     arrivals.provisioning_bursts: accounts_sql.BURSTS_SQL,
+    channels.channel_switches: accounts_sql.CHANNEL_SWITCHES_SQL,
     trends.registrations_period_growth: accounts_sql.PERIOD_GROWTH_SQL,
     trends.registrations_rolling: accounts_sql.ROLLING_ACCOUNTS_SQL,
     trends.registration_anomalies: accounts_sql.ANOMALIES_SQL,
@@ -63,6 +64,7 @@ SQL_OF_JOB = {
     profiles.source_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     profiles.meta_json_key_profile: quality_sql.JSON_KEY_PROFILE_SQL,
     coverage.platform_report_reconciliation: quality_sql.RECONCILIATION_SQL,
+    coverage.platform_growth_sources: quality_sql.GROWTH_SOURCES_SQL,
     coverage.users_without_platform: quality_sql.MISSED_ACCOUNTS_SQL,
     coverage.shared_contact_keys: quality_sql.SHARED_CONTACTS_SQL,
     contacts.user_device_contacts: audience_sql.ACCOUNT_CONTACTS_SQL,
@@ -74,6 +76,7 @@ SQL_OF_JOB = {
     adoption.top_accounts_by_devices: audience_sql.MOST_DEVICES_SQL,
     engagement.platform_active_accounts: audience_sql.ACTIVE_ACCOUNTS_SQL,
     engagement.weekly_growth_accounting: audience_sql.WEEKLY_FLOWS_SQL,
+    engagement.cohort_retention: audience_sql.RETENTION_BY_COHORT_SQL,
     clusters.identity_clusters: identity_sql.CLUSTERS_SQL,
     clusters.report_platform_people: identity_sql.PLATFORM_PEOPLE_SQL,
     returning.closed_account_distance: identity_sql.DISTANCE_TO_CLOSED_SQL,

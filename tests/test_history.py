@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daymark.sinks.history import SnapshotHistory
 from daymark.snapshots import upkeep
 from daymark.snapshots.ingest import ingest, ingest_with_drift_log, reingest_day, snapshot_ingest
-from daymark.snapshots.upkeep import apply_retention, compact
+from daymark.snapshots.upkeep import apply_retention, compact, snapshot_unused_folders
 from daymark.sources.tables import LIVE_META, SCHEMAS, SNAPSHOTS
 from tests.tables import at, counter, failing, frame, sorted_rows, write_tables
 
@@ -100,11 +100,26 @@ def test_replacing_a_day_touches_no_other_file_and_can_be_repeated(history, sour
         reingest_day(source, history, RUN)
         assert content(history) == EARLIER[:4] + COPY
     assert before.items() <= data_files(location).items()
-    unused = [Path(folder) for folder in history.unused_folders()]
+    unused = [Path(row.folder) for row in snapshot_unused_folders(history.spark, location).collect()]
     needed = {path for path in data_files(location) if not set(unused) & set(path.parents)}
     assert sum(pq.read_metadata(path).num_rows for path in needed) == 6
 
 
+def test_a_history_that_only_grew_has_no_unused_folder(spark, history, location):
+    assert snapshot_unused_folders(spark, location).isEmpty()
+
+
+def test_a_day_in_many_pieces_is_rewritten_and_its_runs_stay_known(history, source):
+    runs = [RUN + timedelta(minutes=minute) for minute in range(3)]
+    for run_time in runs:
+        ingest(source, history, run_time)
+    before = content(history)
+    history.compact(max_loads=2)
+    assert content(history) == before
+    assert len(history.read().inputFiles()) == 3
+    assert not ingest(source, history, runs[0])
+
+
 def test_an_empty_source_empties_the_replaced_day(history, source):
     reingest_day(source.where("false"), history, RUN)
     assert content(history) == EARLIER[:4]

@@ -10,6 +10,7 @@ from daymark.accounts.arrivals import late_registrations
 from daymark.audience.adoption import top_accounts_by_devices
 from daymark.audience.overlap import platform_overlap
 from daymark.audience.pairing import read_audience
+from daymark.downloads.quarantine import damaged_rows
 from daymark.downloads.series import download_counter_drops, downloads_daily_gains
 from daymark.quality.profiles import meta_json_key_profile, source_column_profile
 from daymark.reports.daily import report_display_cells
@@ -17,6 +18,7 @@ from daymark.reports.downloads import report_downloads
 from daymark.reports.platform_users import platform_figures, report_platform_users
 from daymark.reports.registered import report_registered_daily, report_registered_until
 from daymark.snapshots.ingest import open_history
+from daymark.sources.tables import SNAPSHOTS, read_table
 from tests.spark_tools import plan_of, settings
 
 SMALL_CLUSTER = {
@@ -66,6 +68,16 @@ def test_json_is_parsed_once(spark, sample_dir, job):
     assert plan_of(job(spark, sample_dir)).count("from_json") == 1
 
 
+def test_damage_is_found_with_one_parse(spark, sample_dir):
+    assert plan_of(damaged_rows(read_table(spark, sample_dir, SNAPSHOTS))).count("from_json") == 1
+
+
+@pytest.mark.parametrize("job", [report_downloads, downloads_daily_gains, download_counter_drops])
+def test_copies_of_a_counter_are_merged_before_it_is_parsed(spark, sample_dir, job):
+    below_parser = plan_of(job(spark, sample_dir)).partition("from_json")[2]
+    assert re.search(r"HashAggregate\(keys=\[[^]]*meta_value", below_parser)
+
+
 def test_the_history_is_pruned_by_day(spark, hostile_dir, location):
     plan = plan_of(open_history(spark, hostile_dir, location).read_days([date(2024, 3, 10)]))
     assert re.search(r"PartitionFilters: \[[^]]*2024-03-10", plan)

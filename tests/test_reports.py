@@ -17,6 +17,7 @@ from daymark.reports.registered import (
     report_registered_local_day,
     report_registered_until,
 )
+from daymark.reports.scope import ReportScope
 from daymark.sinks.tables import CommittedTable
 from daymark.sources.tables import SchemaError
 from tests.tables import (
@@ -221,6 +222,19 @@ def test_sections_take_their_vocabulary_as_parameters(spark, tables):
     ]
 
 
+def test_the_whole_report_follows_its_scope(spark, tables):
+    scope = ReportScope(["WEB", "BSNL"], {3: "Browser"}, "OTHER", unreported_platforms=[])
+    report = daily_report(spark, tables, scope=scope).where("label != 'Total'")
+    assert rows_of(report.select("section", "label", "curr")) == [
+        ("Registered Users", "Browser", 1),
+        ("WEB & BSNL Users", "BSNL", 1),
+        ("WEB & BSNL Users", "WEB", 0),
+        ("Platform-wise Downloads", "Android", 999),
+        ("WEB & BSNL provisioned Users", "BSNL", 2),
+        ("WEB & BSNL provisioned Users", "WEB", 1),
+    ]
+
+
 def test_local_days_without_an_offset_are_utc_days(spark, tables):
     local = report_registered_local_day(spark, tables, utc_offset=timedelta(0))
     assert sorted_rows(local) == sorted(row[1:] for row in SECTION_ROWS[report_registered_daily])
@@ -284,5 +298,7 @@ def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(spark, tables, e
 
 def test_a_backfill_logs_the_damage_even_if_nothing_is_sound(spark, tmp_path, caplog):
     counters = [counter(1, "damaged on purpose"), counter(2, '{"LG":"N/A","iOS":true}')]
-    downloads_backfill(spark, write_tables(tmp_path, meta_snapshots=counters))
+    downloads_backfill(spark, write_tables(tmp_path / "once", meta_snapshots=counters))
     assert "skipped 1 damaged counter texts and 2 damaged values" in caplog.text
+    downloads_backfill(spark, write_tables(tmp_path / "copied", meta_snapshots=counters * 3))
+    assert "skipped 3 damaged counter texts and 6 damaged values" in caplog.text

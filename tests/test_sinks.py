@@ -9,9 +9,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from daymark.sinks.commit_log import CommitLog
-from daymark.sinks.results import save_screened
+from daymark.sinks.results import save, save_screened
 from daymark.sinks.tables import AppendTable, KeyedTable
 from daymark.sinks.workspace import work_folder
+from tests.spark_tools import plan_of
 from tests.tables import failing, frame, sorted_rows
 
 SCHEMA = "key int, low int, note string"
@@ -61,6 +62,16 @@ def test_a_merge_combines_known_keys_and_writes_only_changes(spark, tmp_path):
     assert before.count() == 3
 
 
+def test_a_small_load_is_matched_without_shuffling_the_table(spark, tmp_path):
+    table = keyed(spark, tmp_path / "table")
+    table.upsert(spark.range(1000).selectExpr("int(id) AS key", "0 AS low", "'old' AS note"))
+    table.upsert(frame(spark, SCHEMA, [(2, 1, "new")]))
+    load = save(frame(spark, "key int", [(1,), (2,), (-1,)]), str(tmp_path / "load"))
+    matching = table.read_matching(load, ["key"])
+    assert sorted_rows(matching) == [(1, 0, "old"), (2, 1, "new")]
+    assert "Exchange hashpartitioning" not in plan_of(matching)
+
+
 def test_a_stopped_load_leaves_the_previous_state(spark, tmp_path):
     rows = frame(spark, SCHEMA, [(1, 5, "kept")])
     keyed(spark, tmp_path).upsert(rows)

@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from daymark.plans.watch import watch, watch_platform_users, watch_snapshots
+from daymark.sinks.tables import AppendTable
 from daymark.sources.tables import DEVICES, SCHEMAS, SNAPSHOTS, USERS
 from daymark.streaming.job import STATE_STORE, arriving_files
 from daymark.streaming.registrations import FirstRegistrationStream
@@ -125,6 +127,23 @@ def test_activations_pair_whichever_side_comes_first(landing):
     assert landing.catch_up("signup-activation") == expected
 
 
+def test_activations_are_completed_after_a_stop_between_their_tables(landing, monkeypatch):
+    append = AppendTable.append
+
+    def stop_before_the_events(table, *arguments):
+        if table.folder.endswith("events"):
+            raise InterruptedError
+        append(table, *arguments)
+
+    landing.land(USERS, user(1, "a"))
+    landing.land(DEVICES, sign_in("a"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "append", stop_before_the_events)
+        landing.catch_up("signup-activation")
+    landing.land(DEVICES, sign_in("a", 2, linked_at=TODAY + 5))
+    assert landing.catch_up("signup-activation") == [(1, "a", "BSNL", 1, 0), (1, "a", "BSNL", 2, 5)]
+
+
 def test_platform_users_are_distinct_across_batches(spark, landing):
     def catch_up():
         return sorted_rows(watch_platform_users(spark, landing.data_dir, MARCH_10, landing.output))
