@@ -106,7 +106,8 @@ RETENTION_BY_COHORT_SQL = f"""
         FROM {DATED_USERS} WHERE {IS_PROVIDER} AND uuid IS NOT NULL GROUP BY uuid, reg_platform
         HAVING min(reg_day) BETWEEN '2023-09-01' AND '2024-03-10')
     SELECT reg_platform, cohort_week, week_no::INTEGER AS week_no, count(DISTINCT uuid) AS accounts,
-           count(DISTINCT user_id) AS active, count(DISTINCT user_id) / count(DISTINCT uuid) AS share
+           count(DISTINCT user_id) AS active,
+           count(DISTINCT user_id) / count(DISTINCT uuid) AS share
     FROM accounts JOIN range(30) weeks (week_no)
       ON cohort_week + 7 * week_no::INTEGER <= '2024-03-10'
     LEFT JOIN {_ACTIVE_DAYS} ON user_id = uuid AND day - cohort_week - 7 * week_no BETWEEN 0 AND 6

@@ -77,8 +77,8 @@ def retention_by_cohort(
     """For each provider's weekly cohorts, the accounts that are ``active`` in each later week.
 
     An account joins the cohort of its first day with that provider, if that day lies in the range.
-    ``week_no`` counts from 0, the cohort's own week, to the week of ``last``. Both sides are reduced
-    to one row per account and week before they are joined.
+    ``week_no`` counts from 0, the cohort's own week, to the week of ``last``. Both sides are
+    reduced to one row per account and week before they are joined.
     """
     cohort = ["reg_platform", "cohort_week"]
     accounts = (

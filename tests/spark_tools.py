@@ -22,7 +22,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan with its scans' filters in full; the final plan if it has been run."""
+    return _explained(result, "simple").split("== Initial Plan ==")[0]
+
+
+def steps_of(result: DataFrame) -> str:
+    """The plan's operators from the scans upwards, with the expressions that its tree omits."""
+    return _explained(result, "formatted").partition("\n\n")[2]
+
+
+def _explained(result: DataFrame, mode: str) -> str:
     unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
     with settings(result.sparkSession, unabridged), redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+        result.explain(mode)
+    return printed.getvalue()

@@ -46,7 +46,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def failing(rows: DataFrame) -> DataFrame:
     """The rows followed by a task that fails, so that a job on them stops partway."""
-    return rows.union(rows.repartition(1).where("raise_error(string(spark_partition_id())) IS NULL"))
+    doomed = rows.repartition(1).where("raise_error(string(spark_partition_id())) IS NULL")
+    return rows.union(doomed)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

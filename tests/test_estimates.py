@@ -70,7 +70,8 @@ def test_registrations_so_far_and_of_the_last_four_weeks(spark, data_dir, tmp_pa
     accounts_by_day = {}
     for provider, day, uuids in query(
         data_dir,
-        f"SELECT reg_platform, reg_day, list(uuid) FROM {DATED_USERS} WHERE {IS_PROVIDER} GROUP BY ALL",
+        f"""SELECT reg_platform, reg_day, list(uuid)
+            FROM {DATED_USERS} WHERE {IS_PROVIDER} GROUP BY ALL""",
     ):
         accounts_by_day.setdefault(provider, {})[day] = set(uuids) - {None}
 
@@ -103,7 +104,8 @@ def test_activation_quantiles(spark, data_dir):
     assert [row[:2] for row in estimates] == sorted((c, len(d)) for c, d in delays.items())
     for channel, rows, *quantiles in estimates:
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(delays[channel], value) + 1, bisect_right(delays[channel], value)
+            first = bisect_left(delays[channel], value) + 1
+            last = bisect_right(delays[channel], value)
             slack = 0.005 * rows + 1
             assert first <= last
             assert first - slack <= share * rows <= last + slack

@@ -100,8 +100,9 @@ def test_replacing_a_day_touches_no_other_file_and_can_be_repeated(history, sour
         reingest_day(source, history, RUN)
         assert content(history) == EARLIER[:4] + COPY
     assert before.items() <= data_files(location).items()
-    unused = [Path(row.folder) for row in snapshot_unused_folders(history.spark, location).collect()]
-    needed = {path for path in data_files(location) if not set(unused) & set(path.parents)}
+    listed = snapshot_unused_folders(history.spark, location).collect()
+    unused = {Path(row.folder) for row in listed}
+    needed = {path for path in data_files(location) if unused.isdisjoint(path.parents)}
     assert sum(pq.read_metadata(path).num_rows for path in needed) == 6
 
 
@@ -114,9 +115,11 @@ def test_a_day_in_many_pieces_is_rewritten_and_its_runs_stay_known(history, sour
     for run_time in runs:
         ingest(source, history, run_time)
     before = content(history)
+    other_days = {path for path in history.read().inputFiles() if "2024-03-10" not in path}
     history.compact(max_loads=2)
     assert content(history) == before
-    assert len(history.read().inputFiles()) == 3
+    (rewritten,) = set(history.read().inputFiles()) ^ other_days
+    assert "snapshot_date=2024-03-10" in rewritten
     assert not ingest(source, history, runs[0])
 
 

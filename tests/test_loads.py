@@ -95,7 +95,7 @@ def test_late_rows_restate_their_days(deliver):
     assert [row[-1] for row in repeated] == ["unchanged"] * 3
 
 
-def test_a_load_that_stops_between_its_tables_is_completed_by_a_repeat(spark, tmp_path, monkeypatch):
+def test_a_load_stopped_between_its_tables_is_completed_by_a_repeat(spark, tmp_path, monkeypatch):
     DailyRegistrations(spark, str(tmp_path)).load(frame(spark, USERS, [user(1, "a")]))
     late = frame(spark, USERS, [user(2, "b")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

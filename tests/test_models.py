@@ -34,9 +34,8 @@ HELD_OUT_SQL = f"""
 
 
 def area_under_roc(labelled_scores):
-    closed, still_open = (
-        np.array([score for label, score in labelled_scores if label == wanted]) for wanted in (1, 0)
-    )
+    closed = [score for label, score in labelled_scores if label == 1]
+    still_open = [score for label, score in labelled_scores if label == 0]
     return (np.sign(np.subtract.outer(closed, still_open)).mean() + 1) / 2
 
 
@@ -51,8 +50,9 @@ def test_the_registration_forecast_is_the_least_squares_fit(spark):
     design = np.array([[day, *np.eye(7)[day % 7]] for day in range(34)])
     weights = np.linalg.lstsq(design[:24], counts)[0]
     forecast = forecast_registrations(frame(spark, USERS, rows), first, first + timedelta(23), 10)
+    trend = pytest.approx(weights[0])
     assert sorted_rows(forecast) == [
-        ("WEB", first + timedelta(day), pytest.approx(design[day] @ weights), pytest.approx(weights[0]))
+        ("WEB", first + timedelta(day), pytest.approx(design[day] @ weights), trend)
         for day in range(24, 34)
     ]
 

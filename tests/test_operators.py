@@ -35,9 +35,8 @@ def sightings():
 
 def keys_within(rows, team, last, days_back):
     """Distinct keys of a team on the ``days_back`` days that end with ``last``."""
-    return len(
-        {k for t, k, day in rows if t == team and day and 0 <= (last - day).days < days_back} - {None}
-    )
+    keys = {k for t, k, day in rows if t == team and day and 0 <= (last - day).days < days_back}
+    return len(keys - {None})
 
 
 def brute_force_series(rows, *spans):

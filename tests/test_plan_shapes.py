@@ -19,7 +19,7 @@ from daymark.reports.platform_users import platform_figures, report_platform_use
 from daymark.reports.registered import report_registered_daily, report_registered_until
 from daymark.snapshots.ingest import open_history
 from daymark.sources.tables import SNAPSHOTS, read_table
-from tests.spark_tools import plan_of, settings
+from tests.spark_tools import plan_of, settings, steps_of
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,17 +65,18 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     "job", [report_downloads, downloads_daily_gains, download_counter_drops, meta_json_key_profile]
 )
 def test_json_is_parsed_once(spark, sample_dir, job):
-    assert plan_of(job(spark, sample_dir)).count("from_json") == 1
+    assert steps_of(job(spark, sample_dir)).count("from_json") == 1
 
 
 def test_damage_is_found_with_one_parse(spark, sample_dir):
-    assert plan_of(damaged_rows(read_table(spark, sample_dir, SNAPSHOTS))).count("from_json") == 1
+    assert steps_of(damaged_rows(read_table(spark, sample_dir, SNAPSHOTS))).count("from_json") == 1
 
 
 @pytest.mark.parametrize("job", [report_downloads, downloads_daily_gains, download_counter_drops])
 def test_copies_of_a_counter_are_merged_before_it_is_parsed(spark, sample_dir, job):
-    below_parser = plan_of(job(spark, sample_dir)).partition("from_json")[2]
-    assert re.search(r"HashAggregate\(keys=\[[^]]*meta_value", below_parser)
+    before_parser, parser, _ = steps_of(job(spark, sample_dir)).partition("from_json")
+    assert parser
+    assert re.search(r"HashAggregate\nInput .*\nKeys .*meta_value", before_parser)
 
 
 def test_the_history_is_pruned_by_day(spark, hostile_dir, location):
@@ -94,7 +95,8 @@ def test_a_hot_account_is_split_over_several_tasks(spark, sample_dir):
 
 
 def test_the_top_accounts_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_accounts_by_devices(spark, sample_dir)))
+    plan = plan_of(top_accounts_by_devices(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_lateness_shuffles_only_partial_aggregates_of_the_accounts(spark, sample_dir):
