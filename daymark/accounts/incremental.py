@@ -42,4 +42,5 @@ class AccountIngest:
         # The upper bound leaves rows that a live source gains meanwhile to the next run.
         rows = fresh.where(F.col("id") <= newest_id).withColumn("run_no", F.lit(run_no))
         self._table.append(rows, {"run_no": run_no, "last_id": newest_id})
+        self._table.compact(order=["id"])
         log.info("run %d ingested the accounts up to id %d", run_no, newest_id)

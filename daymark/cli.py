@@ -16,7 +16,7 @@ from daymark.downloads import collectors, quarantine, readings, series
 from daymark.estimates import reach, sign_ins
 from daymark.identity import clusters, returning
 from daymark.models import closure, forecasts, segments
-from daymark.plans import daily_run, extracts, loads, stored_sql, watch
+from daymark.plans import daily_run, extracts, loads, storage, stored_sql, watch
 from daymark.quality import coverage, profiles, validation
 from daymark.reports import backfill, daily, downloads, platform_users, registered
 from daymark.reports.scope import ReportScope
@@ -52,7 +52,6 @@ JOBS = (
     ingest.snapshot_replace_day,
     upkeep.snapshot_compact_by_day,
     upkeep.snapshot_retention,
-    upkeep.snapshot_unused_folders,
     versions.snapshot_as_of,
     versions.snapshot_day_diff,
     versions.snapshot_change_history,
@@ -106,6 +105,9 @@ JOBS = (
     watch.watch,
     watch.watch_platform_users,
     watch.watch_snapshots,
+    storage.stored_table,
+    storage.stored_table_unused_folders,
+    storage.snapshot_unused_folders,
 )
 
 # A command must say which day it is about; it never falls back on the library's fixed dates.

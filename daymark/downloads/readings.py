@@ -16,8 +16,7 @@ from daymark.functions.days import utc_date
 from daymark.functions.json_values import integer_value
 from daymark.operators.json_objects import explode_entries
 from daymark.operators.tally import Tally
-from daymark.sinks.history import clustered_by_day
-from daymark.sinks.results import save
+from daymark.sinks.results import evenly_by, save
 from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import SNAPSHOTS, read_table
 
@@ -58,7 +57,8 @@ def readings(counters: DataFrame, skipped: Tally | None = None) -> DataFrame:
     A JSON null gives null ``downloads``. Damage is skipped. If ``skipped`` is given, it counts the
     damage of each row as often as the row's ``copies`` says.
     """
-    entries = _entries(counters)
+    # Spark prunes no column below a tally, so the text would be copied into each of its entries.
+    entries = _entries(counters).drop("meta_value")
     if skipped is not None:
         entries = skipped.watch(
             entries,
@@ -112,8 +112,8 @@ def write_readings(snapshots: DataFrame, folder: str, row_name: str = DOWNLOADS_
     smaller than their readings, and a large day is split over several tasks.
     """
     skipped = Tally()
-    by_day = clustered_by_day(counter_rows(snapshots, row_name)).withColumn("copies", F.lit(1))
-    rows = readings(by_day, skipped).select(
+    by_day = evenly_by(counter_rows(snapshots, row_name), "record_date")
+    rows = readings(by_day.withColumn("copies", F.lit(1)), skipped).select(
         "meta_id", "modified_at", "record_date", "platform", "downloads"
     )
     table = save(rows, folder, partition_by="record_date")

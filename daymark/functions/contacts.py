@@ -1,5 +1,7 @@
 """Expressions over the columns of an account."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +28,10 @@ def mobile_digits() -> Column:
 def folded_email() -> Column:
     """The address without outer spaces and ASCII capitals; null if it has no ``@``.
 
-    ``lower`` would fold other alphabets too, so it serves only the addresses that are all ASCII.
+    ``lower`` would fold other alphabets too. Translating is slow, so it is left to the few
+    addresses that have a capital.
     """
-    return F.expr(
-        """CASE
-          WHEN NOT contains(email, '@') THEN NULL
-          WHEN length(email) = octet_length(email) THEN lower(trim(email))
-          ELSE translate(trim(email), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-        END"""
-    )
+    address = F.trim("email")
+    in_lower_case = F.translate(address, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.when(address.rlike("[A-Z]"), in_lower_case).otherwise(address)
+    return F.when(address.contains("@"), folded)

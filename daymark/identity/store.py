@@ -1,10 +1,9 @@
 """Identity clusters that are stored and grow as accounts register."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daymark.identity.clusters import identity_keys
-from daymark.operators.graphs import connected_components
+from daymark.operators.graphs import connected_components, key_hubs, star_edges
 from daymark.operators.joins import lookup
 from daymark.sinks.results import save
 from daymark.sinks.tables import AppendTable, KeyedTable
@@ -37,14 +36,10 @@ class IdentityStore:
         Adding the same rows again changes nothing, and completes an update that was stopped.
         """
         folder, memberships = work_folder(self._spark, "identity_update"), identity_keys(users)
-        keys = save(
-            memberships.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")),
-            f"{folder}/keys",
-        )
+        keys = save(key_hubs(memberships), f"{folder}/keys")
         known_keys = save(self._index.read().join(keys, "key"), f"{folder}/known_keys")
-        among_new = lookup(memberships, keys.where("members > 1"), "key").select("node", "hub")
         to_stored = known_keys.join(self.read(), "id").select("cluster_id", "hub")
-        merged = connected_components(among_new.union(to_stored).toDF("a", "b").where("a != b"))
+        merged = connected_components(star_edges(memberships, keys).union(to_stored).where("a != b"))
         moves = save(
             merged.where("node != component").selectExpr("node AS cluster_id", "component"),
             f"{folder}/moves",

@@ -58,9 +58,8 @@ def train(examples: DataFrame) -> PipelineModel:
     spark = examples.sparkSession
     prior = spark.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior (label, weight)")
     merged = examples.groupBy(*FEATURES, "label").agg(F.expr("double(count(*)) AS weight"))
-    weighted = save(
-        merged.unionByName(prior, allowMissingColumns=True), work_folder(spark, "closure_examples")
-    )
+    with_prior = merged.unionByName(prior, allowMissingColumns=True).hint("rebalance")
+    weighted = save(with_prior, work_folder(spark, "closure_examples"))
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_ROWS / weighted.agg(F.sum("weight")).first()[0],

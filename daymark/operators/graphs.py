@@ -16,14 +16,19 @@ from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 
 
-def star_edges(memberships: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` from every node to the smallest node of each key that it shares."""
-    hubs = (
-        memberships.groupBy("key")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    return lookup(memberships, hubs, "key").where("node != hub").selectExpr("node AS a", "hub AS b")
+def key_hubs(memberships: DataFrame) -> DataFrame:
+    """Per ``key``, its smallest node as ``hub``, and its number of ``members``."""
+    return memberships.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+
+
+def star_edges(memberships: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """Edges ``(a, b)`` from every node to the hub of each key that it shares.
+
+    A caller who has the ``key_hubs`` already may pass them in.
+    """
+    shared = (key_hubs(memberships) if hubs is None else hubs).where("members > 1")
+    spokes = lookup(memberships, shared, "key").where("node != hub")
+    return spokes.selectExpr("node AS a", "hub AS b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

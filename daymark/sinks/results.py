@@ -22,6 +22,17 @@ def clustered_by(rows: DataFrame, partition: Column) -> DataFrame:
     return rows.withColumn("_cluster", partition).hint("rebalance", "_cluster").drop("_cluster")
 
 
+def evenly_by(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange scanned rows for costly work ahead of a partitioned write, equally many per task.
+
+    ``clustered_by`` balances compressed bytes, so it overlooks a mass of copies. These ranges are
+    cut by rows, and run through such a mass as through any other.
+    """
+    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(tasks, partition, "_row").drop("_row")
+
+
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write ``rows`` to a new folder, optionally with one subfolder per value of a column."""
     rows.write.parquet(folder, partitionBy=partition_by, compression="snappy")

@@ -12,6 +12,8 @@ from daymark.sinks.results import write_parquet
 from daymark.sinks.workspace import unique_name
 from daymark.sources import files
 
+_COMMITS = "_commits"
+
 
 class CommittedTable:
     """A list of Parquet folders, its parts, that is kept in a commit log.
@@ -25,7 +27,7 @@ class CommittedTable:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._log = CommitLog(spark, f"{folder}/_commits")
+        self._log = CommitLog(spark, f"{folder}/{_COMMITS}")
 
     @property
     def parts(self) -> list[str]:
@@ -46,7 +48,7 @@ class CommittedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._log.commit(parts=[self._write(rows.to(self.schema))])
+        self._commit([self._write(rows.to(self.schema))])
 
     def unused_folders(self) -> list[str]:
         """Superseded, staged and abandoned parts, which may be purged while the table is idle."""
@@ -54,11 +56,26 @@ class CommittedTable:
         unused = [name for name in names if name.startswith("part_") and name not in self.parts]
         return [f"{self.folder}/{name}" for name in unused]
 
+    def _settled_and_recent(self) -> tuple[list[str], list[str]]:
+        """The parts that a compaction leaves alone, and the two or more that it rewrites as one.
+
+        A part stays until the newer ones together have outgrown it. So many small loads into a
+        large table do not rewrite that table.
+        """
+        sizes = [files.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in self.parts]
+        settled = 0
+        while settled < len(sizes) - 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+            settled += 1
+        return self.parts[:settled], self.parts[settled:]
+
     def _write(self, rows: DataFrame) -> str:
         part = unique_name(f"part_{self._log.version + 1}")
         write_parquet(rows, f"{self.folder}/{part}")
         return part
 
+    def _commit(self, parts: list[str], **state: Any) -> None:
+        self._log.commit(parts=parts, schema=self.schema.jsonValue(), **state)
+
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
@@ -74,19 +91,20 @@ class AppendTable(CommittedTable):
     def append(self, rows: DataFrame | None, bookmark: Any = None) -> None:
         """Add ``rows``, if any, and store the ``bookmark``: both or neither."""
         added = [] if rows is None else [self._write(rows.to(self.schema))]
-        self._log.commit(parts=self.parts + added, bookmark=bookmark)
+        self._commit(self.parts + added, bookmark=bookmark)
 
     def compact(self, order: Sequence[str], max_parts: int = 64) -> None:
-        """Rewrite the table as one sorted part, once frequent loads have left too many."""
+        """Rewrite the recent parts as one sorted part, once frequent loads have left too many."""
         if len(self.parts) > max_parts:
-            self.replace(self.read().orderBy(*order))
+            settled, recent = self._settled_and_recent()
+            self._commit([*settled, self._write(self._scan(recent, self.schema).orderBy(*order))])
 
 
 class KeyedTable(CommittedTable):
     """A table with one row per key. Keys are never null, and a load holds each at most once.
 
-    The first part is the base and each later part holds the rows that one load changed, so a load
-    writes no more than it changes. When there are more than ``max_parts``, they become a new base.
+    The first part is the base and each later part holds changed rows, so a load writes no more
+    than it changes. When there are more than ``max_parts``, the recent ones are rewritten as one.
     """
 
     def __init__(
@@ -106,20 +124,18 @@ class KeyedTable(CommittedTable):
         base, later = self._scan(self.parts[:1], self.schema), self.parts[1:]
         if not later:
             return base
-        changes = self._scan(later, StructType(list(self.schema)).add("_version", "long"))
-        untouched = base.join(changes, self.keys, "anti")
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return changes.select(*self.schema.names).unionByName(untouched)
+        untouched = base.join(self._scan(later, self.schema), self.keys, "anti")
+        return self._latest_changes(later).drop("_version").unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys and let the others replace the stored ones."""
         version = F.lit(self._log.version + 1).cast("long")
         part = self._write(rows.to(self.schema).withColumn("_version", version))
-        self._log.commit(parts=[*self.parts, part])
+        self._commit([*self.parts, part], keys=self.keys)
         if len(self.parts) > self.max_parts:
-            self.replace(self.read().hint("rebalance"))
+            settled, recent = self._settled_and_recent()
+            merged = self._latest_changes(recent) if settled else self.read()
+            self._commit([*settled, self._write(merged.hint("rebalance"))])
 
     def merge(self, load: DataFrame, when_matched: Mapping[str, str]) -> None:
         """Insert the rows with new keys and combine the others with the stored ones.
@@ -144,3 +160,22 @@ class KeyedTable(CommittedTable):
             .where(f"old._known IS NULL OR NOT ({unchanged})")
             .selectExpr(*self.keys, *(f"{value} AS {name}" for name, value in merged.items()))
         )
+
+    def _latest_changes(self, parts: Sequence[str]) -> DataFrame:
+        """Each key's last row in some parts of changes. The window holds one row per part."""
+        changes = self._scan(parts, StructType(list(self.schema)).add("_version", "long"))
+        if len(parts) == 1:
+            return changes
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def open_table(spark: SparkSession, folder: str) -> CommittedTable:
+    """The table that some job keeps in a folder, with the schema and keys that it recorded."""
+    state = CommitLog(spark, f"{folder}/{_COMMITS}").state
+    if "parts" not in state:
+        raise FileNotFoundError(f"{folder} holds no stored table")
+    schema = StructType.fromJson(state["schema"])
+    if "keys" in state:
+        return KeyedTable(spark, folder, schema, state["keys"])
+    return CommittedTable(spark, folder, schema)

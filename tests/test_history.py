@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from daymark.plans.storage import snapshot_unused_folders
 from daymark.sinks.history import SnapshotHistory
 from daymark.snapshots import upkeep
 from daymark.snapshots.ingest import ingest, ingest_with_drift_log, reingest_day, snapshot_ingest
-from daymark.snapshots.upkeep import apply_retention, compact, snapshot_unused_folders
+from daymark.snapshots.upkeep import apply_retention, compact
 from daymark.sources.tables import LIVE_META, SCHEMAS, SNAPSHOTS
 from tests.tables import at, counter, failing, frame, sorted_rows, write_tables
 

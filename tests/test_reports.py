@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from daymark.plans.storage import stored_table
 from daymark.reports.backfill import downloads_backfill, registered_until_backfill
 from daymark.reports.daily import daily_report, report_display_cells, report_section_table
 from daymark.reports.downloads import report_downloads
@@ -18,7 +19,6 @@ from daymark.reports.registered import (
     report_registered_until,
 )
 from daymark.reports.scope import ReportScope
-from daymark.sinks.tables import CommittedTable
 from daymark.sources.tables import SchemaError
 from tests.tables import (
     DAY,
@@ -288,9 +288,9 @@ def test_inputs_are_checked_for_the_columns_that_a_section_needs(spark, tables):
 
 def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(spark, tables, empty_dir, tmp_path):
     eve, today, folder = date(2024, 3, 9), date(2024, 3, 10), str(tmp_path / "history")
-    schema = registered_until_backfill(spark, tables, eve, today, folder).schema
+    registered_until_backfill(spark, tables, eve, today, folder)
     registered_until_backfill(spark, empty_dir, eve, eve, folder)
-    assert sorted_rows(CommittedTable(spark, folder, schema).read()) == [
+    assert sorted_rows(stored_table(spark, folder)) == [
         (eve, "Total", None, None, None, None),
         *sorted((today, *row[1:]) for row in SECTION_ROWS[report_registered_until]),
     ]

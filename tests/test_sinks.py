@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from daymark.plans.storage import stored_table, stored_table_unused_folders
 from daymark.sinks.commit_log import CommitLog
-from daymark.sinks.results import save, save_screened
+from daymark.sinks.results import evenly_by, save, save_screened
 from daymark.sinks.tables import AppendTable, KeyedTable
 from daymark.sinks.workspace import work_folder
 from tests.spark_tools import plan_of
@@ -51,6 +52,47 @@ def test_upserts_equal_a_dictionary_also_across_compactions(spark, tmp_path):
     assert {Path(folder).name for folder in table.unused_folders()} == on_disk - set(table.parts)
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    base = spark.range(20_000).selectExpr("int(id) AS key", "0 AS low", "md5(string(id)) AS note")
+    updated = keyed(spark, tmp_path / "updated", max_parts=3)
+    grown = AppendTable(spark, str(tmp_path / "grown"), SCHEMA)
+    updated.upsert(base)
+    grown.append(base)
+    bases = (updated.parts[0], grown.parts[0])
+    for load in range(1, 5):
+        rows = frame(spark, SCHEMA, [(0, load, None), (-load, load, None)])
+        updated.upsert(rows)
+        grown.append(rows)
+        grown.compact(["key"], max_parts=3)
+    assert (updated.parts[0], grown.parts[0]) == bases
+    assert len(updated.parts) == len(grown.parts) == 3
+    changed = updated.read().where("key <= 0").select("key", "low")
+    assert sorted_rows(changed) == [(-4, 4), (-3, 3), (-2, 2), (-1, 1), (0, 4)]
+    assert (updated.read().count(), grown.read().count()) == (20_004, 20_008)
+
+
+def test_a_stored_table_is_read_by_its_folder_alone(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    for low in (5, 1):
+        table.merge(frame(spark, SCHEMA, [(1, low, "a")]), {"low": "new.low"})
+    assert sorted_rows(stored_table(spark, str(tmp_path))) == [(1, 1, "a")]
+    (staged,) = stored_table_unused_folders(spark, str(tmp_path)).collect()
+    assert Path(staged.folder).is_dir() and Path(staged.folder).name not in table.parts
+    with pytest.raises(FileNotFoundError, match="holds no stored table"):
+        stored_table(spark, str(tmp_path / "other"))
+
+
+def test_a_mass_of_copies_is_shared_out_evenly(spark):
+    rows = spark.range(30_000, numPartitions=6).selectExpr("greatest(id div 500, 20) AS day")
+    shares = evenly_by(rows, "day").groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.count_distinct("day").alias("days")
+    )
+    tasks = shares.collect()
+    assert len(tasks) >= 6
+    assert max(task.rows for task in tasks) < 1.5 * 30_000 / len(tasks)
+    assert sum(task.days for task in tasks) < 40 + len(tasks)
+
+
 def test_a_merge_combines_known_keys_and_writes_only_changes(spark, tmp_path):
     table, lowest = keyed(spark, tmp_path), {"low": "least(old.low, new.low)"}
     table.merge(frame(spark, SCHEMA, [(1, 5, "old"), (2, 5, "old"), (3, None, None)]), lowest)
