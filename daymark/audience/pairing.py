@@ -8,34 +8,40 @@ for the ``i``-th smallest of the counted types.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.defaults import ALL_TYPES, COUNTED_TYPES
 from daymark.functions.contacts import contact, is_active
 from daymark.functions.platforms import is_counted
 from daymark.operators.joins import lookup
-from daymark.sources.tables import DEVICES, USERS, read_table
+from daymark.sources.tables import DEVICES, REPORT_COLUMNS, USERS, read_table
 
 _MASK_BITS = 64
 
 
-def account_platforms(devices: DataFrame, types: Collection[int] = COUNTED_TYPES) -> DataFrame:
-    """One row per ``uuid`` that signed in on a counted type, with its mask of ``platforms``."""
-    bit = f"shiftleft(1L, int(array_position({type_array(types)}, device_type)) - 1)"
+def account_platforms(
+    devices: DataFrame, types: Collection[int] = COUNTED_TYPES, **subsets: Column
+) -> DataFrame:
+    """One row per ``uuid`` that signed in on a counted type, with its mask of ``platforms``.
+
+    Each named subset gives a further mask, of just the sign-ins that meet its condition.
+    """
+    bit = F.expr(f"shiftleft(1L, int(array_position({type_array(types)}, device_type)) - 1)")
+    further = (F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in subsets.items())
     return (
         devices.where(is_counted(types))
         .groupBy(F.col("user_id").alias("uuid"))
-        .agg(F.expr(f"bit_or({bit}) AS platforms"))
+        .agg(F.bit_or(bit).alias("platforms"), *further)
     )
 
 
 def paired_accounts(
-    users: DataFrame, devices: DataFrame, types: Collection[int] = COUNTED_TYPES
+    users: DataFrame, devices: DataFrame, types: Collection[int] = COUNTED_TYPES, **subsets: Column
 ) -> DataFrame:
-    """The active account rows that have a counted platform, with ``contact`` and ``platforms``."""
+    """The active account rows that have a counted platform, with ``contact`` and their masks."""
     active = users.where(is_active()).withColumn("contact", contact())
-    return lookup(active, account_platforms(devices, types), "uuid")
+    return lookup(active, account_platforms(devices, types, **subsets), "uuid")
 
 
 def per_platform(rows: DataFrame, types: Collection[int] = COUNTED_TYPES) -> DataFrame:
@@ -61,8 +67,7 @@ def type_array(types: Collection[int]) -> str:
 
 def read_audience(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The accounts and the sign-ins, checked for the columns that the reports need."""
-    account_columns = ["uuid", "reg_platform", "created_at", "status", "mobile", "email"]
     return (
-        read_table(spark, data_dir, USERS, account_columns),
-        read_table(spark, data_dir, DEVICES, ["user_id", "device_type"]),
+        read_table(spark, data_dir, USERS, REPORT_COLUMNS[USERS]),
+        read_table(spark, data_dir, DEVICES, REPORT_COLUMNS[DEVICES]),
     )

@@ -29,6 +29,7 @@ from daymark.sources.database import Connection, DatabaseTable
 JOBS = (
     daily_run.daily_run,
     daily.daily_report,
+    daily.daily_report_extended,
     daily.report_section_table,
     daily.report_display_cells,
     platform_users.report_platform_users,
@@ -73,6 +74,7 @@ JOBS = (
     profiles.meta_json_key_profile,
     coverage.platform_report_reconciliation,
     coverage.platform_growth_sources,
+    coverage.platform_backdated_users,
     coverage.users_without_platform,
     coverage.shared_contact_keys,
     contacts.user_device_contacts,
@@ -94,6 +96,7 @@ JOBS = (
     sign_ins.approx_activation_quantiles,
     sign_ins.approx_heavy_accounts,
     forecasts.registrations_forecast,
+    forecasts.registrations_forecast_accuracy,
     forecasts.downloads_forecast,
     closure.closed_account_scores,
     segments.device_mix_segments,

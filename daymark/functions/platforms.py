@@ -13,7 +13,11 @@ def is_counted(types: Collection[int] = COUNTED_TYPES) -> Column:
     return F.col("device_type").isin(list(types))
 
 
+def name_map(names: Mapping[int, str] = PLATFORM_NAMES) -> Column:
+    """The display names by device type, as a map."""
+    return F.create_map(*(F.lit(item) for pair in names.items() for item in pair))
+
+
 def platform_name(names: Mapping[int, str] = PLATFORM_NAMES) -> Column:
     """The display name of ``device_type``; ``Unknown`` for a code without one."""
-    by_code = F.create_map(*(F.lit(item) for pair in names.items() for item in pair))
-    return F.coalesce(F.try_element_at(by_code, "device_type"), F.lit(UNKNOWN_PLATFORM))
+    return F.coalesce(F.try_element_at(name_map(names), "device_type"), F.lit(UNKNOWN_PLATFORM))

@@ -2,13 +2,17 @@
 
 from daymark.cross_check import DATED_USERS, IS_REPORTED, READINGS, dates
 
-REGISTRATIONS_FORECAST_SQL = f"""
-    WITH daily AS (
-        SELECT reg_platform, dayofweek(day) AS weekday, day - DATE '2023-09-01' AS x,
-               count(DISTINCT uuid) FILTER (reg_day = day) AS y
-        FROM {dates("2023-09-01", "2024-03-09", "day")}, {DATED_USERS}
-        WHERE reg_platform IS NOT NULL AND reg_day BETWEEN '2023-09-01' AND '2024-03-09'
-        GROUP BY reg_platform, day),
+_DAILY_ACCOUNTS = f"""(
+    SELECT reg_platform, day, dayofweek(day) AS weekday, day - DATE '2023-09-01' AS x,
+           count(DISTINCT uuid) FILTER (reg_day = day) AS y
+    FROM {dates("2023-09-01", "2024-03-09", "day")}, {DATED_USERS}
+    WHERE reg_platform IS NOT NULL AND reg_day BETWEEN '2023-09-01' AND '2024-03-09'
+    GROUP BY reg_platform, day)"""
+
+
+def _forecast(first: str, last: str) -> str:
+    return f"""
+    WITH daily AS (FROM {_DAILY_ACCOUNTS} WHERE day < '{first}'),
     means AS (SELECT reg_platform, weekday, avg(x) AS mx, avg(y) AS my FROM daily GROUP BY ALL),
     trends AS (
         SELECT reg_platform, regr_slope(y - my, x - mx) AS daily_trend
@@ -16,7 +20,20 @@ REGISTRATIONS_FORECAST_SQL = f"""
     SELECT reg_platform, forecast_day,
            my + daily_trend * (forecast_day - DATE '2023-09-01' - mx) AS forecast, daily_trend
     FROM means JOIN trends USING (reg_platform)
-    JOIN {dates("2024-03-10", "2024-03-23", "forecast_day")} ON dayofweek(forecast_day) = weekday"""
+    JOIN {dates(first, last, "forecast_day")} ON dayofweek(forecast_day) = weekday"""
+
+
+REGISTRATIONS_FORECAST_SQL = _forecast("2024-03-10", "2024-03-23")
+
+FORECAST_ERRORS_SQL = f"""
+    WITH observed AS {_DAILY_ACCOUNTS}
+    SELECT f.reg_platform, sum(actual.y)::BIGINT AS accounts, sum(f.forecast) AS forecast,
+           avg(abs(f.forecast - actual.y)) AS model_error,
+           avg(abs(naive.y - actual.y)) AS naive_error
+    FROM ({_forecast("2024-02-25", "2024-03-09")}) f
+    JOIN observed actual ON actual.reg_platform = f.reg_platform AND actual.day = forecast_day
+    JOIN observed naive ON naive.reg_platform = f.reg_platform AND naive.weekday = actual.weekday
+    WHERE naive.day BETWEEN '2024-02-18' AND '2024-02-24' GROUP BY f.reg_platform"""
 
 DOWNLOADS_FORECAST_SQL = f"""
     SELECT platform, count(*) AS points, regr_slope(y, x) AS daily_gain,

@@ -19,36 +19,35 @@ WEEK = 7
 def forecast_registrations(
     users: DataFrame, first: date, last: date, horizon_days: int
 ) -> DataFrame:
-    """Each channel's daily accounts for the days after ``last``, fitted on ``first`` to ``last``.
+    """Each channel's daily accounts for the days after ``last``, fitted on the range up to it."""
+    return _extrapolate(_daily_accounts(users, first, last), first, last, horizon_days)
 
-    The model is one slope plus one level per weekday. Its slope is the pooled slope within the
-    weekdays, and each weekday's line passes through that weekday's mean.
+
+def forecast_errors(users: DataFrame, first: date, last: date, held_out_days: int) -> DataFrame:
+    """Per channel, how a fit that has not seen the last days of the range does on them.
+
+    ``naive_error`` is the mean absolute error of simply repeating the last training week. A
+    channel's forecast is worth using where its ``model_error`` is lower.
     """
-    if (last - first).days < WEEK:
-        raise ValueError("a trend and seven weekday levels need at least eight training days")
-    rows = registrations(users, None).where(F.col("day").between(first, last))
-    channel = Window.partitionBy("reg_platform")
-    weekdays = (
-        daily_distinct(rows, ["reg_platform"], "uuid", first, last)
-        .withColumn("x", F.datediff("day", F.lit(last)))
-        .groupBy("reg_platform", F.weekday("day"))
-        .agg(
-            F.expr("max(x) AS last_x"),
-            F.expr("avg(x) AS mean_x"),
-            F.expr("avg(count) AS mean_y"),
-            F.expr("regr_sxy(count, x) AS sxy"),
-            F.expr("regr_sxx(count, x) AS sxx"),
-        )
-        .withColumn("daily_trend", F.sum("sxy").over(channel) / F.sum("sxx").over(channel))
+    trained_to = last - timedelta(days=held_out_days)
+    series = _daily_accounts(users, first, last)
+    training_day = F.when(F.col("day") <= trained_to, F.col("day"))
+    same_weekday = Window.partitionBy("reg_platform", F.weekday("day"))
+    observed = series.select(
+        "reg_platform",
+        F.col("day").alias("forecast_day"),
+        "count",
+        F.max_by("count", training_day).over(same_weekday).alias("naive"),
     )
     return (
-        weekdays.selectExpr("*", f"explode(sequence(last_x, {horizon_days:d}, {WEEK})) AS x")
-        .where("x > 0")
-        .selectExpr(
-            "reg_platform",
-            f"date_add(DATE '{last}', x) AS forecast_day",
-            "mean_y + daily_trend * (x - mean_x) AS forecast",
-            "daily_trend",
+        _extrapolate(series, first, trained_to, held_out_days)
+        .join(observed, ["reg_platform", "forecast_day"])
+        .groupBy("reg_platform")
+        .agg(
+            F.expr("sum(count) AS accounts"),
+            F.expr("sum(forecast) AS forecast"),
+            F.expr("avg(abs(forecast - count)) AS model_error"),
+            F.expr("avg(abs(naive - count)) AS naive_error"),
         )
     )
 
@@ -88,8 +87,59 @@ def registrations_forecast(
     return forecast_registrations(users, first, as_of - ONE_DAY, horizon_days)
 
 
+def registrations_forecast_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = SERVICE_START,
+    as_of: date = REPORT_DATE,
+    held_out_days: int = 2 * WEEK,
+) -> DataFrame:
+    """Rate each channel's registration forecast on recent days that are held out of its fit."""
+    users = read_registrations(spark, data_dir)
+    return forecast_errors(users, first, as_of - ONE_DAY, held_out_days)
+
+
 def downloads_forecast(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, horizon_days: int = WEEK
 ) -> DataFrame:
     """Learn each platform's download trend from the history and project its counter."""
     return forecast_downloads(read_table(spark, data_dir, SNAPSHOTS), as_of, horizon_days)
+
+
+def _daily_accounts(users: DataFrame, first: date, last: date) -> DataFrame:
+    rows = registrations(users, None).where(F.col("day").between(first, last))
+    return daily_distinct(rows, ["reg_platform"], "uuid", first, last)
+
+
+def _extrapolate(series: DataFrame, first: date, last: date, horizon_days: int) -> DataFrame:
+    """Fit one slope plus one level per weekday to each channel's days up to ``last``.
+
+    The slope is the pooled slope within the weekdays, and each weekday's line passes through that
+    weekday's mean.
+    """
+    if (last - first).days < WEEK:
+        raise ValueError("a trend and seven weekday levels need at least eight training days")
+    channel = Window.partitionBy("reg_platform")
+    weekdays = (
+        series.withColumn("x", F.datediff("day", F.lit(last)))
+        .where("x <= 0")
+        .groupBy("reg_platform", F.weekday("day"))
+        .agg(
+            F.expr("max(x) AS last_x"),
+            F.expr("avg(x) AS mean_x"),
+            F.expr("avg(count) AS mean_y"),
+            F.expr("regr_sxy(count, x) AS sxy"),
+            F.expr("regr_sxx(count, x) AS sxx"),
+        )
+        .withColumn("daily_trend", F.sum("sxy").over(channel) / F.sum("sxx").over(channel))
+    )
+    return (
+        weekdays.selectExpr("*", f"explode(sequence(last_x, {horizon_days:d}, {WEEK})) AS x")
+        .where("x > 0")
+        .selectExpr(
+            "reg_platform",
+            f"date_add(DATE '{last}', x) AS forecast_day",
+            "mean_y + daily_trend * (x - mean_x) AS forecast",
+            "daily_trend",
+        )
+    )

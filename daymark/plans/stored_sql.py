@@ -1,35 +1,14 @@
-"""Running report queries that are kept as SQL files."""
+"""Running a report query that is kept as a SQL file."""
 
-from collections.abc import Mapping
 from datetime import date
-from importlib import resources
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.defaults import REPORT_DATE
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
-from daymark.sources import files
 from daymark.sources.tables import SCHEMAS, read_table
-
-TEMPLATES = resources.files(__package__) / "templates"
-
-
-def load_template(spark: SparkSession, template: str) -> str:
-    """The text of a UTF-8 file at a path that Spark can reach, or of a packaged one by its name."""
-    if template.endswith(".sql") or "/" in template:
-        return files.read_text(spark, template).strip()
-    return (TEMPLATES / f"{template}.sql").read_text(encoding="utf-8").strip()
-
-
-def run_sql(
-    spark: SparkSession, query: str, tables: Mapping[str, DataFrame], **parameters: Any
-) -> DataFrame:
-    """Run a query over ``tables``, known to it by their names, with typed ``:name`` parameters."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(query, parameters)
+from daymark.sources.templates import load_template, run_sql
 
 
 def sql_template_run(
@@ -40,7 +19,7 @@ def sql_template_run(
     output: str | None = None,
 ) -> DataFrame:
     """Run a stored query on the input tables with ``:as_of``, and keep its whole typed result."""
-    query = load_template(spark, template)
+    query = load_template(spark, template, __package__)
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if name in query.lower()}
     result = run_sql(spark, query, tables, as_of=as_of)
     return save(result, output or work_folder(spark, "sql_result"))

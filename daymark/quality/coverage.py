@@ -12,7 +12,7 @@ from daymark.functions.contacts import SEPARATOR, contact, is_active
 from daymark.functions.days import epoch_day
 from daymark.functions.platforms import is_counted
 from daymark.operators.joins import lookup, without_lone_keys
-from daymark.sources.tables import DEVICES, USERS, read_table
+from daymark.sources.tables import DEVICES, REPORT_COLUMNS, USERS, read_table
 
 
 def reconcile_sign_ins(
@@ -105,6 +105,46 @@ def growth_sources(
     )
 
 
+def backdated_contacts(
+    users: DataFrame, devices: DataFrame, as_of: date, types: Collection[int] = COUNTED_TYPES
+) -> DataFrame:
+    """Per platform, the contacts that the section counts for yesterday but that came later.
+
+    The section dates a contact by its registration. An older account that adds a platform on
+    ``as_of`` is ``backdated``: it enters ``prev`` and ``curr`` at once and never shows as growth.
+    A sign-in without a valid time is taken to be an old one.
+    """
+    is_old = F.coalesce(epoch_day("linked_at") < as_of, F.lit(True))
+    registered_earlier = epoch_day("created_at") < as_of
+    contacts = (
+        paired_accounts(users, devices, types, old_platforms=is_old)
+        .groupBy("contact")
+        .agg(
+            F.bit_or("platforms").alias("platforms"),
+            F.bit_or(F.when(registered_earlier, F.col("platforms"))).alias("counted"),
+            F.bit_or(F.when(registered_earlier, F.col("old_platforms"))).alias("present"),
+        )
+    )
+    return (
+        per_platform(contacts, types)
+        .groupBy("device_type")
+        .agg(
+            F.expr("count_if(getbit(counted, bit) = 1) AS prev"),
+            F.expr("count(*) AS curr"),
+            F.expr("count_if(getbit(counted & ~present, bit) = 1) AS backdated"),
+        )
+        .withColumn("full_growth", F.expr("curr - prev + backdated"))
+    )
+
+
+def platform_backdated_users(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Show the growth that the platform section misses when older accounts add a platform."""
+    users = read_table(spark, data_dir, USERS, REPORT_COLUMNS[USERS])
+    return backdated_contacts(users, read_table(spark, data_dir, DEVICES), as_of)
+
+
 def platform_growth_sources(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:

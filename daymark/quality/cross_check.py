@@ -1,6 +1,6 @@
 """The quality jobs as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from daymark.cross_check import CONTACT, DATED_USERS, IS_COUNTED, PAIRS, json_entries
+from daymark.cross_check import CONTACT, DATED_USERS, IS_COUNTED, PAIRS, day_of, json_entries
 from daymark.sources.tables import SCHEMAS
 
 ACCOUNT_PROBLEMS_SQL = f"""
@@ -80,3 +80,11 @@ GROWTH_SOURCES_SQL = f"""
            count(*) FILTER (day IS NULL) AS undated
     FROM (SELECT device_type, contact, min(reg_day) AS day FROM {PAIRS} GROUP BY ALL)
     GROUP BY ALL"""
+
+BACKDATED_CONTACTS_SQL = f"""
+    SELECT device_type, count(DISTINCT contact) FILTER (reg_day < '2024-03-10') AS prev,
+           count(DISTINCT contact) AS curr,
+           prev - count(DISTINCT contact) FILTER (reg_day < '2024-03-10' AND is_new IS NOT TRUE)
+           AS backdated, curr - prev + backdated AS full_growth
+    FROM (SELECT *, {day_of("linked_at")} >= '2024-03-10' AS is_new FROM {PAIRS})
+    GROUP BY device_type"""

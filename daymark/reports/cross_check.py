@@ -3,6 +3,7 @@
 from daymark.cross_check import (
     DATED_USERS,
     GROWTH,
+    IS_COUNTED,
     IS_PROVIDER,
     IS_REPORTED,
     PAIRS,
@@ -87,6 +88,27 @@ DAILY_REPORT_SQL = f"""SELECT * FROM (
     UNION ALL SELECT 4, 'BBNL & BSNL provisioned Users', * FROM ({REGISTERED_UNTIL_SQL})
 ) sections (section_no, section, row_no, label, prev, curr, growth, growth_pct)"""
 
+_STATUS_FIGURES = f"""
+    SELECT CASE WHEN status = 0 THEN 'Active' WHEN status != 0 THEN 'Closed' ELSE 'Unknown' END
+           AS label, count(*) FILTER (first_day <= '2024-03-09') AS prev,
+           count(*) FILTER (first_day <= '2024-03-10') AS curr
+    FROM (SELECT status, min(reg_day) OVER (PARTITION BY uuid) AS first_day
+          FROM {DATED_USERS} WHERE uuid IS NOT NULL QUALIFY id = max(id) OVER (PARTITION BY uuid))
+    GROUP BY ALL"""
+
+_SIGN_IN_FIGURES = f"""
+    SELECT {PLATFORM_NAME} AS label, count(DISTINCT user_id) FILTER (day = '2024-03-09') AS prev,
+           count(DISTINCT user_id) FILTER (day = '2024-03-10') AS curr
+    FROM (SELECT *, {day_of("linked_at")} AS day FROM user_devices WHERE {IS_COUNTED})
+    GROUP BY device_type HAVING prev + curr > 0"""
+
+_LARGEST_FIRST = ("is_total, curr DESC, label", "label, prev, curr, growth, growth_pct")
+
+EXTENDED_REPORT_SQL = f"""{DAILY_REPORT_SQL}
+    UNION ALL SELECT 5, 'Accounts by Status', * FROM ({_section(_STATUS_FIGURES, *_LARGEST_FIRST)})
+    UNION ALL SELECT 6, 'Signed-in Accounts', * FROM ({_section(_SIGN_IN_FIGURES, *_LARGEST_FIRST)})
+"""
+
 DISPLAY_CELLS_SQL = f"""
     WITH report AS ({DAILY_REPORT_SQL}),
     lines AS (

@@ -38,6 +38,14 @@ SCHEMAS = {
     SNAPSHOTS: _KEY_VALUE_ROWS,
 }
 
+# The daily report asks for no more than these columns.
+REPORT_COLUMNS = {
+    USERS: ("uuid", "reg_platform", "created_at", "status", "mobile", "email"),
+    DEVICES: ("user_id", "device_type"),
+    LIVE_META: ("meta_name", "meta_value"),
+    SNAPSHOTS: ("meta_name", "meta_value", "modified_at"),
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a column or holds it with another type."""
@@ -57,13 +65,28 @@ def check_schema(rows: DataFrame, expected: StructType, name: str) -> DataFrame:
     return rows
 
 
+def input_schema(name: str, needed: Sequence[str] | None = None) -> StructType:
+    """The ``needed`` columns of one of the four inputs, by default all."""
+    if name not in SCHEMAS:
+        raise ValueError(f"unknown input {name!r}; choose one of {', '.join(SCHEMAS)}")
+    schema = SCHEMAS[name]
+    return schema if needed is None else StructType([schema[column] for column in needed])
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, needed: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    needed: Sequence[str] | None = None,
+    stored_as: str | None = None,
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` and check its ``needed`` columns, by default all."""
-    schema = SCHEMAS[name]
-    expected = schema if needed is None else StructType([schema[column] for column in needed])
-    return check_schema(spark.read.parquet(table_path(data_dir, name)), expected, name)
+    """Read an input from a data folder and check its ``needed`` columns, by default all.
+
+    ``stored_as`` is for a folder that keeps the input under another name.
+    """
+    table = stored_as or name
+    rows = spark.read.parquet(table_path(data_dir, table))
+    return check_schema(rows, input_schema(name, needed), table)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

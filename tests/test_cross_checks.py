@@ -32,6 +32,7 @@ SQL_OF_JOB = {
     downloads.report_downloads: reports_sql.DOWNLOADS_SQL,
     downloads.download_conversion: reports_sql.DOWNLOAD_CONVERSION_SQL,
     daily.daily_report: reports_sql.DAILY_REPORT_SQL,
+    daily.daily_report_extended: reports_sql.EXTENDED_REPORT_SQL,
     daily.report_section_table: reports_sql.HEADED_PLATFORM_USERS_SQL,
     daily.report_display_cells: reports_sql.DISPLAY_CELLS_SQL,
     backfill.registered_daily_backfill: reports_sql.REGISTERED_DAILY_BY_DATE_SQL,
@@ -64,6 +65,7 @@ SQL_OF_JOB = {
     profiles.source_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     profiles.meta_json_key_profile: quality_sql.JSON_KEY_PROFILE_SQL,
     coverage.platform_report_reconciliation: quality_sql.RECONCILIATION_SQL,
+    coverage.platform_backdated_users: quality_sql.BACKDATED_CONTACTS_SQL,
     coverage.platform_growth_sources: quality_sql.GROWTH_SOURCES_SQL,
     coverage.users_without_platform: quality_sql.MISSED_ACCOUNTS_SQL,
     coverage.shared_contact_keys: quality_sql.SHARED_CONTACTS_SQL,
@@ -80,6 +82,7 @@ SQL_OF_JOB = {
     clusters.identity_clusters: identity_sql.CLUSTERS_SQL,
     clusters.report_platform_people: identity_sql.PLATFORM_PEOPLE_SQL,
     returning.closed_account_distance: identity_sql.DISTANCE_TO_CLOSED_SQL,
+    forecasts.registrations_forecast_accuracy: models_sql.FORECAST_ERRORS_SQL,
     forecasts.registrations_forecast: models_sql.REGISTRATIONS_FORECAST_SQL,
     forecasts.downloads_forecast: models_sql.DOWNLOADS_FORECAST_SQL,
 }

@@ -1,5 +1,6 @@
 """The report sections on rows that are small enough to count by hand."""
 
+import json
 from datetime import date, timedelta
 from html.parser import HTMLParser
 
@@ -235,6 +236,35 @@ def test_the_whole_report_follows_its_scope(spark, tables):
     ]
 
 
+def scope_with_section(folder, query, **layout):
+    (folder / "section.sql").write_text(query, encoding="utf-8")
+    section = {"title": "Rows {a}", "label_header": "Kind", "template": str(folder / "section.sql")}
+    return ReportScope.from_json(json.dumps({"stored_sections": [section | layout]}))
+
+
+def test_a_sql_file_becomes_a_further_section(spark, tables, tmp_path):
+    query = """SELECT meta_name AS label, bigint(day(:as_of)) AS prev, count(*) AS curr
+               FROM meta_snapshots GROUP BY meta_name"""
+    scope = scope_with_section(tmp_path, query, order=["is_total", "curr"])
+    daily_report(spark, tables, output=str(tmp_path / "report"), scope=scope)
+    page = PageText((tmp_path / "report" / "report.html").read_text(encoding="utf-8"))
+    assert page.headings[4:] == ["Rows {a} - 10 Mar 2024"]
+    assert page.tables[4] == [
+        ["Kind", "09 Mar 2024", "10 Mar 2024", "Growth", "Growth %"],
+        ["OTHER", "10", "1", "-9", "-90.00"],
+        ["APP_DOWNLOADS", "10", "4", "-6", "-60.00"],
+        ["Total", "20", "5", "-15", "-75.00"],
+    ]
+
+
+def test_a_faulty_stored_section_is_refused(spark, tables, tmp_path):
+    query = "SELECT uuid AS label, id AS prev FROM app_users"
+    with pytest.raises(SchemaError, match="section.sql: curr should be bigint but is missing"):
+        daily_report(spark, tables, scope=scope_with_section(tmp_path, query))
+    with pytest.raises(ValueError, match="cannot be ordered by '-size'"):
+        daily_report(spark, tables, scope=scope_with_section(tmp_path, query, order=["-size"]))
+
+
 def test_local_days_without_an_offset_are_utc_days(spark, tables):
     local = report_registered_local_day(spark, tables, utc_offset=timedelta(0))
     assert sorted_rows(local) == sorted(row[1:] for row in SECTION_ROWS[report_registered_daily])
