@@ -96,10 +96,14 @@ def anomalies(
 
 
 def registrations_period_growth(
-    spark: SparkSession, data_dir: str, first: date = SERVICE_START, last: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first: date = SERVICE_START,
+    last: date = REPORT_DATE,
+    providers: Sequence[str] = PROVIDERS,
 ) -> DataFrame:
     """Week-on-week and month-on-month growth of registrations per provider."""
-    return period_growth(read_registrations(spark, data_dir), first, last)
+    return period_growth(read_registrations(spark, data_dir), first, last, providers)
 
 
 def registrations_rolling(
@@ -114,9 +118,10 @@ def registration_anomalies(
     data_dir: str,
     first: date = FIRST_DAY_WITH_BASELINE,
     last: date = REPORT_DATE,
+    providers: Sequence[str] = PROVIDERS,
 ) -> DataFrame:
     """Flag days on which a provider's registrations spike or collapse."""
-    return anomalies(read_registrations(spark, data_dir), first, last)
+    return anomalies(read_registrations(spark, data_dir), first, last, providers)
 
 
 def _median(values: str) -> Column:

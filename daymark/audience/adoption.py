@@ -91,10 +91,12 @@ def most_devices(
     )
 
 
-def cohort_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_activation(
+    spark: SparkSession, data_dir: str, providers: Sequence[str] = PROVIDERS
+) -> DataFrame:
     """Follow weekly cohorts of provisioned accounts to their first sign-in on a device."""
     users = read_registrations(spark, data_dir)
-    return activation_by_cohort(users, read_table(spark, data_dir, DEVICES))
+    return activation_by_cohort(users, read_table(spark, data_dir, DEVICES), providers)
 
 
 def platform_adoption_paths(spark: SparkSession, data_dir: str) -> DataFrame:

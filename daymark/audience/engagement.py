@@ -10,7 +10,7 @@ from daymark.accounts.registrations import read_registrations, registrations
 from daymark.defaults import ALL_TYPES, COUNTED_TYPES, PROVIDERS, REPORT_DATE, SERVICE_START
 from daymark.functions.days import epoch_day
 from daymark.functions.platforms import is_counted
-from daymark.operators.series import by_day, fill_days, trailing_distinct
+from daymark.operators.series import by_day, fill_days, sightings, trailing_distinct
 from daymark.sources.tables import DEVICES, read_table
 
 
@@ -42,19 +42,16 @@ def weekly_flows(
     """
     first_monday = first - timedelta(days=first.weekday())
     start = first_monday - timedelta(weeks=1)
-    days_away = F.datediff("day", F.lag("day").over(by_day(["device_type", "user_id"])))
+    mondays = _sign_in_days(devices, last, types).withColumn("day", F.trunc("day", "week"))
     weeks = (
-        _also_overall(_sign_in_days(devices, last, types))
-        .withColumn("day", F.trunc("day", "week"))
-        .distinct()
-        .withColumn("days_away", days_away)
+        sightings(_also_overall(mondays), ["device_type", "user_id"])
         .where(F.col("day") >= start)
         .groupBy("device_type", "day")
         .agg(
             F.expr("count(*) AS active"),
-            F.expr("count_if(days_away IS NULL) AS new"),
-            F.expr("count_if(days_away = 7) AS retained"),
-            F.expr("count_if(days_away > 7) AS returned"),
+            F.expr("count_if(days_since IS NULL) AS new"),
+            F.expr("count_if(days_since = 7) AS retained"),
+            F.expr("count_if(days_since > 7) AS returned"),
         )
     )
     return (

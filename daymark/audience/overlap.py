@@ -105,9 +105,11 @@ def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps(*read_audience(spark, data_dir))
 
 
-def provider_platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_platform_totals(
+    spark: SparkSession, data_dir: str, providers: Sequence[str] = PROVIDERS
+) -> DataFrame:
     """Cross providers with platforms, with subtotals both as the report sums them and distinct."""
-    return provider_totals(*read_audience(spark, data_dir))
+    return provider_totals(*read_audience(spark, data_dir), providers)
 
 
 def _contacts_per_mask(users: DataFrame, devices: DataFrame, types: Collection[int]) -> DataFrame:

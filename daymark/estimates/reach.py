@@ -17,6 +17,7 @@ from daymark.defaults import ALL_TYPES, COUNTED_TYPES, PROVIDERS, REPORT_DATE, S
 from daymark.functions.days import epoch_day
 from daymark.operators.series import by_day, fill_days
 from daymark.sinks.results import save
+from daymark.sinks.tables import AppendTable
 from daymark.sinks.workspace import work_folder
 
 # Sketches have 2**14 slots, for a standard error below 1%: 8 KB for HyperLogLog, and 128 KB for
@@ -132,10 +133,17 @@ def approx_registered_until(
     last: date = REPORT_DATE,
     output: str | None = None,
 ) -> DataFrame:
-    """Store daily sketches of accounts, and answer cumulative and trailing counts from them."""
+    """Store daily sketches of accounts, and answer cumulative and trailing counts from them.
+
+    The sketches join those already stored in the output, so a later call needs only the accounts
+    that are new. Accounts that come again are not counted again.
+    """
     sketches = daily_sketches(read_registrations(spark, data_dir))
-    stored = save(sketches, output or work_folder(spark, "registration_sketches"))
-    return registration_estimates(stored, first, last)
+    folder = output or work_folder(spark, "registration_sketches")
+    stored = AppendTable(spark, folder, sketches.schema)
+    stored.append(sketches)
+    stored.compact(order=["day"])
+    return registration_estimates(stored.read(), first, last)
 
 
 def _size(theta_sketch: Column) -> Column:

@@ -70,6 +70,25 @@ def cumulative_distinct(
     )
 
 
+def sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and day, with the ``days_since`` its last day and ``days_until`` its next.
+
+    A key's days are gathered as a set, which the calendar bounds however many rows the key has.
+    That takes one shuffle, where removing repeats ahead of a window takes two.
+    """
+    return (
+        rows.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .selectExpr("*", "posexplode(days) AS (at, day)")
+        .selectExpr(
+            *keys,
+            "day",
+            "datediff(day, get(days, at - 1)) AS days_since",
+            "datediff(get(days, at + 1), day) AS days_until",
+        )
+    )
+
+
 def trailing_distinct(
     rows: DataFrame,
     group: Sequence[str],
@@ -86,22 +105,16 @@ def trailing_distinct(
     """
     longest = max(spans.values())
     start = first - timedelta(days=longest - 1)
-    days_to_next = F.datediff(F.lead("day").over(by_day([*group, key])), "day")
-    sightings = (
-        _void_outside(rows, group, key, start, last)
-        .distinct()
-        .withColumn("gap", F.least(days_to_next, F.lit(longest)))
+    keys_per_gap = (
+        sightings(_void_outside(rows, group, key, start, last), [*group, key])
+        .withColumn("gap", F.least("days_until", F.lit(longest)))
         .groupBy(*group, "day", "gap")
         .agg(F.count(key).alias("keys"))
     )
-    moves = ", ".join(
-        f"{span}, day, keys, {span}, date_add(day, least(gap, {span})), -keys"
-        for span in set(spans.values())
-    )
+    enter_and_leave = "stack(2, day, keys, date_add(day, least(gap, span)), -keys) AS (day, change)"
     changes = (
-        sightings.selectExpr(
-            *group, f"stack({2 * len(set(spans.values()))}, {moves}) AS (span, day, change)"
-        )
+        keys_per_gap.withColumn("span", F.explode(F.lit(sorted(set(spans.values())))))
+        .selectExpr(*group, "span", enter_and_leave)
         .where(F.col("day") <= last)
         .groupBy(*group, "day")
         .agg(*(F.expr(f"sum(if(span = {n}, change, 0)) AS {name}") for name, n in spans.items()))

@@ -13,9 +13,13 @@ class Tally:
     none from some, not as results.
     """
 
+    def __init__(self) -> None:
+        self._observation = Observation()
+        self._rows: DataFrame | None = None
+        self._aggregates: tuple[Column, ...] = ()
+
     def watch(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """The same rows, with the named aggregates collected by the first action on them."""
-        self._observation = Observation()
         self._rows, self._aggregates = rows, aggregates
         return rows.observe(self._observation, *aggregates)
 

@@ -99,9 +99,10 @@ def registered_daily_backfill(
     first: date = SERVICE_START,
     last: date = REPORT_DATE,
     output: str | None = None,
+    providers: Sequence[str] = PROVIDERS,
 ) -> DataFrame:
     """Rebuild the daily registrations section for a range of dates in its history table."""
-    rows = registered_daily_by_date(read_registrations(spark, data_dir), first, last)
+    rows = registered_daily_by_date(read_registrations(spark, data_dir), first, last, providers)
     return store_dates(rows, first, last, output or work_folder(spark, "registered_daily"))
 
 
@@ -111,9 +112,10 @@ def registered_until_backfill(
     first: date = SERVICE_START,
     last: date = REPORT_DATE,
     output: str | None = None,
+    providers: Sequence[str] = PROVIDERS,
 ) -> DataFrame:
     """Rebuild the provisioned accounts section for a range of dates in its history table."""
-    rows = registered_until_by_date(read_registrations(spark, data_dir), first, last)
+    rows = registered_until_by_date(read_registrations(spark, data_dir), first, last, providers)
     return store_dates(rows, first, last, output or work_folder(spark, "registered_until"))
 
 
@@ -123,9 +125,10 @@ def platform_users_backfill(
     first: date = SERVICE_START,
     last: date = REPORT_DATE,
     output: str | None = None,
+    types: Sequence[int] = COUNTED_TYPES,
 ) -> DataFrame:
     """Rebuild the users per platform for a range of dates in their history table."""
-    rows = platform_users_by_date(*read_audience(spark, data_dir), first, last)
+    rows = platform_users_by_date(*read_audience(spark, data_dir), first, last, types)
     return store_dates(rows, first, last, output or work_folder(spark, "platform_users"))
 
 
@@ -135,10 +138,12 @@ def downloads_backfill(
     first: date = HISTORY_START,
     last: date = REPORT_DATE,
     output: str | None = None,
+    row_name: str = DOWNLOADS_ROW,
+    excluded: Sequence[str] = UNREPORTED_PLATFORMS,
 ) -> DataFrame:
     """Rebuild the downloads section for a range of dates in its history table."""
-    skipped = Tally()
-    rows = downloads_by_date(read_counters(spark, data_dir), first, last, skipped=skipped)
+    snapshots, skipped = read_counters(spark, data_dir), Tally()
+    rows = downloads_by_date(snapshots, first, last, row_name, excluded, skipped)
     stored = store_dates(rows, first, last, output or work_folder(spark, "downloads"))
     log_skipped(skipped)
     return stored

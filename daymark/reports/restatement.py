@@ -52,7 +52,8 @@ class DailyRegistrations:
         days = arrived.agg(F.collect_set("reg_day")).first()[0]
         touched = F.col("reg_day").isin(days)
         known = self._counted.read().where(touched)
-        unknown = arrived.distinct().join(known, arrived.columns, "anti")
+        # A day that a live source gains meanwhile is left to the next load.
+        unknown = arrived.where(touched).distinct().join(known, arrived.columns, "anti")
         self._counted.append(unknown.sortWithinPartitions("reg_day"))
         recounted = self._counted.read().where(touched).groupBy(*_KEYS).count()
         self._figures.upsert(recounted.withColumnRenamed("count", "accounts"))

@@ -42,6 +42,7 @@ def register_table(
     folder = files.qualified(spark, location.folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(location.database)}")
     if not spark.catalog.tableExists(location.name):
+        files.make_folder(spark, folder)
         spark.sql(
             f"CREATE TABLE {location.name} ({schema.toNullable().toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {text_literal(folder)}"

@@ -68,21 +68,24 @@ class SnapshotHistory:
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
         """Add stamped rows and return True, unless a load with this ``token`` is already in."""
-        tokens = self._log.state.get("tokens", [])
-        if token in tokens:
+        if token in self._tokens:
             log.info("%s already holds the load %s", self.location.name, token)
             return False
-        added = self._write(rows)
-        self._commit(self._partitions + added, tokens=[*tokens, token] if token else tokens)
+        self._commit(self._partitions + self._write(rows), token)
         return True
 
-    def replace_days(self, days: Collection[date], rows: DataFrame | None = None) -> None:
-        """Put ``rows``, if any, in the place of all that these days hold. Other days stay."""
+    def replace_days(
+        self, days: Collection[date], rows: DataFrame | None = None, token: str | None = None
+    ) -> None:
+        """Put ``rows``, if any, in the place of all that these days hold. Other days stay.
+
+        A later ``append`` with the same ``token`` adds nothing.
+        """
         replaced = tuple(f"/{DAY}={day}" for day in days)
         added = [] if rows is None else self._write(rows)
         if not all(partition.endswith(replaced) for partition in added):
             raise ValueError("the new rows must lie on the days that they replace")
-        self._commit([p for p in self._partitions if not p.endswith(replaced)] + added)
+        self._commit([p for p in self._partitions if not p.endswith(replaced)] + added, token)
 
     def compact(self, max_loads: int = 64) -> None:
         """Rewrite as one load the days that frequent loads have cut into too many pieces."""
@@ -105,6 +108,10 @@ class SnapshotHistory:
     def _partitions(self) -> list[str]:
         return self._log.state.get("partitions", [])
 
+    @property
+    def _tokens(self) -> list[str]:
+        return self._log.state.get("tokens", [])
+
     def _partitions_of(self, load: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.location.folder}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith(DAY)]
@@ -119,8 +126,9 @@ class SnapshotHistory:
         write_parquet(dated, f"{self.location.folder}/{load}", partition_by=DAY)
         return self._partitions_of(load)
 
-    def _commit(self, partitions: list[str], **state: list[str]) -> None:
-        self._log.commit(schema=self.schema.jsonValue(), partitions=partitions, **state)
+    def _commit(self, partitions: list[str], token: str | None) -> None:
+        tokens = sorted({*self._tokens, token} - {None})
+        self._log.commit(schema=self.schema.jsonValue(), partitions=partitions, tokens=tokens)
         self._update_catalog()
 
     def _update_catalog(self) -> None:

@@ -22,7 +22,7 @@ from daymark.estimates.sign_ins import (
     heavy_accounts,
 )
 from tests.comparison import query
-from tests.tables import rows_of, sorted_rows
+from tests.tables import DAY, TODAY, rows_of, sorted_rows, user, write_tables
 
 
 @pytest.fixture(params=["large", "hostile", "empty"])
@@ -89,6 +89,17 @@ def test_registrations_so_far_and_of_the_last_four_weeks(spark, data_dir, tmp_pa
     assert largest_sketch(tmp_path / "sketches") < 20_000
 
 
+def test_a_later_delivery_joins_the_stored_sketches(spark, tmp_path):
+    deliveries = [
+        [user(1, "a", created_at=TODAY - 28 * DAY), user(2, "b")],
+        [user(3, "b"), user(4, "c"), user(5, None, created_at=TODAY - DAY)],
+    ]
+    for number, rows in enumerate(deliveries):
+        tables = write_tables(tmp_path / str(number), app_users=rows)
+        estimates = approx_registered_until(spark, tables, REPORT_DATE, output=f"{tmp_path}/stored")
+    assert rows_of(estimates) == [(REPORT_DATE, "BSNL", 3, 2)]
+
+
 def test_activation_quantiles(spark, data_dir):
     delays = dict(
         query(

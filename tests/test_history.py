@@ -107,6 +107,12 @@ def test_replacing_a_day_touches_no_other_file_and_can_be_repeated(history, sour
     assert sum(pq.read_metadata(path).num_rows for path in needed) == 6
 
 
+def test_a_run_that_replaced_its_day_is_not_appended_again(history, source):
+    reingest_day(source, history, RUN)
+    assert not ingest(source, history, RUN)
+    assert content(history) == EARLIER[:4] + COPY
+
+
 def test_a_history_that_only_grew_has_no_unused_folder(spark, history, location):
     assert snapshot_unused_folders(spark, location).isEmpty()
 
