@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from daymark.defaults import DOWNLOADS_ROW, REPORT_DATE
 from daymark.downloads.readings import counter_rows, distinct_texts, readings
-from daymark.functions.days import within_days
 from daymark.functions.growth import growth_percent
 from daymark.operators.joins import lookup
+from daymark.sinks.history import of_days
 from daymark.sources.tables import SNAPSHOTS, read_table
 
 
@@ -19,7 +19,7 @@ def collector_lag(snapshots: DataFrame, day: date, row_name: str = DOWNLOADS_ROW
     The report takes the highest of all collectors, which hides one that lags or has frozen.
     ``worst_gap_pct`` is its lowest reading relative to that highest one: 0 or below.
     """
-    counters = counter_rows(snapshots.where(within_days("modified_at", day, day)), row_name)
+    counters = counter_rows(of_days(snapshots, day, day), row_name)
     own = (
         readings(distinct_texts(counters, "meta_id"))
         .groupBy("meta_id", "platform")

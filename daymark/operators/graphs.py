@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.joins import lookup
-from daymark.operators.tally import Tally
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 
@@ -46,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count(1):
         groups = _join_first_neighbour(edges, step)
         groupings.append(groups)
-        edges, remaining = _save_counting(_contract(edges, groups), f"{folder}/{step}", "a")
-        if not remaining:
+        edges = save(_contract(edges, groups), f"{folder}/{step}")
+        if edges.isEmpty():
             break
     labels = groupings.pop()
     for groups in reversed(groupings):
@@ -73,8 +72,8 @@ def nearest_sources(memberships: DataFrame) -> DataFrame:
     folder = work_folder(spark, "nearest")
     state = save(memberships, f"{folder}/start")
     for hops in count(1):
-        state, reached = _save_counting(_advance(state), f"{folder}/steps/hops={hops}", "source")
-        if not reached:
+        state = save(_advance(state), f"{folder}/steps/hops={hops}")
+        if state.where("source IS NOT NULL").isEmpty():
             break
     steps = spark.read.schema(f"{state.schema.toDDL()}, hops int").parquet(f"{folder}/steps")
     return steps.where("source IS NOT NULL").select("node", "hops", "source").distinct()
@@ -111,10 +110,3 @@ def _advance(state: DataFrame) -> DataFrame:
     reached_keys = state.where("source IS NOT NULL").groupBy("key").agg(nearest)
     reached_nodes = lookup(waiting, reached_keys, "key").groupBy("node").agg(nearest)
     return lookup(waiting, reached_nodes, "node", "left")
-
-
-def _save_counting(rows: DataFrame, folder: str, column: str) -> tuple[DataFrame, int]:
-    """Save rows, and count the non-null values of a column on the way."""
-    tally = Tally()
-    saved = save(tally.watch(rows, F.count(column).alias("count")), folder)
-    return saved, tally.result()["count"]

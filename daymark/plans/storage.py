@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from daymark.sinks.catalog import TableLocation
 from daymark.sinks.history import SnapshotHistory
 from daymark.sinks.tables import open_table
+from daymark.sources.kept import read_kept
 from daymark.sources.tables import SCHEMAS, SNAPSHOTS
 
 
 def stored_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of a table that a backfill, a load or a stream keeps."""
-    return open_table(spark, folder).read()
+    """The current rows of a table that the ingest, a backfill, a load or a stream keeps."""
+    return read_kept(spark, folder)
 
 
 def stored_table_unused_folders(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,11 +20,12 @@ from daymark.defaults import (
     UNREPORTED_PLATFORMS,
 )
 from daymark.downloads.readings import counter_rows, daily_highest, is_reported, log_skipped
-from daymark.functions.days import ONE_DAY, epoch_day, within_days
+from daymark.functions.days import ONE_DAY, epoch_day
 from daymark.operators.figures import with_growth, with_total
 from daymark.operators.series import by_day, calendar, cumulative_distinct, daily_distinct
 from daymark.operators.tally import Tally
 from daymark.reports.downloads import read_counters
+from daymark.sinks.history import of_days
 from daymark.sinks.tables import CommittedTable
 from daymark.sinks.workspace import work_folder
 
@@ -70,7 +71,7 @@ def downloads_by_date(
     skipped: Tally | None = None,
 ) -> DataFrame:
     """For each date, the highest counters of the day before and of that day, past any damage."""
-    needed = snapshots.where(within_days("modified_at", first - ONE_DAY, last))
+    needed = of_days(snapshots, first - ONE_DAY, last)
     as_today_and_yesterday = (
         "stack(2, day, 0L, downloads, date_add(day, 1), downloads, 0L) AS (as_of, prev, curr)"
     )

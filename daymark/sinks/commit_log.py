@@ -43,3 +43,8 @@ class CommitLog:
             else:
                 stride //= 2
         return version
+
+
+def table_log(spark: SparkSession, folder: str) -> CommitLog:
+    """The log that says which files of a folder make up its table."""
+    return CommitLog(spark, f"{folder}/_commits")

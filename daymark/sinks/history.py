@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.functions.days import utc_date
+from daymark.functions.days import utc_date, within_days
 from daymark.functions.quoting import text_literal
 from daymark.sinks.catalog import TableLocation, register_table
-from daymark.sinks.commit_log import CommitLog
+from daymark.sinks.commit_log import table_log
 from daymark.sinks.drift import SAME, compare_schemas, conform
 from daymark.sinks.results import clustered_by, write_parquet
 from daymark.sinks.workspace import unique_name
@@ -30,13 +30,27 @@ def clustered_by_day(rows: DataFrame) -> DataFrame:
     return clustered_by(rows, utc_date(STAMP))
 
 
+def of_days(snapshots: DataFrame, first: date, last: date) -> DataFrame:
+    """The snapshot rows of a range of UTC days. If they are stored by day, no other is opened."""
+    rows = snapshots.where(within_days(STAMP, first, last))
+    return rows.where(F.col(DAY).between(first, last)) if DAY in rows.columns else rows
+
+
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The committed rows of the history in a folder, with ``snapshot_date``. Needs no catalog."""
+    state = table_log(spark, folder).state
+    reader = spark.read.schema(_with_partition_columns(StructType.fromJson(state["schema"])))
+    partitions = (f"{folder}/{partition}" for partition in state["partitions"])
+    return reader.option("basePath", folder).parquet(*partitions).drop(_LOAD)
+
+
 class SnapshotHistory:
     """An external Parquet table of stamped rows, partitioned by load and by the stamp's UTC day.
 
     Each load writes a folder of its own and then commits the list of live partitions, to which
     the catalog is kept equal. So a reader of the table never meets a partly written copy, and a
     process with an empty or outdated catalog gets it right by opening the history. Read it by its
-    name: the folder also holds retired partitions and abandoned loads.
+    name or with ``read_history``: the folder also holds retired partitions and abandoned loads.
 
     ``schema`` is that of the stamped rows. It matters only until the first load has fixed it.
     """
@@ -44,11 +58,10 @@ class SnapshotHistory:
     def __init__(self, spark: SparkSession, location: TableLocation, schema: StructType) -> None:
         self.spark = spark
         self.location = location
-        self._log = CommitLog(spark, f"{location.folder}/_commits")
+        self._log = table_log(spark, location.folder)
         if not self.is_new:
             schema = StructType.fromJson(self._log.state["schema"])
-        columns = StructType(list(schema)).add(_LOAD, "string").add(DAY, "date")
-        register_table(spark, location, columns, _LOAD, DAY)
+        register_table(spark, location, _with_partition_columns(schema), _LOAD, DAY)
         self.schema = self.read().drop(DAY).schema
         if not self.is_new:
             self._update_catalog()
@@ -140,6 +153,10 @@ class SnapshotHistory:
             self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(_spec, known - live))}")
 
 
+def _with_partition_columns(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(_LOAD, "string").add(DAY, "date")
+
+
 def _spec(partition: str) -> str:
     """``a=1/b=2`` as ``PARTITION (a = '1', b = '2')``."""
     pairs = (level.split("=") for level in partition.split("/"))

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.sinks.commit_log import CommitLog
+from daymark.sinks.commit_log import table_log
 from daymark.sinks.results import write_parquet
 from daymark.sinks.workspace import unique_name
 from daymark.sources import files
 
-_COMMITS = "_commits"
-
 
 class CommittedTable:
     """A list of Parquet folders, its parts, that is kept in a commit log.
@@ -27,7 +25,7 @@ class CommittedTable:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._log = CommitLog(spark, f"{folder}/{_COMMITS}")
+        self._log = table_log(spark, folder)
 
     @property
     def parts(self) -> list[str]:
@@ -172,7 +170,7 @@ class KeyedTable(CommittedTable):
 
 def open_table(spark: SparkSession, folder: str) -> CommittedTable:
     """The table that some job keeps in a folder, with the schema and keys that it recorded."""
-    state = CommitLog(spark, f"{folder}/{_COMMITS}").state
+    state = table_log(spark, folder).state
     if "parts" not in state:
         raise FileNotFoundError(f"{folder} holds no stored table")
     schema = StructType.fromJson(state["schema"])

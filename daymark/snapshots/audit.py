@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymark.defaults import HISTORY_START, REPORT_DATE
-from daymark.functions.days import utc_date, within_days
+from daymark.functions.days import utc_date
 from daymark.operators.series import calendar
-from daymark.sinks.history import DAY, STAMP
+from daymark.sinks.history import DAY, STAMP, of_days
 from daymark.sources.tables import SNAPSHOTS, read_table
 
 
@@ -21,7 +21,7 @@ def audit_runs(
     of the largest run on the nearest earlier day that has one. The window sees one row per day.
     """
     runs = (
-        snapshots.where(within_days(STAMP, first, last))
+        of_days(snapshots, first, last)
         .groupBy(STAMP)
         .agg(F.expr("count(*) AS rows"), F.expr("count(DISTINCT meta_id) AS ids"))
         .withColumn(DAY, utc_date(STAMP))

@@ -75,7 +75,7 @@ def snapshot_compact_by_day(
     spark: SparkSession, data_dir: str, location: TableLocation | None = None
 ) -> DataFrame:
     """Migrate the flat history to a table by day, without the rows that retried writes doubled."""
-    snapshots = read_table(spark, data_dir, SNAPSHOTS)
+    snapshots = read_table(spark, data_dir, SNAPSHOTS).drop(DAY)
     return compact(snapshots, location or TableLocation.scratch(spark, "meta_by_day"))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymark.defaults import REPORT_DATE
-from daymark.functions.days import ONE_DAY, as_utc, from_micros, within_days
-from daymark.sinks.history import STAMP
+from daymark.functions.days import ONE_DAY, as_utc, from_micros, midnight
+from daymark.sinks.history import STAMP, of_days
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import SNAPSHOTS, read_table
@@ -41,13 +41,11 @@ def state_at(snapshots: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 def day_changes(snapshots: DataFrame, day: date) -> DataFrame:
     """The rows added, removed or changed between the last runs of the day before and of ``day``."""
     eve, stamp = day - ONE_DAY, F.col(STAMP)
-    old_run, new_run = _last_runs(
-        snapshots.where(within_days(STAMP, eve, day)),
-        [within_days(STAMP, eve, eve), within_days(STAMP, day, day)],
-    )
+    both_days = of_days(snapshots, eve, day)
+    old_run, new_run = _last_runs(both_days, [stamp < midnight(day), stamp >= midnight(day)])
     content = F.struct("meta_name", "meta_value")
     return (
-        snapshots.where(stamp.isin([run for run in (old_run, new_run) if run]))
+        both_days.where(stamp.isin([run for run in (old_run, new_run) if run]))
         .groupBy("meta_id")
         .agg(
             F.first(F.when(stamp == old_run, content), ignorenulls=True).alias("old"),

@@ -1,4 +1,8 @@
-"""The four input tables and the check that they look as the jobs expect."""
+"""The four input tables and the check that they look as the jobs expect.
+
+A data folder holds a table as ``<name>.parquet``. If the ingest or a load keeps a table in the
+subfolder ``<name>``, that one is read instead, so all jobs see what has been loaded since.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
 
 from daymark.sources import files
+from daymark.sources.kept import is_kept, read_kept
 
 USERS = "app_users"
 DEVICES = "user_devices"
@@ -85,15 +90,18 @@ def read_table(
     ``stored_as`` is for a folder that keeps the input under another name.
     """
     table = stored_as or name
-    rows = spark.read.parquet(table_path(data_dir, table))
+    if is_kept(spark, f"{data_dir}/{table}"):
+        rows = read_kept(spark, f"{data_dir}/{table}")
+    else:
+        rows = spark.read.parquet(table_path(data_dir, table))
     return check_schema(rows, input_schema(name, needed), table)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds a table of that name."""
-    return files.exists(spark, table_path(data_dir, name))
+    return files.exists(spark, table_path(data_dir, name)) or is_kept(spark, f"{data_dir}/{name}")
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: a Parquet file, or a folder of them."""
+    """Where a data folder holds a plain table: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"

@@ -18,8 +18,11 @@ from daymark.quality import coverage, profiles, validation
 from daymark.quality import cross_check as quality_sql
 from daymark.reports import backfill, daily, downloads, platform_users, registered
 from daymark.reports import cross_check as reports_sql
+from daymark.sinks.catalog import TableLocation
+from daymark.sinks.workspace import unique_name
 from daymark.snapshots import audit, ingest, upkeep, versions
 from daymark.snapshots import cross_check as snapshots_sql
+from daymark.sources.tables import SNAPSHOTS
 from tests.comparison import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -95,3 +98,32 @@ def job(request):
 
 def test_job_equals_its_plain_sql(spark, job, data_dir):
     assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+
+
+@pytest.fixture(scope="module")
+def history_dir(spark, hostile_dir, tmp_path_factory):
+    """A data folder that holds nothing but the hostile snapshots, as a kept history."""
+    folder = tmp_path_factory.mktemp("kept")
+    location = TableLocation(str(folder / SNAPSHOTS), "analytics", unique_name("history"))
+    ingest.open_history(spark, hostile_dir, location)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        downloads.report_downloads,
+        backfill.downloads_backfill,
+        upkeep.snapshot_compact_by_day,
+        versions.snapshot_as_of,
+        versions.snapshot_day_diff,
+        versions.snapshot_change_history,
+        audit.snapshot_run_audit,
+        readings.download_readings,
+        quarantine.downloads_quarantine,
+        collectors.download_collector_lag,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_kept_history_gives_the_results_of_flat_snapshots(spark, job, history_dir, hostile_dir):
+    assert_matches_sql(job(spark, history_dir), SQL_OF_JOB[job], hostile_dir)

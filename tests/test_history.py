@@ -1,5 +1,6 @@
 """The catalogued snapshot history, its ingest and its upkeep."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -9,13 +10,21 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from daymark.plans.storage import snapshot_unused_folders
+from daymark.plans.storage import snapshot_unused_folders, stored_table
+from daymark.reports.downloads import report_downloads
 from daymark.sinks.history import SnapshotHistory
 from daymark.snapshots import upkeep
-from daymark.snapshots.ingest import ingest, ingest_with_drift_log, reingest_day, snapshot_ingest
+from daymark.snapshots.ingest import (
+    ingest,
+    ingest_with_drift_log,
+    reingest_day,
+    snapshot_ingest,
+    snapshot_replace_day,
+)
 from daymark.snapshots.upkeep import apply_retention, compact
 from daymark.sources.tables import LIVE_META, SCHEMAS, SNAPSHOTS
-from tests.tables import at, counter, failing, frame, sorted_rows, write_tables
+from tests.spark_tools import plan_of
+from tests.tables import at, counter, failing, frame, rows_of, sorted_rows, write_tables
 
 RUN = at("2024-03-10 22:00")
 EARLIER = [
@@ -69,6 +78,15 @@ def test_flat_snapshots_seed_a_history_only_once(spark, location, tmp_path):
     assert snapshot_ingest(spark, tables, RUN + timedelta(days=1), location).count() == 6
 
 
+def test_jobs_read_a_data_folders_history_in_place_of_its_flat_snapshots(spark, location, tmp_path):
+    flat = [counter(1, '{"LG":4}', "2024-03-09"), counter(1, '{"LG":900}')]
+    tables = write_tables(tmp_path, meta_information=[counter(1, '{"LG":9}')], meta_snapshots=flat)
+    snapshot_replace_day(spark, tables, RUN, replace(location, folder=f"{tables}/{SNAPSHOTS}"))
+    section = report_downloads(spark, tables)
+    assert re.search(r"PartitionFilters: \[[^]]*2024-03-09", plan_of(section))
+    assert rows_of(section)[0] == (1, "LG", 4, 9, 5, 125.0)
+
+
 def test_a_stopped_ingest_shows_nothing_and_can_be_repeated(spark, history, source, location):
     with pytest.raises(SparkRuntimeException):
         ingest(failing(source), history, RUN)
@@ -87,6 +105,7 @@ def test_awkward_folder_names_work(spark, source, location):
     awkward = replace(location, folder=f"{location.folder}/it's 100% odd")
     ingest(source, reopen(spark, awkward), RUN)
     assert content(reopen(spark, awkward)) == COPY
+    assert sorted_rows(stored_table(spark, awkward.folder).drop("snapshot_date")) == COPY
 
 
 def test_a_table_that_lies_elsewhere_is_not_taken_over(spark, history, location):

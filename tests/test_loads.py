@@ -10,6 +10,8 @@ from daymark.audience.contacts import ContactRegister
 from daymark.identity.cross_check import clusters_of
 from daymark.identity.store import IdentityStore
 from daymark.plans import loads
+from daymark.reports.cross_check import REGISTERED_UNTIL_SQL
+from daymark.reports.registered import report_registered_until
 from daymark.reports.restatement import DailyRegistrations
 from daymark.sinks.commit_log import CommitLog
 from daymark.sinks.tables import AppendTable, KeyedTable
@@ -56,6 +58,12 @@ def test_the_account_ingest_follows_its_bookmark(deliver):
     assert target == [(*early[0], 2), (*early[1], 2), (*late[0], 3)]
 
 
+def test_ingested_accounts_serve_as_the_input_of_other_jobs(spark, hostile_dir, tmp_path):
+    loads.load_accounts(spark, hostile_dir, str(tmp_path / USERS))
+    section = report_registered_until(spark, str(tmp_path))
+    assert_matches_sql(section, REGISTERED_UNTIL_SQL, hostile_dir)
+
+
 def test_a_stop_between_write_and_bookmark_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     source = frame(spark, USERS, [user(1), user(2)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
