@@ -13,7 +13,7 @@ from typing import Any, get_args, get_origin
 from daymark.accounts import arrivals, channels, deduplicate, trends
 from daymark.audience import adoption, contacts, engagement, overlap
 from daymark.downloads import collectors, quarantine, readings, series
-from daymark.estimates import reach, sign_ins
+from daymark.estimates import counters, reach, sign_ins
 from daymark.identity import clusters, returning
 from daymark.models import closure, forecasts, segments
 from daymark.plans import daily_run, extracts, loads, storage, stored_sql, watch
@@ -55,6 +55,7 @@ JOBS = (
     upkeep.snapshot_retention,
     versions.snapshot_as_of,
     versions.snapshot_day_diff,
+    versions.snapshot_pending_changes,
     versions.snapshot_change_history,
     audit.snapshot_run_audit,
     readings.download_readings,
@@ -95,10 +96,12 @@ JOBS = (
     reach.approx_registered_until,
     sign_ins.approx_activation_quantiles,
     sign_ins.approx_heavy_accounts,
+    counters.approx_download_consensus,
     forecasts.registrations_forecast,
     forecasts.registrations_forecast_accuracy,
     forecasts.downloads_forecast,
     closure.closed_account_scores,
+    closure.closed_account_rescore,
     segments.device_mix_segments,
     loads.load_accounts,
     loads.load_current_state,

@@ -13,19 +13,26 @@ from daymark.sinks.history import of_days
 from daymark.sources.tables import SNAPSHOTS, read_table
 
 
+def collector_highs(counters: DataFrame) -> DataFrame:
+    """Each collector's highest ``downloads`` per ``platform`` and ``record_date``.
+
+    A collector's few texts of a day are brought together first, so no reading is shuffled.
+    """
+    return (
+        readings(distinct_texts(counters, "meta_id").repartition("meta_id", "record_date"))
+        .groupBy("meta_id", "platform", "record_date")
+        .agg(F.max("downloads").alias("downloads"))
+        .where("downloads IS NOT NULL")
+    )
+
+
 def collector_lag(snapshots: DataFrame, day: date, row_name: str = DOWNLOADS_ROW) -> DataFrame:
     """Per counter row: the ``platforms`` it read that day, and on how many it was ``behind``.
 
     The report takes the highest of all collectors, which hides one that lags or has frozen.
     ``worst_gap_pct`` is its lowest reading relative to that highest one: 0 or below.
     """
-    counters = counter_rows(of_days(snapshots, day, day), row_name)
-    own = (
-        readings(distinct_texts(counters, "meta_id"))
-        .groupBy("meta_id", "platform")
-        .agg(F.max("downloads").alias("downloads"))
-        .where("downloads IS NOT NULL")
-    )
+    own = collector_highs(counter_rows(of_days(snapshots, day, day), row_name))
     reported = own.groupBy("platform").agg(F.max("downloads").alias("highest"))
     gap = F.when(F.col("highest") > 0, growth_percent("highest", "downloads"))
     return (

@@ -39,11 +39,9 @@ class IdentityStore:
         keys = save(key_hubs(memberships), f"{folder}/keys")
         known_keys = save(self._index.read().join(keys, "key"), f"{folder}/known_keys")
         to_stored = known_keys.join(self.read(), "id").select("cluster_id", "hub")
-        merged = connected_components(star_edges(memberships, keys).union(to_stored).where("a != b"))
-        moves = save(
-            merged.where("node != component").selectExpr("node AS cluster_id", "component"),
-            f"{folder}/moves",
-        )
+        edges = star_edges(memberships, keys).union(to_stored).where("a != b")
+        moved = connected_components(edges).where("node != component")
+        moves = save(moved.selectExpr("node AS cluster_id", "component"), f"{folder}/moves")
 
         added = users.selectExpr("id", "id AS cluster_id").join(
             self._mapping.read_matching(users, ["id"]), "id", "anti"

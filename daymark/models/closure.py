@@ -64,7 +64,7 @@ def train(examples: DataFrame) -> PipelineModel:
         weightCol="weight",
         regParam=PRIOR_ROWS / weighted.agg(F.sum("weight")).first()[0],
         standardization=False,
-        tol=1e-5,
+        tol=1e-4,
     )
     hasher = FeatureHasher(
         inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
@@ -114,3 +114,10 @@ def closed_account_scores(
     """Learn which registrations end up closed, and score the newer ones."""
     users, devices = read_table(spark, data_dir, USERS), read_table(spark, data_dir, DEVICES)
     return train_and_score(users, devices, cutoff, output or work_folder(spark, "closure_model"))
+
+
+def closed_account_rescore(spark: SparkSession, data_dir: str, trained: str) -> DataFrame:
+    """Score all accounts, without training, with the model in an earlier training's output."""
+    users, devices = read_table(spark, data_dir, USERS), read_table(spark, data_dir, DEVICES)
+    model = PipelineModel.load(f"{trained}/model")
+    return score(model, account_features(users, devices, TRAINING_CUTOFF)).drop("label")

@@ -27,20 +27,29 @@ STATE_AT_MOMENTS_SQL = """
                  '2024-03-10 00:00:00+00']::TIMESTAMPTZ[]) moments (as_of), meta_snapshots s
     WHERE modified_at = (SELECT max(modified_at) FROM meta_snapshots WHERE modified_at <= as_of)"""
 
-DAY_CHANGES_SQL = f"""
-    WITH last_runs AS (
-        SELECT DISTINCT *, {STAMP_DAY} AS day FROM meta_snapshots
-        QUALIFY modified_at = max(modified_at) OVER (PARTITION BY day))
-    SELECT meta_id,
-           CASE WHEN o.day IS NULL THEN 'added' WHEN n.day IS NULL THEN 'removed'
+
+def _differences(old: str, new: str) -> str:
+    return f"""
+    SELECT DISTINCT meta_id,
+           CASE WHEN o.meta_id IS NULL THEN 'added' WHEN n.meta_id IS NULL THEN 'removed'
                 ELSE 'changed' END AS change_kind,
            o.meta_name AS old_name, o.meta_value AS old_value,
            n.meta_name AS new_name, n.meta_value AS new_value
-    FROM (FROM last_runs WHERE day = '2024-03-09') o
-    FULL JOIN (FROM last_runs WHERE day = '2024-03-10') n USING (meta_id)
+    FROM {old} o FULL JOIN {new} n USING (meta_id)
     WHERE change_kind != 'changed' OR old_name IS DISTINCT FROM new_name
        OR old_value IS DISTINCT FROM new_value"""
 
+
+def _last_run(among: str = "true") -> str:
+    return f"(FROM meta_snapshots WHERE {among} QUALIFY modified_at = max(modified_at) OVER ())"
+
+
+DAY_CHANGES_SQL = _differences(
+    _last_run(f"{STAMP_DAY} = '2024-03-09'"), _last_run(f"{STAMP_DAY} = '2024-03-10'")
+)
+
+PENDING_CHANGES_SQL = _differences(_last_run(), "meta_information")
+
 ROW_VERSIONS_SQL = """
     WITH marked AS (
         SELECT *, [meta_name, meta_value] IS DISTINCT FROM lag([meta_name, meta_value])

@@ -11,7 +11,7 @@ from daymark.functions.days import ONE_DAY, as_utc, from_micros, midnight
 from daymark.sinks.history import STAMP, of_days
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
-from daymark.sources.tables import SNAPSHOTS, read_table
+from daymark.sources.tables import LIVE_META, SNAPSHOTS, read_table
 
 MOMENTS = (
     datetime(2024, 1, 1, tzinfo=UTC),
@@ -40,17 +40,27 @@ def state_at(snapshots: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 
 def day_changes(snapshots: DataFrame, day: date) -> DataFrame:
     """The rows added, removed or changed between the last runs of the day before and of ``day``."""
-    eve, stamp = day - ONE_DAY, F.col(STAMP)
-    both_days = of_days(snapshots, eve, day)
+    both_days, stamp = of_days(snapshots, day - ONE_DAY, day), F.col(STAMP)
     old_run, new_run = _last_runs(both_days, [stamp < midnight(day), stamp >= midnight(day)])
-    content = F.struct("meta_name", "meta_value")
+    return differences(both_days.where(stamp == old_run), both_days.where(stamp == new_run))
+
+
+def pending_changes(snapshots: DataFrame, live: DataFrame) -> DataFrame:
+    """The rows added, removed or changed in the live table since the last run."""
+    (last_run,) = _last_runs(snapshots, [F.lit(True)])
+    return differences(snapshots.where(F.col(STAMP) == last_run), live)
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per ``meta_id`` in which two copies of the table differ. Repeated rows count once."""
+    old, new = (
+        rows.select("meta_id", F.struct("meta_name", "meta_value").alias(side))
+        for side, rows in (("old", old), ("new", new))
+    )
     return (
-        both_days.where(stamp.isin([run for run in (old_run, new_run) if run]))
+        old.unionByName(new, allowMissingColumns=True)
         .groupBy("meta_id")
-        .agg(
-            F.first(F.when(stamp == old_run, content), ignorenulls=True).alias("old"),
-            F.first(F.when(stamp == new_run, content), ignorenulls=True).alias("new"),
-        )
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
         .where("NOT old <=> new")
         .selectExpr(
             "meta_id",
@@ -107,6 +117,12 @@ def snapshot_day_diff(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return day_changes(read_table(spark, data_dir, SNAPSHOTS), as_of)
 
 
+def snapshot_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the next ingest: list the live rows that differ from the last snapshot."""
+    snapshots = read_table(spark, data_dir, SNAPSHOTS)
+    return pending_changes(snapshots, read_table(spark, data_dir, LIVE_META))
+
+
 def snapshot_change_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -50,6 +50,7 @@ SQL_OF_JOB = {
     upkeep.snapshot_retention: snapshots_sql.RETENTION_SQL,
     versions.snapshot_as_of: snapshots_sql.STATE_AT_MOMENTS_SQL,
     versions.snapshot_day_diff: snapshots_sql.DAY_CHANGES_SQL,
+    versions.snapshot_pending_changes: snapshots_sql.PENDING_CHANGES_SQL,
     versions.snapshot_change_history: snapshots_sql.ROW_VERSIONS_SQL,
     audit.snapshot_run_audit: snapshots_sql.RUN_AUDIT_SQL,
     readings.download_readings: downloads_sql.READINGS_SQL,

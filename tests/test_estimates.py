@@ -8,8 +8,9 @@ import pytest
 
 from daymark.audience.cross_check import OVERLAPS_SQL
 from daymark.audience.pairing import read_audience
-from daymark.cross_check import DATED_USERS, IS_PROVIDER, PAIRS
+from daymark.cross_check import DATED_USERS, IS_PROVIDER, PAIRS, READINGS
 from daymark.defaults import REPORT_DATE, SERVICE_START
+from daymark.estimates.counters import approx_download_consensus
 from daymark.estimates.reach import (
     approx_platform_overlap,
     approx_platform_users,
@@ -100,6 +101,23 @@ def test_a_later_delivery_joins_the_stored_sketches(spark, tmp_path):
     assert rows_of(estimates) == [(REPORT_DATE, "BSNL", 3, 2)]
 
 
+def test_the_consensus_of_the_collectors(spark, data_dir):
+    exact = query(
+        data_dir,
+        f"""SELECT platform, record_date, list_sort(list(highest))
+            FROM (SELECT meta_id, platform, record_date, max(downloads) AS highest
+                  FROM {READINGS} WHERE downloads IS NOT NULL GROUP BY ALL)
+            GROUP BY ALL ORDER BY ALL""",
+    )
+    estimates = sorted_rows(approx_download_consensus(spark, data_dir))
+    assert [row[:2] for row in estimates] == [row[:2] for row in exact]
+    for (*_, collectors, median, highest, suspect), (*_, values) in zip(estimates, exact):
+        middle = (len(values) - 1) // 2
+        assert (collectors, highest) == (len(values), values[-1])
+        assert median in values[max(middle - 1, 0) : middle + 2]
+        assert suspect == (highest > max(2 * median, 0))
+
+
 def test_activation_quantiles(spark, data_dir):
     delays = dict(
         query(

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from daymark.cross_check import IS_COUNTED
 from daymark.defaults import COUNTED_TYPES
 from daymark.functions.days import first_second
-from daymark.models.closure import TRAINING_CUTOFF, closed_account_scores, train_and_score
+from daymark.models.closure import (
+    TRAINING_CUTOFF,
+    closed_account_rescore,
+    closed_account_scores,
+    train_and_score,
+)
 from daymark.models.forecasts import forecast_registrations
 from daymark.models.segments import device_mix_segments
 from daymark.sources.tables import DEVICES, USERS, read_table
@@ -65,6 +70,8 @@ def test_closure_scores_beat_a_baseline_on_held_out_accounts(spark, sample_dir,
     assert reached > area_under_roc([row[1:] for row in held_out])
     reported = json.loads((tmp_path / "quality.json").read_text(encoding="utf-8"))
     assert reported["area_under_roc"] == pytest.approx(reached, abs=1e-3)
+    rescored = dict(rows_of(closed_account_rescore(spark, sample_dir, str(tmp_path))))
+    assert scores.items() < rescored.items()
 
 
 def test_the_statuses_of_scored_accounts_do_not_reach_their_scores(spark, hostile_dir, tmp_path):
