@@ -1 +1 @@
-"""Column expressions. All are built-in Spark expressions; the library has no Python UDF."""
+"""Column expressions. All are made of built-in Spark functions."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.contacts import is_active
 from daymark.operators.graphs import nearest_sources
-from daymark.operators.joins import lookup
+from daymark.operators.joins import lookup, without_lone_keys
 from daymark.sources.tables import DEVICES, USERS, read_table
 
 
@@ -20,10 +20,9 @@ def distance_to_closed(users: DataFrame, devices: DataFrame) -> DataFrame:
         .selectExpr("user_id AS node", "device_id AS key")
         .distinct()
     )
-    shared = lookup(links, links.groupBy("key").count().where("count > 1"), "key", "semi")
     is_closed = F.bool_or(~is_active()).alias("closed")
     accounts = users.groupBy(F.col("uuid").alias("node")).agg(is_closed)
-    memberships = lookup(shared, accounts, "node").selectExpr(
+    memberships = lookup(without_lone_keys(links, "key"), accounts, "node").selectExpr(
         "node", "key", "CASE WHEN closed THEN node END AS source"
     )
     closed = users.where(~is_active()).select("uuid").dropna().distinct()

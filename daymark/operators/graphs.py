@@ -5,8 +5,11 @@ held by a third of all nodes costs no more than its rows. Each step is written t
 folder, which keeps the plans short and survives the loss of any executor.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from daymark.operators.joins import lookup
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 
+# A task holds at most this many Arrow batches of edges at a time: a million edges by default.
+BATCHES_IN_MEMORY = 100
+
 
 def key_hubs(memberships: DataFrame) -> DataFrame:
     """Per ``key``, its smallest node as ``hub``, and its number of ``members``."""
@@ -33,21 +39,22 @@ def star_edges(memberships: DataFrame, hubs: DataFrame | None = None) -> DataFra
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for all nodes of edges ``(a, b)``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour that
-    ranks first, and the edges between the resulting groups are the next, smaller graph. A fresh
-    hash as the rank shrinks any graph by a constant factor, so even a chain takes only a
-    logarithmic number of steps. The first step ranks by the node itself, which folds up every
-    star from ``star_edges`` at once. Nodes are integers.
+    Every node joins the neighbour that ranks first, and the edges between the resulting groups are
+    the next, smaller graph. Ranking by the node itself folds up every star at once. When a step
+    fails to halve the graph, the next ranks by a fresh hash, which shrinks any graph by a constant
+    factor (Bögeholz, Brand and Todor, 2020). So even a chain takes only a logarithmic number of
+    steps. Nodes are 64-bit integers.
     """
     folder = work_folder(edges.sparkSession, "components")
     edges = save(edges, f"{folder}/0")
-    groupings = []
+    groupings, remaining, seed = [], edges.count(), None
     for step in count(1):
-        groups = _join_first_neighbour(edges, step)
-        groupings.append(groups)
-        edges = save(_contract(edges, groups), f"{folder}/{step}")
-        if edges.isEmpty():
+        groupings.append(_join_first_neighbour(edges, seed))
+        edges = save(_as_local_stars(_contract(edges, groupings[-1])), f"{folder}/{step}")
+        before, remaining = remaining, edges.count()
+        if not remaining:
             break
+        seed = step if 2 * remaining > before else None
     labels = groupings.pop()
     for groups in reversed(groupings):
         later = labels.toDF("label", "later_label")
@@ -79,11 +86,11 @@ def nearest_sources(memberships: DataFrame) -> DataFrame:
     return steps.where("source IS NOT NULL").select("node", "hops", "source").distinct()
 
 
-def _join_first_neighbour(edges: DataFrame, step: int) -> DataFrame:
-    """Label each node with the first in this step's ranking among its neighbours and itself."""
+def _join_first_neighbour(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Label each node with the smallest among its neighbours and itself, or the first by a hash."""
 
     def rank(node: str) -> str:
-        return node if step == 1 else f"xxhash64('step {step}', {node})"
+        return node if seed is None else f"xxhash64('seed {seed}', {node})"
 
     first_end = f"if({rank('a')} < {rank('b')}, a, b)"
     return (
@@ -94,15 +101,38 @@ def _join_first_neighbour(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, groups.toDF(end, f"label_{end}"), end)
+    """The edges between groups. Hubs are at end ``b``, so their edges merge before they meet."""
+    from_groups = lookup(edges, groups.toDF("a", "label_a"), "a").drop("a").distinct()
     return (
-        edges.where("label_a != label_b")
+        lookup(from_groups, groups.toDF("b", "label_b"), "b")
+        .where("label_a != label_b")
         .selectExpr("greatest(label_a, label_b) AS a", "least(label_a, label_b) AS b")
         .distinct()
     )
 
 
+def _as_local_stars(edges: DataFrame) -> DataFrame:
+    """A graph with the same components, in which each task has turned its own edges into stars.
+
+    A task follows chains of any length in one go, which saves the many small steps at the end.
+    """
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while share := list(islice(batches, BATCHES_IN_MEMORY)):
+            table = pa.Table.from_batches(share)
+            nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
+            root, (a, b) = np.arange(len(nodes)), ends.reshape(2, -1)
+            while (a != b).any():
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root[root] != root).any():
+                    root = root[root]
+                a, b = root[a], root[b]
+            is_spoke = nodes[root] != nodes
+            yield pa.record_batch([nodes[is_spoke], nodes[root][is_spoke]], names=["a", "b"])
+
+    return edges.mapInArrow(to_stars, "a bigint, b bigint")
+
+
 def _advance(state: DataFrame) -> DataFrame:
     """Pass the sources of the last step's nodes over their keys to the nodes still waiting."""
     waiting = state.where("source IS NULL").drop("source")

@@ -7,8 +7,15 @@ import pytest
 
 from daymark.operators import graphs
 from daymark.operators.graphs import connected_components, nearest_sources, star_edges
+from tests.spark_tools import settings
 from tests.tables import frame, sorted_rows
 
+# A small graph fits into one task. Under these settings a task sees only bits, as of a large one.
+EDGE_LAYOUTS = {
+    "many tasks": {"spark.sql.adaptive.coalescePartitions.enabled": "false"},
+    "many batches": {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"},
+}
+
 
 def neighbours_by_key(memberships):
     members, neighbours = defaultdict(set), defaultdict(set)
@@ -36,7 +43,13 @@ def tangled_memberships(seed):
     return rows + rows[:20] + [(node, "hot") for node in nodes[:80]]
 
 
-def test_components_equal_a_search_from_every_node(spark):
+@pytest.fixture(params=EDGE_LAYOUTS)
+def edge_layout(spark, request):
+    with settings(spark, EDGE_LAYOUTS[request.param]):
+        yield
+
+
+def test_components_equal_a_search_from_every_node(spark, edge_layout):
     memberships = tangled_memberships(seed=1)
     neighbours = neighbours_by_key(memberships)
     reach = {node: hops_from(node, neighbours) for node in neighbours if neighbours[node]}
@@ -51,7 +64,7 @@ def test_a_hot_key_gives_one_edge_per_node(spark):
     assert star_edges(memberships).count() == 999
 
 
-def test_a_long_chain_takes_few_steps(spark, tmp_path, monkeypatch):
+def test_a_long_chain_takes_few_steps(spark, edge_layout, tmp_path, monkeypatch):
     monkeypatch.setattr(graphs, "work_folder", lambda *_: str(tmp_path))
     chain = spark.range(2000).selectExpr("id + 1 AS a", "id AS b")
     assert sorted_rows(connected_components(chain)) == [(node, 0, 2001) for node in range(2001)]
