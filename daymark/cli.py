@@ -116,8 +116,9 @@ JOBS = (
     storage.snapshot_unused_folders,
 )
 
-# A command must say which day it is about; it never falls back on the library's fixed dates.
-ALWAYS_REQUIRED = ("as_of", "run_time", "last", "cutoff", "moments")
+# A command must say which day and which history it is about. It never falls back on the library's
+# fixed dates, or on a scratch table in which a snapshot would be lost.
+ALWAYS_REQUIRED = ("as_of", "run_time", "last", "cutoff", "moments", "location")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

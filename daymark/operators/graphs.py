@@ -123,6 +123,7 @@ def _as_local_stars(edges: DataFrame) -> DataFrame:
             nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
             root, (a, b) = np.arange(len(nodes)), ends.reshape(2, -1)
             while (a != b).any():
+                # Hang each root under the smallest root that it touches, then flatten the trees.
                 np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
                 while (root[root] != root).any():
                     root = root[root]

@@ -1 +1 @@
-"""Whole runs that tie sources, jobs and sinks together: the daily run and stored SQL."""
+"""Whole runs that tie sources, jobs and sinks together: the daily run, extracts and loads."""
