@@ -6,7 +6,7 @@ folder, which keeps the plans short and survives the loss of any executor.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.joins import lookup
-from daymark.sinks.results import save
+from daymark.sinks.results import save, stage
 from daymark.sinks.workspace import work_folder
 
-# A task holds at most this many Arrow batches of edges at a time: a million edges by default.
-BATCHES_IN_MEMORY = 100
+# A task holds about this many edges at a time.
+EDGES_PER_TASK = 500_000
 
 
 def key_hubs(memberships: DataFrame) -> DataFrame:
@@ -36,32 +36,34 @@ def star_edges(memberships: DataFrame, hubs: DataFrame | None = None) -> DataFra
     return spokes.selectExpr("node AS a", "hub AS b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for all nodes of edges ``(a, b)``.
 
-    Every node joins the neighbour that ranks first, and the edges between the resulting groups are
-    the next, smaller graph. Ranking by the node itself folds up every star at once. When a step
-    fails to halve the graph, the next ranks by a fresh hash, which shrinks any graph by a constant
-    factor (Bögeholz, Brand and Todor, 2020). So even a chain takes only a logarithmic number of
-    steps. Nodes are 64-bit integers.
+    This is union-find across tasks. Every node joins the neighbour that ranks first, and the edges
+    between the resulting groups are the next, smaller graph. Ranking by the node itself folds up
+    every star at once. When a step fails to halve the graph, the next ranks by a fresh hash, which
+    shrinks any graph by a constant factor (Bögeholz, Brand and Todor, 2020). So even a chain takes
+    only a logarithmic number of steps, until no more than ``edges_per_task`` edges are left for a
+    last task. Nodes are 64-bit integers.
     """
-    folder = work_folder(edges.sparkSession, "components")
-    edges = save(edges, f"{folder}/0")
+    edges = stage(edges, "edges")
     groupings, remaining, seed = [], edges.count(), None
-    for step in count(1):
-        groupings.append(_join_first_neighbour(edges, seed))
-        edges = save(_as_local_stars(_contract(edges, groupings[-1])), f"{folder}/{step}")
+    while remaining > edges_per_task:
+        groupings.append(stage(_join_first_neighbour(edges, seed), "groups"))
+        stars = _local_components(_contract(edges, groupings[-1]), edges_per_task)
+        edges = stage(stars.where("node != component").drop("size").toDF("a", "b"), "edges")
         before, remaining = remaining, edges.count()
-        if not remaining:
-            break
-        seed = step if 2 * remaining > before else None
-    labels = groupings.pop()
+        seed = len(groupings) if 2 * remaining > before else None
+    last = stage(_local_components(edges.coalesce(1), edges_per_task), "components")
+    if not groupings:
+        return last
+    labels = last.selectExpr("node", "component AS label")
     for groups in reversed(groupings):
         later = labels.toDF("label", "later_label")
         labels = lookup(groups, later, "label", "left").selectExpr(
             "node", "coalesce(later_label, label) AS label"
         )
-    labels = save(labels, f"{folder}/labels")
+    labels = stage(labels, "labels")
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -111,27 +113,37 @@ def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _as_local_stars(edges: DataFrame) -> DataFrame:
-    """A graph with the same components, in which each task has turned its own edges into stars.
+def _local_components(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """The components that each task finds among its own edges, taking so many at a time.
 
     A task follows chains of any length in one go, which saves the many small steps at the end.
     """
 
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while share := list(islice(batches, BATCHES_IN_MEMORY)):
-            table = pa.Table.from_batches(share)
-            nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
-            root, (a, b) = np.arange(len(nodes)), ends.reshape(2, -1)
-            while (a != b).any():
-                # Hang each root under the smallest root that it touches, then flatten the trees.
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root[root] != root).any():
-                    root = root[root]
-                a, b = root[a], root[b]
-            is_spoke = nodes[root] != nodes
-            yield pa.record_batch([nodes[is_spoke], nodes[root][is_spoke]], names=["a", "b"])
-
-    return edges.mapInArrow(to_stars, "a bigint, b bigint")
+    def union_find(share: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(share)
+        nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
+        root, (a, b) = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (a != b).any():
+            # Hang each root under the smallest root that it touches, then flatten the trees.
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        columns = [nodes, nodes[root], np.bincount(root)[root]]
+        return pa.record_batch(columns, names=["node", "component", "size"])
+
+    def in_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, held = [], 0
+        for batch in batches:
+            share.append(batch)
+            held += len(batch)
+            if held >= edges_per_task:
+                yield union_find(share)
+                share, held = [], 0
+        if held:
+            yield union_find(share)
+
+    return edges.mapInArrow(in_shares, "node bigint, component bigint, size bigint")
 
 
 def _advance(state: DataFrame) -> DataFrame:

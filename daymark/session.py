@@ -3,7 +3,8 @@
 The jobs give the same results on any session; these settings only affect speed and file layout.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +25,23 @@ SETTINGS = {
 def build_session(
     app_name: str = "daymark",
     master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session, leaving the master to ``spark-submit`` unless one is given."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)

@@ -6,12 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.sinks.workspace import unique_name
+from daymark.session import settings
+from daymark.sinks.workspace import unique_name, work_folder
 from daymark.sources import files
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def clustered_by(rows: DataFrame, partition: Column) -> DataFrame:
     """Arrange rows for a partitioned write.
@@ -47,6 +50,15 @@ def save(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Save an intermediate table in the shared work folder, so that it is computed only once.
+
+    Nothing depends on the shuffles behind it any more, so Spark is told to release them at once.
+    """
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return save(rows, work_folder(rows.sparkSession, purpose))
+
+
 def save_screened(rows: DataFrame, is_clean: Column, folder: str) -> DataFrame:
     """Split ``rows`` into the tables ``table=clean`` and ``table=quarantine`` of a new folder.
 

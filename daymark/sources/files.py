@@ -49,11 +49,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file that appears whole or not at all. The path must be free."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. The path must be free."""
     draft = f"{path}.{uuid4().hex}.draft"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)

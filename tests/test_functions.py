@@ -15,7 +15,7 @@ from daymark.functions.json_values import integer_value, tag_strings, tagged_typ
 from daymark.functions.platforms import platform_name
 from daymark.functions.quoting import identifier, text_literal
 from daymark.operators.json_objects import explode_entries, with_entries
-from tests.spark_tools import settings
+from daymark.session import settings
 from tests.tables import DAMAGED_TEXTS, TODAY, at, frame, rows_of
 
 JSON_TYPES = {

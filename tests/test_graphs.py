@@ -7,7 +7,8 @@ import pytest
 
 from daymark.operators import graphs
 from daymark.operators.graphs import connected_components, nearest_sources, star_edges
-from tests.spark_tools import settings
+from daymark.session import settings
+from daymark.sinks.results import stage
 from tests.tables import frame, sorted_rows
 
 # A small graph fits into one task. Under these settings a task sees only bits, as of a large one.
@@ -49,12 +50,21 @@ def edge_layout(spark, request):
         yield
 
 
-def test_components_equal_a_search_from_every_node(spark, edge_layout):
+@pytest.fixture
+def staged(monkeypatch):
+    """The purposes of the tables that the operators write, as they write them."""
+    purposes = []
+    monkeypatch.setattr(graphs, "stage", lambda rows, why: purposes.append(why) or stage(rows, why))
+    return purposes
+
+
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+def test_components_equal_a_search_from_every_node(spark, edge_layout, edges_per_task):
     memberships = tangled_memberships(seed=1)
     neighbours = neighbours_by_key(memberships)
     reach = {node: hops_from(node, neighbours) for node in neighbours if neighbours[node]}
     edges = star_edges(frame(spark, "node long, key string", memberships))
-    assert sorted_rows(connected_components(edges)) == sorted(
+    assert sorted_rows(connected_components(edges, edges_per_task)) == sorted(
         (node, min(reached), len(reached)) for node, reached in reach.items()
     )
 
@@ -64,11 +74,11 @@ def test_a_hot_key_gives_one_edge_per_node(spark):
     assert star_edges(memberships).count() == 999
 
 
-def test_a_long_chain_takes_few_steps(spark, edge_layout, tmp_path, monkeypatch):
-    monkeypatch.setattr(graphs, "work_folder", lambda *_: str(tmp_path))
+def test_a_long_chain_takes_few_steps(spark, edge_layout, staged):
     chain = spark.range(2000).selectExpr("id + 1 AS a", "id AS b")
-    assert sorted_rows(connected_components(chain)) == [(node, 0, 2001) for node in range(2001)]
-    assert len(list(tmp_path.iterdir())) < 20
+    found = connected_components(chain, edges_per_task=100)
+    assert sorted_rows(found) == [(node, 0, 2001) for node in range(2001)]
+    assert 2 < len(staged) < 20
 
 
 @pytest.mark.parametrize("source_count", [0, 12])
