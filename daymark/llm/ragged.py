@@ -22,6 +22,13 @@ class Ragged:
         sizes = np.fromiter(map(len, sequences), np.int64, len(sequences))
         return cls(np.concatenate([np.empty(0, dtype), *sequences]), sizes)
 
+    @classmethod
+    def unpacked(cls, sequences: Sequence[bytes], dtype: type) -> "Ragged":
+        """Read sequences that are packed as bytes."""
+        values = np.frombuffer(b"".join(sequences), dtype)
+        n_bytes = np.fromiter(map(len, sequences), np.int64, len(sequences))
+        return cls(values, n_bytes // values.itemsize)
+
     @classmethod
     def from_arrow(cls, lists: pa.ListArray) -> "Ragged":
         """Read an Arrow list column, in which null counts as empty."""
@@ -47,9 +54,9 @@ class Ragged:
 
     def sums(self) -> np.ndarray:
         """The sum of each sequence of integers or flags."""
-        running = np.zeros(len(self.values) + 1, np.int64)
-        np.cumsum(self.values, out=running[1:])
-        return np.diff(running[self.offsets()])
+        sums, filled = np.zeros(len(self), np.int64), np.flatnonzero(self.sizes)
+        sums[filled] = np.add.reduceat(self.values, self.offsets()[filled], dtype=np.int64)
+        return sums
 
     def where(self, flags: np.ndarray) -> "Ragged":
         """The same sequences with only the flagged values."""
@@ -61,6 +68,14 @@ def list_sizes(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal neighbours starts, and how long it is."""
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    starts = np.flatnonzero(is_start)
+    return starts, np.diff(starts, append=len(values))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of the texts, and each text as positions in that vocabulary.
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from daymark.llm.ragged import Ragged, split_words
@@ -10,9 +11,6 @@ from daymark.llm.ragged import Ragged, split_words
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-# Up to this size, repeats in a set cost the signature less than it costs to remove them.
-_WORTH_SORTING = 1024
-
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of 64-bit integers whose results look independent and uniform."""
@@ -24,17 +22,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def below(hashes: np.ndarray, bound: int) -> np.ndarray:
+    """Uniform integers under ``bound``, from the upper half of each hash."""
+    scaled = (hashes >> np.uint64(32)).view(np.int64)
+    scaled *= bound
+    scaled >>= 32
+    return scaled
+
+
 def word_shingles(texts: pa.Array, width: int) -> Ragged:
     """Each text's runs of ``width`` words, with A to Z lower-cased. Repeats are still there."""
-    vocabulary, words = split_words(pa.compute.ascii_lower(texts))
+    vocabulary, words = split_words(pc.ascii_lower(texts))
     spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     return _windows(Ragged(hashes[words.values], words.sizes), width)
 
 
 def character_shingles(texts: pa.Array, width: int) -> Ragged:
-    """Each text's runs of ``width`` code points. Repeats are still there."""
-    strings = texts.fill_null("").to_numpy(zero_copy_only=False)
+    """Each trimmed text's runs of ``width`` code points, with A to Z lower-cased, and repeats."""
+    plain = pc.ascii_lower(pc.ascii_trim_whitespace(texts.fill_null("")))
+    strings = plain.to_numpy(zero_copy_only=False)
     points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     return _windows(Ragged(points + np.uint64(1), sizes), width)
@@ -51,20 +58,6 @@ def distinct(sets: Ragged) -> Ragged:
     return ordered.where(is_new[:-1])
 
 
-def without_long_repeats(sets: Ragged) -> Ragged:
-    """The same sets, with the repeats removed only from the large ones."""
-    if sets.sizes.max(initial=0) <= _WORTH_SORTING:
-        return sets
-    is_large = sets.sizes > _WORTH_SORTING
-    in_large = np.repeat(is_large, sets.sizes)
-    large = distinct(Ragged(sets.values[in_large], sets.sizes[is_large]))
-    sizes = sets.sizes.copy()
-    sizes[is_large] = large.sizes
-    values, from_large = np.empty(sizes.sum(), np.uint64), np.repeat(is_large, sizes)
-    values[from_large], values[~from_large] = large.values, sets.values[~in_large]
-    return Ragged(values, sizes)
-
-
 def _windows(symbols: Ragged, width: int) -> Ragged:
     """Hash every run of ``width`` symbols. A shorter sequence is one run, unless it is empty."""
     padding = np.where(symbols.sizes > 0, np.maximum(width - symbols.sizes, 0), 0)

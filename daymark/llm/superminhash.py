@@ -1,44 +1,21 @@
-"""SuperMinHash signatures (Ertl, 2017) and their bands.
+"""SuperMinHash signatures (Ertl, 2017).
 
 Every element deals the ranks 0 to m - 1 to the m slots by a shuffle of its own, and adds a random
 fraction to each. A slot keeps the least value offered. Two sets agree in a slot with a probability
-equal to their Jaccard similarity, as in plain MinHash. But an element that wins one slot is unlikely
-to win another, which halves the variance for small sets. And once all slots are taken, no higher
-rank can win, so most elements of a large set make a single offer instead of m.
+equal to their Jaccard similarity, as in plain MinHash. But an element that wins one slot is
+unlikely to win another, which halves the variance for small sets. And once all slots are taken, no
+higher rank can win, so most elements of a large set make a single offer instead of m.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 
 from daymark.llm.ragged import Ragged
-from daymark.llm.shingles import GOLDEN_GAMMA, scramble
+from daymark.llm.shingles import GOLDEN_GAMMA, below, scramble
 
 _FREE = np.iinfo(np.int64).max
 _FRACTION_BITS = 32
 
 
-@dataclass(frozen=True)
-class Banding:
-    """Two sets become candidates if they agree in all ``rows`` slots of any of the ``bands``."""
-
-    bands: int
-    rows: int
-
-    def miss_rate(self, similarity: float) -> float:
-        """How often a pair of this similarity shares no band, if the slots were independent."""
-        return (1 - similarity**self.rows) ** self.bands
-
-    def keys(self, sets: Ragged) -> np.ndarray:
-        """One 64-bit bucket key per set and band."""
-        slots = signatures(sets, self.bands * self.rows).view(np.uint64)
-        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(sets), 1))
-        for row in np.split(slots, self.rows, axis=1):
-            keys *= GOLDEN_GAMMA
-            keys += row
-        return scramble(keys).view(np.int64)
-
-
 def signatures(sets: Ragged, slots: int) -> np.ndarray:
     """One row of ``slots`` values per set of 64-bit hashes: the rank, then 32 bits of fraction.
 
@@ -49,7 +26,7 @@ def signatures(sets: Ragged, slots: int) -> np.ndarray:
     unfinished, sizes, draws = np.arange(len(sets)), sets.sizes, sets.values
     decks = deck_starts = None
     for rank in range(slots):
-        picked = _below(draws, slots - rank) + rank
+        picked = below(draws, slots - rank) + rank
         if rank:
             swapped = deck_starts + picked
             picked = decks[swapped]
@@ -71,11 +48,3 @@ def signatures(sets: Ragged, slots: int) -> np.ndarray:
             deck_starts = np.arange(len(draws)) * slots
             decks[deck_starts + picked[goes_on]] = 0
     return least
-
-
-def _below(draws: np.ndarray, bound: int) -> np.ndarray:
-    """Uniform integers under ``bound``, from the half of each draw that the fraction leaves."""
-    scaled = (draws >> np.uint64(_FRACTION_BITS)).view(np.int64)
-    scaled *= bound
-    scaled >>= 64 - _FRACTION_BITS
-    return scaled
