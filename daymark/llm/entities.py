@@ -37,6 +37,12 @@ def alphanumerics(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _is_card(text: str) -> bool:
+    """Sixteen digits count even with a wrong check sum, since a mistyped card still gives it away."""
+    digits = alphanumerics(text)
+    return len(digits) == 16 or digits[0] in "3456" and not luhn_sum(digits)
+
+
 def _is_address(text: str) -> bool:
     try:
         return not ipaddress.ip_address(text).is_unspecified
@@ -61,9 +67,9 @@ _RULES: list[tuple[str, str, Callable[[str], object]]] = [
     ),
     (
         CARD,
-        rf"(?=[2-6]){_NOT_IN_NUMBER}(?P<it>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}"
+        rf"(?=\d){_NOT_IN_NUMBER}(?P<it>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}"
         rf"|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_ENDS}",
-        lambda it: not luhn_sum(alphanumerics(it)),
+        _is_card,
     ),
     (SSN, rf"(?=\d){_NOT_IN_NUMBER}(?P<it>\d{{3}}-\d\d-\d{{4}}){_NUMBER_ENDS}", bool),
     (IPV6, r"(?i)(?<![\w:])(?P<it>[23f][\da-f]{3}(?:::?[\da-f]{1,4}){1,7})(?![\w:])", _is_address),

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 
 from daymark.llm.ragged import Ragged
-from daymark.llm.shingles import distinct
 
 
 @dataclass(frozen=True)
@@ -23,7 +22,7 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct shingles, in ascending order."""
-        return distinct(self.shingles(texts))
+        return self.shingles(texts).distinct()
 
     def is_enough(self, common, sizes):
         """Whether so many common shingles link two sets whose sizes add up to ``sizes``."""

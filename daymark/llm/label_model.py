@@ -13,6 +13,9 @@ import numpy as np
 # Before any evidence, a voter is expected to fire at these rates on negatives and on positives.
 _PRIOR_RATES = np.array([0.001, 0.2])
 _PRIOR_ROWS = np.array([50.0, 2.0])
+
+# A row of known class counts as so many, or the mass of the others would pull the classes off course.
+_KNOWN_WEIGHT = 20
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-7
 
@@ -42,6 +45,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     votes that are right, and its ``correlations`` are those between voters among the positives.
     """
     is_known = ~np.isnan(known)
+    counts = np.where(is_known, _KNOWN_WEIGHT, 1) * counts
     belief = np.where(is_known, known, votes.any(axis=1))
     for _ in range(_MAX_ITERATIONS):
         model = _maximised(votes, np.stack([1 - belief, belief]) * counts)

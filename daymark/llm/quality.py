@@ -29,7 +29,7 @@ _REPEAT_WORDS = """
 
 
 def fit_log_ratios(
-    documents: DataFrame, trusted: DataFrame, buckets: int = 16_384, smoothing: float = 10.0
+    documents: DataFrame, trusted: DataFrame, buckets: int = 65_536, smoothing: float = 20.0
 ) -> list[float]:
     """Per hash bucket, the log of its share among the trusted n-grams over its share among all.
 

@@ -62,6 +62,25 @@ class Ragged:
         """The same sequences with only the flagged values."""
         return Ragged(self.values[flags], Ragged(flags, self.sizes).sums())
 
+    def sorted(self) -> "Ragged":
+        """A copy with each sequence in ascending order."""
+        ordered = Ragged(self.values.copy(), self.sizes)
+        for sequence in ordered:
+            sequence.sort()
+        return ordered
+
+    def run_starts(self) -> np.ndarray:
+        """For each value, whether it begins its sequence or differs from the value before it."""
+        is_start = np.ones(len(self.values) + 1, bool)
+        np.not_equal(self.values[1:], self.values[:-1], out=is_start[1:-1])
+        is_start[self.offsets()] = True
+        return is_start[:-1]
+
+    def distinct(self) -> "Ragged":
+        """Each sequence in ascending order and without repeats."""
+        ordered = self.sorted()
+        return ordered.where(ordered.run_starts())
+
 
 def list_sizes(lists: pa.ListArray) -> np.ndarray:
     """The length of each list; 0 for null."""

@@ -47,17 +47,6 @@ def character_shingles(texts: pa.Array, width: int) -> Ragged:
     return _windows(Ragged(points + np.uint64(1), sizes), width)
 
 
-def distinct(sets: Ragged) -> Ragged:
-    """Each set in ascending order and without repeats."""
-    ordered = Ragged(sets.values.copy(), sets.sizes)
-    for members in ordered:
-        members.sort()
-    is_new = np.ones(len(ordered.values) + 1, bool)
-    np.not_equal(ordered.values[1:], ordered.values[:-1], out=is_new[1:-1])
-    is_new[ordered.offsets()] = True
-    return ordered.where(is_new[:-1])
-
-
 def _windows(symbols: Ragged, width: int) -> Ragged:
     """Hash every run of ``width`` symbols. A shorter sequence is one run, unless it is empty."""
     padding = np.where(symbols.sizes > 0, np.maximum(width - symbols.sizes, 0), 0)

@@ -31,7 +31,7 @@ MINED_LEXICONS = 6
 
 # A term is telling if it is in so many toxic documents, and so large a share of its documents are.
 _MIN_SUPPORT = 2.5
-_MIN_PRECISION = 0.85
+_MIN_PRECISION = 0.75
 
 _PRIOR_VARIANCE = 25.0
 _PIECE_BYTES = 4 << 20
@@ -105,10 +105,10 @@ def _telling_terms(texts: DataFrame, toxicity_of: Labeller, max_terms: int) -> l
     """The terms that hardly occur but in toxic texts, those with the most evidence first."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        terms = Terms.of(batch["text"])
-        held, size = terms.per_text(), len(terms.vocabulary)
-        toxic = np.bincount(held.values, np.repeat(toxicity_of(batch, terms), held.sizes), size)
-        return terms.vocabulary, toxic, np.bincount(held.values, minlength=size)
+        terms = Terms(batch["text"])
+        vocabulary, held = terms.every()
+        weights, size = np.repeat(toxicity_of(batch, terms), held.sizes), len(vocabulary)
+        return vocabulary, np.bincount(held.values, weights, size), np.bincount(held.values, None, size)
 
     telling = (
         map_batches(texts, tally, "term string, toxic double, texts bigint", _PIECE_BYTES)
@@ -129,7 +129,7 @@ def _mined_terms(labelled: DataFrame, max_terms: int) -> list[str]:
     telling = _telling_terms(labelled, lambda batch, _: batch["known"].to_numpy(), max_terms)
 
     def best_term(batch: pa.RecordBatch) -> Columns:
-        return batch["text_hash"], Terms.of(batch["text"]).among(telling).to_arrow()
+        return batch["text_hash"], Terms(batch["text"]).among(telling).to_arrow()
 
     toxic = labelled.where("known = 1").select(F.xxhash64("text").alias("text_hash"), "text")
     credited = (
@@ -145,7 +145,7 @@ def _fit_to_votes(labelled: DataFrame, voters: Voters) -> LabelModel:
     bits = 1 << np.arange(len(voters.names))
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        return voters.vote(Terms.of(batch["text"])) @ bits, batch["known"]
+        return voters.vote(Terms(batch["text"])) @ bits, batch["known"]
 
     patterns = map_batches(labelled, vote, "votes bigint, known double", _PIECE_BYTES)
     counted = patterns.groupBy("votes", "known").count().collect()
@@ -159,7 +159,7 @@ def _features(
     """Per document, the numbers of the features that it has, and the label model's posterior."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        terms = Terms.of(batch["text"])
+        terms = Terms(batch["text"])
         votes, found = voters.vote(terms), terms.among(listed)
         fired = Ragged(votes.nonzero()[1], votes.sum(axis=1))
         found = Ragged(found.values + votes.shape[1], found.sizes)

@@ -8,16 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from daymark.llm.ragged import Ragged, split_words
-from daymark.llm.shingles import distinct
 
-# A word also counts as its first so many letters and a star, which covers its inflections.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 8)
 
 # Abusive words and stems, by kind and language.
 LEXICONS = {
-    "insults": "cretin dumbass idiot* imbecile jerk loser losers moron* scum scumbag",
+    "insults": "cretin dumbass idiot idiot* imbecile jerk loser losers moron moron* scum scumbag",
     "contempt": "despicable disgusting dumb pathetic stupid vile worthless",
-    "profanity": "asshole bastard bitch* bullshit cunt fuck* motherfucker shit shitty wanker",
+    "profanity": "asshole bastard bitch bitches bullshit cunt fuck fuck* shit shitty wanker",
     "insults_de_fr_es": "arschloch dummkopf hurensohn wichser abruti connard enculé salope "
     "cabrón estúpido gilipollas imbécil pendejo",
 }
@@ -31,45 +29,52 @@ PATTERNS = {
 }
 
 
-@dataclass(frozen=True)
 class Terms:
-    """The distinct words and stems of a batch of texts, in lower case."""
-
-    lowered: pa.Array
-    vocabulary: pa.Array
-    _words: Ragged
-    _terms_of_word: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Terms":
-        """Split the texts at everything but letters and digits. Null counts as empty."""
-        lowered = pc.utf8_lower(texts.fill_null(""))
-        spellings, words = split_words(pc.replace_substring_regex(lowered, r"[^\pL\pM\pN ]+", " "))
-        stems = [
-            pc.if_else(
-                pc.less(pc.utf8_length(spellings), length),
-                spellings,
-                pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", ""),
-            )
-            for length in STEM_LENGTHS
-        ]
-        coded = pa.concat_arrays([spellings, *stems]).dictionary_encode()
-        terms_of_word = coded.indices.to_numpy().reshape(len(stems) + 1, -1).T.copy()
-        return cls(lowered, coded.dictionary, words, terms_of_word)
-
-    def per_text(self) -> Ragged:
-        """Each text's terms, as positions in the vocabulary."""
-        words = distinct(self._words)
-        terms = self._terms_of_word[words.values]
-        return distinct(Ragged(terms.ravel(), words.sizes * terms.shape[1]))
+    """The terms of a batch of texts, in lower case. A null text has none.
+
+    There are three kinds: ``idiots`` is a word, ``idio*`` says that a longer word starts with that
+    stem, and ``idio**`` that two different words do. The last tells a family of slurs from a
+    harmless word that happens to share their stem.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.lowered = pc.utf8_lower(texts.fill_null(""))
+        letters = pc.replace_substring_regex(self.lowered, r"[^\pL\pM\pN ]+", " ")
+        spellings, self._words = split_words(letters)
+        sizes, kinds = pc.utf8_length(spellings), [spellings]
+        for length in STEM_LENGTHS:
+            longer = pc.if_else(pc.greater(sizes, length), spellings, None)
+            kinds += [pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", "")]
+        coded = pa.concat_arrays(kinds).dictionary_encode()
+        self._singles = coded.dictionary
+        self._of_word = coded.indices.fill_null(-1).to_numpy().reshape(len(kinds), -1).T
+
+    def every(self) -> tuple[pa.Array, Ragged]:
+        """All terms of the batch, and each text's terms as positions among them."""
+        return self._held(self._words, self._of_word)
 
     def among(self, listed: Collection[str]) -> Ragged:
-        """Each text's terms that are ``listed``, as positions in that list."""
-        positions = pc.index_in(self.vocabulary, pa.array(listed, pa.string())).fill_null(-1)
-        of_word = positions.to_numpy()[self._terms_of_word]
-        words = self._words.where((of_word >= 0).any(axis=1)[self._words.values])
-        found = Ragged(of_word[words.values].ravel(), words.sizes * of_word.shape[1])
-        return distinct(found.where(found.values >= 0))
+        """Each text's terms that are ``listed``, as their first positions in that list."""
+        singles = pa.array([term.replace("**", "*") for term in listed], pa.string())
+        is_wanted = np.append(pc.is_in(self._singles, singles), False)[self._of_word]
+        words = self._words.where(is_wanted.any(axis=1)[self._words.values])
+        vocabulary, held = self._held(words, np.where(is_wanted, self._of_word, -1))
+        positions = pc.index_in(vocabulary.take(held.values), pa.array(listed, pa.string()))
+        found = Ragged(positions.fill_null(-1).to_numpy(), held.sizes)
+        return found.where(found.values >= 0)
+
+    def _held(self, words: Ragged, of_word: np.ndarray) -> tuple[pa.Array, Ragged]:
+        words = words.distinct()
+        terms = Ragged(of_word.take(words.values, axis=0).ravel(), words.sizes * of_word.shape[1])
+        terms = terms.where(terms.values >= 0).sorted()
+        is_first = terms.run_starts()
+        # The second word with a stem stands for the two-starred term.
+        is_second = ~is_first & np.roll(is_first, 1)
+        is_doubled = np.bincount(terms.values[is_second], minlength=len(self._singles)) > 0
+        numbers = np.cumsum(is_doubled) + (len(self._singles) - 1)
+        terms.values[is_second] = numbers[terms.values[is_second]]
+        doubles = pc.binary_join_element_wise(self._singles.filter(is_doubled), "*", "")
+        return pa.concat_arrays([self._singles, doubles]), terms.where(is_first | is_second)
 
 
 @dataclass(frozen=True)
@@ -86,11 +91,13 @@ class Voters:
 
     def vote(self, terms: Terms) -> np.ndarray:
         """One row of booleans per text: which voters fire."""
-        lexicons = [listed.split() for listed in self.lexicons.values()]
-        voter_of_term = np.repeat(np.arange(len(lexicons)), [len(listed) for listed in lexicons])
-        found = terms.among([term for listed in lexicons for term in listed])
+        lexicons = [set(listed.split()) for listed in self.lexicons.values()]
+        listed = list(set().union(*lexicons))
+        found = terms.among(listed)
         votes = np.zeros((len(found), len(self.names)), bool)
-        votes[found.owners(), voter_of_term[found.values]] = True
+        for voter, lexicon in enumerate(lexicons):
+            is_member = np.array([term in lexicon for term in listed], bool)
+            votes[found.owners()[is_member[found.values]], voter] = True
 
         # One scan finds the few texts on which the patterns have to be told apart.
         any_pattern = pc.match_substring_regex(terms.lowered, "|".join(self.patterns.values()))
