@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.json_grammar import json_tokens, top_level_entries
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Sorted by key and position, an entry is the last of its key if the next one has another key.
@@ -25,6 +27,9 @@ def with_entries(rows: DataFrame, text: str) -> DataFrame:
     ``from_json`` stops after the first value and ignores whatever follows. So the text is read as
     the first element of an array, followed by a seal that the parser reaches only if nothing
     stands in between. The seal is a hash of the text, which the text itself cannot contain.
+
+    The parser also rejects valid objects beyond its size limits. So the few texts that it rejects,
+    and only those, are read once more by ``json_grammar``, which shortens their nested values.
     """
     seal = f"string(xxhash64({text}))"
     sealed = F.expr(f"""concat('[', {text}, ',{{"seal":', {seal}, '}}]')""")
@@ -32,9 +37,11 @@ def with_entries(rows: DataFrame, text: str) -> DataFrame:
     return (
         rows.withColumn("_parsed", F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON))
         .withColumn("entries", F.expr(f"CASE WHEN {is_whole} THEN map_entries(_parsed[0]) END"))
+        .withColumn("_tokens", F.when(F.isnull("entries"), json_tokens(text)))
+        .withColumn("entries", F.coalesce("entries", top_level_entries("_tokens")))
         .withColumn("_sorted", F.expr(_SORTED_IF_REPEATED))
         .withColumn("entries", F.expr(f"if(_sorted IS NULL, entries, {_LAST_OF_EACH_KEY})"))
-        .drop("_parsed", "_sorted")
+        .drop("_parsed", "_tokens", "_sorted")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daymark.functions.contacts import contact, folded_email, mobile_digits
 from daymark.functions.days import display_date, epoch_day, utc_date
 from daymark.functions.growth import growth_percent
+from daymark.functions.json_grammar import json_tokens, top_level_entries
 from daymark.functions.json_values import integer_value, tag_strings, tagged_type, untag
 from daymark.functions.platforms import platform_name
 from daymark.functions.quoting import identifier, text_literal
@@ -141,6 +142,15 @@ def test_only_whole_standard_objects_have_entries(spark, mutated_json):
             assert sorted(entry["key"] for entry in entries) == sorted(expected), text
 
 
+def test_the_grammar_on_its_own_accepts_the_same_objects(spark, mutated_json):
+    texts = frame(spark, "text string", [(text,) for text in mutated_json])
+    parsed = texts.withColumn("tokens", json_tokens("text"))
+    for text, entries in rows_of(parsed.select("text", top_level_entries("tokens"))):
+        expected = python_object(text)
+        assert (entries is None) == (expected is None), text
+        assert {entry["key"] for entry in entries or ()} == set(expected or ()), text
+
+
 def test_tagged_json_keeps_the_written_type_of_each_keys_last_value(spark, mutated_json):
     texts = frame(spark, "text string", [(text,) for text in mutated_json])
     entries = explode_entries(texts.withColumn("tagged", tag_strings("text")), "tagged")
