@@ -5,7 +5,9 @@ held by a third of all nodes costs no more than its rows. Each step is written t
 folder, which keeps the plans short and survives the loss of any executor.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -14,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.joins import lookup
-from daymark.sinks.results import save, stage
-from daymark.sinks.workspace import work_folder
+from daymark.sinks.results import stage
 
 # A task holds about this many edges at a time.
 EDGES_PER_TASK = 500_000
@@ -70,22 +71,35 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return lookup(labels, components, "label").drop("label")
 
 
-def nearest_sources(memberships: DataFrame) -> DataFrame:
+def nearest_sources(memberships: DataFrame, rows_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every other node that a source reaches: ``node``, ``hops`` and the nearest ``source``.
 
     ``memberships`` has a third column ``source``, which repeats the node if it is a source and is
-    null otherwise. Among equally near sources the smallest wins. The search is breadth-first, and
-    each step keeps only the memberships of nodes that had not been reached before it.
+    null otherwise. Among equally near sources the smallest wins. There is no limit on the hops.
+
+    Components without a source are dropped, and one of up to ``rows_per_task`` memberships is
+    searched inside a task, however long its chains are. In larger ones the frontier moves on by
+    joins, and only the frontier is written. A few hops use up a component's dense core, so what is
+    left is split into components again, and its tails end up in single tasks too.
     """
-    spark = memberships.sparkSession
-    folder = work_folder(spark, "nearest")
-    state = save(memberships, f"{folder}/start")
-    for hops in count(1):
-        state = save(_advance(state), f"{folder}/steps/hops={hops}")
-        if state.where("source IS NOT NULL").isEmpty():
+    found, hops = [], 0
+    for phase in count(2):
+        placed = _with_components(stage(memberships, "memberships"))
+        is_small = F.col("rows") <= rows_per_task
+        small, large = placed.agg(F.count_if(is_small), F.count_if(~is_small)).first()
+        found.append(_searched_in_tasks(placed.where(is_small), small // rows_per_task + 1, hops))
+        if not large:
             break
-    steps = spark.read.schema(f"{state.schema.toDDL()}, hops int").parquet(f"{folder}/steps")
-    return steps.where("source IS NOT NULL").select("node", "hops", "source").distinct()
+        rest = placed.where(~is_small).select("node", "key", "source")
+        frontiers = [rest.where("source IS NOT NULL").select("node", "source").distinct()]
+        while len(frontiers) <= 2**phase and not frontiers[-1].isEmpty():
+            hops += 1
+            frontiers.append(stage(_next_frontier(rest.drop("source"), frontiers[-2:]), "frontier"))
+            found.append(frontiers[-1].select("node", F.lit(hops).alias("hops"), "source"))
+        behind = reduce(DataFrame.union, frontiers[:-1])
+        ahead = lookup(rest.drop("source"), behind, "node", "anti")
+        memberships = lookup(ahead, frontiers[-1], "node", "left")
+    return reduce(DataFrame.union, found)
 
 
 def _join_first_neighbour(edges: DataFrame, seed: int | None) -> DataFrame:
@@ -146,10 +160,48 @@ def _local_components(edges: DataFrame, edges_per_task: int) -> DataFrame:
     return edges.mapInArrow(in_shares, "node bigint, component bigint, size bigint")
 
 
-def _advance(state: DataFrame) -> DataFrame:
-    """Pass the sources of the last step's nodes over their keys to the nodes still waiting."""
-    waiting = state.where("source IS NULL").drop("source")
+def _with_components(memberships: DataFrame) -> DataFrame:
+    """Add ``component`` and its ``rows``; keep those that have both sources and other nodes.
+
+    Nodes are taken by their hash here. A collision only has two components searched together.
+    """
+    hashed = memberships.withColumn("hash", F.xxhash64("node"))
+    components = connected_components(star_edges(hashed.selectExpr("hash AS node", "key")))
+    placed = lookup(hashed, components.selectExpr("node AS hash", "component"), "hash")
+    is_open = F.expr("count(source) BETWEEN 1 AND count(*) - 1 AS is_open")
+    sizes = placed.groupBy("component").agg(F.count("*").alias("rows"), is_open).where("is_open")
+    return stage(lookup(placed, sizes, "component").drop("hash", "is_open"), "placed")
+
+
+def _searched_in_tasks(placed: DataFrame, shares: int, hops_so_far: int) -> DataFrame:
+    """Search whole components breadth-first, after dealing them into so many shares."""
+
+    def search(share: pa.Table) -> pa.Table:
+        keys_of, nodes_of, starts = defaultdict(list), defaultdict(list), set()
+        for node, key, source in zip(*(share[name].to_pylist() for name in ("node", "key", "source"))):
+            keys_of[node].append(key)
+            nodes_of[key].append(node)
+            if source is not None:
+                starts.add((source, node))
+        # Starting from the sources in order keeps each level of the queue in order of its sources.
+        queue = [(node, hops_so_far, source) for source, node in sorted(starts)]
+        reached = {node for _, node in starts}
+        for node, hops, source in queue:
+            others = {other for key in keys_of[node] for other in nodes_of.pop(key, ())} - reached
+            queue += [(other, hops + 1, source) for other in others]
+            reached |= others
+        kind = share["node"].type
+        row = pa.struct({"node": kind, "hops": pa.int32(), "source": kind})
+        return pa.Table.from_struct_array(pa.array(queue[len(starts) :], row))
+
+    kind = placed.schema["node"].dataType.simpleString()
+    dealt = placed.select("node", "key", "source", F.pmod("component", F.lit(shares)).alias("share"))
+    return dealt.groupBy("share").applyInArrow(search, f"node {kind}, hops int, source {kind}")
+
+
+def _next_frontier(memberships: DataFrame, last_two: list[DataFrame]) -> DataFrame:
+    """The nodes one hop further. Any other neighbour lies in one of the last two frontiers."""
     nearest = F.min("source").alias("source")
-    reached_keys = state.where("source IS NOT NULL").groupBy("key").agg(nearest)
-    reached_nodes = lookup(waiting, reached_keys, "key").groupBy("node").agg(nearest)
-    return lookup(waiting, reached_nodes, "node", "left")
+    keys = lookup(memberships, last_two[-1], "node").groupBy("key").agg(nearest)
+    neighbours = lookup(memberships, keys, "key").groupBy("node").agg(nearest)
+    return neighbours.join(reduce(DataFrame.union, last_two).select("node"), "node", "anti")

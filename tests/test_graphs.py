@@ -81,8 +81,8 @@ def test_a_long_chain_takes_few_steps(spark, edge_layout, staged):
     assert 2 < len(staged) < 20
 
 
-@pytest.mark.parametrize("source_count", [0, 12])
-def test_nearest_sources_equal_a_search_from_every_source(spark, source_count):
+@pytest.mark.parametrize(("source_count", "rows_per_task"), [(0, 1000), (12, 1000), (12, 20)])
+def test_nearest_sources_equal_a_search_from_every_source(spark, source_count, rows_per_task):
     memberships = tangled_memberships(seed=2)
     neighbours = neighbours_by_key(memberships)
     sources = random.Random(5).sample(sorted(neighbours), source_count)
@@ -91,7 +91,17 @@ def test_nearest_sources_equal_a_search_from_every_source(spark, source_count):
         for node, hops in hops_from(source, neighbours).items():
             offers[node].append((hops, source))
     rows = [(node, key, node if node in sources else None) for node, key in memberships]
-    found = nearest_sources(frame(spark, "node long, key string, source long", rows))
+    found = nearest_sources(frame(spark, "node long, key string, source long", rows), rows_per_task)
     assert sorted_rows(found) == sorted(
         (node, *min(offered)) for node, offered in offers.items() if node not in sources
     )
+
+
+def test_a_chain_of_2000_hops_off_a_large_core_takes_a_few_steps(spark, staged):
+    core = [(node, "core", node if node in (-1, -2) else None) for node in range(-6000, 1)]
+    chain = [(node + step, f"link {node}", None) for node in range(2000) for step in (0, 1)]
+    unreachable = [(node, "elsewhere", None) for node in range(10_000, 20_000)]
+    memberships = frame(spark, "node long, key string, source long", core + chain + unreachable)
+    found = nearest_sources(memberships, rows_per_task=5000).where("node >= -3")
+    assert sorted_rows(found) == [(-3, 1, -2), *((node, node + 1, -2) for node in range(2001))]
+    assert len(staged) < 15
