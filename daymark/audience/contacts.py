@@ -1,7 +1,6 @@
 """The rows behind the users-per-platform section, in full and as a register that is kept up."""
 
 from collections.abc import Collection, Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from daymark.defaults import COUNTED_TYPES, PLATFORM_NAMES
 from daymark.functions.contacts import SEPARATOR, contact, is_active
 from daymark.functions.days import epoch_day
 from daymark.functions.platforms import platform_name
-from daymark.operators.figures import with_growth
 from daymark.operators.joins import lookup
+from daymark.sinks.results import stage
 from daymark.sinks.tables import KeyedTable
 from daymark.sources.tables import DEVICES, USERS, read_table
 
@@ -57,16 +56,31 @@ class ContactRegister:
 
     def load(self, users: DataFrame, new_sign_ins: DataFrame, load_no: int) -> None:
         """Insert unknown contacts and lower the first day of known ones. Safe to repeat."""
-        pairs = per_platform(paired_accounts(users, new_sign_ins, self._types), self._types)
-        first_seen = pairs.groupBy("device_type", "contact").agg(
-            F.min(epoch_day("created_at")).alias("first_day"), F.lit(load_no).alias("first_load")
+        self.apply(self.changes(paired_accounts(users, new_sign_ins, self._types), load_no))
+
+    def changes(self, paired: DataFrame, load_no: int) -> DataFrame:
+        """The rows that some ``paired_accounts`` insert or change, with ``is_known`` and ``old_day``.
+
+        The register is scanned once, and is not shuffled for a small load.
+        """
+        keys = self._table.keys
+        by_contact = per_platform(paired, self._types).groupBy(*keys)
+        seen = stage(by_contact.agg(F.min(epoch_day("created_at")).alias("day")), "first_seen")
+        return (
+            seen.join(self._table.read_matching(seen, keys), keys, "left")
+            .selectExpr(
+                *keys,
+                "first_load IS NOT NULL AS is_known",
+                "first_day AS old_day",
+                "least(first_day, day) AS first_day",
+                f"coalesce(first_load, {load_no:d}) AS first_load",
+            )
+            .where("NOT is_known OR NOT first_day <=> old_day")
         )
-        self._table.merge(first_seen, {"first_day": "least(old.first_day, new.first_day)"})
 
-    def figures(self, as_of: date) -> DataFrame:
-        """Per device type: the contacts from before ``as_of``, all contacts, and the growth."""
-        counts = (F.count_if(F.col("first_day") < as_of).alias("prev"), F.count("*").alias("curr"))
-        return with_growth(self.read().groupBy("device_type").agg(*counts))
+    def apply(self, changes: DataFrame) -> None:
+        """Store the rows of ``changes``."""
+        self._table.upsert(changes)
 
 
 def user_device_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

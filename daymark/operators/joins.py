@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.sinks.results import stage
+
+PAIRS_PER_TASK = 10_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has been reduced to one or a few rows per ``key``.
@@ -19,6 +23,28 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(table, F.expr(f"{key} <=> _lookup_key"), how).drop("_lookup_key")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, block_rows: int = 500) -> DataFrame:
+    """The inner join on ``key`` of two sides that may both hold a key many times.
+
+    Adaptive execution goes by the size of a join's input and misses one whose output explodes. Here
+    each key's rows are cut into blocks by their ``salt``, a stored column that tells rows apart, and
+    every two blocks meet in a tile of their own. The tasks are sized by the number of pairs.
+    """
+    sizes = [side.groupBy("key").agg(F.count("*").alias(n)) for side, n in ((left, "m"), (right, "n"))]
+    grids = stage(sizes[0].join(sizes[1], "key"), "grids")
+    pairs = grids.agg(F.expr("coalesce(sum(m * n), 0)")).first()[0]
+    tasks = max(pairs // PAIRS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = f"pmod(xxhash64(salt), ceil({own} / {block_rows})) AS {own}_block"
+        partners = f"explode(sequence(0, ceil({other} / {block_rows}) - 1)) AS {other}_block"
+        tiles = lookup(side, grids, "key").selectExpr("*", block, partners).drop("salt", "m", "n")
+        return tiles.repartition(tasks, "key", "m_block", "n_block")
+
+    joined = tiled(left, "m", "n").join(tiled(right, "n", "m"), ["key", "m_block", "n_block"])
+    return joined.drop("m_block", "n_block")
+
+
 def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
     """Drop rows whose key is certain to occur only once, ahead of costlier work on shared keys.
 

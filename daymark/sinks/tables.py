@@ -1,6 +1,6 @@
 """Parquet tables that are replaced, appended to or updated by key, one atomic load at a time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +12,8 @@ from daymark.sinks.results import write_parquet
 from daymark.sinks.workspace import unique_name
 from daymark.sources import files
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class CommittedTable:
     """A list of Parquet folders, its parts, that is kept in a commit log.
@@ -119,11 +121,11 @@ class KeyedTable(CommittedTable):
 
     def read(self) -> DataFrame:
         """The table's current rows: the base, overridden by the latest change of each key."""
-        base, later = self._scan(self.parts[:1], self.schema), self.parts[1:]
-        if not later:
-            return base
-        untouched = base.join(self._scan(later, self.schema), self.keys, "anti")
-        return self._latest_changes(later).drop("_version").unionByName(untouched)
+        return self._current(lambda rows: rows)
+
+    def read_matching(self, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """As for any table, with ``keys`` among its own; parts are narrowed before they are merged."""
+        return self._current(lambda rows: rows.join(load.select(*keys), list(keys), "semi"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys and let the others replace the stored ones."""
@@ -159,9 +161,16 @@ class KeyedTable(CommittedTable):
             .selectExpr(*self.keys, *(f"{value} AS {name}" for name, value in merged.items()))
         )
 
-    def _latest_changes(self, parts: Sequence[str]) -> DataFrame:
+    def _current(self, narrow: Narrowing) -> DataFrame:
+        base, later = narrow(self._scan(self.parts[:1], self.schema)), self.parts[1:]
+        if not later:
+            return base
+        untouched = base.join(narrow(self._scan(later, self.schema)), self.keys, "anti")
+        return self._latest_changes(later, narrow).drop("_version").unionByName(untouched)
+
+    def _latest_changes(self, parts: Sequence[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """Each key's last row in some parts of changes. The window holds one row per part."""
-        changes = self._scan(parts, StructType(list(self.schema)).add("_version", "long"))
+        changes = narrow(self._scan(parts, StructType(list(self.schema)).add("_version", "long")))
         if len(parts) == 1:
             return changes
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.audience.contacts import ContactRegister
+from daymark.audience.pairing import account_platforms
+from daymark.functions.contacts import contact, is_active
 from daymark.functions.days import SECONDS_PER_DAY, is_valid_time
+from daymark.operators.figures import with_growth
+from daymark.operators.joins import join_in_tiles, lookup
+from daymark.sinks.results import stage
 from daymark.sinks.tables import AppendTable, CommittedTable
 from daymark.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
     "slot bigint, uuid string, at bigint, is_sign_up boolean, "
-    "id bigint, reg_platform string, device_type int"
+    "id bigint, reg_platform string, device_type int, salt bigint"
 )
+_LEDGER_SCHEMA = "device_type int, day date, contacts bigint"
 _PAIR_SCHEMA = "id bigint, uuid string, reg_platform string, device_type int, delay_seconds bigint"
 
 
@@ -23,15 +29,26 @@ class PlatformUsersStream(StreamJob):
 
     Each batch is merged into a ``ContactRegister`` by a batch job. Unlike a streaming join, that
     folds a guest account's sign-ins before they are shuffled, and keeps nothing in executor state.
+    The figures come from a small ledger of the contacts per platform and first day, to which each
+    batch adds what its changed rows amount to.
     """
 
     def start(self, sign_ins: DataFrame, users: DataFrame, as_of: date) -> StreamingQuery:
-        """Start pairing a stream of sign-ins with a fixed table of accounts."""
+        """Start pairing a stream of sign-ins with the accounts as they are now."""
         register, figures = ContactRegister(self.spark, f"{self.folder}/contacts"), self._figures()
+        ledger = AppendTable(self.spark, f"{self.folder}/ledger", _LEDGER_SCHEMA)
+        active = users.where(is_active()).select("uuid", contact().alias("contact"), "created_at")
+        accounts = stage(active, "active_accounts")
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            register.load(users, batch, load_no=batch_id + 1)
-            figures.replace(register.figures(as_of))
+            paired = lookup(accounts, stage(account_platforms(batch), "platforms"), "uuid")
+            changes = stage(register.changes(paired, load_no=batch_id + 1), "changes")
+            # The ledger goes first: once the register has the rows, a replay finds no changes.
+            if ledger.bookmark != batch_id:
+                ledger.append(_ledger_entries(changes), batch_id)
+            register.apply(changes)
+            ledger.compact(order=["device_type", "day"])
+            figures.replace(_figures_of(ledger.read(), as_of))
 
         rows = sign_ins.select("user_id", "device_type")
         return self._start(rows.writeStream.foreachBatch(take_in))
@@ -52,6 +69,7 @@ class ActivationStream(StreamJob):
     in a table instead of a streaming join's state, which would grow on the executors without end
     and hold a hot account in one task. Time is cut into slots no shorter than the allowed delay,
     and a batch is matched only with the stored events of its own and the neighbouring slots.
+    A hot account's pairs are made by as many tasks as their number calls for.
     """
 
     def start(
@@ -61,6 +79,7 @@ class ActivationStream(StreamJob):
         seen, pairs = AppendTable(self.spark, f"{self.folder}/events", _EVENT_SCHEMA), self._pairs()
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
+            batch = stage(batch.withColumn("salt", F.monotonically_increasing_id()), "events")
             # Each table notes the batch together with its rows, so a replay adds nothing twice.
             if pairs.bookmark != batch_id:
                 pairs.append(_new_pairs(batch, seen.read(), max_delay_seconds), batch_id)
@@ -96,22 +115,38 @@ def _events(sign_ups: DataFrame, sign_ins: DataFrame, slot_seconds: int) -> Data
 
 
 def _new_pairs(batch: DataFrame, seen: DataFrame, max_delay_seconds: int) -> DataFrame:
-    """The pairs of which at least one side is in the batch."""
+    """The pairs of which at least one side is in the batch, which must lie in files."""
     # Valid times span fewer than 25,000 slots, which bounds this list.
     slots = batch.agg(F.collect_set("slot")).first()[0]
     near = seen.where(F.col("slot").isin({slot + step for slot in slots for step in (-1, 0, 1)}))
-    from_new_accounts = _pairs_between(batch, near.unionByName(batch))
-    from_old_accounts = _pairs_between(near, batch)
-    pairs = from_new_accounts.union(from_old_accounts)
-    return pairs.where(F.col("delay_seconds").between(0, max_delay_seconds))
-
-
-def _pairs_between(sign_ups_from: DataFrame, sign_ins_from: DataFrame) -> DataFrame:
-    """Each sign-up with its account's sign-ins of the same and of the next slot."""
-    accounts = sign_ups_from.where("is_sign_up").selectExpr(
-        "id", "uuid", "reg_platform", "at AS created_at", "explode(array(slot, slot + 1)) AS slot"
+    near = lookup(near, batch.select("uuid").distinct(), "uuid", "semi")
+    events = batch.selectExpr("*", "true AS is_new").unionByName(near.selectExpr("*", "false AS is_new"))
+
+    # A sign-up meets the sign-ins of its own and the next slot: all if it is new, else the new ones.
+    accounts = (
+        events.where("is_sign_up")
+        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
+        .selectExpr("struct(uuid, slot, is_new AS meets_all) AS key", "salt", "id", "reg_platform", "at")
     )
-    links = sign_ins_from.where("NOT is_sign_up").select("uuid", "slot", "device_type", "at")
-    return accounts.join(links, ["uuid", "slot"]).selectExpr(
-        "id", "uuid", "reg_platform", "device_type", "at - created_at AS delay_seconds"
+    links = (
+        events.where("NOT is_sign_up")
+        .withColumn("meets_all", F.expr("explode(if(is_new, array(true, false), array(true)))"))
+        .selectExpr("struct(uuid, slot, meets_all) AS key", "salt", "device_type", "at AS linked_at")
+    )
+    return (
+        join_in_tiles(accounts, links)
+        .selectExpr("id", "key.uuid", "reg_platform", "device_type", "linked_at - at AS delay_seconds")
+        .where(F.col("delay_seconds").between(0, max_delay_seconds))
     )
+
+
+def _ledger_entries(changes: DataFrame) -> DataFrame:
+    """A changed contact is added on its first day, and taken off its former one."""
+    moves = "stack(2, first_day, 1, old_day, -int(is_known)) AS (day, contacts)"
+    by_day = changes.selectExpr("device_type", moves).groupBy("device_type", "day")
+    return by_day.agg(F.sum("contacts").alias("contacts")).where("contacts != 0")
+
+
+def _figures_of(ledger: DataFrame, as_of: date) -> DataFrame:
+    earlier = F.sum(F.when(F.col("day") < as_of, F.col("contacts")).otherwise(0)).alias("prev")
+    return with_growth(ledger.groupBy("device_type").agg(earlier, F.sum("contacts").alias("curr")))

@@ -7,7 +7,7 @@ is applied. So nothing accumulates on the executors, and a replayed batch does n
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,11 +16,14 @@ from daymark.downloads.quarantine import QUARANTINE_SCHEMA, damaged_rows
 from daymark.downloads.readings import counter_rows, daily_highest, is_reported
 from daymark.functions.days import utc_date
 from daymark.sinks.history import STAMP, SnapshotHistory, clustered_by_day
-from daymark.sinks.tables import KeyedTable
+from daymark.sinks.results import stage
+from daymark.sinks.tables import AppendTable, KeyedTable
 from daymark.streaming.job import StreamJob
 
 STALE_AFTER = timedelta(hours=48)
 
+_SIGHTING_SCHEMA = "meta_id bigint, at timestamp, digest binary"
+
 
 class SnapshotStream(StreamJob):
     """Adds each arriving snapshot row to a history exactly once, even if it is delivered again."""
@@ -81,9 +84,8 @@ class StaleCounterStream(StreamJob):
     """Since when each counter row has had the same text, and whether that is too long.
 
     A late row can fall into the middle of what looked like one unchanged stretch, so the stretch's
-    start alone is not enough to remember. The table keeps the stamps of the stretch and of the
-    change before it, at most one per ingest run, with a digest for the text. Nothing older can
-    ever matter again.
+    start alone is not enough to remember. Every sighting is therefore kept as a row, with a digest
+    for its text. Those rows are read again only for the counters that receive a late one.
     """
 
     def start(
@@ -94,43 +96,51 @@ class StaleCounterStream(StreamJob):
     ) -> StreamingQuery:
         """Start watching the counters of a stream of snapshot rows."""
         table = self._table()
+        seen = AppendTable(self.spark, f"{self.folder}/sightings", _SIGHTING_SCHEMA)
         sightings = snapshots.where(F.col("meta_name") == row_name).selectExpr(
-            "meta_id", f"struct({STAMP} AS at, unhex(sha2(meta_value, 256)) AS digest) AS sighting"
+            "meta_id", f"{STAMP} AS at", "unhex(sha2(meta_value, 256)) AS digest"
         )
 
-        def take_in(batch: DataFrame, _: int) -> None:
-            arrived = batch.groupBy("meta_id").agg(F.collect_set("sighting").alias("arrived"))
-            known = arrived.join(table.read().select("meta_id", "recent"), "meta_id", "left")
-            together = "sort_array(array_union(arrived, coalesce(recent, arrived))) AS seen"
-            table.upsert(_status(known.selectExpr("meta_id", together), stale_after))
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            arrived = stage(batch.distinct(), "sightings")
+            known = stage(table.read_matching(arrived, ["meta_id"]), "statuses")
+            ends = known.selectExpr("meta_id", "explode(array(unchanged_since, last_seen))", "digest")
+            evidence = arrived.union(ends)
+            late = arrived.join(known, "meta_id").where("at < last_seen").select("meta_id")
+            if not late.isEmpty():
+                late = stage(late.distinct(), "late_counters")
+                evidence = evidence.union(seen.read_matching(late, ["meta_id"]))
+            table.upsert(_status(evidence, stale_after))
+            if seen.bookmark != batch_id:
+                seen.append(arrived, batch_id)
+            seen.compact(order=["meta_id", "at"])
 
         return self._start(sightings.writeStream.foreachBatch(take_in))
 
     def read(self) -> DataFrame:
         """The stored status of every counter row as of the last finished batch."""
-        return self._table().read().drop("recent")
+        return self._table().read().drop("digest")
 
     def _table(self) -> KeyedTable:
         schema = (
             "meta_id bigint, last_seen timestamp, unchanged_since timestamp, stale boolean, "
-            "recent array<struct<at: timestamp, digest: binary>>"
+            "digest binary"
         )
         return KeyedTable(self.spark, f"{self.folder}/table", schema, ["meta_id"])
 
 
-def _status(counters: DataFrame, stale_after: timedelta) -> DataFrame:
-    """The status columns from ``seen``, a counter's sightings in time order."""
-    # The position, from 1, of the last sighting that differs from the latest; 0 if none does.
-    last_change = """array_max(transform(seen,
-        (sighting, i) -> if(sighting.digest <=> element_at(seen, -1).digest, 0, i + 1)))"""
+def _status(sightings: DataFrame, stale_after: timedelta) -> DataFrame:
+    """Each counter's status from its sightings. Copies are merged, so there is about one per run."""
+    text = F.struct("digest")
+    is_change = ~F.lag(text).over(Window.partitionBy("meta_id").orderBy("at")).eqNullSafe(text)
     unchanged_for = F.expr("unix_micros(last_seen) - unix_micros(unchanged_since)")
     return (
-        counters.withColumn("last_change", F.expr(last_change))
-        .selectExpr(
-            "meta_id",
-            "element_at(seen, -1).at AS last_seen",
-            "element_at(seen, last_change + 1).at AS unchanged_since",
-            "slice(seen, greatest(last_change, 1), size(seen)) AS recent",
+        sightings.withColumn("changed_at", F.when(is_change, F.col("at")))
+        .groupBy("meta_id")
+        .agg(
+            F.max("at").alias("last_seen"),
+            F.max("changed_at").alias("unchanged_since"),
+            F.max_by("digest", "at").alias("digest"),
         )
         .withColumn("stale", unchanged_for >= stale_after // timedelta(microseconds=1))
     )
