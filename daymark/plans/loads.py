@@ -12,13 +12,18 @@ from daymark.audience.pairing import read_audience
 from daymark.identity.store import IdentityStore, cluster_changes
 from daymark.reports.restatement import DailyRegistrations, restatements
 from daymark.snapshots.current import CurrentState
+from daymark.sources import files
 from daymark.sources.tables import SNAPSHOTS, USERS, read_table
 
 
 def load_accounts(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Ingest the accounts above the stored bookmark, and return all ingested so far."""
+    """Ingest the accounts above the stored bookmark, and return all ingested so far.
+
+    If the output is the data folder's own table of accounts, the source is the plain file beside it.
+    """
+    is_in_place = files.qualified(spark, output) == files.qualified(spark, f"{data_dir}/{USERS}")
     target = AccountIngest(spark, output)
-    target.run(read_table(spark, data_dir, USERS))
+    target.run(read_table(spark, data_dir, USERS, plain=is_in_place))
     return target.read()
 
 

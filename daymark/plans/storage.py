@@ -1,4 +1,4 @@
-"""Looking into what the jobs have stored. The library deletes nothing; it lists what may go."""
+"""Looking into what the jobs have stored. What earlier runs left unused is only listed."""
 
 from collections.abc import Sequence
 

@@ -37,7 +37,8 @@ def register_table(
 ) -> None:
     """Catalogue the folder as an external Parquet table, unless that has been done already.
 
-    An existing table keeps its schema. One that owns its files or lies elsewhere is refused.
+    An existing table keeps its schema. One that owns its files, lies elsewhere or is partitioned
+    differently is refused.
     """
     folder = files.qualified(spark, location.folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(location.database)}")
@@ -51,3 +52,5 @@ def register_table(
     known = json.loads(spark.sql(f"DESCRIBE EXTENDED {location.name} AS JSON").first()[0])
     if known["type"] != "EXTERNAL" or files.qualified(spark, known["location"]) != folder:
         raise ValueError(f"{location.name} exists and is not an external table at {folder}")
+    if known.get("partition_columns") != list(partition_by):
+        raise ValueError(f"{location.name} is not partitioned by {', '.join(partition_by)}")

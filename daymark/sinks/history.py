@@ -1,8 +1,9 @@
 """The catalogued history of time-stamped copies of a source table."""
 
 import logging
+import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,15 @@ from daymark.functions.quoting import text_literal
 from daymark.sinks.catalog import TableLocation, register_table
 from daymark.sinks.commit_log import table_log
 from daymark.sinks.drift import SAME, compare_schemas, conform
-from daymark.sinks.results import clustered_by, write_parquet
-from daymark.sinks.workspace import unique_name
+from daymark.sinks.own_folders import discard, make_own_folder
+from daymark.sinks.results import clustered_by, save, write_parquet
 from daymark.sources import files
 
 log = logging.getLogger(__name__)
 
 STAMP = "modified_at"
 DAY = "snapshot_date"
+COPIES = "copies"
 _LOAD = "load_id"
 
 
@@ -36,6 +38,13 @@ def of_days(snapshots: DataFrame, first: date, last: date) -> DataFrame:
     return rows.where(F.col(DAY).between(first, last)) if DAY in rows.columns else rows
 
 
+def stored_days(snapshots: DataFrame) -> list[date]:
+    """The days of a history that is stored by day, from its list of files alone; else none."""
+    folders = (re.search(rf"/{DAY}=([0-9-]{{10}})/[^/]*$", file) for file in snapshots.inputFiles())
+    days = {folder and folder[1] for folder in folders}
+    return [] if None in days or DAY not in snapshots.columns else sorted(map(date.fromisoformat, days))
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """The committed rows of the history in a folder, with ``snapshot_date``. Needs no catalog."""
     state = table_log(spark, folder).state
@@ -50,7 +59,8 @@ class SnapshotHistory:
     Each load writes a folder of its own and then commits the list of live partitions, to which
     the catalog is kept equal. So a reader of the table never meets a partly written copy, and a
     process with an empty or outdated catalog gets it right by opening the history. Read it by its
-    name or with ``read_history``: the folder also holds retired partitions and abandoned loads.
+    name or with ``read_history``. As plain Parquet, the folder equals the table only while it has
+    no ``unused_folders``.
 
     ``schema`` is that of the stamped rows. It matters only until the first load has fixed it.
     """
@@ -59,13 +69,30 @@ class SnapshotHistory:
         self.spark = spark
         self.location = location
         self._log = table_log(spark, location.folder)
-        if not self.is_new:
+        if self.is_new:
+            _require_no_other_table(spark, location.folder)
+        else:
             schema = StructType.fromJson(self._log.state["schema"])
         register_table(spark, location, _with_partition_columns(schema), _LOAD, DAY)
         self.schema = self.read().drop(DAY).schema
         if not self.is_new:
             self._update_catalog()
 
+    @classmethod
+    def create(
+        cls, location: TableLocation, rows: DataFrame, check: Callable[[DataFrame], None]
+    ) -> "SnapshotHistory":
+        """Start a history with ``rows``. It is catalogued only if ``check`` accepts them as written."""
+        spark, folder = rows.sparkSession, location.folder
+        commits = table_log(spark, folder)
+        if commits.version or spark.catalog.tableExists(location.name):
+            raise FileExistsError(f"{location.name} or a history in {folder} exists already")
+        _require_no_other_table(spark, folder)
+        load = make_own_folder(spark, folder, f"{_LOAD}=v1")
+        check(save(rows.withColumn(DAY, utc_date(STAMP)), f"{folder}/{load}", partition_by=DAY))
+        commits.commit(schema=rows.schema.jsonValue(), partitions=_partitions_of(spark, folder, load))
+        return cls(spark, location, rows.schema)
+
     @property
     def is_new(self) -> bool:
         """Whether no load has been committed yet."""
@@ -113,10 +140,17 @@ class SnapshotHistory:
         loads = [name for name in files.list_names(self.spark, root) if name.startswith(_LOAD)]
         unused = []
         for load in loads:
-            written = self._partitions_of(load)
+            written = _partitions_of(self.spark, root, load)
             unused += [load] if live.isdisjoint(written) else sorted(set(written) - live)
         return [f"{root}/{folder}" for folder in unused]
 
+    def free_space(self) -> list[str]:
+        """Delete the unused folders that this process wrote, and return those of earlier ones."""
+        left = [folder for folder in self.unused_folders() if not discard(self.spark, folder)]
+        if left:
+            log.warning("%d unused folders of %s await a purge", len(left), self.location.name)
+        return left
+
     @property
     def _partitions(self) -> list[str]:
         return self._log.state.get("partitions", [])
@@ -125,19 +159,17 @@ class SnapshotHistory:
     def _tokens(self) -> list[str]:
         return self._log.state.get("tokens", [])
 
-    def _partitions_of(self, load: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.location.folder}/{load}")
-        return [f"{load}/{name}" for name in names if name.startswith(DAY)]
-
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = rows.drop(DAY)
+        rows, folder = rows.drop(DAY), self.location.folder
+        if COPIES in self.schema.names and COPIES not in rows.columns:
+            rows = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
         for column, drift in compare_schemas(self.schema, rows.schema).items():
             if drift != SAME:
                 log.warning("schema drift in %s: %s is %s", self.location.name, column, drift)
-        load = f"{_LOAD}={unique_name(f'v{self._log.version + 1}')}"
+        load = make_own_folder(self.spark, folder, f"{_LOAD}=v{self._log.version + 1}")
         dated = conform(rows, self.schema).withColumn(DAY, utc_date(STAMP))
-        write_parquet(dated, f"{self.location.folder}/{load}", partition_by=DAY)
-        return self._partitions_of(load)
+        write_parquet(dated, f"{folder}/{load}", partition_by=DAY)
+        return _partitions_of(self.spark, folder, load)
 
     def _commit(self, partitions: list[str], token: str | None) -> None:
         tokens = sorted({*self._tokens, token} - {None})
@@ -153,6 +185,17 @@ class SnapshotHistory:
             self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(_spec, known - live))}")
 
 
+def _partitions_of(spark: SparkSession, folder: str, load: str) -> list[str]:
+    names = files.list_names(spark, f"{folder}/{load}")
+    return [f"{load}/{name}" for name in names if name.startswith(DAY)]
+
+
+def _require_no_other_table(spark: SparkSession, folder: str) -> None:
+    names = files.list_names(spark, folder) if files.exists(spark, folder) else []
+    if not all(name.startswith(("_", ".", _LOAD)) for name in names):
+        raise ValueError(f"{folder} holds files that are not those of a history")
+
+
 def _with_partition_columns(schema: StructType) -> StructType:
     return StructType(list(schema)).add(_LOAD, "string").add(DAY, "date")
 

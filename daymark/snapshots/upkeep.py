@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from daymark.functions.days import as_utc, utc_date
 from daymark.operators.joins import lookup
-from daymark.sinks.catalog import TableLocation, register_table
-from daymark.sinks.history import DAY, STAMP, SnapshotHistory, clustered_by_day
+from daymark.sinks.catalog import TableLocation
+from daymark.sinks.history import COPIES, DAY, STAMP, SnapshotHistory, clustered_by_day
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.snapshots.ingest import open_history
@@ -21,20 +21,21 @@ RETENTION_CUTOFF = datetime(2024, 3, 4, tzinfo=UTC)
 
 
 def compact(snapshots: DataFrame, location: TableLocation) -> DataFrame:
-    """Rewrite flat snapshots as a table by day, with doubled rows merged and counted in ``copies``.
+    """Rewrite flat snapshots as a new history, with doubled rows merged and counted in ``copies``.
 
-    The table is catalogued only once its copies are seen to add up to the input's rows.
+    The history is catalogued only once its copies are seen to add up to the input's rows. The
+    ingest then appends to it like to any other, and each of its rows is one copy.
     """
-    spark = snapshots.sparkSession
-    merged = snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
-    rows = merged.select(*snapshots.columns, utc_date(STAMP).alias(DAY), "copies")
-    written = save(clustered_by_day(rows), location.folder, partition_by=DAY)
-    accounted_for, expected = written.agg(F.sum("copies")).first()[0] or 0, snapshots.count()
-    if accounted_for != expected:
-        raise RuntimeError(f"{location.folder} accounts for {accounted_for} of {expected} rows")
-    register_table(spark, location, rows.schema, DAY)
-    spark.catalog.recoverPartitions(location.name)
-    return spark.table(location.name).select(*rows.columns)
+    columns = snapshots.drop(DAY, COPIES).columns
+    copies = F.sum(COPIES if COPIES in snapshots.columns else F.lit(1)).alias(COPIES)
+
+    def check(written: DataFrame) -> None:
+        found, expected = written.agg(F.sum(COPIES)).first()[0], snapshots.agg(copies).first()[0]
+        if found != expected:
+            raise RuntimeError(f"{location.folder} accounts for {found or 0} of {expected} rows")
+
+    merged = clustered_by_day(snapshots.groupBy(*columns).agg(copies))
+    return SnapshotHistory.create(location, merged, check).read().select(*columns, DAY, COPIES)
 
 
 def retention_plan(snapshots: DataFrame, cutoff: datetime) -> DataFrame:
@@ -53,7 +54,7 @@ def apply_retention(history: SnapshotHistory, cutoff: datetime) -> DataFrame:
     """Take the expired runs out of the history; return the plan with each run's ``rows_after``.
 
     A day on which all runs expire is dropped unread. Only a day that loses some of its runs is
-    rewritten, and both changes take effect in one commit.
+    rewritten, and both changes take effect in one commit. After it, ``free_space`` runs.
     """
     plan = save(retention_plan(history.read(), cutoff), work_folder(history.spark, "retention"))
     thinned_days = (
@@ -67,6 +68,7 @@ def apply_retention(history: SnapshotHistory, cutoff: datetime) -> DataFrame:
         survivors = lookup(history.read_days(mixed), plan.where("kept"), STAMP, "semi")
         history.replace_days([row.day for row in thinned_days], survivors if mixed else None)
         log.info("thinned %d days of %s", len(thinned_days), history.location.name)
+    history.free_space()
     remaining = history.read().groupBy(STAMP).agg(F.count("*").alias("rows_after"))
     return plan.join(remaining, STAMP, "left").fillna(0, "rows_after")
 
@@ -75,7 +77,7 @@ def snapshot_compact_by_day(
     spark: SparkSession, data_dir: str, location: TableLocation | None = None
 ) -> DataFrame:
     """Migrate the flat history to a table by day, without the rows that retried writes doubled."""
-    snapshots = read_table(spark, data_dir, SNAPSHOTS).drop(DAY)
+    snapshots = read_table(spark, data_dir, SNAPSHOTS)
     return compact(snapshots, location or TableLocation.scratch(spark, "meta_by_day"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daymark.defaults import REPORT_DATE
 from daymark.functions.days import ONE_DAY, as_utc, from_micros, midnight
-from daymark.sinks.history import STAMP, of_days
+from daymark.sinks.history import DAY, STAMP, of_days, stored_days
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import LIVE_META, SNAPSHOTS, read_table
@@ -26,7 +26,7 @@ _ROW = ("meta_id", "meta_name", "meta_value", STAMP)
 def state_at(snapshots: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """For each moment (``as_of``), the rows of the last run at or before it."""
     moments = sorted({as_utc(moment) for moment in moments})
-    stamp = F.col(STAMP)
+    snapshots, stamp = _of_last_days(snapshots, [m.date() for m in moments]), F.col(STAMP)
     runs = _last_runs(snapshots.where(stamp <= moments[-1]), [stamp <= m for m in moments])
     shown_at = F.array(*(F.when(stamp == run, moment) for run, moment in zip(runs, moments)))
     return (
@@ -47,6 +47,7 @@ def day_changes(snapshots: DataFrame, day: date) -> DataFrame:
 
 def pending_changes(snapshots: DataFrame, live: DataFrame) -> DataFrame:
     """The rows added, removed or changed in the live table since the last run."""
+    snapshots = _of_last_days(snapshots, [date.max])
     (last_run,) = _last_runs(snapshots, [F.lit(True)])
     return differences(snapshots.where(F.col(STAMP) == last_run), live)
 
@@ -131,6 +132,14 @@ def snapshot_change_history(
     return save(versions, output or work_folder(spark, "meta_versions"))
 
 
+def _of_last_days(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Narrow a history that is stored by day to these days and the last stored day before each."""
+    if not (stored := stored_days(snapshots)):
+        return snapshots
+    before = (max((other for other in stored if other < day), default=day) for day in days)
+    return snapshots.where(F.col(DAY).isin(sorted({*days, *before}.intersection(stored))))
+
+
 def _last_runs(snapshots: DataFrame, conditions: Sequence[Column]) -> list[datetime | None]:
     """The latest stamp under each condition. As literals they let a scan skip all other runs."""
     latest = (F.unix_micros(F.max(F.when(condition, F.col(STAMP)))) for condition in conditions)

@@ -7,37 +7,37 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in its one absolute spelling, with scheme and authority."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's direct children, sorted."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file, without a byte order mark."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
@@ -55,7 +55,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. The path must be free."""
     draft = f"{path}.{uuid4().hex}.draft"
-    file_system, location = _resolve(spark, draft)
+    file_system, location = resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -66,13 +66,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder its final name, which must be free."""
-    file_system, destination = _resolve(spark, target)
+    file_system, destination = resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
-    if not file_system.rename(_resolve(spark, source)[1], destination):
+    if not file_system.rename(resolve(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

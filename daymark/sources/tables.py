@@ -84,13 +84,15 @@ def read_table(
     name: str,
     needed: Sequence[str] | None = None,
     stored_as: str | None = None,
+    plain: bool = False,
 ) -> DataFrame:
     """Read an input from a data folder and check its ``needed`` columns, by default all.
 
-    ``stored_as`` is for a folder that keeps the input under another name.
+    ``stored_as`` is for a folder that keeps the input under another name. ``plain`` asks for
+    ``<name>.parquet`` even where a kept table has taken its place.
     """
     table = stored_as or name
-    if is_kept(spark, f"{data_dir}/{table}"):
+    if not plain and is_kept(spark, f"{data_dir}/{table}"):
         rows = read_kept(spark, f"{data_dir}/{table}")
     else:
         rows = spark.read.parquet(table_path(data_dir, table))

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from daymark.plans.daily_run import daily_run
 from daymark.plans.storage import snapshot_unused_folders, stored_table
 from daymark.reports.downloads import report_downloads
+from daymark.sinks import own_folders
 from daymark.sinks.history import SnapshotHistory
 from daymark.snapshots import upkeep
 from daymark.snapshots.ingest import (
@@ -22,6 +24,7 @@ from daymark.snapshots.ingest import (
     snapshot_replace_day,
 )
 from daymark.snapshots.upkeep import apply_retention, compact
+from daymark.snapshots.versions import snapshot_as_of, snapshot_pending_changes
 from daymark.sources.tables import LIVE_META, SCHEMAS, SNAPSHOTS
 from tests.spark_tools import plan_of
 from tests.tables import at, counter, failing, frame, rows_of, sorted_rows, write_tables
@@ -208,3 +211,60 @@ def test_a_compaction_that_loses_rows_is_not_catalogued(spark, location, monkeyp
     with pytest.raises(RuntimeError, match="accounts for 4 of 5 rows"):
         compact(frame(spark, SNAPSHOTS, EARLIER), location)
     assert not spark.catalog.tableExists(location.name)
+
+
+def test_one_history_goes_through_compaction_ingest_daily_run_and_retention(
+    spark, location, tmp_path, caplog
+):
+    old = [row[:1] + ("OTHER",) + row[2:] for row in EARLIER]
+    tables = write_tables(tmp_path / "tables", meta_information=LIVE, meta_snapshots=old)
+    upkeep.snapshot_compact_by_day(spark, tables, location)
+    snapshot_ingest(spark, tables, RUN, location)
+    daily_run(spark, tables, RUN + timedelta(days=1), location)
+    before = sum(path.stat().st_size for path in data_files(location))
+    upkeep.snapshot_retention(spark, tables, at("2024-03-04"), location)
+    assert sum(path.stat().st_size for path in data_files(location)) < before
+    table = spark.table(location.name)
+    assert sorted_rows(spark.read.parquet(location.folder).select(*table.columns)) == sorted_rows(table)
+    assert sorted(row.copies for row in table.collect()) == [1, 1, 1, 1, 1, 2]
+    assert "drift" not in caplog.text
+
+
+def test_folders_of_an_earlier_process_are_listed_but_never_deleted(history, location, monkeypatch):
+    monkeypatch.setattr(own_folders, "_made", set())
+    before = data_files(location)
+    apply_retention(history, at("2024-03-04"))
+    assert content(history) == EARLIER[2:]
+    assert before.items() <= data_files(location).items()
+    assert len(history.free_space()) == 2
+    assert not own_folders.discard(history.spark, location.folder)
+
+
+def test_a_table_of_another_layout_is_refused_before_anything_is_written(spark, location):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {location.database}")
+    spark.sql(
+        f"CREATE TABLE {location.name} (meta_id bigint, day date) USING parquet "
+        f"PARTITIONED BY (day) LOCATION '{location.folder}'"
+    )
+    with pytest.raises(ValueError, match="is not partitioned by"):
+        reopen(spark, location)
+    spark.sql(f"INSERT INTO {location.name} VALUES (1, DATE '2024-03-10')")
+    with pytest.raises(ValueError, match="not those of a history"):
+        reopen(spark, replace(location, table=f"{location.table}_again"))
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "days"),
+    [
+        (snapshot_as_of, [[at("2024-03-03 08:00")]], ["2024-02-27", "2024-03-03"]),
+        (snapshot_pending_changes, [], ["2024-03-10"]),
+    ],
+)
+def test_looking_back_opens_only_the_days_that_matter(spark, location, tmp_path, job, options, days):
+    tables = write_tables(tmp_path, meta_information=LIVE, meta_snapshots=EARLIER)
+    from_flat = sorted_rows(job(spark, tables, *options))
+    upkeep.snapshot_compact_by_day(spark, tables, replace(location, folder=f"{tables}/{SNAPSHOTS}"))
+    result = job(spark, tables, *options)
+    (filters,) = re.findall(r"PartitionFilters: \[[^]]+", plan_of(result))
+    assert re.findall(r"\d{4}-\d\d-\d\d", filters) == days
+    assert sorted_rows(result) == from_flat

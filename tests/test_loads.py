@@ -160,3 +160,9 @@ def test_identity_updates_equal_clustering_at_once_despite_a_stop(
     store.add(third)
     store.add(second)
     assert_matches_sql(store.read(), f"FROM {clusters_of(USERS)}", hostile_dir)
+
+
+def test_a_load_into_its_own_data_folder_keeps_reading_the_delivery(spark, tmp_path):
+    for size in (1, 2):
+        tables = write_tables(tmp_path, app_users=[user(n) for n in range(size)])
+        assert loads.load_accounts(spark, tables, f"{tables}/{USERS}").count() == size
