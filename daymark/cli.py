@@ -30,6 +30,8 @@ JOBS = (
     daily_run.daily_run,
     daily.daily_report,
     daily.daily_report_extended,
+    daily.report_publish_edition,
+    daily.report_current_edition,
     daily.report_section_table,
     daily.report_display_cells,
     platform_users.report_platform_users,
@@ -45,6 +47,7 @@ JOBS = (
     backfill.platform_users_backfill,
     backfill.downloads_backfill,
     stored_sql.sql_template_run,
+    stored_sql.sql_section_weekly_downloads,
     extracts.database_extract,
     extracts.database_query,
     extracts.database_ingest,

@@ -1,6 +1,6 @@
 """From grouped figures to report rows: the total, the growth and the order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ def with_total(
     label: str,
     total_label: str | int = TOTAL_LABEL,
     per: DataFrame | None = None,
+    add_up: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
     """Add a row that sums the figures of all labels, marked by a new column ``is_total``.
 
@@ -28,7 +29,7 @@ def with_total(
         .unionByName(per.selectExpr("*", "true AS is_total"), allowMissingColumns=True)
         .withColumn(label, F.when(F.col("is_total"), total_label).otherwise(F.col(label)))
         .groupBy(*per.columns, label, "is_total")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*(add_up(name).alias(name) for name in measures))
     )
 
 

@@ -1,10 +1,14 @@
 """Running a report query that is kept as a SQL file."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.defaults import REPORT_DATE
+from daymark.reports.downloads import read_counters
+from daymark.reports.scope import DEFAULT_SCOPE, ReportScope
+from daymark.reports.stored import WEEKLY_DOWNLOADS, history_tables
 from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import SCHEMAS, read_table
@@ -23,3 +27,18 @@ def sql_template_run(
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if name in query.lower()}
     result = run_sql(spark, query, tables, as_of=as_of)
     return save(result, output or work_folder(spark, "sql_result"))
+
+
+def sql_section_weekly_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    template: str = WEEKLY_DOWNLOADS.template,
+    as_of: date = REPORT_DATE,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Keep a SQL section over the whole history: this week's downloads against last week's."""
+    section, snapshots = replace(WEEKLY_DOWNLOADS, template=template), read_counters(spark, data_dir)
+    tables = history_tables(snapshots, scope.downloads_row, scope.unreported_platforms)
+    rows = section.layout(1).finish(section.figures(spark, tables, as_of))
+    return save(rows, output or work_folder(spark, "weekly_downloads")).orderBy("row_no")

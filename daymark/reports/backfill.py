@@ -1,5 +1,6 @@
 """The report sections for every date of a range, each from one pass over its input."""
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -29,6 +30,8 @@ from daymark.sinks.history import of_days
 from daymark.sinks.tables import CommittedTable
 from daymark.sinks.workspace import work_folder
 
+log = logging.getLogger(__name__)
+
 
 def registered_daily_by_date(
     users: DataFrame, first: date, last: date, providers: Sequence[str] = PROVIDERS
@@ -70,7 +73,10 @@ def downloads_by_date(
     excluded: Sequence[str] = UNREPORTED_PLATFORMS,
     skipped: Tally | None = None,
 ) -> DataFrame:
-    """For each date, the highest counters of the day before and of that day, past any damage."""
+    """For each date, the highest counters of the day before and of that day, past any damage.
+
+    A total that exceeds 64 bits is null, so that one absurd count does not fail all other dates.
+    """
     needed = of_days(snapshots, first - ONE_DAY, last)
     as_today_and_yesterday = (
         "stack(2, day, 0L, downloads, date_add(day, 1), downloads, 0L) AS (as_of, prev, curr)"
@@ -83,7 +89,7 @@ def downloads_by_date(
         .fillna(0)
     )
     dates = calendar(snapshots.sparkSession, first, last, "as_of")
-    return with_growth(with_total(figures, "platform", per=dates))
+    return with_growth(with_total(figures, "platform", per=dates, add_up=F.try_sum))
 
 
 def store_dates(rows: DataFrame, first: date, last: date, folder: str) -> DataFrame:
@@ -147,6 +153,9 @@ def downloads_backfill(
     rows = downloads_by_date(snapshots, first, last, row_name, excluded, skipped)
     stored = store_dates(rows, first, last, output or work_folder(spark, "downloads"))
     log_skipped(skipped)
+    is_unsummed = F.expr("count(*) > 1 AND bool_or(prev IS NULL OR curr IS NULL) AS is_unsummed")
+    for row in stored.groupBy("as_of").agg(is_unsummed).where("is_unsummed").collect():
+        log.warning("the downloads total of %s exceeds 64 bits and is left empty", row.as_of)
     return stored
 
 

@@ -192,3 +192,15 @@ HEADED_PLATFORM_USERS_SQL = f"""
     SELECT platform AS "Platform", yesterday_user_count AS "09 Mar 2024", users AS "10 Mar 2024",
            growth_count AS "Growth", growth_percentage AS "Growth %"
     FROM ({PLATFORM_USERS_SQL})"""
+
+_LEVEL = "coalesce(last(downloads ORDER BY record_date, downloads) FILTER (record_date <= '{}'), 0)"
+_WEEKLY_GAINS = f"""
+    SELECT platform AS label,
+           {_LEVEL.format("2024-03-03")} - {_LEVEL.format("2024-02-25")} AS prev,
+           {_LEVEL.format("2024-03-10")} - {_LEVEL.format("2024-03-03")} AS curr
+    FROM {READINGS}
+    WHERE downloads IS NOT NULL AND record_date <= '2024-03-10' AND {IS_REPORTED} GROUP BY platform"""
+
+WEEKLY_DOWNLOADS_SQL = _section(
+    _WEEKLY_GAINS, "is_total, growth DESC, label", "label, prev, curr, growth, growth_pct"
+)

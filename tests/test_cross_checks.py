@@ -44,6 +44,7 @@ SQL_OF_JOB = {
     backfill.downloads_backfill: reports_sql.DOWNLOADS_BY_DATE_SQL,
     daily_run.daily_run: plans_sql.REPORT_AFTER_INGEST_SQL,
     stored_sql.sql_template_run: plans_sql.ACCOUNTS_WITH_DEVICE_SQL,
+    stored_sql.sql_section_weekly_downloads: reports_sql.WEEKLY_DOWNLOADS_SQL,
     ingest.snapshot_ingest: snapshots_sql.EXTENDED_HISTORY_SQL,
     ingest.snapshot_replace_day: snapshots_sql.REPLACED_DAY_SQL,
     upkeep.snapshot_compact_by_day: snapshots_sql.COMPACTED_SQL,

@@ -3,6 +3,7 @@
 import json
 from datetime import date, timedelta
 from html.parser import HTMLParser
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +11,16 @@ from pyspark.errors import SparkRuntimeException
 
 from daymark.plans.storage import stored_table
 from daymark.reports.backfill import downloads_backfill, registered_until_backfill
-from daymark.reports.daily import daily_report, report_display_cells, report_section_table
+from daymark.reports.daily import (
+    daily_report,
+    report_current_edition,
+    report_display_cells,
+    report_publish_edition,
+    report_section_table,
+)
 from daymark.reports.downloads import report_downloads
 from daymark.reports.platform_users import report_platform_users
+from daymark.reports.publication import Publication
 from daymark.reports.registered import (
     report_channels_sorted,
     report_registered_daily,
@@ -139,12 +147,16 @@ def test_every_section_has_its_total_on_empty_input(spark, empty_dir):
     assert rows == [(number, 1, "Total", None, None, None, None) for number in (1, 2, 3, 4)]
 
 
+def published_page(spark, folder):
+    return PageText(Path(Publication(spark, str(folder)).html_file).read_text(encoding="utf-8"))
+
+
 def test_the_report_is_published_as_rows_and_as_html(spark, tables, tmp_path):
     report = daily_report(spark, tables, output=str(tmp_path / "report"))
     assert rows_of(report.drop("section")) == [
         (number, *row) for number, rows in enumerate(SECTION_ROWS.values(), 1) for row in rows
     ]
-    page = PageText((tmp_path / "report" / "report.html").read_text(encoding="utf-8"))
+    page = published_page(spark, tmp_path / "report")
     assert page.headings == [
         "Registered Users - 10 Mar 2024",
         "BBNL & BSNL Users - 10 Mar 2024",
@@ -163,7 +175,7 @@ def test_the_report_is_published_as_rows_and_as_html(spark, tables, tmp_path):
 def test_labels_cannot_inject_markup(spark, tmp_path):
     tables = tables_with(tmp_path / "tables", counter(3, '{"<td>é&amp;":500}'))
     daily_report(spark, tables, output=str(tmp_path / "report"))
-    page = PageText((tmp_path / "report" / "report.html").read_text(encoding="utf-8"))
+    page = published_page(spark, tmp_path / "report")
     assert page.tables[2][1] == ["<td>é&amp;", "0", "500", "500", ""]
 
 
@@ -171,14 +183,39 @@ def test_a_failing_section_publishes_nothing(spark, tmp_path):
     tables = tables_with(tmp_path / "tables", counter(3, "damaged on purpose"))
     with pytest.raises(SparkRuntimeException):
         daily_report(spark, tables, output=str(tmp_path / "report"))
-    assert not (tmp_path / "report").exists()
+    assert Publication(spark, str(tmp_path / "report")).read().isEmpty()
+    assert not list(tmp_path.glob("report/**/*.html"))
 
 
 def test_a_published_report_is_never_replaced(spark, tables, tmp_path):
+    daily_report(spark, tables, output=str(tmp_path))
     with pytest.raises(FileExistsError):
         daily_report(spark, tables, output=str(tmp_path))
 
 
+def test_readers_keep_an_edition_until_the_next_is_whole(spark, tmp_path, monkeypatch):
+    target, today = str(tmp_path / "reports"), date(2024, 3, 10)
+
+    def publish(edition, downloads):
+        tables = write_tables(tmp_path / str(downloads), meta_snapshots=[counter(1, f'{{"A":{downloads}}}')])
+        report_publish_edition(spark, tables, target, today, edition)
+
+    def fetched():
+        current = report_current_edition(spark, target, today)
+        return rows_of(current.where("label = 'A'").select("edition", "curr"))
+
+    assert fetched() == []
+    publish(1, 5)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Publication, "_write_html", lambda *_: 1 / 0)
+        publish(2, 6)
+    assert fetched() == [(1, 5)]
+    publish(2, 7)
+    publish(2, 8)
+    assert fetched() == [(2, 7)]
+    assert published_page(spark, f"{target}/{today}").tables[2][1][:3] == ["A", "0", "7"]
+
+
 # Deliberately damaged counters, made up for the test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
@@ -247,7 +284,7 @@ def test_a_sql_file_becomes_a_further_section(spark, tables, tmp_path):
                FROM meta_snapshots GROUP BY meta_name"""
     scope = scope_with_section(tmp_path, query, order=["is_total", "curr"])
     daily_report(spark, tables, output=str(tmp_path / "report"), scope=scope)
-    page = PageText((tmp_path / "report" / "report.html").read_text(encoding="utf-8"))
+    page = published_page(spark, tmp_path / "report")
     assert page.headings[4:] == ["Rows {a} - 10 Mar 2024"]
     assert page.tables[4] == [
         ["Kind", "09 Mar 2024", "10 Mar 2024", "Growth", "Growth %"],
@@ -332,3 +369,11 @@ def test_a_backfill_logs_the_damage_even_if_nothing_is_sound(spark, tmp_path, ca
     assert "skipped 1 damaged counter texts and 2 damaged values" in caplog.text
     downloads_backfill(spark, write_tables(tmp_path / "copied", meta_snapshots=counters * 3))
     assert "skipped 3 damaged counter texts and 6 damaged values" in caplog.text
+
+
+def test_a_total_beyond_64_bits_is_left_empty_and_its_day_is_logged(spark, tmp_path, caplog):
+    counters = [counter(1, f'{{"A":{2**63 - 1},"B":1}}', "2024-02-01"), counter(1, '{"A":3}')]
+    totals = downloads_backfill(spark, write_tables(tmp_path, meta_snapshots=counters))
+    totals = totals.where("platform = 'Total' AND as_of IN ('2024-02-01', '2024-03-10')")
+    assert sorted_rows(totals.select("curr")) == [(3,), (None,)]
+    assert "total of 2024-02-01 exceeds 64 bits" in caplog.text

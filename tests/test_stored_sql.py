@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from daymark.plans.stored_sql import sql_template_run
-from tests.tables import rows_of
+from daymark.plans.stored_sql import sql_section_weekly_downloads, sql_template_run
+from tests.tables import counter, rows_of, write_tables
 
 
 def test_a_utf8_file_runs_with_a_typed_date(spark, hostile_dir, tmp_path):
@@ -29,3 +29,24 @@ def test_a_failing_query_is_an_error_and_writes_nothing(spark, hostile_dir, tmp_
     with pytest.raises(AnalysisException):
         sql_template_run(spark, hostile_dir, str(template), output=str(tmp_path / "result"))
     assert not (tmp_path / "result").exists()
+
+
+def test_a_weekly_section_sees_the_whole_history_and_spares_the_callers_views(spark, tmp_path):
+    counters = [
+        counter(1, '{"LG":10,"Old_TV":4}', "2024-01-20"),
+        counter(1, '{"LG":30,"iOS":9}', "2024-03-03 23:59"),
+        counter(2, '{"LG":25}', "2024-03-03"),
+        counter(1, '{"LG":35,"iOS":5,"Roku":1,"New":null}', "2024-03-08"),
+        counter(1, '{"LG":99}', "2024-03-11"),
+    ]
+    session = spark.newSession()
+    session.range(3).createTempView("meta_snapshots")
+    section = sql_section_weekly_downloads(session, write_tables(tmp_path, meta_snapshots=counters))
+    assert rows_of(section) == [
+        (1, "Old TV", 0, 0, 0, None),
+        (2, "iOS", 9, -4, -13, -144.44),
+        (3, "LG", 20, 5, -15, -75.0),
+        (4, "Total", 29, 1, -28, -96.55),
+    ]
+    assert session.table("meta_snapshots").count() == 3
+    assert session.sql("SHOW VIEWS").count() == 1
