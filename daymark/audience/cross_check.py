@@ -81,17 +81,20 @@ _ACTIVE_DAYS = f"""(
     SELECT unnest([device_type, -1]) AS device_type, user_id, {day_of("linked_at")} AS day
     FROM {_SIGN_INS} WHERE user_id IS NOT NULL AND day <= '2024-03-10')"""
 
+_ACCOUNT_DAYS = f"""(
+    FROM {_ACTIVE_DAYS} WHERE user_id IN (SELECT uuid FROM app_users WHERE status = 0))"""
+
 ACTIVE_ACCOUNTS_SQL = f"""
     SELECT as_of, device_type, count(DISTINCT user_id) FILTER (day = as_of) AS active_1d,
            count(DISTINCT user_id) FILTER (day BETWEEN as_of - 6 AND as_of) AS active_7d,
            count(DISTINCT user_id) FILTER (day BETWEEN as_of - 27 AND as_of) AS active_28d
-    FROM {dates("2023-09-01", "2024-03-10")}, {_ACTIVE_DAYS} GROUP BY ALL"""
+    FROM {dates("2023-09-01", "2024-03-10")}, {_ACCOUNT_DAYS} GROUP BY ALL"""
 
 WEEKLY_FLOWS_SQL = f"""
     WITH presence AS (
         SELECT device_type, week, user_id, bool_or(day BETWEEN week AND week + 6) AS this_week,
                bool_or(day BETWEEN week - 7 AND week - 1) AS last_week, bool_or(day < week) AS known
-        FROM {dates("2023-08-28", "2024-03-10", "week")}, {_ACTIVE_DAYS}
+        FROM {dates("2023-08-28", "2024-03-10", "week")}, {_ACCOUNT_DAYS}
         WHERE isodow(week) = 1 GROUP BY ALL)
     SELECT device_type, week, count(*) FILTER (this_week) AS active,
            count(*) FILTER (this_week AND NOT known) AS new,

@@ -1,4 +1,8 @@
-"""Whether the accounts that the report counts keep signing in."""
+"""Whether the accounts that the report counts keep signing in.
+
+Per platform those are the active accounts, as in the platform section; a ``user_id`` that is closed
+or no account is left out. In the cohorts they are all provisioned accounts, as in that section.
+"""
 
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
@@ -8,13 +12,17 @@ from pyspark.sql import functions as F
 
 from daymark.accounts.registrations import read_registrations, registrations
 from daymark.defaults import ALL_TYPES, COUNTED_TYPES, PROVIDERS, REPORT_DATE, SERVICE_START
+from daymark.functions.contacts import is_active
 from daymark.functions.days import epoch_day
 from daymark.functions.platforms import is_counted
+from daymark.operators.joins import lookup
 from daymark.operators.series import by_day, fill_days, sightings, trailing_distinct
-from daymark.sources.tables import DEVICES, read_table
+from daymark.sinks.results import stage
+from daymark.sources.tables import DEVICES, USERS, read_table
 
 
 def active_accounts(
+    users: DataFrame,
     devices: DataFrame,
     first: date,
     last: date,
@@ -26,13 +34,17 @@ def active_accounts(
     There is a series for each device type with a sign-in by ``last``, and one over all of them.
     """
     columns = {f"active_{span}d": span for span in spans}
-    rows = _also_overall(_sign_in_days(devices, last, types))
+    rows = _also_overall(_of_active_accounts(_sign_in_days(devices, last, types), users))
     series = trailing_distinct(rows, ["device_type"], "user_id", first, last, columns)
     return series.select(F.col("day").alias("as_of"), "device_type", *columns)
 
 
 def weekly_flows(
-    devices: DataFrame, first: date, last: date, types: Collection[int] = COUNTED_TYPES
+    users: DataFrame,
+    devices: DataFrame,
+    first: date,
+    last: date,
+    types: Collection[int] = COUNTED_TYPES,
 ) -> DataFrame:
     """Split each week's ``active`` accounts by their past, per device type and over all types.
 
@@ -44,7 +56,7 @@ def weekly_flows(
     start = first_monday - timedelta(weeks=1)
     mondays = _sign_in_days(devices, last, types).withColumn("day", F.trunc("day", "week"))
     weeks = (
-        sightings(_also_overall(mondays), ["device_type", "user_id"])
+        sightings(_also_overall(_of_active_accounts(mondays, users)), ["device_type", "user_id"])
         .where(F.col("day") >= start)
         .groupBy("device_type", "day")
         .agg(
@@ -111,14 +123,16 @@ def platform_active_accounts(
     spark: SparkSession, data_dir: str, first: date = SERVICE_START, last: date = REPORT_DATE
 ) -> DataFrame:
     """Daily, weekly and four-weekly active accounts per platform, for every date of a range."""
-    return active_accounts(read_table(spark, data_dir, DEVICES), first, last)
+    users = read_table(spark, data_dir, USERS, ["uuid", "status"])
+    return active_accounts(users, read_table(spark, data_dir, DEVICES), first, last)
 
 
 def weekly_growth_accounting(
     spark: SparkSession, data_dir: str, first: date = SERVICE_START, last: date = REPORT_DATE
 ) -> DataFrame:
     """Explain each week's change in active accounts by the new, returned and lapsed ones."""
-    return weekly_flows(read_table(spark, data_dir, DEVICES), first, last)
+    users = read_table(spark, data_dir, USERS, ["uuid", "status"])
+    return weekly_flows(users, read_table(spark, data_dir, DEVICES), first, last)
 
 
 def cohort_retention(
@@ -137,5 +151,11 @@ def _sign_in_days(devices: DataFrame, last: date, types: Collection[int]) -> Dat
     )
 
 
+def _of_active_accounts(sign_ins: DataFrame, users: DataFrame) -> DataFrame:
+    """The distinct rows of active accounts. A guest's mass of rows is merged before the join."""
+    active = users.where(is_active()).selectExpr("uuid AS user_id").distinct()
+    return stage(lookup(sign_ins.distinct(), active, "user_id", "semi"), "active_days")
+
+
 def _also_overall(sign_ins: DataFrame) -> DataFrame:
     return sign_ins.withColumn("device_type", F.expr(f"explode(array(device_type, {ALL_TYPES}))"))

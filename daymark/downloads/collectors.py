@@ -1,25 +1,30 @@
 """How far each collector's view of the counters trails the figures that get reported."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.defaults import DOWNLOADS_ROW, REPORT_DATE
-from daymark.downloads.readings import counter_rows, distinct_texts, readings
+from daymark.defaults import DOWNLOADS_ROW, REPORT_DATE, UNREPORTED_PLATFORMS
+from daymark.downloads.readings import counter_rows, distinct_texts, is_reported, readings
 from daymark.functions.growth import growth_percent
 from daymark.operators.joins import lookup
 from daymark.sinks.history import of_days
+from daymark.sinks.results import stage
 from daymark.sources.tables import SNAPSHOTS, read_table
 
 
-def collector_highs(counters: DataFrame) -> DataFrame:
-    """Each collector's highest ``downloads`` per ``platform`` and ``record_date``.
+def collector_highs(
+    counters: DataFrame, excluded: Collection[str] = UNREPORTED_PLATFORMS
+) -> DataFrame:
+    """Each collector's highest ``downloads`` per reported ``platform`` and ``record_date``.
 
     A collector's few texts of a day are brought together first, so no reading is shuffled.
     """
     return (
         readings(distinct_texts(counters, "meta_id").repartition("meta_id", "record_date"))
+        .where(is_reported(excluded))
         .groupBy("meta_id", "platform", "record_date")
         .agg(F.max("downloads").alias("downloads"))
         .where("downloads IS NOT NULL")
@@ -27,13 +32,14 @@ def collector_highs(counters: DataFrame) -> DataFrame:
 
 
 def collector_lag(snapshots: DataFrame, day: date, row_name: str = DOWNLOADS_ROW) -> DataFrame:
-    """Per counter row: the ``platforms`` it read that day, and on how many it was ``behind``.
+    """Per counter row: the reported ``platforms`` it read that day, and where it was ``behind``.
 
     The report takes the highest of all collectors, which hides one that lags or has frozen.
     ``worst_gap_pct`` is its lowest reading relative to that highest one: 0 or below.
     """
-    own = collector_highs(counter_rows(of_days(snapshots, day, day), row_name))
-    reported = own.groupBy("platform").agg(F.max("downloads").alias("highest"))
+    own = stage(collector_highs(counter_rows(of_days(snapshots, day, day), row_name)), "highs")
+    # Once it is saved, Spark knows how small this is and need not shuffle the rest by platform.
+    reported = stage(own.groupBy("platform").agg(F.max("downloads").alias("highest")), "reported")
     gap = F.when(F.col("highest") > 0, growth_percent("highest", "downloads"))
     return (
         lookup(own, reported, "platform")

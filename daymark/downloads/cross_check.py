@@ -1,6 +1,14 @@
 """The counter jobs as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from daymark.cross_check import COUNTERS, GROWTH, INTEGER_VALUE, JSON_OBJECT, READINGS, json_entries
+from daymark.cross_check import (
+    COUNTERS,
+    GROWTH,
+    INTEGER_VALUE,
+    IS_REPORTED,
+    JSON_OBJECT,
+    READINGS,
+    json_entries,
+)
 
 READINGS_SQL = f"SELECT * FROM {READINGS}"
 
@@ -37,7 +45,8 @@ COLLECTOR_LAG_SQL = f"""
     WITH own AS (
         SELECT meta_id, platform, max(downloads) AS curr,
                max(max(downloads)) OVER (PARTITION BY platform) AS prev
-        FROM {READINGS} WHERE record_date = '2024-03-10' AND downloads IS NOT NULL
+        FROM {READINGS}
+        WHERE record_date = '2024-03-10' AND downloads IS NOT NULL AND {IS_REPORTED}
         GROUP BY meta_id, platform)
     SELECT meta_id, count(*) AS platforms, count(*) FILTER (curr < prev) AS behind,
            min(growth_pct) FILTER (prev > 0) AS worst_gap_pct

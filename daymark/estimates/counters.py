@@ -13,7 +13,7 @@ RANK_ACCURACY = 1000
 
 
 def consensus(snapshots: DataFrame, factor: float, row_name: str = DOWNLOADS_ROW) -> DataFrame:
-    """Per platform and day, the approximate ``median`` and the ``highest`` of its collectors.
+    """Per reported platform and day, its collectors' approximate ``median`` and ``highest``.
 
     One stray count is enough to set a day's reported figure. The day is ``suspect`` if its highest
     reading is more than ``factor`` times the median.

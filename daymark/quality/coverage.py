@@ -112,17 +112,20 @@ def backdated_contacts(
 
     The section dates a contact by its registration. An older account that adds a platform on
     ``as_of`` is ``backdated``: it enters ``prev`` and ``curr`` at once and never shows as growth.
+    One whose first sign-in there is dated after ``as_of`` is shown apart, as ``signed_in_later``.
     A sign-in without a valid time is taken to be an old one.
     """
     is_old = F.coalesce(epoch_day("linked_at") < as_of, F.lit(True))
+    is_today = epoch_day("linked_at") == as_of
     registered_earlier = epoch_day("created_at") < as_of
     contacts = (
-        paired_accounts(users, devices, types, old_platforms=is_old)
+        paired_accounts(users, devices, types, old_platforms=is_old, new_platforms=is_today)
         .groupBy("contact")
         .agg(
             F.bit_or("platforms").alias("platforms"),
             F.bit_or(F.when(registered_earlier, F.col("platforms"))).alias("counted"),
             F.bit_or(F.when(registered_earlier, F.col("old_platforms"))).alias("present"),
+            F.bit_or(F.when(registered_earlier, F.col("new_platforms"))).alias("today"),
         )
     )
     return (
@@ -131,7 +134,8 @@ def backdated_contacts(
         .agg(
             F.expr("count_if(getbit(counted, bit) = 1) AS prev"),
             F.expr("count(*) AS curr"),
-            F.expr("count_if(getbit(counted & ~present, bit) = 1) AS backdated"),
+            F.expr("count_if(getbit(today & ~present, bit) = 1) AS backdated"),
+            F.expr("count_if(getbit(counted & ~present & ~today, bit) = 1) AS signed_in_later"),
         )
         .withColumn("full_growth", F.expr("curr - prev + backdated"))
     )

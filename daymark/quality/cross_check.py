@@ -82,9 +82,12 @@ GROWTH_SOURCES_SQL = f"""
     GROUP BY ALL"""
 
 BACKDATED_CONTACTS_SQL = f"""
-    SELECT device_type, count(DISTINCT contact) FILTER (reg_day < '2024-03-10') AS prev,
-           count(DISTINCT contact) AS curr,
-           prev - count(DISTINCT contact) FILTER (reg_day < '2024-03-10' AND is_new IS NOT TRUE)
-           AS backdated, curr - prev + backdated AS full_growth
-    FROM (SELECT *, {day_of("linked_at")} >= '2024-03-10' AS is_new FROM {PAIRS})
+    SELECT device_type, count(first_day) AS prev, count(*) AS curr,
+           count(*) FILTER (first_day = '2024-03-10') AS backdated,
+           count(*) FILTER (first_day > '2024-03-10') AS signed_in_later,
+           curr - prev + backdated AS full_growth
+    FROM (SELECT device_type, contact,
+                 min(coalesce({day_of("linked_at")}, DATE '1970-01-01'))
+                     FILTER (reg_day < '2024-03-10') AS first_day
+          FROM {PAIRS} GROUP BY ALL)
     GROUP BY device_type"""

@@ -8,7 +8,7 @@ import pytest
 
 from daymark.audience.cross_check import OVERLAPS_SQL
 from daymark.audience.pairing import read_audience
-from daymark.cross_check import DATED_USERS, IS_PROVIDER, PAIRS, READINGS
+from daymark.cross_check import DATED_USERS, IS_PROVIDER, IS_REPORTED, PAIRS, READINGS
 from daymark.defaults import REPORT_DATE, SERVICE_START
 from daymark.estimates.counters import approx_download_consensus
 from daymark.estimates.reach import (
@@ -106,7 +106,7 @@ def test_the_consensus_of_the_collectors(spark, data_dir):
         data_dir,
         f"""SELECT platform, record_date, list_sort(list(highest))
             FROM (SELECT meta_id, platform, record_date, max(downloads) AS highest
-                  FROM {READINGS} WHERE downloads IS NOT NULL GROUP BY ALL)
+                  FROM {READINGS} WHERE downloads IS NOT NULL AND {IS_REPORTED} GROUP BY ALL)
             GROUP BY ALL ORDER BY ALL""",
     )
     estimates = sorted_rows(approx_download_consensus(spark, data_dir))
