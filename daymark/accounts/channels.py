@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daymark.accounts.registrations import of_providers, read_registrations
 from daymark.functions.days import SECONDS_PER_DAY, is_valid_time
 from daymark.operators.joins import lookup, without_lone_keys
+from daymark.sinks.results import stage
 
 
 def switches(users: DataFrame) -> DataFrame:
@@ -16,10 +17,11 @@ def switches(users: DataFrame) -> DataFrame:
     accounts have a single row, and those are dropped before anything wide is shuffled.
     """
     rows = users.where(of_providers(None) & is_valid_time("created_at") & F.col("uuid").isNotNull())
-    entries = (
+    entries = stage(
         without_lone_keys(rows, "uuid")
         .groupBy("uuid", F.col("reg_platform").alias("later_channel"))
-        .agg(F.min("created_at").alias("entered_at"))
+        .agg(F.min("created_at").alias("entered_at")),
+        "channel_entries",
     )
     firsts = entries.groupBy("uuid").agg(
         F.expr("min(struct(entered_at, later_channel AS channel)) AS first")

@@ -12,19 +12,19 @@ from daymark.sources.tables import USERS, read_table
 def latest_accounts(users: DataFrame) -> DataFrame:
     """Each uuid's last inserted row, with its first valid time and its rows and channels counted.
 
-    An aggregate, unlike a ranking window, reduces a much-repeated uuid before the shuffle.
+    An aggregate, unlike a ranking window, reduces a much-repeated uuid before the shuffle. Whole
+    rows are shuffled once; the channels are counted on their own two columns.
     """
     valid_time = F.when(is_valid_time("created_at"), F.col("created_at"))
-    return (
-        users.where("uuid IS NOT NULL")
-        .groupBy("uuid")
-        .agg(
-            F.expr("max_by(struct(id, reg_platform, status, mobile, email), id) AS latest"),
-            F.min(valid_time).alias("first_created_at"),
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT reg_platform) AS channel_count"),
-        )
-        .select("uuid", "latest.*", "first_created_at", "row_count", "channel_count")
+    by_account = users.where("uuid IS NOT NULL").groupBy("uuid")
+    latest = by_account.agg(
+        F.expr("max_by(struct(id, reg_platform, status, mobile, email), id) AS latest"),
+        F.min(valid_time).alias("first_created_at"),
+        F.expr("count(*) AS row_count"),
+    )
+    channels = by_account.agg(F.expr("count(DISTINCT reg_platform) AS channel_count"))
+    return latest.join(channels, "uuid").select(
+        "uuid", "latest.*", "first_created_at", "row_count", "channel_count"
     )
 
 

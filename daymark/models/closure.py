@@ -26,8 +26,6 @@ FEATURES = ("channel", "has_device", "channel_and_device", "has_mobile", "email_
 HASHED_FEATURES = 2**12
 # The penalty on each weight, in rows: a category needs many more than this to move its score.
 PRIOR_ROWS = 4.0
-# Scores that agree to this many decimals count as tied in the quality figure.
-SCORE_DECIMALS = 5
 
 
 def account_features(users: DataFrame, devices: DataFrame, cutoff: date) -> DataFrame:
@@ -48,8 +46,8 @@ def account_features(users: DataFrame, devices: DataFrame, cutoff: date) -> Data
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a regularised logistic regression on hashed categories.
+def train(examples: DataFrame, hashed_features: int = HASHED_FEATURES) -> PipelineModel:
+    """Fit a regularised logistic regression on categories that are hashed into so many slots.
 
     Equal examples are merged into one weighted row, so the iterations do not pass over the
     accounts. A light example of each label acts as a prior, which keeps the fit defined when the
@@ -67,9 +65,12 @@ def train(examples: DataFrame) -> PipelineModel:
         tol=1e-4,
     )
     hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+        inputCols=list(FEATURES), outputCol="features", numFeatures=hashed_features
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= regression.getMaxIter():
+        log.warning("the regression stopped after %d iterations", regression.getMaxIter())
+    return model
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -81,25 +82,40 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def area_under_roc(scores: DataFrame) -> float | None:
     """The chance that a closed account outscores an open one, ties half; None without both.
 
-    The window runs over distinct scores, whose number ``SCORE_DECIMALS`` bounds.
+    The figure is exact. Each range of scores counts the wins among its own accounts, and the wins
+    across ranges follow from one row of totals per range.
     """
+    in_range = F.sum("open").over(Window.partitionBy("range").orderBy("score")) - F.col("open") / 2
+    in_lower_ranges = F.sum("open").over(Window.orderBy("range")) - F.col("open")
     return (
-        scores.groupBy(F.round("score", SCORE_DECIMALS).alias("score"))
+        scores.where("label IS NOT NULL")
+        .groupBy("score")
         .agg(F.expr("sum(label) AS closed"), F.expr("sum(1 - label) AS open"))
-        .withColumn("outscored", F.sum("open").over(Window.orderBy("score")) - F.col("open") / 2)
-        .selectExpr("try_divide(sum(closed * outscored), sum(closed) * sum(open))")
+        .repartitionByRange("score")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("wins", F.col("closed") * in_range)
+        .groupBy("range")
+        .agg(*(F.sum(name).alias(name) for name in ("wins", "closed", "open")))
+        .withColumn("wins", F.col("wins") + F.col("closed") * in_lower_ranges)
+        .selectExpr("try_divide(sum(wins), sum(closed) * sum(open))")
         .first()[0]
     )
 
 
-def train_and_score(users: DataFrame, devices: DataFrame, cutoff: date, folder: str) -> DataFrame:
+def train_and_score(
+    users: DataFrame,
+    devices: DataFrame,
+    cutoff: date,
+    folder: str,
+    hashed_features: int = HASHED_FEATURES,
+) -> DataFrame:
     """Train on the rows with a status from before ``cutoff``, and score all others.
 
     Leaves ``model``, ``scores`` and ``quality.json`` in the folder.
     """
     spark = users.sparkSession
     features = save(account_features(users, devices, cutoff), work_folder(spark, "features"))
-    train(features.where("is_training")).save(f"{folder}/model")
+    train(features.where("is_training"), hashed_features).save(f"{folder}/model")
     model = PipelineModel.load(f"{folder}/model")
     scores = save(score(model, features.where("NOT is_training")), f"{folder}/scores")
     quality = area_under_roc(scores)
@@ -109,11 +125,16 @@ def train_and_score(users: DataFrame, devices: DataFrame, cutoff: date, folder:
 
 
 def closed_account_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    output: str | None = None,
+    hashed_features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """Learn which registrations end up closed, and score the newer ones."""
     users, devices = read_table(spark, data_dir, USERS), read_table(spark, data_dir, DEVICES)
-    return train_and_score(users, devices, cutoff, output or work_folder(spark, "closure_model"))
+    folder = output or work_folder(spark, "closure_model")
+    return train_and_score(users, devices, cutoff, folder, hashed_features)
 
 
 def closed_account_rescore(spark: SparkSession, data_dir: str, trained: str) -> DataFrame:

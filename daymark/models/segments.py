@@ -1,5 +1,6 @@
 """Audience segments by the mix of platforms on which an account signs in."""
 
+import logging
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,7 +16,10 @@ from daymark.sinks.results import save
 from daymark.sinks.workspace import work_folder
 from daymark.sources.tables import DEVICES, read_table
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
+MAX_ITERATIONS = 100
 # k-means finds a local optimum, so it is started from several seeds side by side.
 RESTARTS = 6
 
@@ -30,7 +34,9 @@ def device_mixes(devices: DataFrame, types: Collection[int] = COUNTED_TYPES) ->
     return counted.groupBy("user_id").agg(*shares)
 
 
-def with_segments(mixes: DataFrame, shares: Sequence[str], segments: int) -> DataFrame:
+def with_segments(
+    mixes: DataFrame, shares: Sequence[str], segments: int, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add each user's ``segment``, numbered from 0. Equal mixes share a segment.
 
     Most users have one of a few simple mixes, so k-means runs on the distinct mixes, weighted by
@@ -41,18 +47,20 @@ def with_segments(mixes: DataFrame, shares: Sequence[str], segments: int) -> Dat
         number = F.row_number().over(Window.orderBy(*shares)) - 1
         return mixes.join(F.broadcast(distinct.select(*shares, number.alias("segment"))), shares)
     assembler = VectorAssembler(inputCols=list(shares), outputCol="features")
-    model = _best_fit(assembler.transform(distinct), segments)
+    model = _best_fit(assembler.transform(distinct), segments, max_iterations)
     return model.transform(assembler.transform(mixes)).drop("features")
 
 
-def segment_audience(devices: DataFrame, segments: int, folder: str) -> DataFrame:
+def segment_audience(
+    devices: DataFrame, segments: int, folder: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each user's ``segment`` and squared ``distance`` from that segment's mean mix.
 
     The segments' sizes and mean mixes are written to a new folder.
     """
     mixes = save(device_mixes(devices), work_folder(devices.sparkSession, "user_mixes"))
     shares = [name for name in mixes.columns if name != "user_id"]
-    assigned = with_segments(mixes, shares, segments)
+    assigned = with_segments(mixes, shares, segments, max_iterations)
     means = (F.avg(share).alias(f"mean_{share}") for share in shares)
     summary = save(assigned.groupBy("segment").agg(F.count("*").alias("size"), *means), folder)
     distance = " + ".join(f"pow(`{share}` - `mean_{share}`, 2)" for share in shares)
@@ -62,14 +70,19 @@ def segment_audience(devices: DataFrame, segments: int, folder: str) -> DataFram
 
 
 def device_mix_segments(
-    spark: SparkSession, data_dir: str, segments: int = SEGMENTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = SEGMENTS,
+    output: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn audience segments from the mix of platforms on which each account signs in."""
     devices = read_table(spark, data_dir, DEVICES, ["user_id", "device_type"])
-    return segment_audience(devices, segments, output or work_folder(spark, "segments"))
+    folder = output or work_folder(spark, "segments")
+    return segment_audience(devices, segments, folder, max_iterations)
 
 
-def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
+def _best_fit(points: DataFrame, segments: int, max_iterations: int) -> KMeansModel:
     """The fit with the least cost among those that leave the fewest segments empty.
 
     A seeding step may add only a single centre when the mixes are few or lie close together, so
@@ -78,7 +91,7 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     k_means = KMeans(
         k=segments,
         initSteps=segments,
-        maxIter=100,
+        maxIter=max_iterations,
         solver="row",
         weightCol="count",
         predictionCol="segment",
@@ -91,4 +104,7 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
         return (-occupied, model.summary.trainingCost), model
 
     with ThreadPoolExecutor(RESTARTS) as pool:
-        return min(pool.map(fit, range(RESTARTS)), key=lambda rated: rated[0])[1]
+        best = min(pool.map(fit, range(RESTARTS)), key=lambda rated: rated[0])[1]
+    if best.summary.numIter >= max_iterations:
+        log.warning("k-means stopped after %d iterations and may not have settled", max_iterations)
+    return best

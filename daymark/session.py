@@ -13,6 +13,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and sizes the written files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key's rows compress well, so they make a straggler long before the default of 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A join whose one side is seen to fit this size in every task is done without sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, this type has Parquet statistics, so a filter on a run time skips files.

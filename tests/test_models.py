@@ -69,7 +69,7 @@ def test_closure_scores_beat_a_baseline_on_held_out_accounts(spark, sample_dir,
     reached = area_under_roc([(label, scores[row_id]) for row_id, label, _ in held_out])
     assert reached > area_under_roc([row[1:] for row in held_out])
     reported = json.loads((tmp_path / "quality.json").read_text(encoding="utf-8"))
-    assert reported["area_under_roc"] == pytest.approx(reached, abs=1e-3)
+    assert reported["area_under_roc"] == pytest.approx(reached, abs=1e-12)
     rescored = dict(rows_of(closed_account_rescore(spark, sample_dir, str(tmp_path))))
     assert scores.items() < rescored.items()
 

@@ -7,19 +7,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.accounts.arrivals import late_registrations
+from daymark.accounts.channels import channel_switches
+from daymark.accounts.deduplicate import latest_accounts
 from daymark.audience.adoption import top_accounts_by_devices
 from daymark.audience.overlap import platform_overlap
 from daymark.audience.pairing import read_audience
+from daymark.downloads.collectors import download_collector_lag
 from daymark.downloads.quarantine import damaged_rows
 from daymark.downloads.series import download_counter_drops, downloads_daily_gains
+from daymark.operators.joins import join_in_tiles
 from daymark.quality.profiles import meta_json_key_profile, source_column_profile
-from daymark.reports.daily import report_display_cells
+from daymark.reports.daily import report_display_cells, report_section_table
 from daymark.reports.downloads import report_downloads
 from daymark.reports.platform_users import platform_figures, report_platform_users
 from daymark.reports.registered import report_registered_daily, report_registered_until
+from daymark.session import settings
+from daymark.sinks.results import stage
+from daymark.sinks.tables import KeyedTable
 from daymark.snapshots.ingest import open_history
-from daymark.sources.tables import SNAPSHOTS, read_table
-from tests.spark_tools import plan_of, settings, steps_of
+from daymark.sources.tables import SNAPSHOTS, USERS, read_table
+from tests.spark_tools import plan_of, steps_of
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +43,7 @@ SMALL_CLUSTER = {
         (report_registered_until, 1),
         (report_downloads, 1),
         (report_platform_users, 2),
+        (report_section_table, 2),
         (platform_overlap, 2),
         (report_display_cells, 4),
         (source_column_profile, 4),
@@ -103,3 +111,46 @@ def test_lateness_shuffles_only_partial_aggregates_of_the_accounts(spark, sample
     plan = plan_of(late_registrations(spark, sample_dir))
     above_scans = [text.rpartition(" Exchange ")[2] for text in plan.split("FileScan")[:-1]]
     assert all("HashAggregate(keys=[reg_day" in text for text in above_scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [(report_platform_users, 7), (channel_switches, 4), (download_collector_lag, 3)],
+)
+def test_the_number_of_shuffles_without_broadcasts(spark, sample_dir, job, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(job(spark, sample_dir)).count("Exchange") == shuffles
+
+
+def test_collectors_are_compared_without_parsing_again(spark, sample_dir):
+    assert "from_json" not in steps_of(download_collector_lag(spark, sample_dir))
+
+
+def test_whole_account_rows_are_shuffled_once(spark, sample_dir):
+    steps = steps_of(latest_accounts(read_table(spark, sample_dir, USERS)))
+    assert len(re.findall(r"Exchange\nInput .*valueWithExtremumOrdering", steps)) == 1
+
+
+def test_the_pairs_of_a_hot_key_come_from_several_tasks(spark):
+    left, right = (
+        spark.range(rows).selectExpr("'hot' AS key", "id AS salt", f"id AS {name}")
+        for name, rows in (("a", 2000), ("b", 3000))
+    )
+    per_task = join_in_tiles(left, right).groupBy(F.spark_partition_id())
+    _, pairs, sums = zip(*per_task.agg(F.count("*"), F.expr("sum(a * b)")).collect())
+    assert (sum(pairs), sum(sums)) == (6_000_000, sum(range(2000)) * sum(range(3000)))
+    assert max(pairs) <= 3_000_000
+
+
+def test_a_small_load_never_shuffles_a_stored_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    for value in range(3):
+        table.upsert(spark.range(50_000).selectExpr("xxhash64(id) AS id", f"{value}L AS value"))
+    load = stage(spark.sql("SELECT xxhash64(7L) AS id"), "load")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        matching = table.read_matching(load, ["id"])
+        plan = plan_of(matching)
+    above_scans = re.findall(rf"((?:.*\n){{1,2}}).*FileScan.*{tmp_path}", plan)
+    assert len(above_scans) == 3
+    assert all(re.search("BroadcastHashJoin.*LeftSemi", lines) for lines in above_scans)
+    assert [row.value for row in matching.collect()] == [2]
