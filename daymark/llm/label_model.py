@@ -46,7 +46,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     """
     is_known = ~np.isnan(known)
     counts = np.where(is_known, _KNOWN_WEIGHT, 1) * counts
-    belief = np.where(is_known, known, votes.any(axis=1))
+    # At first each vote makes the positive class ten times likelier. Certainty would never budge.
+    belief = np.where(is_known, known, 1 / (1 + 100 * 0.1 ** votes.sum(axis=1)))
     for _ in range(_MAX_ITERATIONS):
         model = _maximised(votes, np.stack([1 - belief, belief]) * counts)
         before, belief = belief, np.where(is_known, known, model.posterior(votes))
