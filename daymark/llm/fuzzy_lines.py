@@ -75,10 +75,11 @@ def _lines(documents: DataFrame) -> DataFrame:
     Equal lines are one ``node``, which is their 64-bit hash. Among 100 billion lines, that takes
     about one in 400 million for another.
     """
+    worded = F.transform(F.split("text", "\n"), lambda line: F.when(~is_blank(line), line))
     return (
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(~is_blank(F.col("text")))
+        .select("doc_id", "text_hash", F.posexplode(worded).alias("line_no", "text"))
+        .where("text IS NOT NULL")
         .selectExpr(
             "xxhash64(text) AS node",
             "struct(doc_id IS NULL AS is_unnamed, doc_id, text_hash, line_no) AS place",

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,7 +38,12 @@ def map_stream(
 ) -> DataFrame:
     """Apply ``step`` to each task's batches; it yields the columns of ``schema``."""
     as_batch = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, step(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        _keep_freed_memory()
+        return map(as_batch, step(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -75,6 +81,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _keep_freed_memory() -> None:
+    """Spare the task the page faults of getting each piece's arrays anew from the kernel.
+
+    The C library keeps freed blocks for reuse up to the size of the largest that it has seen freed.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _ship_library(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
