@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.session import shuffle_width
 from daymark.sinks.results import stage
 
 PAIRS_PER_TASK = 10_000_000
@@ -33,7 +34,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, block_rows: int = 500) -> D
     sizes = [side.groupBy("key").agg(F.count("*").alias(n)) for side, n in ((left, "m"), (right, "n"))]
     grids = stage(sizes[0].join(sizes[1], "key"), "grids")
     pairs = grids.agg(F.expr("coalesce(sum(m * n), 0)")).first()[0]
-    tasks = max(pairs // PAIRS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(pairs // PAIRS_PER_TASK, shuffle_width(left.sparkSession))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         block = f"pmod(xxhash64(salt), ceil({own} / {block_rows})) AS {own}_block"
