@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daymark.llm.ragged import Ragged, runs_of
-from daymark.llm.tasks import Batches, Columns, gathered, map_groups, map_stream, shuffle_width
+from daymark.llm.tasks import Batches, Columns, gathered, map_groups, map_stream
+from daymark.session import shuffle_width
 
 KEYS_PER_SHARD = 250_000
 _GATHERED_BYTES = 4 << 20

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from daymark.llm import loser_tree, task_files, warc_format
 from daymark.llm.capture_lines import CAPTURE_TYPES, DETAILS_SCHEMA, capture_line, url_key
-from daymark.llm.tasks import Batches, Columns, map_stream, shuffle_width
+from daymark.llm.tasks import Batches, Columns, map_stream
+from daymark.session import shuffle_width
 from daymark.sinks.results import stage
 from daymark.sinks.workspace import unique_name, work_folder
 from daymark.sources import files

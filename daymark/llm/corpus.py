@@ -1,6 +1,7 @@
 """The corpus tables, and the few column expressions that all operators share."""
 
-from collections.abc import Iterable
+import struct
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,16 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
-def array_literal(numbers: Iterable[float]) -> Column:
-    """A constant array of doubles, which reaches Spark in one call however long it is."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<double>")
+def array_literal(spark: SparkSession, numbers: Sequence[float]) -> Column:
+    """A long constant array of doubles as one literal, which reaches the JVM in one piece.
+
+    ``lit`` would take a call per number. An expression that builds the array would be evaluated
+    anew for every look-up on a small local table, because Spark does not fold it first there.
+    """
+    doubles = spark.sparkContext._gateway.new_array(spark._jvm.double, len(numbers))
+    packed = struct.pack(f">{len(numbers)}d", *numbers)
+    spark._jvm.java.nio.ByteBuffer.wrap(packed).asDoubleBuffer().get(doubles)
+    return F.lit(doubles)
 
 
 def document_key() -> Column:

@@ -50,7 +50,8 @@ def fit_log_ratios(
     trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
     ratios = [0.0] * buckets
     for bucket, in_trusted, in_all in counts:
-        ratios[bucket] = math.log((in_trusted + smoothing) / (in_all * trusted_share + smoothing))
+        ratio = (in_trusted + smoothing) / (in_all * trusted_share + smoothing)
+        ratios[bucket] = round(math.log(ratio), 4)
     return ratios
 
 
@@ -72,7 +73,7 @@ def assess_quality(
     judged by its text alone, so ids may be null or repeated. Other columns pass through, unless a
     result takes their name.
     """
-    text, ratios = F.col("text"), array_literal(log_ratios)
+    text, ratios = F.col("text"), array_literal(documents.sparkSession, log_ratios)
 
     def add_ratio(total: Column, ngram: Column) -> Column:
         return total + ratios[F.pmod(ngram, F.lit(len(log_ratios)))]

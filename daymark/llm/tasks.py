@@ -76,11 +76,6 @@ def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Into how many parts the session is set to cut its largest input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _keep_freed_memory() -> None:
     """Spare the task the page faults of getting each piece's arrays anew from the kernel.
 

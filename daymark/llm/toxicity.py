@@ -54,7 +54,7 @@ class ToxicityClassifier:
         return self._scored(_features(documents, self.voters, self.label_model, self.terms))
 
     def _scored(self, features: DataFrame) -> DataFrame:
-        weights = array_literal(self.weights)
+        weights = array_literal(features.sparkSession, self.weights)
         margin = F.aggregate("features", F.lit(self.intercept), lambda total, n: total + weights[n])
         return features.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))
 
