@@ -17,11 +17,18 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
-# A 3-word window is known by a 64-bit hash. Once sorted, repeated windows are neighbours.
-_SORTED_WINDOWS = """
+# A 3-word window is known by a 64-bit hash, and once sorted, repeated windows are neighbours. Plain
+# integers of half that hash and the window's start sort fast, and leave few windows to look at.
+_ROUGH_ORDER = """
     sort_array(transform(
       slice(pairs, 1, greatest(size(pairs) - 2, 0)),
-      (pair, i) -> struct(xxhash64(pair, hashes[i + 2]) AS hash, i AS start)))"""
+      (pair, i) -> shiftleft(xxhash64(pair, hashes[i + 2]), 32) | i))"""
+_SORTED_WINDOWS = """
+    sort_array(transform(
+      transform(
+        filter(rough, (w, i) -> (w ^ get(rough, i - 1)) >> 32 = 0 OR (w ^ get(rough, i + 1)) >> 32 = 0),
+        w -> int(w & 4294967295)),
+      i -> struct(xxhash64(pairs[i], hashes[i + 2]) AS hash, i AS start)))"""
 _REPEAT_WORDS = """
     size(array_distinct(flatten(transform(
       filter(windows, (w, i) -> w.hash IN (get(windows, i - 1).hash, get(windows, i + 1).hash)),
@@ -92,6 +99,7 @@ def assess_quality(
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     judged = (
         _with_hashes(rows)
+        .withColumn("rough", F.expr(_ROUGH_ORDER))
         .withColumn("windows", F.expr(_SORTED_WINDOWS))
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
         .withColumn("log_ratio", total / F.greatest(2 * F.col("n_words"), F.lit(1)))
