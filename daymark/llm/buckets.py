@@ -1,7 +1,7 @@
 """Finding the buckets of locality-sensitive hashing that hold more than one node.
 
 Nearly all bucket keys occur once, and there are dozens for every node. As rows of their own they
-would be the largest shuffle of the job, so they travel packed in arrays, one per range of keys.
+would be the largest shuffle of the job, so they travel packed as bytes, one row per range of keys.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ def shared_buckets(bands: DataFrame, n_keys: int) -> DataFrame:
     packs = map_stream(
         bands.select("node", "keys"),
         partial(_deal, shards=shards),
-        "shard bigint, keys array<bigint>, nodes array<bigint>",
+        "shard bigint, keys binary, nodes binary",
     )
     return map_groups(packs, ["shard"], _shared_entries, "key bigint, node bigint")
 
@@ -54,12 +54,14 @@ def _deal(batches: Batches, shards: int) -> Iterator[Columns]:
 
         order = np.argsort(shard, kind="stable")
         starts, sizes = runs_of(shard[order])
-        packed = [Ragged(column[order], sizes).to_arrow() for column in (keys, nodes)]
+        packed = ([part.tobytes() for part in Ragged(side[order], sizes)] for side in (keys, nodes))
         yield shard[order[starts]], *packed
 
 
 def _shared_entries(shard: pa.Table) -> Columns:
-    keys, nodes = (shard[name].combine_chunks().flatten().to_numpy() for name in ("keys", "nodes"))
+    keys, nodes = (
+        np.frombuffer(b"".join(shard[name].to_pylist()), np.int64) for name in ("keys", "nodes")
+    )
     order = np.argsort(keys)
     keys, nodes = keys[order], nodes[order]
     starts, sizes = runs_of(keys)

@@ -58,10 +58,11 @@ def drop_repeated_lines(
         lambda wanted: lookup(texts, wanted, "node", "semi").distinct(),
         similarity,
     )
+    of_groups = firsts.join(groups, "node").groupBy("component").agg(F.min("place").alias("place"))
     kept = (
-        firsts.join(groups, "node", "left")
-        .groupBy(F.coalesce("component", "node"))
-        .agg(F.min("place").alias("place"))
+        firsts.join(groups, "node", "anti")
+        .select("place")
+        .union(of_groups.select("place"))
         .groupBy("place.doc_id", "place.text_hash")
         .agg(F.collect_list("place.line_no").alias("kept"))
         .select(F.struct("doc_id", "text_hash").alias("document"), "kept")

@@ -98,8 +98,8 @@ def test_a_hot_bucket_key_is_spread_over_the_shards(monkeypatch):
     load = {}
     for shards, _, nodes in buckets._deal(batches, shards=64):
         for shard, packed in zip(shards, nodes):
-            assert len(packed) >= 2
-            load[shard] = load.get(shard, 0) + len(packed)
+            assert len(packed) // 8 >= 2
+            load[shard] = load.get(shard, 0) + len(packed) // 8
     assert sum(load.values()) == 20_000
     assert max(load.values()) < 3_000
 
