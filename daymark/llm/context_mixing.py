@@ -15,15 +15,15 @@ import numpy as np
 MAX_BLOCK = 4096
 
 _FIRST_EPOCH = 16
-_PAIR_SLOTS = 4096
-_PAIR_MULTIPLIER = 2531
+_PAIR_SLOTS = 2048
 _MAX_ODDS = 64
+_RECORDS = 8
 
-# A context's entry holds its symbol above three bits: "in use", and whether it was right the last
-# two times.
-_RECORD_BITS = 3
-_RECORDS = 1 << _RECORD_BITS
-_IN_USE = 4
+# A context's entry holds its symbol above a record of three bits: "in use", and whether it was right
+# the last two times. As arrays, these constants need no conversion in every step.
+_ONE, _RECORD_BITS, _IN_USE, _RECORD_MASK, _PAIR_MULTIPLIER, _PAIR_MASK = (
+    np.array(value, np.int16) for value in (1, 3, 4, _RECORDS - 1, 1265, _PAIR_SLOTS - 1)
+)
 
 
 class MixingModel:
@@ -37,7 +37,7 @@ class MixingModel:
 
         self._rows = np.arange(blocks) * width
         self._counts = np.zeros((blocks, width), np.int16)
-        self._bounds = np.zeros((blocks, width), np.int32)
+        self._intervals = np.zeros((blocks, width), [("low", np.int16), ("width", np.int16)])
 
         self._pair_rows = blocks * width + np.arange(blocks) * _PAIR_SLOTS
         self._contexts = np.zeros(blocks * (width + _PAIR_SLOTS), np.int16)
@@ -45,15 +45,15 @@ class MixingModel:
         self._previous = np.zeros(blocks, np.int16)
 
         self._record_rows = np.arange(2 * blocks).reshape(2, blocks) * _RECORDS
-        self._outcomes = np.zeros((2, blocks, _RECORDS, 2), np.int32)
+        self._outcomes = np.zeros((2, blocks, _RECORDS, 2), np.int16)
 
     def predict(self) -> np.ndarray:
         """Look up both orders' guesses, and return the total of the mixed counts."""
         if self._step == self._epoch_end:
             self._start_epoch()
         entries = self._contexts.take(self._slots)
-        self._guesses, self._records = entries >> _RECORD_BITS, entries & _RECORDS - 1
-        self._cases = self._record_rows + self._records
+        self._guesses, self._records = entries >> _RECORD_BITS, entries & _RECORD_MASK
+        self._cases = self._record_rows + self._records.astype(np.intp)
         self._weights = self._weight_table.take(self._cases)
         self._total = self._plain_total + self._weights[0] + self._weights[1]
         return self._total
@@ -65,7 +65,7 @@ class MixingModel:
         a point leaves a point among the plain counts, and for those there is a table.
         """
         points, guesses, weights = points.astype(np.int32), self._guesses, self._weights
-        passed = points - self._bounds.take(self._rows + guesses)
+        passed = points - self._intervals.take(self._rows + guesses.astype(np.intp))["low"]
         is_reversed = guesses[1] < guesses[0]
         passed[0] -= weights[1] * is_reversed
         passed[1] -= weights[0] * ~is_reversed
@@ -75,29 +75,29 @@ class MixingModel:
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the symbols' intervals, and learn from them."""
-        places, is_right = self._rows + symbols, self._guesses == symbols
-        low = self._bounds.take(places)
-        width = self._bounds.ravel()[1:].take(places) - low
-        below, own = self._weights * (self._guesses < symbols), self._weights * is_right
-        low += below[0] + below[1]
-        width += own[0] + own[1]
+        places, is_right = self._rows + symbols.astype(np.intp), self._guesses == symbols
+        plain = self._intervals.take(places)
+        below = self._weights * (self._guesses < symbols).astype(np.int32)
+        own = self._weights * is_right.astype(np.int32)
+        low = below[0] + below[1] + plain["low"].astype(np.int32)
+        width = own[0] + own[1] + plain["width"].astype(np.int32)
         is_new = symbols == self._next_new
-        np.maximum(width, (self._total - low) * is_new, out=width)
+        np.maximum(width, (self._total - low) * is_new.astype(np.int32), out=width)
 
-        self._next_new += is_new
-        self._learn(symbols, places, is_right)
-        return low, width
+        self._next_new += is_new.astype(np.int16)
+        self._learn(symbols, places, is_right.astype(np.int16))
+        return low.astype(np.int64), width.astype(np.int64)
 
     def _learn(self, symbols: np.ndarray, places: np.ndarray, is_right: np.ndarray) -> None:
         if self._epoch_end < self._block_size:
-            self._counts.ravel()[places] += 1
-            self._outcomes.ravel()[2 * self._cases + is_right] += 1
-        entries = (self._records & 1) << 1 | is_right
+            np.add.at(self._counts.ravel(), places, _ONE)
+            np.add.at(self._outcomes.ravel(), (self._cases + self._cases + is_right).ravel(), _ONE)
+        entries = (self._records & _ONE) << _ONE | is_right
         entries |= symbols << _RECORD_BITS | _IN_USE
-        self._contexts[self._slots] = entries
+        self._contexts[self._slots.ravel()] = entries.ravel()
         self._slots[0] = places
-        pairs = self._previous * _PAIR_MULTIPLIER + symbols & _PAIR_SLOTS - 1
-        np.add(self._pair_rows, pairs, out=self._slots[1])
+        pairs = self._previous * _PAIR_MULTIPLIER + symbols & _PAIR_MASK
+        np.add(self._pair_rows, pairs.astype(np.intp), out=self._slots[1])
         self._previous = symbols
         self._step += 1
 
@@ -108,8 +108,9 @@ class MixingModel:
         reach = np.minimum(self._alphabet_sizes, self._next_new + (self._epoch_end - self._step))
         symbols = np.arange(reach.max(), dtype=np.int16)
         counts = np.maximum(self._counts[:, : len(symbols)], symbols < reach[:, None])
-        np.cumsum(counts, axis=1, dtype=np.int32, out=self._bounds[:, 1 : len(symbols) + 1])
-        total = self._plain_total = self._bounds[:, len(symbols)].copy()
+        ends, intervals = np.cumsum(counts, axis=1, dtype=np.int16), self._intervals[:, : len(symbols)]
+        intervals["low"], intervals["width"] = ends - counts, counts
+        total = self._plain_total = ends[:, -1].astype(np.int32)
         self._owners = np.repeat(np.tile(symbols, len(counts)), counts.ravel())
         self._owner_rows = np.cumsum(total) - total
 

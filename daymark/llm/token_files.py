@@ -93,8 +93,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encoded(texts: pa.RecordBatch, tokenizer: str, end_id: int) -> pa.RecordBatch:
-    encode, end = text_encoder(tokenizer), np.uint32(end_id).tobytes()
-    ids = Ragged.unpacked([encode(text) + end for text in texts["text"].to_pylist()], np.uint32)
+    ids = text_encoder(tokenizer)(texts["text"].to_pylist())
+    ids = Ragged(np.insert(ids.values, ids.offsets()[1:], end_id), ids.sizes + 1)
     return pa.record_batch([texts["doc_id"], ids.to_arrow()], names=["doc_id", "ids"])
 
 

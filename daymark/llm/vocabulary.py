@@ -6,7 +6,7 @@ from pathlib import Path
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_TO_SYMBOL = {byte: 256 + n for n, byte in enumerate(_UNPRINTABLE)}
+_TO_SYMBOL = {byte: byte for byte in _PRINTABLE} | {b: 256 + n for n, b in enumerate(_UNPRINTABLE)}
 _TO_BYTE = {symbol: byte for byte, symbol in _TO_SYMBOL.items()}
 
 

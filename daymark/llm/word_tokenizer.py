@@ -2,16 +2,20 @@
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from daymark.llm.id_cache import IdCache
+from daymark.llm.ragged import Ragged
 from daymark.llm.vocabulary import to_symbols
+from daymark.llm.word_table import WordTable
 
-# Latin-1 letters, which Unicode composition leaves alone, and perhaps some marks behind them.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+# A plain word has Latin-1 letters, which Unicode composition leaves alone, and then perhaps marks.
+_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = b'!"#$%&()*+,-./:;?'
 
 _PROBE = " It's  ten o'clock,\tisn't it?!\r\n\v\f12,5 ΟΔΟΣ é ́x İ 東京 a b " + " ".join(
     f"{char} A{char} a{char}{char}z. word{char}{char}" for char in map(chr, range(256))
@@ -19,8 +23,8 @@ _PROBE = " It's  ten o'clock,\tisn't it?!\r\n\v\f12,5 ΟΔΟΣ é ́x İ 東京
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids as packed 32-bit integers, without added tokens.
+def text_encoder(tokenizer: str) -> Callable[[Sequence[bytes]], Ragged]:
+    """A function from UTF-8 texts to their ids, without added tokens. A worker makes it once.
 
     ``tokenizer`` is the JSON text of any tokenizer. If it drops white space, the ids of each word
     are remembered. If it also just lower-cases plain words and splits off their punctuation, those
@@ -36,17 +40,20 @@ def text_encoder(tokenizer: str) -> Callable[[bytes], bytes]:
         return array("I", library.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
     def by_model(word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode())):
-            return in_full(word)
-        letters = plain[1].lower().encode()
-        if letters != word:
-            return plain_words[letters] + plain_words[plain[2].encode()]
-        return array("I", [token.id for token in tokenize(to_symbols(word))]).tobytes()
-
-    plain_words = IdCache(by_model)
+        letters = word.rstrip(_MARKS)
+        if letters.isalpha():
+            symbols = letters.decode().lower()
+        elif _LATIN_LETTERS.fullmatch(spelling := letters.decode()):
+            symbols = to_symbols(spelling.lower().encode())
+        else:
+            return others[word]
+        ids = array("I", [token.id for token in tokenize(symbols)])
+        return ids.tobytes() + others[word[len(letters) :]]
+
+    others = IdCache(in_full, capacity=100_000)
     added = [token.content for token in library.get_added_tokens_decoder().values()]
     probe = " ".join([_PROBE, *added, *(f"x{content}s" for content in added)]).encode()
-    for cache in (plain_words, IdCache(in_full)):
-        if cache.join(probe.split()) == in_full(probe):
-            return lambda text: cache.join(text.split())
-    return in_full
+    for by_word in (by_model, in_full):
+        if b"".join(map(by_word, probe.split())) == in_full(probe):
+            return WordTable(by_word).encode
+    return lambda texts: Ragged.unpacked([in_full(text) for text in texts], np.uint32)

@@ -14,6 +14,7 @@ from daymark.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, stored_tokens
 from daymark.llm.token_blocks import CorruptBlockError, decode_blocks, encode_blocks
 from daymark.llm.token_files import read_token_files, write_token_files
 from daymark.llm.vocabulary import read_tokenizer
+from daymark.llm.word_table import WordTable
 from daymark.llm.word_tokenizer import text_encoder
 from daymark.session import settings
 from tests.llm.corpora import ODD_ROWS, TEXTS, cluttered, prose
@@ -81,9 +82,19 @@ def test_remembered_words_give_the_librarys_ids(name):
     library, encode = Tokenizer.from_str(read_tokenizer(name)), text_encoder(read_tokenizer(name))
     parts = [*"   \n\x1c\u00a0'.,!-<sJÉßİΣσ\u0301\u030c東1", "The", "'LL", "<|endoftext|>", "word"]
     rng = random.Random(2)
-    for _ in range(4000):
-        text = "".join(rng.choices(parts, k=rng.randrange(20)))
-        assert np.frombuffer(encode(text.encode()), np.uint32).tolist() == library.encode(text).ids
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(4000)]
+    for batch in (texts, texts, [""], ["a\0", "a", "x" * 16, "x" * 17] * 2):
+        found = encode([text.encode() for text in batch]).to_arrow().to_pylist()
+        assert found == [library.encode(text).ids for text in batch]
+
+
+def test_words_that_fight_over_few_slots_keep_their_own_ids():
+    def encode(word):
+        return np.array([byte * 600 for byte in word], np.uint32).tobytes()
+
+    table, texts = WordTable(encode, slot_bits=2), [prose(n, 30).encode() for n in range(50)]
+    for text in texts * 2:
+        assert table.encode([text]).values.tobytes() == b"".join(map(encode, text.split()))
 
 
 def test_odd_rows_come_back_in_order_from_many_files(spark, definition, tmp_path):
