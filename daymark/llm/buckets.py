@@ -4,33 +4,35 @@ Nearly all bucket keys occur once, and there are dozens for every node. As rows
 would be the largest shuffle of the job, so they travel packed as bytes, one row per range of keys.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daymark.llm.ragged import Ragged, runs_of
-from daymark.llm.tasks import Batches, Columns, gathered, map_groups, map_stream
+from daymark.llm.tasks import Batches, Columns, gathered, map_groups, map_stream, pieces
 from daymark.session import shuffle_width
 
 KEYS_PER_SHARD = 250_000
 _GATHERED_BYTES = 4 << 20
 
 
-def shared_buckets(bands: DataFrame, n_keys: int) -> DataFrame:
+def shared_buckets(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.ListArray], n_keys: int
+) -> DataFrame:
     """Rows ``(key, node)`` for every key that two different nodes hold. Rows may be repeated.
 
-    ``bands`` has a ``node`` and the array of its ``keys``, and is read once. ``n_keys`` is how many
-    keys there are in all, from which the shards are sized.
+    ``rows`` has a ``node`` and is read once; ``keys_of`` lists the keys of each row of a batch.
+    ``n_keys`` is how many keys there are in all, from which the shards are sized.
     """
-    shards = max(4 * shuffle_width(bands.sparkSession), n_keys // KEYS_PER_SHARD)
-    packs = map_stream(
-        bands.select("node", "keys"),
-        partial(_deal, shards=shards),
-        "shard bigint, keys binary, nodes binary",
-    )
+    shards = max(4 * shuffle_width(rows.sparkSession), n_keys // KEYS_PER_SHARD)
+
+    def deal(batches: Batches) -> Iterator[Columns]:
+        keyed = ({"node": part["node"], "keys": keys_of(part)} for part in pieces(batches))
+        return _deal(map(pa.record_batch, keyed), shards)
+
+    packs = map_stream(rows, deal, "shard bigint, keys binary, nodes binary")
     return map_groups(packs, ["shard"], _shared_entries, "key bigint, node bigint")
 
 

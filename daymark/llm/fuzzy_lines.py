@@ -13,7 +13,6 @@ from daymark.llm.corpus import document_key, is_blank, pack, unpack
 from daymark.llm.jaccard import Similarity
 from daymark.llm.linking import similar_groups
 from daymark.llm.shingles import character_shingles
-from daymark.llm.tasks import Columns, map_batches
 from daymark.operators.joins import lookup
 from daymark.sinks.results import stage
 
@@ -41,9 +40,8 @@ def drop_repeated_lines(
     """
     similarity = Similarity(partial(character_shingles, width=shingle_chars), min_percent)
 
-    def sketch(batch: pa.RecordBatch) -> Columns:
-        signatures = minhash.signatures(similarity.shingles(batch["text"]), banding.slots)
-        return batch["node"], banding.keys(signatures)
+    def band_keys(batch: pa.RecordBatch) -> pa.ListArray:
+        return banding.keys(minhash.signatures(similarity.shingles(batch["text"]), banding.slots))
 
     lines = _lines(documents)
     firsts = stage(
@@ -52,9 +50,8 @@ def drop_repeated_lines(
     )
     n_lines = firsts.agg(F.sum("copies")).first()[0] or 0
     texts = lines.select("node", "text")
-    bands = map_batches(texts, sketch, "node bigint, keys array<bigint>")
     groups = similar_groups(
-        shared_buckets(bands, n_lines * banding.bands),
+        shared_buckets(texts, band_keys, n_lines * banding.bands),
         lambda wanted: lookup(texts, wanted, "node", "semi").distinct(),
         similarity,
     )

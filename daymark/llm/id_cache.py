@@ -13,7 +13,7 @@ class IdCache(dict):
 
     __slots__ = ("_capacity", "_encode")
 
-    def __init__(self, encode: Callable[..., bytes], capacity: int = 600_000) -> None:
+    def __init__(self, encode: Callable[..., bytes], capacity: int = 400_000) -> None:
         super().__init__()
         self._encode, self._capacity = encode, capacity
 

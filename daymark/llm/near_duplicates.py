@@ -83,7 +83,8 @@ def _verdicts(
         "nodes",
     )
     numbered = sketches.withColumnRenamed("row_no", "node")
-    buckets = shared_buckets(numbered.join(nodes, "node", "semi"), nodes.count() * banding.bands)
+    bands = numbered.join(nodes, "node", "semi").select("node", "keys")
+    buckets = shared_buckets(bands, lambda batch: batch["keys"], nodes.count() * banding.bands)
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         rows = numbered.join(wanted, "node", "semi").select("document", "node")

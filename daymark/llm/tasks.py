@@ -41,7 +41,8 @@ def map_stream(
 
     def run(batches: Batches) -> Batches:
         _keep_freed_memory()
-        return map(as_batch, step(batches))
+        yield from map(as_batch, step(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -54,7 +55,7 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(as_batch(step(group))), schema)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Batches:
+def pieces(batches: Iterable[pa.RecordBatch], most_bytes: int = PIECE_BYTES) -> Batches:
     """Halve each batch until the parts are small enough. A row is never split."""
     for batch in batches:
         if batch.nbytes > most_bytes and (half := len(batch) // 2):

@@ -55,7 +55,7 @@ def write_token_files(
     )
 
     def write(batches: Batches) -> Iterator[Columns]:
-        encoded = (_encoded(piece, tokenizer, end_id) for piece in pieces(batches, PIECE_BYTES))
+        encoded = (_encoded(piece, tokenizer, end_id) for piece in pieces(batches))
         part, start = TaskContext.get().partitionId(), 0
         for number, batch in enumerate(gathered(encoded, tokens_per_file * ID_TYPE.itemsize)):
             name = f"{unique_name(f'part-{part:06}-{number:04}')}.tokens"

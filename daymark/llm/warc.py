@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm import task_files, warc_format
-from daymark.llm.tasks import PIECE_BYTES, Batches, Columns, map_stream, pieces
+from daymark.llm.tasks import Batches, Columns, map_stream, pieces
 from daymark.operators.joins import lookup
 from daymark.sinks.results import stage
 from daymark.sinks.workspace import unique_name
@@ -67,7 +67,7 @@ def write_archives(
 
 
 def _write_files(batches: Batches, folder: str, archive_bytes: int) -> Iterator[Columns]:
-    members = (_record(**row) for piece in pieces(batches, PIECE_BYTES) for row in piece.to_pylist())
+    members = (_record(**row) for piece in pieces(batches) for row in piece.to_pylist())
     for first in members:
         name = f"{unique_name('pages')}.warc.gz"
         with task_files.create_file(f"{folder}/{name}") as file:
