@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm.corpus import array_literal, is_blank, pack, unpack, words_of
-from daymark.operators.joins import lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
+# Up to so many trusted ids are sent to every task. For more, the texts have to be shuffled.
+MAX_BROADCAST_IDS = 4_000_000
+
 # A 3-word window is known by a 64-bit hash, and once sorted, repeated windows are neighbours. Plain
 # integers of half that hash and the window's start sort fast, and leave few windows to look at.
 _ROUGH_ORDER = """
@@ -46,7 +48,9 @@ def fit_log_ratios(
     thinly filled bucket says nothing either way. Without trusted text all ratios are 0.
     """
     marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-    texts = lookup(documents.select("doc_id", "text"), marks, "doc_id", "left")
+    if marks.count() <= MAX_BROADCAST_IDS:
+        marks = F.broadcast(marks)
+    texts = documents.select("doc_id", "text").join(marks, "doc_id", "left")
     counts = (
         _with_hashes(texts.withColumn("words", words_of(F.col("text"))))
         .select("is_trusted", F.explode(F.concat("hashes", "pairs")).alias("ngram"))
