@@ -15,14 +15,17 @@ import numpy as np
 MAX_BLOCK = 4096
 
 _FIRST_EPOCH = 16
-_PAIR_SLOTS = 2048
+_PAIR_SLOTS = 1024
 _MAX_ODDS = 64
 _RECORDS = 8
 
-# A context's entry holds its symbol above a record of three bits: "in use", and whether it was right
-# the last two times. As arrays, these constants need no conversion in every step.
+# What is known of a symbol lies side by side, so that it costs one access to memory.
+_SYMBOL = np.dtype([(name, np.int16) for name in ("context", "count", "low", "width")])
+
+# A context's entry holds its symbol above a record of three bits: "in use", and whether it was
+# right the last two times. As arrays, these constants need no conversion in every step.
 _ONE, _RECORD_BITS, _IN_USE, _RECORD_MASK, _PAIR_MULTIPLIER, _PAIR_MASK = (
-    np.array(value, np.int16) for value in (1, 3, 4, _RECORDS - 1, 1265, _PAIR_SLOTS - 1)
+    np.array(value, np.int16) for value in (1, 3, 4, _RECORDS - 1, 633, _PAIR_SLOTS - 1)
 )
 
 
@@ -30,33 +33,31 @@ class MixingModel:
     """Per symbol, call ``predict``, then ``locate`` if the symbol is not known, then ``accept``."""
 
     def __init__(self, alphabet_sizes: np.ndarray, block_size: int) -> None:
-        blocks, width = len(alphabet_sizes), int(alphabet_sizes.max()) + 1
-        self._alphabet_sizes, self._block_size = alphabet_sizes, block_size
+        blocks, width = len(alphabet_sizes), int(alphabet_sizes.max())
+        self._alphabet_sizes, self._block_size = alphabet_sizes.astype(np.int16), block_size
         self._step = self._epoch_end = 0
-        self._next_new = np.zeros(blocks, np.int16)
-
-        self._rows = np.arange(blocks) * width
-        self._counts = np.zeros((blocks, width), np.int16)
-        self._intervals = np.zeros((blocks, width), [("low", np.int16), ("width", np.int16)])
+        self._next_new, self._previous = np.zeros((2, blocks), np.int16)
 
-        self._pair_rows = blocks * width + np.arange(blocks) * _PAIR_SLOTS
-        self._contexts = np.zeros(blocks * (width + _PAIR_SLOTS), np.int16)
-        self._slots = np.stack([self._rows, self._pair_rows])
-        self._previous = np.zeros(blocks, np.int16)
+        self._symbols, self._rows = np.zeros(blocks * width, _SYMBOL), np.arange(blocks) * width
+        # The last symbol's row is worked on in this copy, and goes back with the next step.
+        self._last, self._last_places = np.zeros(blocks, _SYMBOL), self._rows
+        self._pairs = np.zeros(blocks * _PAIR_SLOTS, np.int16)
+        self._pair_rows = self._pair_places = np.arange(blocks) * _PAIR_SLOTS
+        self._entries = np.zeros((2, blocks), np.int16)
 
         self._record_rows = np.arange(2 * blocks).reshape(2, blocks) * _RECORDS
         self._outcomes = np.zeros((2, blocks, _RECORDS, 2), np.int16)
+        self._no_weights = np.zeros((2, blocks), np.int32)
 
     def predict(self) -> np.ndarray:
-        """Look up both orders' guesses, and return the total of the mixed counts."""
+        """Weigh both orders' guesses, and return the total of the mixed counts."""
         if self._step == self._epoch_end:
             self._start_epoch()
-        entries = self._contexts.take(self._slots)
-        self._guesses, self._records = entries >> _RECORD_BITS, entries & _RECORD_MASK
+        self._guesses, self._records = self._entries >> _RECORD_BITS, self._entries & _RECORD_MASK
         self._cases = self._record_rows + self._records.astype(np.intp)
         self._weights = self._weight_table.take(self._cases)
         self._total = self._plain_total + self._weights[0] + self._weights[1]
-        return self._total
+        return self._total.astype(np.int64)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points.
@@ -64,54 +65,63 @@ class MixingModel:
         A guess's weight lies at the start of its symbol's interval. Taking out the weights below
         a point leaves a point among the plain counts, and for those there is a table.
         """
+        if self._owners is None:
+            symbols = np.arange(self._plain.shape[1], dtype=np.int16)
+            self._owners = np.repeat(np.tile(symbols, len(self._plain)), self._plain.ravel())
         points, guesses, weights = points.astype(np.int32), self._guesses, self._weights
-        passed = points - self._intervals.take(self._rows + guesses.astype(np.intp))["low"]
-        is_reversed = guesses[1] < guesses[0]
-        passed[0] -= weights[1] * is_reversed
-        passed[1] -= weights[0] * ~is_reversed
-        np.minimum(np.maximum(passed, 0, out=passed), weights, out=passed)
-        symbols = self._owners.take(self._owner_rows + (points - passed[0] - passed[1]))
-        return np.minimum(symbols, self._next_new)
+        passed = points - self._lows.take(self._low_rows + guesses.astype(np.intp)).astype(np.int32)
+        passed[0] -= weights[1] * (guesses[1] < guesses[0]).astype(np.int32)
+        passed[1] -= weights[0] * (guesses[0] <= guesses[1]).astype(np.int32)
+        np.minimum(np.maximum(passed, self._no_weights, out=passed), weights, out=passed)
+        plain_points = (points - passed[0] - passed[1]).astype(np.intp)
+        return np.minimum(self._owners.take(self._owner_rows + plain_points), self._next_new)
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the symbols' intervals, and learn from them."""
-        places, is_right = self._rows + symbols.astype(np.intp), self._guesses == symbols
-        plain = self._intervals.take(places)
+        is_right, is_new = self._guesses == symbols, symbols == self._next_new
+        self._learn(symbols, is_right.astype(np.int16))
+        self._next_new += is_new.astype(np.int16)
+
         below = self._weights * (self._guesses < symbols).astype(np.int32)
         own = self._weights * is_right.astype(np.int32)
-        low = below[0] + below[1] + plain["low"].astype(np.int32)
-        width = own[0] + own[1] + plain["width"].astype(np.int32)
-        is_new = symbols == self._next_new
+        low = below[0] + below[1] + self._last["low"].astype(np.int32)
+        width = own[0] + own[1] + self._last["width"].astype(np.int32)
         np.maximum(width, (self._total - low) * is_new.astype(np.int32), out=width)
-
-        self._next_new += is_new.astype(np.int16)
-        self._learn(symbols, places, is_right.astype(np.int16))
         return low.astype(np.int64), width.astype(np.int64)
 
-    def _learn(self, symbols: np.ndarray, places: np.ndarray, is_right: np.ndarray) -> None:
-        if self._epoch_end < self._block_size:
-            np.add.at(self._counts.ravel(), places, _ONE)
-            np.add.at(self._outcomes.ravel(), (self._cases + self._cases + is_right).ravel(), _ONE)
-        entries = (self._records & _ONE) << _ONE | is_right
+    def _learn(self, symbols: np.ndarray, is_right: np.ndarray) -> None:
+        """Note the symbols in the contexts that they followed, and move on to their own."""
+        entries, packed = self._entries, self._symbols.view(np.int64)
+        np.bitwise_or((self._records & _ONE) << _ONE, is_right, out=entries)
         entries |= symbols << _RECORD_BITS | _IN_USE
-        self._contexts[self._slots.ravel()] = entries.ravel()
-        self._slots[0] = places
+        self._last["context"], self._pairs[self._pair_places] = entries[0], entries[1]
+        packed[self._last_places] = self._last.view(np.int64)
+
         pairs = self._previous * _PAIR_MULTIPLIER + symbols & _PAIR_MASK
-        np.add(self._pair_rows, pairs.astype(np.intp), out=self._slots[1])
+        self._pair_places = self._pair_rows + pairs.astype(np.intp)
+        self._last_places = self._rows + symbols.astype(np.intp)
+        self._last = self._symbols.take(self._last_places)
+        entries[0], entries[1] = self._last["context"], self._pairs.take(self._pair_places)
         self._previous = symbols
         self._step += 1
+        if self._epoch_end < self._block_size:
+            self._last["count"] += _ONE
+            np.add.at(self._outcomes.ravel(), (self._cases + self._cases + is_right).ravel(), _ONE)
 
     def _start_epoch(self) -> None:
         """Put the counts and outcomes so far into effect."""
         self._epoch_end = max(2 * self._step, _FIRST_EPOCH)
         # Every symbol that can first appear in this epoch is given a count of one.
         reach = np.minimum(self._alphabet_sizes, self._next_new + (self._epoch_end - self._step))
-        symbols = np.arange(reach.max(), dtype=np.int16)
-        counts = np.maximum(self._counts[:, : len(symbols)], symbols < reach[:, None])
-        ends, intervals = np.cumsum(counts, axis=1, dtype=np.int16), self._intervals[:, : len(symbols)]
-        intervals["low"], intervals["width"] = ends - counts, counts
+        self._symbols[self._last_places] = self._last
+        known = self._symbols.reshape(len(reach), -1)[:, : reach.max()]
+        in_reach = np.arange(reach.max(), dtype=np.int16) < reach[:, None]
+        self._plain, self._owners = np.maximum(known["count"], in_reach), None
+        ends = np.cumsum(self._plain, axis=1, dtype=np.int16)
+        self._lows, self._low_rows = ends - self._plain, np.arange(len(ends)) * ends.shape[1]
+        known["low"], known["width"] = self._lows, self._plain
+        self._last = self._symbols.take(self._last_places)
         total = self._plain_total = ends[:, -1].astype(np.int32)
-        self._owners = np.repeat(np.tile(symbols, len(counts)), counts.ravel())
         self._owner_rows = np.cumsum(total) - total
 
         wrong, right = self._outcomes[..., 0], self._outcomes[..., 1]

@@ -53,7 +53,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
         decoder.take(*model.accept(column))
 
     ids = Ragged(np.empty(sum(sizes), ID_TYPE), np.array(sizes))
-    for part, alphabet, numbers, checksum in zip(ids, alphabets, symbols.T, checksums):
+    for part, alphabet, numbers, checksum in zip(ids, alphabets, _transposed(symbols), checksums):
         part[:] = alphabet.take(numbers[: len(part)])
         if crc32(part) != checksum:
             raise CorruptBlockError("a block decodes to other ids than were written")
@@ -88,7 +88,15 @@ def _renumbered(parts: list[np.ndarray], n_ids: int) -> tuple[list[np.ndarray],
         numbers[: len(part)] = table.take(part)
         table[alphabet] = MAX_BLOCK
         alphabets.append(alphabet.astype("<u2" if n_ids <= 1 << 16 else "<u4"))
-    return alphabets, np.ascontiguousarray(symbols.T)
+    return alphabets, _transposed(symbols)
+
+
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(table.shape[::-1], table.dtype)
+    for start in range(0, len(table), 128):
+        result[:, start : start + 128] = table[start : start + 128].T
+    return result
 
 
 def _framed(ids: np.ndarray, alphabet: np.ndarray, words: np.ndarray) -> bytes:

@@ -127,6 +127,8 @@ def _read_files(batches: Batches, folder: str) -> Iterator[Columns]:
             with task_files.open_file(f"{folder}/{entry['file']}") as file:
                 doc_ids, ids = _parsed(file.read())
             starts = entry["start"] + ids.offsets()[:-1]
-            packed = pa.array((row.tobytes() for row in ids), pa.binary(), size=len(ids))
+            offsets = pa.array(ids.offsets() * ID_TYPE.itemsize, pa.int32()).buffers()[1]
+            buffers = [None, offsets, pa.py_buffer(ids.values)]
+            packed = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
             rows = pa.record_batch([doc_ids, starts, ids.sizes, packed], names=list("abcd"))
             yield from (piece.columns for piece in pieces([rows], 8 * PIECE_BYTES))

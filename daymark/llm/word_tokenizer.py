@@ -39,18 +39,17 @@ def text_encoder(tokenizer: str) -> Callable[[Sequence[bytes]], Ragged]:
     def in_full(text: bytes) -> bytes:
         return array("I", library.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
+    def of_letters(lowered: str) -> bytes:
+        symbols = lowered if lowered.isascii() else to_symbols(lowered.encode())
+        return array("I", [token.id for token in tokenize(symbols)]).tobytes()
+
     def by_model(word: bytes) -> bytes:
         letters = word.rstrip(_MARKS)
-        if letters.isalpha():
-            symbols = letters.decode().lower()
-        elif _LATIN_LETTERS.fullmatch(spelling := letters.decode()):
-            symbols = to_symbols(spelling.lower().encode())
-        else:
-            return others[word]
-        ids = array("I", [token.id for token in tokenize(symbols)])
-        return ids.tobytes() + others[word[len(letters) :]]
-
-    others = IdCache(in_full, capacity=100_000)
+        if letters.isalpha() or _LATIN_LETTERS.fullmatch(letters.decode()):
+            return stems[letters.decode().lower()] + others[word[len(letters) :]]
+        return others[word]
+
+    stems, others = IdCache(of_letters, capacity=690_000), IdCache(in_full, capacity=50_000)
     added = [token.content for token in library.get_added_tokens_decoder().values()]
     probe = " ".join([_PROBE, *added, *(f"x{content}s" for content in added)]).encode()
     for by_word in (by_model, in_full):
