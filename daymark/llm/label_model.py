@@ -14,7 +14,7 @@ import numpy as np
 _PRIOR_RATES = np.array([0.001, 0.2])
 _PRIOR_ROWS = np.array([50.0, 2.0])
 
-# A row of known class counts as so many, or the mass of the others would pull the classes off course.
+# A row of known class counts as so many, or the others would pull the classes off course.
 _KNOWN_WEIGHT = 20
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-7
@@ -22,7 +22,7 @@ _TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[class, voter, state of its parent]`` is a voter's chance to fire. Voter 0 is the root."""
+    """``rates[class, voter, state of its parent]`` is the chance to fire. Voter 0 is the root."""
 
     positive_share: float
     parents: np.ndarray
@@ -47,7 +47,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     is_known = ~np.isnan(known)
     counts = np.where(is_known, _KNOWN_WEIGHT, 1) * counts
     # At first each vote makes the positive class ten times likelier. Certainty would never budge.
-    belief = np.where(is_known, known, 1 / (1 + 100 * 0.1 ** votes.sum(axis=1)))
+    belief = np.where(is_known, known, 1 / (1 + 10 * 0.1 ** votes.sum(axis=1)))
     for _ in range(_MAX_ITERATIONS):
         model = _maximised(votes, np.stack([1 - belief, belief]) * counts)
         before, belief = belief, np.where(is_known, known, model.posterior(votes))
@@ -66,7 +66,8 @@ def _maximised(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     alone = (fired + (_PRIOR_RATES * _PRIOR_ROWS)[:, None]) / (rows + _PRIOR_ROWS)[:, None]
     # Where a parent's state is rare, the voter's overall rate stands in.
     by_parent = pairs[:, parents, np.arange(len(parents))]
-    rates = (by_parent[..., 1] + alone[..., None]) / (by_parent.sum(axis=3) + 1)
+    doubt = _PRIOR_ROWS[:, None, None]
+    rates = (by_parent[..., 1] + doubt * alone[..., None]) / (by_parent.sum(axis=3) + doubt)
     rates[:, 0] = alone[:, :1]
 
     both = pairs[1, :, :, 1, 1] / (rows[1] + 1)
