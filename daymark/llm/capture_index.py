@@ -91,7 +91,7 @@ def read_capture_index(spark: SparkSession, index: str, url: str | None = None)
 
 
 def read_payloads(captures: DataFrame, archives: str) -> DataFrame:
-    """``page_id`` and ``payload`` of the responses among some rows of an index, fetched by offset."""
+    """``page_id`` and ``payload`` of the responses among some index rows, fetched by offset."""
     folder = files.qualified(captures.sparkSession, archives)
 
     def fetch(batches: Batches) -> Iterator[Columns]:

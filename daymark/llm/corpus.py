@@ -65,7 +65,7 @@ def document_key() -> Column:
 
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The given working columns beside ``row``, which keeps the input's columns out of their way."""
+    """Working columns beside ``row``, which keeps the input's columns out of their way."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))
 
 
@@ -85,6 +85,7 @@ def _read(spark: SparkSession, data_dir: str, name: str, needed: StructType) ->
     """Read and check a table. One small file is dealt out, or a single core would do all work."""
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
     rows = check_schema(spark.read.parquet(path), needed, name)
-    if len(rows.inputFiles()) > 1 or files.size_in_bytes(spark, path) > cores * _SMALL_BYTES_PER_CORE:
+    small = cores * _SMALL_BYTES_PER_CORE
+    if len(rows.inputFiles()) > 1 or files.size_in_bytes(spark, path) > small:
         return rows
     return rows.repartition(cores)

@@ -38,7 +38,7 @@ def alphanumerics(text: str) -> str:
 
 
 def _is_card(text: str) -> bool:
-    """Sixteen digits count even with a wrong check sum, since a mistyped card still gives it away."""
+    """Sixteen digits count even with a wrong check sum, since a typo hides little."""
     digits = alphanumerics(text)
     return len(digits) == 16 or digits[0] in "3456" and not luhn_sum(digits)
 
@@ -57,7 +57,7 @@ _NOT_IN_NUMBER, _NUMBER_ENDS = r"(?<!\w|\d[.,-])", r"(?!\w|[.,-]\d)"
 
 # Kind, pattern and validity check, in order of precedence. The group ``it`` is the entity.
 _RULES: list[tuple[str, str, Callable[[str], object]]] = [
-    (EMAIL, r"(?u)(?<![\w%+-])(?P<it>[\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,})", bool),
+    (EMAIL, r"(?<![\w%+-])(?P<it>[\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,})", bool),
     (SECRET, rf"\b(?P<it>(?:{KEY_PREFIXES})[\w-]{{16,}})", bool),
     (SECRET, rf"""{_SECRET_WORD}(?P<it>[^\s"'<>\0]{{7,}}[\w=])""", lambda it: not it.isalpha()),
     (
@@ -76,7 +76,8 @@ _RULES: list[tuple[str, str, Callable[[str], object]]] = [
     (IPV4, r"(?<!\w|\d\.)(?P<it>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)", _is_address),
     (
         PHONE,
-        rf"(?=[\d(+]){_NOT_IN_NUMBER}(?P<it>(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}"
+        rf"(?=[\d(+]){_NOT_IN_NUMBER}(?P<it>"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
         r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d)(?!\w)",
         bool,
     ),
@@ -105,7 +106,8 @@ def find_mentions(text: str) -> list[Mention]:
     """All mentions from left to right. They never overlap."""
     mentions = []
     for kind, pattern, is_valid in _COMPILED:
-        found = [Mention(*hit.span("it"), kind) for hit in pattern.finditer(text) if is_valid(hit["it"])]
+        hits = (hit for hit in pattern.finditer(text) if is_valid(hit["it"]))
+        found = [Mention(*hit.span("it"), kind) for hit in hits]
         text = spliced(text, found, ["\0" * (mention.end - mention.start) for mention in found])
         mentions += found
     return sorted([*mentions, *_names(text)])

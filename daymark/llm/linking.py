@@ -180,5 +180,5 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     members = stage(lookup(members, counts, "node"), "overlaps")
     fewest = members.groupBy("key").agg(F.expr("min(size - shared) AS fewest_own"))
-    sizes_at_best = F.expr("size + shared + fewest_own")
-    return lookup(members, fewest, "key").where(similarity.is_enough(F.col("shared"), sizes_at_best))
+    is_hopeful = similarity.is_enough(F.col("shared"), F.expr("size + shared + fewest_own"))
+    return lookup(members, fewest, "key").where(is_hopeful)

@@ -106,7 +106,7 @@ def _margin(axis: int) -> Column:
 
 
 def _with_quotas(cells: DataFrame, rules: list[Tempered | Shares], budget: float) -> DataFrame:
-    """The admitted cells with ``quota_0``, ``quota_1``...: the tokens due to each of their values."""
+    """The admitted cells with ``quota_0``, ``quota_1``...: the tokens due to their values."""
     for axis, rule in enumerate(rules):
         cells = cells.where(rule.admits(F.col("cell")[axis]))
     supplies = (

@@ -91,7 +91,7 @@ def name_shape(name: str, role: str, title: str | None = None) -> str:
 
 
 def invent_name(shape: str, attempt: int, rng: Random) -> str:
-    """A name of that shape. Later attempts draw from ever more names, so there is always one left."""
+    """A name of that shape. Later attempts draw from ever more names, so one is always left."""
     role, script_name, gender = shape.split()
     script = SCRIPTS[script_name]
 
@@ -101,4 +101,5 @@ def invent_name(shape: str, attempt: int, rng: Random) -> str:
     if role == GIVEN and not attempt:
         return choose(script.given)
     stem = "".join(rng.choices(script.syllables.split(), k=2 + attempt // 2))
-    return stem.capitalize() + choose(script.given_endings if role == GIVEN else script.family_endings)
+    endings = script.given_endings if role == GIVEN else script.family_endings
+    return stem.capitalize() + choose(endings)

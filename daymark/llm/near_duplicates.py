@@ -68,7 +68,8 @@ def _verdicts(
         return batch["document"], batch["digest"], sets.sizes, keys
 
     texts = documents.select(document_key().alias("document"), "text")
-    sketches = map_batches(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), sketch, _SKETCHES)
+    hashed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    sketches = map_batches(hashed, sketch, _SKETCHES)
     sketches = stage(sketches.withColumn("row_no", F.monotonically_increasing_id()), "sketches")
 
     # All exact copies of a text are one node, which is named after the first of their rows.
@@ -91,7 +92,8 @@ def _verdicts(
         return texts.join(rows, "document").distinct()
 
     groups = similar_groups(buckets, texts_of, similarity)
-    labelled = nodes.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    label = F.coalesce("component", "node")
+    labelled = nodes.join(groups, "node", "left").withColumn("label", label)
     totals = labelled.groupBy("label").agg(
         F.min("first_id").alias("smallest_id"), F.sum("copies").alias("group_size")
     )

@@ -1,8 +1,8 @@
 """Byte-pair encoding in linear time, by dynamic programming over prefixes.
 
 A sequence of tokens is a byte-pair encoding exactly if every two neighbours, encoded on their own,
-stay those two tokens (Berglund and van der Merwe, 2023). So among the tokens that end a prefix, just
-one is compatible with the last token of the prefix before it. An Aho-Corasick automaton yields
+stay those two tokens (Berglund and van der Merwe, 2023). So among the tokens that end a prefix,
+just one is compatible with the last token of the prefix before it. An Aho-Corasick automaton yields
 those suffix matches, and the stored last tokens are the back-pointers that spell the result.
 """
 

@@ -28,7 +28,8 @@ _ROUGH_ORDER = """
 _SORTED_WINDOWS = """
     sort_array(transform(
       transform(
-        filter(rough, (w, i) -> (w ^ get(rough, i - 1)) >> 32 = 0 OR (w ^ get(rough, i + 1)) >> 32 = 0),
+        filter(rough, (w, i) -> (w ^ get(rough, i - 1)) >> 32 = 0
+                             OR (w ^ get(rough, i + 1)) >> 32 = 0),
         w -> int(w & 4294967295)),
       i -> struct(xxhash64(pairs[i], hashes[i + 2]) AS hash, i AS start)))"""
 _REPEAT_WORDS = """

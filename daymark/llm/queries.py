@@ -5,7 +5,6 @@ can be compared between runs. Files go to ``output``, or else to the shared work
 """
 
 import os
-import secrets
 from datetime import datetime
 from types import MappingProxyType
 
@@ -52,11 +51,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every text with surrogates for its personal data.
 
-    The key defaults to the environment variable ``DAYMARK_SURROGATE_KEY``. Without one, a random
-    key is drawn and forgotten, so another call gives other surrogates.
+    The key defaults to the environment variable ``DAYMARK_SURROGATE_KEY``. Without one, it is a
+    checksum of all original texts, so surrogates repeat for this corpus but not across deliveries.
     """
-    key = key or os.environ.get(KEY_VARIABLE) or secrets.token_hex()
-    replaced = replace_entities(read_documents(spark, data_dir), key.encode())
+    documents = read_documents(spark, data_dir)
+    key = key or os.environ.get(KEY_VARIABLE) or _checksum(documents)
+    replaced = replace_entities(documents, key.encode())
     return replaced.withColumn("n_entities", F.size("spans").cast("bigint"))
 
 
@@ -146,5 +146,10 @@ def with_bpe_digests(round_trips: DataFrame) -> DataFrame:
     )
 
 
+def _checksum(documents: DataFrame) -> str:
+    halves = (f"sum(cast(conv(substr(digest, {n}, 16), 16, 10) AS decimal(28)))" for n in (1, 17))
+    return str(tuple(documents.selectExpr("sha2(text, 256) AS digest").selectExpr(*halves).first()))
+
+
 def _is_held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 <=> 2")

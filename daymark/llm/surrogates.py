@@ -59,8 +59,8 @@ def replace_entities(documents: DataFrame, key: bytes) -> DataFrame:
 def _retried_entities(entities: DataFrame, key: bytes) -> DataFrame:
     """The entities whose first surrogate collides, with the ``attempt`` that gives a free one.
 
-    In each pass, all entities that are still waiting propose a surrogate. It is granted unless it is
-    a real value or was granted before, and to only one of those who want it.
+    In each pass, all entities that are still waiting propose a surrogate. It is granted unless it
+    is a real value or was granted before, and to only one of those who want it.
     """
 
     def propose(attempt: int, batch: pa.RecordBatch) -> Columns:
@@ -110,7 +110,8 @@ def _rewritten(key: bytes, batch: pa.RecordBatch) -> Columns:
             entity, original = identify(key, text, mention), text[mention.start : mention.end]
             new = dressed_like(original, mention.kind, invent(key, entity, attempts.get(entity, 0)))
             replacements.append(new)
-            spans[row].append((mention.start + shift, mention.start + shift + len(new), mention.kind))
+            start = mention.start + shift
+            spans[row].append((start, start + len(new), mention.kind))
             shift += len(new) - len(original)
         texts[row] = spliced(text, mentions, replacements)
     return batch["document"].field("doc_id"), texts, spans

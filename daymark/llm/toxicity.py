@@ -74,7 +74,8 @@ def train_toxicity(
 
     A null text counts as empty and gets the score of a text without any sign of toxicity. Texts of
     any length are read in full. Labels with a null are ignored, and a document labelled both ways
-    is toxic. Rows with null or repeated ids all count and are all scored. Other columns are ignored.
+    is toxic. Rows with null or repeated ids all count and are all scored. Other columns are
+    ignored.
     """
     if len(voters.names) + MINED_LEXICONS > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS - MINED_LEXICONS} voters can be given")
@@ -94,7 +95,10 @@ def train_toxicity(
     voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
     label_model = _fit_to_votes(labelled, voters)
 
-    terms = _telling_terms(texts, lambda _, found: label_model.posterior(voters.vote(found)), max_terms)
+    def posterior(_: pa.RecordBatch, found: Terms) -> np.ndarray:
+        return label_model.posterior(voters.vote(found))
+
+    terms = _telling_terms(texts, posterior, max_terms)
     features = stage(_features(texts, voters, label_model, terms), "features")
     weights, intercept = _fit_weights(features, len(voters.names) + len(terms))
     classifier = ToxicityClassifier(voters, label_model, terms, weights, intercept)
@@ -108,7 +112,8 @@ def _telling_terms(texts: DataFrame, toxicity_of: Labeller, max_terms: int) -> l
         terms = Terms(batch["text"])
         vocabulary, held = terms.every()
         weights, size = np.repeat(toxicity_of(batch, terms), held.sizes), len(vocabulary)
-        return vocabulary, np.bincount(held.values, weights, size), np.bincount(held.values, None, size)
+        toxic = np.bincount(held.values, weights, minlength=size)
+        return vocabulary, toxic, np.bincount(held.values, minlength=size)
 
     telling = (
         map_batches(texts, tally, "term string, toxic double, texts bigint", _PIECE_BYTES)
@@ -171,7 +176,7 @@ def _features(
 
 
 def _fit_weights(features: DataFrame, n_features: int) -> tuple[list[float], float]:
-    """Logistic regression on soft labels: each set of features is a weighted row of either class."""
+    """Logistic regression on soft labels: a set of features is a weighted row of each class."""
     # This nearly clean blank text makes both classes exist, whatever the corpus.
     blank = features.sparkSession.sql("SELECT cast(array() AS array<int>), 0.01D")
     examples = stage(
@@ -183,7 +188,8 @@ def _fit_weights(features: DataFrame, n_features: int) -> tuple[list[float], flo
         "examples",
     )
     numbers = [str(number) for number in range(n_features)]
-    vectors = CountVectorizerModel.from_vocabulary(numbers, "numbers", "features").transform(examples)
+    vectorizer = CountVectorizerModel.from_vocabulary(numbers, "numbers", "features")
     penalty = 1 / (_PRIOR_VARIANCE * (features.count() + 1))
-    fit = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False).fit(vectors)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
+    fit = regression.fit(vectorizer.transform(examples))
     return fit.coefficients.toArray().tolist(), fit.intercept

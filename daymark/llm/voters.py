@@ -1,4 +1,4 @@
-"""Lexicons and patterns that each call a text toxic or abstain, and the terms that they look for."""
+"""Lexicons and patterns that each call a text toxic or abstain, and the terms of a text."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -22,7 +22,8 @@ LEXICONS = {
 
 # Abusive turns of phrase, matched against the lower-cased text.
 PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:clown|freak|garbage|pig|trash)\b",
+    "name_calling": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?"
+    r"(?:clown|freak|garbage|pig|trash)\b",
     "threat": r"\b(?:i|we)(?:'ll| will|'m going to| am going to) (?:hurt|kill|strangle) you\b",
     "dismissal": r"\b(?:kill yourself|go to hell|drop dead|shut the \w+ up|nobody likes you)\b",
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole)",
@@ -44,7 +45,8 @@ class Terms:
         sizes, kinds = pc.utf8_length(spellings), [spellings]
         for length in STEM_LENGTHS:
             longer = pc.if_else(pc.greater(sizes, length), spellings, None)
-            kinds += [pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", "")]
+            stems = pc.utf8_slice_codeunits(longer, 0, length)
+            kinds.append(pc.binary_join_element_wise(stems, "*", ""))
         coded = pa.concat_arrays(kinds).dictionary_encode()
         self._singles = coded.dictionary
         self._of_word = coded.indices.fill_null(-1).to_numpy().reshape(len(kinds), -1).T

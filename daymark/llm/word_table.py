@@ -20,8 +20,8 @@ _SPACES = np.frombuffer(b" " * 8, "<u8")[0]
 class WordTable:
     """A hash table of fixed size in which a word takes the slot of whatever word was there.
 
-    A slot holds the word itself, so a hit is exact. ``encode`` gives the packed 32-bit ids of a word
-    that is not there or does not fit.
+    A slot holds the word itself, so a hit is exact. ``encode`` gives the packed 32-bit ids of a
+    word that is not there or does not fit.
     """
 
     def __init__(self, encode: Callable[[bytes], bytes], slot_bits: int = 22) -> None:
@@ -47,7 +47,9 @@ class WordTable:
         text_ends = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
         return Ragged(ids.values, np.diff(ids.offsets()[text_ends]))
 
-    def _remember(self, places: np.ndarray, keys: np.ndarray, ids: Ragged, fits: np.ndarray) -> None:
+    def _remember(
+        self, places: np.ndarray, keys: np.ndarray, ids: Ragged, fits: np.ndarray
+    ) -> None:
         fits = fits & (ids.sizes <= _MAX_IDS) & (Ragged(ids.values >> 16, ids.sizes).sums() == 0)
         slots = np.zeros(fits.sum(), _SLOT)
         slots["key"], slots["n_ids"] = keys[fits], ids.sizes[fits]

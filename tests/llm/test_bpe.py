@@ -31,7 +31,9 @@ def library(definition):
 
 def merged_pair_by_pair(piece, merges):
     parts = [bytes([byte]) for byte in piece]
-    while found := [(merges.index(pair), n) for n, pair in enumerate(pairwise(parts)) if pair in merges]:
+    while found := [
+        (merges.index(pair), n) for n, pair in enumerate(pairwise(parts)) if pair in merges
+    ]:
         _, n = min(found)
         parts[n : n + 2] = [parts[n] + parts[n + 1]]
     return parts
@@ -48,7 +50,9 @@ def test_prefixes_give_the_tokens_of_merging_pair_by_pair(seed):
     encoder = PrefixEncoder(merges)
     for size in range(60):
         piece = bytes(rng.choices(b"aaab", k=size))
-        assert [encoder.tokens[n] for n in encoder.encode(piece)] == merged_pair_by_pair(piece, merges)
+        assert [
+            encoder.tokens[n] for n in encoder.encode(piece)
+        ] == merged_pair_by_pair(piece, merges)
 
 
 def test_merges_out_of_order_are_refused():
@@ -65,7 +69,9 @@ def test_all_characters_are_cut_as_the_library_cuts_them(library):
 
 def test_awkward_texts_get_the_librarys_ids(definition, library):
     rng = random.Random(1)
-    parts = [*" \n\t\r\x1c\x85\u00a0'sdmaé東😀1٣.!-", "'ll", "'RE", "  ", "<|endoftext|>", "<|", "the"]
+    parts = [
+        *" \n\t\r\x1c\x85\u00a0'sdmaé東😀1٣.!-", "'ll", "'RE", "  ", "<|endoftext|>", "<|", "the"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     codec = bpe.ByteLevelCodec(definition)
     ids = codec.encode(pa.array(texts))
@@ -83,7 +89,9 @@ def test_odd_rows_come_back_from_their_ids(spark, definition, library):
 
 def test_broken_sequences_decode_as_in_the_library(spark, definition, library):
     cut_off = library.encode("a😀").ids[:-1]
-    rows = frame(spark, "doc_id bigint, ids array<int>", [(1, [*cut_off, 10**6, None, -1]), (2, None)])
+    rows = frame(
+        spark, "doc_id bigint, ids array<int>", [(1, [*cut_off, 10**6, None, -1]), (2, None)]
+    )
     assert rows_of(bpe.decode_ids(rows, definition)) == [(1, library.decode(cut_off)), (2, "")]
 
 

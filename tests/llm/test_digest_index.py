@@ -64,4 +64,6 @@ def test_a_name_that_belongs_to_another_folder_is_refused(spark, index, location
 
 
 def test_the_query_equals_its_plain_sql(spark, sample_dir):
-    assert sorted_rows(exact_duplicates(spark, sample_dir)) == by_sql(EXACT_DUPLICATES_SQL, sample_dir)
+    assert sorted_rows(
+        exact_duplicates(spark, sample_dir)
+    ) == by_sql(EXACT_DUPLICATES_SQL, sample_dir)

@@ -67,6 +67,8 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_topic_with_the_most_keywords_wins_and_ties_go_by_name(spark):
-    topics = {"Team coach law": "sport", "team team law": "law", "nothing": "general", None: "general"}
+    topics = {
+        "Team coach law": "sport", "team team law": "law", "nothing": "general", None: "general"
+    }
     rows = with_tokens_and_topic(frame(spark, "text string", [(text,) for text in topics]))
     assert dict(rows_of(rows.select("text", "topic"))) == topics

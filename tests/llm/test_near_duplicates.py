@@ -36,7 +36,8 @@ def shingle_set(text, width=4):
 def tangled_texts():
     """A family on both sides of the threshold, a chain, a template, and two borderline pairs."""
     base, stream, template = prose(1, 120), prose(2, 400).split(), prose(3, 100)
-    borderline = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in zip("aabb", (103, 83, 103, 82))]
+    sizes = [("a", 103), ("a", 83), ("b", 103), ("b", 82)]
+    borderline = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes]
     return [
         *(edited(base, seed, 1 + seed % 5) for seed in range(60)),
         *(" ".join(stream[start : start + 100]) for start in range(0, 300, 9)),
@@ -106,7 +107,9 @@ def test_a_hot_bucket_key_is_spread_over_the_shards(monkeypatch):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(5, 200)
-    documents = cluttered(spark, [(2, edited(text, 1, 1)), (1, text), (1, text), (3, None), (4, None)])
+    documents = cluttered(
+        spark, [(2, edited(text, 1, 1)), (1, text), (1, text), (3, None), (4, None)]
+    )
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert sorted_rows(kept.select("doc_id", "kept")) == [(1, "extra"), (3, "extra"), (4, "extra")]

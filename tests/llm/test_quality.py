@@ -64,7 +64,9 @@ def test_without_trusted_text_nothing_speaks_against_a_document(spark, rows):
 
 
 def test_filtering_needs_no_python_no_shuffle_and_one_evaluation(spark, sample_dir):
-    kept = assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), [0.0]).where("kept")
+    kept = assess_quality(
+        spark.read.parquet(f"{sample_dir}/documents.parquet"), [0.0]
+    ).where("kept")
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(kept))
     assert steps_of(kept).count("slice(") == 1
 

@@ -72,7 +72,9 @@ def test_each_order_of_the_model_saves_bits():
 def test_every_flipped_or_missing_byte_is_noticed():
     (block,) = encode_blocks(np.arange(40) % 9)
     for place in range(len(block)):
-        for damaged in (block[:place] + bytes([block[place] ^ 4]) + block[place + 1 :], block[:place]):
+        for damaged in (
+            block[:place] + bytes([block[place] ^ 4]) + block[place + 1 :], block[:place]
+        ):
             with pytest.raises(CorruptBlockError):
                 decode_blocks([damaged])
 
@@ -100,11 +102,15 @@ def test_words_that_fight_over_few_slots_keep_their_own_ids():
 def test_odd_rows_come_back_in_order_from_many_files(spark, definition, tmp_path):
     rows = [*ODD_ROWS, *((n, prose(n, 3000)) for n in range(150, 0, -1))]
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        write_token_files(cluttered(spark, rows), str(tmp_path), definition, 2, tokens_per_file=1000)
+        write_token_files(
+            cluttered(spark, rows), str(tmp_path), definition, 2, tokens_per_file=1000
+        )
     assert len(list(tmp_path.glob("*.tokens"))) > 2
     (tmp_path / "part-of-a-lost-attempt.tokens").write_bytes(b"half a file")
     stored = read_token_files(spark, str(tmp_path))
-    assert sorted(rows_of(stored), key=lambda row: row[1]) == list(stored_in_order(rows, definition))
+    assert sorted(
+        rows_of(stored), key=lambda row: row[1]
+    ) == list(stored_in_order(rows, definition))
 
 
 def test_a_damaged_file_fails_the_read_and_a_folder_is_written_once(spark, definition, tmp_path):

@@ -30,7 +30,9 @@ def test_accuracies_and_a_copied_voter_are_found_without_any_label():
     assert model.accuracies == pytest.approx([truth[fired].mean() for fired in votes.T], abs=0.05)
     assert model.correlations[4, 5] == pytest.approx(1)
     assert abs(model.correlations[0, 1]) < 0.1
-    only_the_twins, two_good_ones = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]], bool))
+    only_the_twins, two_good_ones = model.posterior(
+        np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]], bool)
+    )
     assert only_the_twins < 0.1 < 0.9 < two_good_ones
 
 

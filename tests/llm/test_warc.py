@@ -69,7 +69,9 @@ def crawl(spark, tmp_path_factory):
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 7, 8, 33])
 def test_the_loser_tree_merges_any_number_of_runs(k):
     rng = random.Random(k)
-    runs = [sorted(rng.randbytes(rng.randrange(2)) for _ in range(rng.randrange(9))) for _ in range(k)]
+    runs = [
+        sorted(rng.randbytes(rng.randrange(2)) for _ in range(rng.randrange(9))) for _ in range(k)
+    ]
     assert list(loser_tree.merge(runs)) == sorted(item for run in runs for item in run)
 
 
