@@ -23,7 +23,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     with other nulls stay or go like any other. Extra columns are dropped, here and in every stage,
     and no rows give no rows.
     """
-    return judged_by_labels(docs, read_labels(spark, sf_dir)).where("kept").select(*DOCUMENT_COLUMNS)
+    judged = judged_by_labels(docs, read_labels(spark, sf_dir))
+    return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
