@@ -59,7 +59,7 @@ class ContactRegister:
         self.apply(self.changes(paired_accounts(users, new_sign_ins, self._types), load_no))
 
     def changes(self, paired: DataFrame, load_no: int) -> DataFrame:
-        """The rows that some ``paired_accounts`` insert or change, with ``is_known`` and ``old_day``.
+        """The rows that ``paired_accounts`` insert or change, with ``is_known`` and ``old_day``.
 
         The register is scanned once, and is not shuffled for a small load.
         """

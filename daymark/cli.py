@@ -124,9 +124,9 @@ JOBS = (
 ALWAYS_REQUIRED = ("as_of", "run_time", "last", "cutoff", "moments", "location")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job, then save or show its result. A failing job ends the process with an error."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daymark").setLevel(logging.INFO)
@@ -137,11 +137,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all commands, derived from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="daymark", description="Growth reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about

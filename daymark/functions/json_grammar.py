@@ -25,7 +25,8 @@ _KIND = "translate(substr(token, 1, 1), '-0123456789tfn', 'xxxxxxxxxxxxxx')"
 
 _DECODED = r"""array_join(transform(
     regexp_extract_all(substr({0}, 2, length({0}) - 2), r'[^\\]++|(?:\\u....|\\.)++', 0),
-    part -> if(startswith(part, chr(92)), get_json_object(concat('"', part, '"'), '$'), part)), '')"""
+    part -> if(startswith(part, chr(92)), get_json_object(concat('"', part, '"'), '$'), part)),
+    '')"""
 
 
 def json_tokens(text: str) -> Column:
@@ -50,7 +51,8 @@ def top_level_entries(tokens: str) -> Column:
               state.position + 1 AS position,
               if(state.expected = ':VO$', concat(state.keys, array(state.position - 1)), state.keys)
                 AS keys),
-            state -> if(state.expected = '$' AND try_element_at({tokens}, -1) = '', state.keys, NULL)),
+            state -> if(
+              state.expected = '$' AND try_element_at({tokens}, -1) = '', state.keys, NULL)),
           i -> struct(
             {_DECODED.format(key)} AS key,
             CASE WHEN startswith({value}, '"') THEN {_DECODED.format(value)}

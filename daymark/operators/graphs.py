@@ -178,7 +178,8 @@ def _searched_in_tasks(placed: DataFrame, shares: int, hops_so_far: int) -> Data
 
     def search(share: pa.Table) -> pa.Table:
         keys_of, nodes_of, starts = defaultdict(list), defaultdict(list), set()
-        for node, key, source in zip(*(share[name].to_pylist() for name in ("node", "key", "source"))):
+        columns = (share[name].to_pylist() for name in ("node", "key", "source"))
+        for node, key, source in zip(*columns):
             keys_of[node].append(key)
             nodes_of[key].append(node)
             if source is not None:
@@ -195,7 +196,7 @@ def _searched_in_tasks(placed: DataFrame, shares: int, hops_so_far: int) -> Data
         return pa.Table.from_struct_array(pa.array(queue[len(starts) :], row))
 
     kind = placed.schema["node"].dataType.simpleString()
-    dealt = placed.select("node", "key", "source", F.pmod("component", F.lit(shares)).alias("share"))
+    dealt = placed.selectExpr("node", "key", "source", f"pmod(component, {shares}) AS share")
     return dealt.groupBy("share").applyInArrow(search, f"node {kind}, hops int, source {kind}")
 
 

@@ -28,11 +28,11 @@ def join_in_tiles(left: DataFrame, right: DataFrame, block_rows: int = 500) -> D
     """The inner join on ``key`` of two sides that may both hold a key many times.
 
     Adaptive execution goes by the size of a join's input and misses one whose output explodes. Here
-    each key's rows are cut into blocks by their ``salt``, a stored column that tells rows apart, and
-    every two blocks meet in a tile of their own. The tasks are sized by the number of pairs.
+    each key's rows are cut into blocks by their ``salt``, a stored column that tells rows apart,
+    and every two blocks meet in a tile of their own. The tasks are sized by the number of pairs.
     """
-    sizes = [side.groupBy("key").agg(F.count("*").alias(n)) for side, n in ((left, "m"), (right, "n"))]
-    grids = stage(sizes[0].join(sizes[1], "key"), "grids")
+    sizes = left.groupBy("key").count().join(right.groupBy("key").count(), "key")
+    grids = stage(sizes.toDF("key", "m", "n"), "grids")
     pairs = grids.agg(F.expr("coalesce(sum(m * n), 0)")).first()[0]
     tasks = max(pairs // PAIRS_PER_TASK, shuffle_width(left.sparkSession))
 

@@ -19,7 +19,8 @@ from daymark.sources.tables import SNAPSHOTS, USERS, read_table
 def load_accounts(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Ingest the accounts above the stored bookmark, and return all ingested so far.
 
-    If the output is the data folder's own table of accounts, the source is the plain file beside it.
+    If the output is the data folder's own table of accounts, the source is the plain file beside
+    it.
     """
     is_in_place = files.qualified(spark, output) == files.qualified(spark, f"{data_dir}/{USERS}")
     target = AccountIngest(spark, output)

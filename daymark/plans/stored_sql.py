@@ -38,7 +38,8 @@ def sql_section_weekly_downloads(
     scope: ReportScope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Keep a SQL section over the whole history: this week's downloads against last week's."""
-    section, snapshots = replace(WEEKLY_DOWNLOADS, template=template), read_counters(spark, data_dir)
+    section = replace(WEEKLY_DOWNLOADS, template=template)
+    snapshots = read_counters(spark, data_dir)
     tables = history_tables(snapshots, scope.downloads_row, scope.unreported_platforms)
     rows = section.layout(1).finish(section.figures(spark, tables, as_of))
     return save(rows, output or work_folder(spark, "weekly_downloads")).orderBy("row_no")

@@ -199,7 +199,8 @@ _WEEKLY_GAINS = f"""
            {_LEVEL.format("2024-03-03")} - {_LEVEL.format("2024-02-25")} AS prev,
            {_LEVEL.format("2024-03-10")} - {_LEVEL.format("2024-03-03")} AS curr
     FROM {READINGS}
-    WHERE downloads IS NOT NULL AND record_date <= '2024-03-10' AND {IS_REPORTED} GROUP BY platform"""
+    WHERE downloads IS NOT NULL AND record_date <= '2024-03-10' AND {IS_REPORTED}
+    GROUP BY platform"""
 
 WEEKLY_DOWNLOADS_SQL = _section(
     _WEEKLY_GAINS, "is_total, growth DESC, label", "label, prev, curr, growth, growth_pct"

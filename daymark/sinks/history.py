@@ -42,7 +42,9 @@ def stored_days(snapshots: DataFrame) -> list[date]:
     """The days of a history that is stored by day, from its list of files alone; else none."""
     folders = (re.search(rf"/{DAY}=([0-9-]{{10}})/[^/]*$", file) for file in snapshots.inputFiles())
     days = {folder and folder[1] for folder in folders}
-    return [] if None in days or DAY not in snapshots.columns else sorted(map(date.fromisoformat, days))
+    if None in days or DAY not in snapshots.columns:
+        return []
+    return sorted(map(date.fromisoformat, days))
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +84,7 @@ class SnapshotHistory:
     def create(
         cls, location: TableLocation, rows: DataFrame, check: Callable[[DataFrame], None]
     ) -> "SnapshotHistory":
-        """Start a history with ``rows``. It is catalogued only if ``check`` accepts them as written."""
+        """Start a history with ``rows``. It is catalogued once ``check`` accepts its files."""
         spark, folder = rows.sparkSession, location.folder
         commits = table_log(spark, folder)
         if commits.version or spark.catalog.tableExists(location.name):
@@ -90,7 +92,8 @@ class SnapshotHistory:
         _require_no_other_table(spark, folder)
         load = make_own_folder(spark, folder, f"{_LOAD}=v1")
         check(save(rows.withColumn(DAY, utc_date(STAMP)), f"{folder}/{load}", partition_by=DAY))
-        commits.commit(schema=rows.schema.jsonValue(), partitions=_partitions_of(spark, folder, load))
+        partitions = _partitions_of(spark, folder, load)
+        commits.commit(schema=rows.schema.jsonValue(), partitions=partitions)
         return cls(spark, location, rows.schema)
 
     @property

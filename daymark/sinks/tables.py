@@ -124,7 +124,7 @@ class KeyedTable(CommittedTable):
         return self._current(lambda rows: rows)
 
     def read_matching(self, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """As for any table, with ``keys`` among its own; parts are narrowed before they are merged."""
+        """As for any table, but by its own ``keys``. Parts are narrowed before they are merged."""
         return self._current(lambda rows: rows.join(load.select(*keys), list(keys), "semi"))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -168,7 +168,9 @@ class KeyedTable(CommittedTable):
         untouched = base.join(narrow(self._scan(later, self.schema)), self.keys, "anti")
         return self._latest_changes(later, narrow).drop("_version").unionByName(untouched)
 
-    def _latest_changes(self, parts: Sequence[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def _latest_changes(
+        self, parts: Sequence[str], narrow: Narrowing = lambda rows: rows
+    ) -> DataFrame:
         """Each key's last row in some parts of changes. The window holds one row per part."""
         changes = narrow(self._scan(parts, StructType(list(self.schema)).add("_version", "long")))
         if len(parts) == 1:

@@ -120,22 +120,27 @@ def _new_pairs(batch: DataFrame, seen: DataFrame, max_delay_seconds: int) -> Dat
     slots = batch.agg(F.collect_set("slot")).first()[0]
     near = seen.where(F.col("slot").isin({slot + step for slot in slots for step in (-1, 0, 1)}))
     near = lookup(near, batch.select("uuid").distinct(), "uuid", "semi")
-    events = batch.selectExpr("*", "true AS is_new").unionByName(near.selectExpr("*", "false AS is_new"))
+    new, old = batch.selectExpr("*", "true AS is_new"), near.selectExpr("*", "false AS is_new")
+    events = new.unionByName(old)
 
-    # A sign-up meets the sign-ins of its own and the next slot: all if it is new, else the new ones.
+    # A sign-up meets the sign-ins of its own and the next slot: all if it is new, else new ones.
+    key = "struct(uuid, slot, meets_all) AS key"
     accounts = (
         events.where("is_sign_up")
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-        .selectExpr("struct(uuid, slot, is_new AS meets_all) AS key", "salt", "id", "reg_platform", "at")
+        .withColumnRenamed("is_new", "meets_all")
+        .selectExpr(key, "salt", "id", "reg_platform", "at")
     )
     links = (
         events.where("NOT is_sign_up")
         .withColumn("meets_all", F.expr("explode(if(is_new, array(true, false), array(true)))"))
-        .selectExpr("struct(uuid, slot, meets_all) AS key", "salt", "device_type", "at AS linked_at")
+        .selectExpr(key, "salt", "device_type", "at AS linked_at")
     )
     return (
         join_in_tiles(accounts, links)
-        .selectExpr("id", "key.uuid", "reg_platform", "device_type", "linked_at - at AS delay_seconds")
+        .selectExpr(
+            "id", "key.uuid", "reg_platform", "device_type", "linked_at - at AS delay_seconds"
+        )
         .where(F.col("delay_seconds").between(0, max_delay_seconds))
     )
 

@@ -104,7 +104,9 @@ class StaleCounterStream(StreamJob):
         def take_in(batch: DataFrame, batch_id: int) -> None:
             arrived = stage(batch.distinct(), "sightings")
             known = stage(table.read_matching(arrived, ["meta_id"]), "statuses")
-            ends = known.selectExpr("meta_id", "explode(array(unchanged_since, last_seen))", "digest")
+            ends = known.selectExpr(
+                "meta_id", "explode(array(unchanged_since, last_seen))", "digest"
+            )
             evidence = arrived.union(ends)
             late = arrived.join(known, "meta_id").where("at < last_seen").select("meta_id")
             if not late.isEmpty():
@@ -130,7 +132,7 @@ class StaleCounterStream(StreamJob):
 
 
 def _status(sightings: DataFrame, stale_after: timedelta) -> DataFrame:
-    """Each counter's status from its sightings. Copies are merged, so there is about one per run."""
+    """Each counter's status from its sightings. The window holds about one per run."""
     text = F.struct("digest")
     is_change = ~F.lag(text).over(Window.partitionBy("meta_id").orderBy("at")).eqNullSafe(text)
     unchanged_for = F.expr("unix_micros(last_seen) - unix_micros(unchanged_since)")

@@ -225,7 +225,9 @@ def test_one_history_goes_through_compaction_ingest_daily_run_and_retention(
     upkeep.snapshot_retention(spark, tables, at("2024-03-04"), location)
     assert sum(path.stat().st_size for path in data_files(location)) < before
     table = spark.table(location.name)
-    assert sorted_rows(spark.read.parquet(location.folder).select(*table.columns)) == sorted_rows(table)
+    assert sorted_rows(
+        spark.read.parquet(location.folder).select(*table.columns)
+    ) == sorted_rows(table)
     assert sorted(row.copies for row in table.collect()) == [1, 1, 1, 1, 1, 2]
     assert "drift" not in caplog.text
 
@@ -260,7 +262,9 @@ def test_a_table_of_another_layout_is_refused_before_anything_is_written(spark,
         (snapshot_pending_changes, [], ["2024-03-10"]),
     ],
 )
-def test_looking_back_opens_only_the_days_that_matter(spark, location, tmp_path, job, options, days):
+def test_looking_back_opens_only_the_days_that_matter(
+    spark, location, tmp_path, job, options, days
+):
     tables = write_tables(tmp_path, meta_information=LIVE, meta_snapshots=EARLIER)
     from_flat = sorted_rows(job(spark, tables, *options))
     upkeep.snapshot_compact_by_day(spark, tables, replace(location, folder=f"{tables}/{SNAPSHOTS}"))

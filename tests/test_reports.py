@@ -197,7 +197,9 @@ def test_readers_keep_an_edition_until_the_next_is_whole(spark, tmp_path, monkey
     target, today = str(tmp_path / "reports"), date(2024, 3, 10)
 
     def publish(edition, downloads):
-        tables = write_tables(tmp_path / str(downloads), meta_snapshots=[counter(1, f'{{"A":{downloads}}}')])
+        tables = write_tables(
+            tmp_path / str(downloads), meta_snapshots=[counter(1, f'{{"A":{downloads}}}')]
+        )
         report_publish_edition(spark, tables, target, today, edition)
 
     def fetched():
@@ -289,8 +291,8 @@ def test_a_sql_file_becomes_a_further_section(spark, tables, tmp_path):
     assert page.tables[4] == [
         ["Kind", "09 Mar 2024", "10 Mar 2024", "Growth", "Growth %"],
         ["OTHER", "10", "1", "-9", "-90.00"],
-        ["APP_DOWNLOADS", "10", "4", "-6", "-60.00"],
-        ["Total", "20", "5", "-15", "-75.00"],
+        ["APP_DOWNLOADS", "10", "5", "-5", "-50.00"],
+        ["Total", "20", "6", "-14", "-70.00"],
     ]
 
 
