@@ -187,8 +187,7 @@ def _connection(path: str) -> Connection:
 
 
 def _database_table(text: str) -> DatabaseTable:
-    name, split_column = text.rsplit(":", 1)
-    return DatabaseTable(name, split_column)
+    return DatabaseTable(*text.split(":"))
 
 
 def _report_scope(path: str) -> ReportScope:
@@ -208,7 +207,7 @@ _VALUE_FORMATS: dict[Any, tuple[Callable[[str], Any], str]] = {
     timedelta: (_utc_offset, "+HH:MM"),
     TableLocation: (_table_location, "DATABASE.TABLE=FOLDER"),
     Connection: (_connection, "JSON_FILE"),
-    DatabaseTable: (_database_table, "TABLE:SPLIT_COLUMN"),
+    DatabaseTable: (_database_table, "TABLE:SPLIT_COLUMN[:KEY_COLUMN]"),
     ReportScope: (_report_scope, "JSON_FILE"),
     Mapping[int, str]: (_names_by_code, "CODE=NAME,..."),
 }
