@@ -50,15 +50,15 @@ def _is_address(text: str) -> bool:
         return False
 
 
-# The public prefixes of access keys, and the words that announce a secret.
-KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_live_"
+# The public prefixes of access keys and web tokens, and the words that announce a secret.
+KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|eyJ"
 _SECRET_WORD = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _NOT_IN_NUMBER, _NUMBER_ENDS = r"(?<!\w|\d[.,-])", r"(?!\w|[.,-]\d)"
 
 # Kind, pattern and validity check, in order of precedence. The group ``it`` is the entity.
 _RULES: list[tuple[str, str, Callable[[str], object]]] = [
     (EMAIL, r"(?<![\w%+-])(?P<it>[\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,})", bool),
-    (SECRET, rf"\b(?P<it>(?:{KEY_PREFIXES})[\w-]{{16,}})", bool),
+    (SECRET, rf"\b(?P<it>(?:{KEY_PREFIXES})[\w-]{{16,}}(?:\.[\w-]{{16,}})*)", bool),
     (SECRET, rf"""{_SECRET_WORD}(?P<it>[^\s"'<>\0]{{7,}}[\w=])""", lambda it: not it.isalpha()),
     (
         IBAN,
@@ -77,8 +77,10 @@ _RULES: list[tuple[str, str, Callable[[str], object]]] = [
     (
         PHONE,
         rf"(?=[\d(+]){_NOT_IN_NUMBER}(?P<it>"
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d)(?!\w)",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d"
+        r"|(?<!\d )0[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{3,4})(?![ .,-]\d)"
+        r")(?!\w)",
         bool,
     ),
 ]

@@ -43,6 +43,7 @@ _MARK_OF = {char: mark for mark in "#<>{}" for char in _ALPHABETS[mark]}
 _OCTETS = {"#": range(1, 10), "##": range(10, 100), "###": range(100, 224)}
 _NUMBERS = (CARD, IBAN, PHONE, SSN)
 _NATIONAL_DIGITS = 10
+_TRUNK_PREFIX = "0"
 
 # After each so many collisions a format counts as used up, and gets one more digit.
 _ATTEMPTS_PER_SIZE = 8
@@ -91,7 +92,7 @@ def invent(key: bytes, entity: Entity, attempt: int) -> str:
 
 
 def dressed_like(original: str, kind: str, surrogate: str) -> str:
-    """A surrogate with the spacing and punctuation of one mention, and its country code."""
+    """A surrogate with the spacing and punctuation of one mention, and its dialling prefix."""
     if kind not in _NUMBERS:
         return surrogate
     chars, size = list(original), len(_canonical(kind, original))
@@ -106,7 +107,7 @@ def _canonical(kind: str, original: str) -> str:
         digits = alphanumerics(original)
         if original.startswith("+") and len(digits) <= _NATIONAL_DIGITS + 1 and digits[0] != "1":
             return digits[2:]
-        return digits[-_NATIONAL_DIGITS:]
+        return digits.removeprefix(_TRUNK_PREFIX)[-_NATIONAL_DIGITS:]
     if kind in _NUMBERS:
         return alphanumerics(original)
     if kind == IPV6:
@@ -123,7 +124,7 @@ def _shape(kind: str, value: str) -> str:
         if re.fullmatch("[0-9a-f]+", value):
             return _marks(value).replace("<", "~")
         prefix = re.match(f"(?:{KEY_PREFIXES})?", value)[0]
-        return prefix + re.sub("[^#<>{}_-]", "#", _marks(value[len(prefix) :]))
+        return prefix + re.sub("[^#<>{}._-]", "#", _marks(value[len(prefix) :]))
     if kind == IPV6:
         return ""
     kept = {CARD: value[0], IBAN: value[:2], PHONE: "^", SSN: "9"}.get(kind, "")
