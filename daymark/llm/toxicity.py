@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision (Ratner and others, 2016).
 
 1. Lexicons for the corpus's own languages are mined from the labelled documents, if there are any,
-   and join the built-in lexicon and pattern voters.
+   and join the built-in lexicon and pattern voters. Listed words that prove harmless are struck.
 2. All voters vote on all documents. A generative model learns from the counts of the vote patterns
    how accurate each voter is and which voters are correlated.
 3. Its posteriors are the labels on which a logistic regression is trained, again on all documents.
@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daymark.llm.corpus import array_literal
 from daymark.llm.label_model import LabelModel, fit_label_model
 from daymark.llm.ragged import Ragged
 from daymark.llm.tasks import Columns, map_batches
-from daymark.llm.voters import BUILT_IN, Terms, Voters
+from daymark.llm.voters import BUILT_IN, Terms, Voters, broader_terms
 from daymark.sinks.results import stage
 
 # Every pattern of votes that occurs is a row of the label model's input.
@@ -32,6 +32,8 @@ MINED_LEXICONS = 6
 # A term is telling if it is in so many toxic documents, and so large a share of its documents are.
 _MIN_SUPPORT = 2.5
 _MIN_PRECISION = 0.75
+_IS_TELLING = f"toxic >= {_MIN_SUPPORT} AND toxic >= {_MIN_PRECISION} * texts"
+_IS_HARMLESS = f"texts - toxic >= {_MIN_SUPPORT} AND texts - toxic > toxic"
 
 _PRIOR_VARIANCE = 25.0
 _PIECE_BYTES = 4 << 20
@@ -90,23 +92,36 @@ def train_toxicity(
     texts = documents.select("doc_id", "text")
     labelled = texts.join(F.broadcast(stage(known, "labels")), "doc_id", "left")
 
-    mined = _mined_terms(labelled.where("known IS NOT NULL"), max_terms)
-    lexicons = {f"mined_{n}": " ".join(mined[n::MINED_LEXICONS]) for n in range(MINED_LEXICONS)}
-    voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
+    voters = _adapted(voters, labelled.where("known IS NOT NULL"), max_terms)
     label_model = _fit_to_votes(labelled, voters)
 
     def posterior(_: pa.RecordBatch, found: Terms) -> np.ndarray:
         return label_model.posterior(voters.vote(found))
 
-    terms = _telling_terms(texts, posterior, max_terms)
+    terms = _telling_terms(_term_counts(texts, posterior), max_terms)
     features = stage(_features(texts, voters, label_model, terms), "features")
     weights, intercept = _fit_weights(features, len(voters.names) + len(terms))
     classifier = ToxicityClassifier(voters, label_model, terms, weights, intercept)
     return classifier, classifier._scored(features)
 
 
-def _telling_terms(texts: DataFrame, toxicity_of: Labeller, max_terms: int) -> list[str]:
-    """The terms that hardly occur but in toxic texts, those with the most evidence first."""
+def _adapted(voters: Voters, labelled: DataFrame, max_terms: int) -> Voters:
+    """The given voters without the terms that the labels refute, followed by mined lexicons.
+
+    An insult in one language can be an everyday word in another. Left in, it would make the label
+    model distrust its whole lexicon.
+    """
+    is_refuted = F.col("term").isin(voters.terms) & F.expr(_IS_HARMLESS)
+    counts = _term_counts(labelled, lambda batch, _: batch["known"].to_numpy())
+    counts = stage(counts.where(is_refuted | F.expr(_IS_TELLING)), "terms")
+    voters = voters.without({row.term for row in counts.where(is_refuted).collect()})
+    mined = _best_explanations(_telling_terms(counts, max_terms), labelled)
+    lexicons = {f"mined_{n}": " ".join(mined[n::MINED_LEXICONS]) for n in range(MINED_LEXICONS)}
+    return Voters({**voters.lexicons, **lexicons}, voters.patterns)
+
+
+def _term_counts(texts: DataFrame, toxicity_of: Labeller) -> DataFrame:
+    """Per ``term``, how many ``texts`` have it, and how many of those are ``toxic``."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
         terms = Terms(batch["text"])
@@ -115,23 +130,41 @@ def _telling_terms(texts: DataFrame, toxicity_of: Labeller, max_terms: int) -> l
         toxic = np.bincount(held.values, weights, minlength=size)
         return vocabulary, toxic, np.bincount(held.values, minlength=size)
 
-    telling = (
+    return (
         map_batches(texts, tally, "term string, toxic double, texts bigint", _PIECE_BYTES)
         .groupBy("term")
         .agg(F.round(F.sum("toxic"), 3).alias("toxic"), F.sum("texts").alias("texts"))
-        .where(f"toxic >= {_MIN_SUPPORT} AND toxic >= {_MIN_PRECISION} * texts")
-        .orderBy(F.expr("toxic / (texts - toxic + 1)").desc(), "term")
-        .limit(max_terms)
     )
-    return [row.term for row in telling.collect()]
 
 
-def _mined_terms(labelled: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(counts: DataFrame, max_terms: int) -> list[str]:
+    """The terms that hardly occur but in toxic texts, those with the most evidence first."""
+    evidence = F.expr("toxic / (texts - toxic + 1)")
+    telling = counts.where(_IS_TELLING).orderBy(evidence.desc(), F.desc("term"))
+    rows = telling.limit(max_terms).collect()
+    idle = _idle_stems(rows)
+    return [row.term for row in rows if row.term not in idle]
+
+
+def _idle_stems(counts: list[Row]) -> set[str]:
+    """The stems that owe their evidence to one narrower term, as ``tra*`` may to ``trash``.
+
+    They find nothing more in this corpus, and would condemn ``travel`` in the next.
+    """
+    by_term = {row.term: row for row in counts}
+    return {
+        stem.term
+        for narrower in counts
+        for stem in map(by_term.get, broader_terms(narrower.term))
+        if stem and stem.toxic - narrower.toxic <= _MIN_PRECISION * (stem.texts - narrower.texts)
+    }
+
+
+def _best_explanations(telling: list[str], labelled: DataFrame) -> list[str]:
     """The telling terms that are the best explanation for at least two different toxic texts.
 
     The rare words of a much-copied toxic text look telling too, but never outrank the real cause.
     """
-    telling = _telling_terms(labelled, lambda batch, _: batch["known"].to_numpy(), max_terms)
 
     def best_term(batch: pa.RecordBatch) -> Columns:
         return batch["text_hash"], Terms(batch["text"]).among(telling).to_arrow()

@@ -79,6 +79,13 @@ class Terms:
         return pa.concat_arrays([self._singles, doubles]), terms.where(is_first | is_second)
 
 
+def broader_terms(term: str) -> list[str]:
+    """The shorter stems that every text with this term has too. Two stars stay two."""
+    letters = term.rstrip("*")
+    stars = term[len(letters) :] or "*"
+    return [letters[:length] + stars for length in STEM_LENGTHS if length < len(letters)]
+
+
 @dataclass(frozen=True)
 class Voters:
     """Lexicons of space-separated terms, and regular expressions in RE2 syntax, all by name."""
@@ -91,10 +98,23 @@ class Voters:
         """The voters in the order of their votes."""
         return [*self.lexicons, *self.patterns]
 
+    @property
+    def terms(self) -> list[str]:
+        """The terms of all lexicons, each once."""
+        return sorted({term for listed in self.lexicons.values() for term in listed.split()})
+
+    def without(self, struck: Collection[str]) -> "Voters":
+        """The same voters with these terms taken out of the lexicons."""
+        lexicons = {
+            name: " ".join(term for term in listed.split() if term not in struck)
+            for name, listed in self.lexicons.items()
+        }
+        return Voters(lexicons, self.patterns)
+
     def vote(self, terms: Terms) -> np.ndarray:
         """One row of booleans per text: which voters fire."""
         lexicons = [set(listed.split()) for listed in self.lexicons.values()]
-        listed = list(set().union(*lexicons))
+        listed = self.terms
         found = terms.among(listed)
         votes = np.zeros((len(found), len(self.names)), bool)
         for voter, lexicon in enumerate(lexicons):

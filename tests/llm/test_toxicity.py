@@ -78,6 +78,25 @@ def test_an_unknown_language_is_learnt_from_labels_also_among_odd_rows(spark):
     assert [score >= 0.3 for _, score in rescored] == [False, True, True]
 
 
+def test_a_word_is_not_blamed_for_beginning_like_an_insult(spark):
+    insults = ["trash", "disgusting", *[""] * 6]
+    rows = [(n, f"{prose(n, 40)} {insults[n % 8]}") for n in range(240)]
+    labels = [(n, int(n % 8 < 2)) for n in range(120)]
+    classifier, _ = train_toxicity(frame(spark, TEXTS, rows), frame(spark, LABELS, labels))
+    further = ["trains travel a long distance", "a discreet disguise", "trash", "disgusting"]
+    scores = sorted_rows(classifier.score(frame(spark, TEXTS, list(enumerate(further)))))
+    assert [score >= 0.3 for _, score in scores] == [False, False, True, True]
+
+
+def test_a_listed_word_that_is_harmless_here_does_not_discredit_its_lexicon(spark):
+    endings = ["stupid", "pathetic", "worthless", "despicable", *["vile"] * 16, *[""] * 20]
+    rows = [(n, f"{prose(n, 40)} {endings[n % 40]}") for n in range(400)]
+    labels = [(n, int(n % 40 < 4)) for n in range(80)]
+    classifier, scores = train_toxicity(frame(spark, TEXTS, rows), frame(spark, LABELS, labels))
+    assert [score >= 0.3 for _, score in sorted_rows(scores)] == [n % 40 < 4 for n in range(400)]
+    assert "vile" not in classifier.voters.lexicons["contempt"].split()
+
+
 def test_without_labels_the_built_in_voters_decide(spark):
     insults = ["you stupid idiot", "shit, what a moron", "pathetic scum, go to hell", *[""] * 9]
     rows = [(n, f"{prose(n, 40)} {insults[n % 12]}") for n in range(240)]
