@@ -8,10 +8,9 @@ from functools import cache
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Contractions, then runs of letters, digits or other marks with the space before them, then space.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
-
-_USUAL = regex.compile(_PIECE.format(L=r"\p{L}", N=r"\p{N}"))
+# Letters, contractions, digits or other marks, each run with the space before it; then space.
+_PIECE = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
 # Anything outside the blocks that have long been full: Latin to Cyrillic, and common punctuation.
 _PERHAPS_RECENT = re.compile("[^\x00-ͷΆ-ΊΎ-ΡΣ-ԯ -⁤]")
@@ -19,8 +18,16 @@ _PERHAPS_RECENT = re.compile("[^\x00-ͷΆ-ΊΎ-ΡΣ-ԯ -⁤]")
 
 def split_pieces(text: str) -> list[str]:
     """The pieces of a text; joined, they give it back."""
-    pattern = _without_recent_letters() if _PERHAPS_RECENT.search(text) else _USUAL
-    return pattern.findall(text)
+    pattern = _without_recent_letters if _PERHAPS_RECENT.search(text) else _of_settled_blocks
+    return pattern().findall(text)
+
+
+@cache
+def _of_settled_blocks() -> re.Pattern:
+    """The pattern with its classes spelt out, so that testing a character is one table look-up."""
+    settled = _PERHAPS_RECENT.sub("", "".join(map(chr, range(1 << 16))))
+    members = {name: "".join(regex.findall(kind, settled)) for name, kind in _CLASSES.items()}
+    return re.compile(_PIECE.format(**{name: re.escape(chars) for name, chars in members.items()}))
 
 
 @cache
@@ -36,9 +43,9 @@ def _without_recent_letters() -> regex.Pattern:
         if unicodedata.category(char) == "Cn" and len(splitter.pre_tokenize_str(f"!{char}")) == 1
     )
     if not unknown:
-        return _USUAL
+        return regex.compile(_PIECE.format(**_CLASSES))
     firsts = [char for char in unknown if chr(ord(char) - 1) not in unknown]
     lasts = [char for char in unknown if chr(ord(char) + 1) not in unknown]
     ranges = "".join(f"{first}-{last}" for first, last in zip(firsts, lasts))
-    classes = {name: rf"[\p{{{name}}}--[{ranges}]]" for name in "LN"}
+    classes = _CLASSES | {name: f"[{_CLASSES[name]}--[{ranges}]]" for name in "LN"}
     return regex.compile(_PIECE.format(**classes), regex.VERSION1)
