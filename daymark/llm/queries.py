@@ -140,7 +140,8 @@ def with_bpe_digests(round_trips: DataFrame) -> DataFrame:
     return round_trips.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
-        "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
+        # JSON joins the ids by commas without making a string of each.
+        "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
         "ids",
     )
