@@ -3,7 +3,7 @@
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm import superminhash
@@ -50,11 +50,19 @@ def drop_near_duplicates(
     min_percent: int = 80,
     banding: Banding = DOCUMENT_BANDING,
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns; repeated rows once."""
-    kept = _verdicts(documents, shingle_words, min_percent, banding).where("kept")
-    copy_no = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    rows = pack(documents, document=document_key()).join(kept, "document", "semi")
-    return unpack(rows.withColumn("copy_no", copy_no).where("copy_no = 1"))
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns; repeated rows once.
+
+    Only repeated rows are regrouped, and each task merges its own copies of them first.
+    """
+    verdicts = _verdicts(documents, shingle_words, min_percent, banding)
+    counted = verdicts.groupBy("document", "kept").count()
+    surplus = stage(counted.where("NOT kept OR count > 1").drop("count"), "surplus")
+    rows = pack(documents, document=document_key())
+    staying = lookup(rows, surplus, "document", "anti")
+    if not (repeated := surplus.where("kept")).isEmpty():
+        copies = lookup(rows, repeated, "document", "semi")
+        staying = staying.unionByName(copies.dropDuplicates(["document"]))
+    return unpack(staying)
 
 
 def _verdicts(

@@ -23,6 +23,7 @@ from tests.llm.corpora import (
     prose,
     words_in,
 )
+from tests.spark_tools import plan_of
 from tests.tables import frame, nulls_last, sorted_rows
 
 FOUR_WORDS = Similarity(partial(word_shingles, width=4), 80)
@@ -115,6 +116,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted_rows(kept.select("doc_id", "kept")) == [(1, "extra"), (3, "extra"), (4, "extra")]
 
 
+def test_a_mass_of_repeated_rows_is_merged_before_it_is_regrouped(spark):
+    others = [(n, prose(n, 30)) for n in range(20)]
+    kept = drop_near_duplicates(cluttered(spark, [*others, *[(None, prose(99, 30))] * 500]))
+    assert sorted_rows(kept.select("doc_id", "text")) == [*others, (None, prose(99, 30))]
+    assert "partial_first" in plan_of(kept)
+    assert "Window" not in plan_of(kept)
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, TEXTS, [])).isEmpty()
 
