@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from daymark.sinks.results import stage
 from daymark.sources import files
 from daymark.sources.tables import check_schema, has_table, table_path
 
@@ -15,6 +16,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Words are what stands between these characters.
 WHITE_SPACE = " \t\n\v\f\r"
 
+# Up to so many ids or hashes are sent to every task. For more, the texts have to be shuffled.
+MAX_BROADCAST_IDS = 4_000_000
+
 _DOCUMENTS = StructType().add("doc_id", LongType()).add("text", StringType())
 _PAGES = StructType().add("page_id", LongType()).add("url", StringType()).add("html", StringType())
 _SMALL_BYTES_PER_CORE = 8 << 20
@@ -64,6 +68,25 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def distinct_texts(rows: DataFrame, label: str) -> DataFrame:
+    """Each ``text`` once, with the greatest ``label`` that any of its copies has.
+
+    A text whose hash occurs only once has no copy, and is spared the shuffle.
+    """
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("text").agg(F.max(label).alias(label))
+
+    rows, text_hash = rows.select("text", label), F.xxhash64("text")
+    counts = rows.groupBy(text_hash.alias("repeated")).count()
+    hashes = stage(counts.where("count > 1").select("repeated"), "repeated")
+    if hashes.count() > MAX_BROADCAST_IDS:
+        return merged(rows)
+    hashes, is_repeated = F.broadcast(hashes), text_hash == F.col("repeated")
+    copies = rows.join(hashes, is_repeated, "semi")
+    return rows.join(hashes, is_repeated, "anti").union(merged(copies))
+
+
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working columns beside ``row``, which keeps the input's columns out of their way."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))

@@ -6,6 +6,8 @@
    how accurate each voter is and which voters are correlated.
 3. Its posteriors are the labels on which a logistic regression is trained, again on all documents.
    The features are the votes and all terms that go with high posteriors, listed or not.
+
+Every step counts each distinct text once, since a copy is no further evidence.
 """
 
 from collections.abc import Callable
@@ -15,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.corpus import array_literal
+from daymark.llm.corpus import array_literal, distinct_texts
 from daymark.llm.label_model import LabelModel, fit_label_model
 from daymark.llm.ragged import Ragged
 from daymark.llm.tasks import Columns, map_batches
-from daymark.llm.voters import BUILT_IN, Terms, Voters, broader_terms
+from daymark.llm.voters import BUILT_IN, STEM_LENGTHS, Terms, Voters
 from daymark.sinks.results import stage
 
 # Every pattern of votes that occurs is a row of the label model's input.
@@ -35,6 +37,12 @@ _MIN_PRECISION = 0.75
 _IS_TELLING = f"toxic >= {_MIN_SUPPORT} AND toxic >= {_MIN_PRECISION} * texts"
 _IS_HARMLESS = f"texts - toxic >= {_MIN_SUPPORT} AND texts - toxic > toxic"
 
+# The shorter stems that every text with a term has too. Two stars stay two.
+_BROADER_TERMS = f"""
+    transform(
+      filter(array{tuple(STEM_LENGTHS)}, n -> n < length(replace(term, '*'))),
+      n -> concat(left(term, n), if(endswith(term, '**'), '**', '*')))"""
+
 _PRIOR_VARIANCE = 25.0
 _PIECE_BYTES = 4 << 20
 
@@ -66,18 +74,18 @@ def train_toxicity(
     labels: DataFrame,
     voters: Voters = BUILT_IN,
     max_labelled: int = 500_000,
-    max_terms: int = 2_000,
 ) -> tuple[ToxicityClassifier, DataFrame]:
     """Train on a corpus; return the classifier, and ``doc_id`` and ``score`` for every row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and may be empty. If it has more than
-    ``max_labelled`` documents, so many are chosen by a hash. ``max_terms`` bounds the size of the
-    model. A score lies between 0 and 1 and depends on the text alone.
+    ``max_labelled`` documents, so many are chosen by a hash. The model has a weight for every
+    telling term, however many there are. A score lies between 0 and 1 and depends on the text
+    alone.
 
     A null text counts as empty and gets the score of a text without any sign of toxicity. Texts of
-    any length are read in full. Labels with a null are ignored, and a document labelled both ways
-    is toxic. Rows with null or repeated ids all count and are all scored. Other columns are
-    ignored.
+    any length are read in full. Labels with a null are ignored, and a text labelled both ways is
+    toxic. Copies of a text count once in training. All rows are scored, also those with null or
+    repeated ids. Other columns are ignored.
     """
     if len(voters.names) + MINED_LEXICONS > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS - MINED_LEXICONS} voters can be given")
@@ -91,21 +99,23 @@ def train_toxicity(
     )
     texts = documents.select("doc_id", "text")
     labelled = texts.join(F.broadcast(stage(known, "labels")), "doc_id", "left")
+    distinct = distinct_texts(labelled, "known")
 
-    voters = _adapted(voters, labelled.where("known IS NOT NULL"), max_terms)
-    label_model = _fit_to_votes(labelled, voters)
+    voters = _adapted(voters, distinct.where("known IS NOT NULL"))
+    label_model = _fit_to_votes(distinct, voters)
 
     def posterior(_: pa.RecordBatch, found: Terms) -> np.ndarray:
         return label_model.posterior(voters.vote(found))
 
-    terms = _telling_terms(_term_counts(texts, posterior), max_terms)
+    telling = _telling_terms(_term_counts(distinct.select("text"), posterior))
+    terms = sorted(row.term for row in telling.select("term").collect())
     features = stage(_features(texts, voters, label_model, terms), "features")
     weights, intercept = _fit_weights(features, len(voters.names) + len(terms))
     classifier = ToxicityClassifier(voters, label_model, terms, weights, intercept)
     return classifier, classifier._scored(features)
 
 
-def _adapted(voters: Voters, labelled: DataFrame, max_terms: int) -> Voters:
+def _adapted(voters: Voters, labelled: DataFrame) -> Voters:
     """The given voters without the terms that the labels refute, followed by mined lexicons.
 
     An insult in one language can be an everyday word in another. Left in, it would make the label
@@ -115,7 +125,7 @@ def _adapted(voters: Voters, labelled: DataFrame, max_terms: int) -> Voters:
     counts = _term_counts(labelled, lambda batch, _: batch["known"].to_numpy())
     counts = stage(counts.where(is_refuted | F.expr(_IS_TELLING)), "terms")
     voters = voters.without({row.term for row in counts.where(is_refuted).collect()})
-    mined = _best_explanations(_telling_terms(counts, max_terms), labelled)
+    mined = _best_explanations(_telling_terms(counts), labelled)
     lexicons = {f"mined_{n}": " ".join(mined[n::MINED_LEXICONS]) for n in range(MINED_LEXICONS)}
     return Voters({**voters.lexicons, **lexicons}, voters.patterns)
 
@@ -137,46 +147,50 @@ def _term_counts(texts: DataFrame, toxicity_of: Labeller) -> DataFrame:
     )
 
 
-def _telling_terms(counts: DataFrame, max_terms: int) -> list[str]:
-    """The terms that hardly occur but in toxic texts, those with the most evidence first."""
-    evidence = F.expr("toxic / (texts - toxic + 1)")
-    telling = counts.where(_IS_TELLING).orderBy(evidence.desc(), F.desc("term"))
-    rows = telling.limit(max_terms).collect()
-    idle = _idle_stems(rows)
-    return [row.term for row in rows if row.term not in idle]
+def _telling_terms(counts: DataFrame) -> DataFrame:
+    """Every ``term`` that hardly occurs but in toxic texts, with the ``evidence`` for that."""
+    telling = stage(counts.where(_IS_TELLING), "telling")
+    useful = telling.join(_idle_stems(telling), "term", "anti")
+    return useful.selectExpr("term", "toxic / (texts - toxic + 1) AS evidence")
 
 
-def _idle_stems(counts: list[Row]) -> set[str]:
+def _idle_stems(counts: DataFrame) -> DataFrame:
     """The stems that owe their evidence to one narrower term, as ``tra*`` may to ``trash``.
 
     They find nothing more in this corpus, and would condemn ``travel`` in the next.
     """
-    by_term = {row.term: row for row in counts}
-    return {
-        stem.term
-        for narrower in counts
-        for stem in map(by_term.get, broader_terms(narrower.term))
-        if stem and stem.toxic - narrower.toxic <= _MIN_PRECISION * (stem.texts - narrower.texts)
-    }
+    narrower = counts.selectExpr(
+        f"explode({_BROADER_TERMS}) AS term", "toxic AS narrower_toxic", "texts AS narrower_texts"
+    )
+    is_idle = f"toxic - narrower_toxic <= {_MIN_PRECISION} * (texts - narrower_texts)"
+    return counts.join(narrower, "term").where(is_idle).select("term")
 
 
-def _best_explanations(telling: list[str], labelled: DataFrame) -> list[str]:
-    """The telling terms that are the best explanation for at least two different toxic texts.
+def _best_explanations(telling: DataFrame, labelled: DataFrame) -> list[str]:
+    """The telling terms that best explain at least two toxic texts, the strongest first.
 
-    The rare words of a much-copied toxic text look telling too, but never outrank the real cause.
+    Words that merely share a few toxic texts look telling too, but do not outrank the real cause.
     """
 
-    def best_term(batch: pa.RecordBatch) -> Columns:
-        return batch["text_hash"], Terms(batch["text"]).among(telling).to_arrow()
+    def holders(batch: pa.RecordBatch) -> Columns:
+        vocabulary, held = Terms(batch["text"]).every()
+        hashes = batch["text_hash"].to_numpy()[held.owners()[held.values.argsort()]]
+        sizes = np.bincount(held.values, minlength=len(vocabulary))
+        return vocabulary, Ragged(hashes, sizes).to_arrow()
 
     toxic = labelled.where("known = 1").select(F.xxhash64("text").alias("text_hash"), "text")
     credited = (
-        map_batches(toxic, best_term, "text_hash bigint, ranks array<int>", _PIECE_BYTES)
-        .groupBy(F.array_min("ranks").alias("rank"))
-        .agg(F.expr("min(text_hash) < max(text_hash) AS explains_several"))
-        .where("explains_several AND rank IS NOT NULL")
+        map_batches(toxic, holders, "term string, hashes array<bigint>", _PIECE_BYTES)
+        .join(telling, "term")
+        .select("evidence", "term", F.explode("hashes").alias("text_hash"))
+        .groupBy("text_hash")
+        .agg(F.max(F.struct("evidence", "term")).alias("best"))
+        .groupBy("best")
+        .count()
+        .where("count > 1")
+        .select("best.*")
     )
-    return [telling[rank] for rank in sorted(row.rank for row in credited.collect())]
+    return [row.term for row in sorted(credited.collect(), reverse=True)]
 
 
 def _fit_to_votes(labelled: DataFrame, voters: Voters) -> LabelModel:
@@ -201,11 +215,14 @@ def _features(
         votes, found = voters.vote(terms), terms.among(listed)
         fired = Ragged(votes.nonzero()[1], votes.sum(axis=1))
         found = Ragged(found.values + votes.shape[1], found.sizes)
-        return batch["doc_id"], fired.to_arrow(), found.to_arrow(), label_model.posterior(votes)
+        keys = batch["doc_id"], batch["text_hash"]
+        return *keys, fired.to_arrow(), found.to_arrow(), label_model.posterior(votes)
 
-    schema = "doc_id bigint, votes array<int>, terms array<int>, posterior double"
-    described = map_batches(documents.select("doc_id", "text"), describe, schema, _PIECE_BYTES)
-    return described.selectExpr("doc_id", "concat(votes, terms) AS features", "posterior")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    schema = "doc_id bigint, text_hash bigint, votes array<int>, terms array<int>, posterior double"
+    return map_batches(texts, describe, schema, _PIECE_BYTES).selectExpr(
+        "doc_id", "text_hash", "concat(votes, terms) AS features", "posterior"
+    )
 
 
 def _fit_weights(features: DataFrame, n_features: int) -> tuple[list[float], float]:
@@ -213,7 +230,10 @@ def _fit_weights(features: DataFrame, n_features: int) -> tuple[list[float], flo
     # This nearly clean blank text makes both classes exist, whatever the corpus.
     blank = features.sparkSession.sql("SELECT cast(array() AS array<int>), 0.01D")
     examples = stage(
-        features.select("features", "posterior")
+        features.select("text_hash", F.sort_array("features").alias("features"), "posterior")
+        .groupBy("text_hash", "features")
+        .agg(F.max("posterior").alias("posterior"))
+        .drop("text_hash")
         .union(blank)
         .groupBy(F.col("features").cast("array<string>").alias("numbers"))
         .agg(F.sum("posterior").alias("toxic"), F.sum(1 - F.col("posterior")).alias("clean"))
@@ -222,7 +242,7 @@ def _fit_weights(features: DataFrame, n_features: int) -> tuple[list[float], flo
     )
     numbers = [str(number) for number in range(n_features)]
     vectorizer = CountVectorizerModel.from_vocabulary(numbers, "numbers", "features")
-    penalty = 1 / (_PRIOR_VARIANCE * (features.count() + 1))
+    penalty = 1 / (_PRIOR_VARIANCE * examples.agg(F.sum("weight")).first()[0])
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
     fit = regression.fit(vectorizer.transform(examples))
     return fit.coefficients.toArray().tolist(), fit.intercept

@@ -79,13 +79,6 @@ class Terms:
         return pa.concat_arrays([self._singles, doubles]), terms.where(is_first | is_second)
 
 
-def broader_terms(term: str) -> list[str]:
-    """The shorter stems that every text with this term has too. Two stars stay two."""
-    letters = term.rstrip("*")
-    stars = term[len(letters) :] or "*"
-    return [letters[:length] + stars for length in STEM_LENGTHS if length < len(letters)]
-
-
 @dataclass(frozen=True)
 class Voters:
     """Lexicons of space-separated terms, and regular expressions in RE2 syntax, all by name."""

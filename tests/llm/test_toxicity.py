@@ -3,6 +3,8 @@
 The abusive texts are made up for the tests.
 """
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -78,6 +80,30 @@ def test_an_unknown_language_is_learnt_from_labels_also_among_odd_rows(spark):
     assert [score >= 0.3 for _, score in rescored] == [False, True, True]
 
 
+def test_copies_of_a_long_toxic_text_change_no_score(spark):
+    def scores_with(n_copies):
+        copies = [(n, long_text) for n in range(400, 400 + n_copies)]
+        labels = [*((n, int(n % 5 == 0)) for n in range(150)), *((n, 1) for n, _ in copies)]
+        _, scores = train_toxicity(frame(spark, TEXTS, rows + copies), frame(spark, LABELS, labels))
+        return [score for _, score in sorted_rows(scores)]
+
+    rows = [(n, prose(n, 80) + f" grmbl{n}x grmbl{n}y" * (n % 5 == 0)) for n in range(400)]
+    long_text = " ".join(f"{n}q" for n in range(1000, 3500)) + " you idiot"
+    copied = scores_with(200)
+    assert [score >= 0.3 for score in copied] == [n % 5 == 0 or n >= 400 for n in range(600)]
+    assert copied[:401] == pytest.approx(scores_with(1), abs=1e-3)
+
+
+def test_thousands_of_insults_all_reach_the_lexicons_and_the_classifier(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    endings = insults * 3 + [""] * 9000
+    rows = [(n, f"harmless{n} {ending}") for n, ending in enumerate(endings)]
+    labels = [(n, int(bool(ending))) for n, ending in enumerate(endings)]
+    classifier, _ = train_toxicity(frame(spark, TEXTS, rows), frame(spark, LABELS, labels))
+    assert set(insults) <= set(classifier.voters.terms)
+    assert classifier.terms == insults
+
+
 def test_a_word_is_not_blamed_for_beginning_like_an_insult(spark):
     insults = ["trash", "disgusting", *[""] * 6]
     rows = [(n, f"{prose(n, 40)} {insults[n % 8]}") for n in range(240)]
