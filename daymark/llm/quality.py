@@ -6,18 +6,30 @@ data selection (Xie, Santurkar, Ma and Liang, 2023). Everything here is built-in
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm.corpus import array_literal, is_blank, pack, unpack, words_of
+from daymark.llm.corpus import (
+    MAX_BROADCAST_IDS,
+    array_literal,
+    distinct_texts,
+    is_blank,
+    pack,
+    unpack,
+    words_of,
+)
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
-# Up to so many trusted ids are sent to every task. For more, the texts have to be shuffled.
-MAX_BROADCAST_IDS = 4_000_000
+# The threshold lies a margin below a low quantile of the trusted scores, which a few wrong labels
+# cannot move far. The margin covers the good texts under that quantile, and the lead of up to about
+# 0.05 that a trusted text owes to its own n-grams.
+_LOW_QUANTILE = 0.05
+_MARGIN = 0.08
 
 # A 3-word window is known by a 64-bit hash, and once sorted, repeated windows are neighbours. Plain
 # integers of half that hash and the window's start sort fast, and leave few windows to look at.
@@ -38,23 +50,37 @@ _REPEAT_WORDS = """
       w -> array(w.start, w.start + 1, w.start + 2)))))"""
 
 
-def fit_log_ratios(
+class QualityModel(NamedTuple):
+    """What ``assess_quality`` needs, in the order of its arguments."""
+
+    log_ratios: list[float]
+    min_log_ratio: float
+
+
+def fit_quality(
     documents: DataFrame, trusted: DataFrame, buckets: int = 65_536, smoothing: float = 20.0
-) -> list[float]:
-    """Per hash bucket, the log of its share among the trusted n-grams over its share among all.
+) -> QualityModel:
+    """Learn a log ratio per hash bucket, and the threshold from the scores of all trusted texts.
 
-    ``trusted`` lists the ``doc_id`` of documents that are known to be good. One pass counts the
-    n-grams of all documents, and only the ``buckets`` sums leave the cluster. Every bucket of the
-    trusted side gets ``smoothing`` extra counts, and the corpus side as many in proportion, so a
-    thinly filled bucket says nothing either way. Without trusted text all ratios are 0.
+    ``trusted`` lists the ``doc_id`` of documents that are known to be good. Each distinct text
+    counts once, and is trusted if any of its copies is. Every bucket of the trusted side gets
+    ``smoothing`` extra counts, and the corpus side as many in proportion, so a thinly filled bucket
+    says nothing either way. Without trusted text all ratios are 0 and every score passes.
     """
     marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     if marks.count() <= MAX_BROADCAST_IDS:
         marks = F.broadcast(marks)
     texts = documents.select("doc_id", "text").join(marks, "doc_id", "left")
+    texts = distinct_texts(texts, "is_trusted")
+    hashed = _with_hashes(texts.withColumn("words", words_of(F.col("text"))))
+    log_ratios = _fit_log_ratios(hashed, buckets, smoothing)
+    return QualityModel(log_ratios, _fit_threshold(hashed, log_ratios))
+
+
+def _fit_log_ratios(hashed: DataFrame, buckets: int, smoothing: float) -> list[float]:
+    """Per hash bucket, the log of its share among the trusted n-grams over its share among all."""
     counts = (
-        _with_hashes(texts.withColumn("words", words_of(F.col("text"))))
-        .select("is_trusted", F.explode(F.concat("hashes", "pairs")).alias("ngram"))
+        hashed.select("is_trusted", F.explode(F.concat("hashes", "pairs")).alias("ngram"))
         .groupBy(F.pmod("ngram", F.lit(buckets)))
         .agg(F.count("is_trusted"), F.count("*"))
         .collect()
@@ -67,8 +93,16 @@ def fit_log_ratios(
     return ratios
 
 
+def _fit_threshold(hashed: DataFrame, log_ratios: Sequence[float]) -> float:
+    trusted = hashed.where(F.col("is_trusted") & ~is_blank(F.col("text")))
+    # Rounded scores have few distinct values, so their exact quantile takes little memory.
+    score = F.round(_mean_log_ratio(hashed.sparkSession, log_ratios), 4).alias("score")
+    (low,) = trusted.select(score).agg(F.percentile("score", _LOW_QUANTILE)).first()
+    return -math.inf if low is None else low - _MARGIN
+
+
 def assess_quality(
-    documents: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = -0.1
+    documents: DataFrame, log_ratios: Sequence[float], min_log_ratio: float
 ) -> DataFrame:
     """Add counts, a score and the verdict ``kept`` to every row, without a shuffle.
 
@@ -78,18 +112,13 @@ def assess_quality(
     - ``n_repeat_words``: the words in any 3-word window that the text holds more than once.
     - ``base_failed``: fewer than ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT`` repeated ones.
     - ``log_ratio``: the mean of ``log_ratios`` over the text's n-grams, so length plays no part.
-    - ``kept``: not ``base_failed``, and a ``log_ratio`` of at least ``min_log_ratio``. Text like
-      the trusted scores just above 0; the default rejects what is a tenth less likely per n-gram.
+    - ``kept``: not ``base_failed``, and a ``log_ratio`` of at least ``min_log_ratio``.
 
     A null text counts as empty, scores 0 and fails. Texts of any length count in full. Every row is
     judged by its text alone, so ids may be null or repeated. Other columns pass through, unless a
     result takes their name.
     """
-    text, ratios = F.col("text"), array_literal(documents.sparkSession, log_ratios)
-
-    def add_ratio(total: Column, ngram: Column) -> Column:
-        return total + ratios[F.pmod(ngram, F.lit(len(log_ratios)))]
-
+    text = F.col("text")
     rows = pack(documents, text=F.coalesce(text, F.lit(""))).withColumns(
         {"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda x: ~is_blank(x))}
     )
@@ -100,20 +129,30 @@ def assess_quality(
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.expr(_REPEAT_WORDS),
     }
-    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), add_ratio)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     judged = (
         _with_hashes(rows)
         .withColumn("rough", F.expr(_ROUGH_ORDER))
         .withColumn("windows", F.expr(_SORTED_WINDOWS))
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
-        .withColumn("log_ratio", total / F.greatest(2 * F.col("n_words"), F.lit(1)))
+        .withColumn("log_ratio", _mean_log_ratio(documents.sparkSession, log_ratios))
         .withColumn("base_failed", F.expr(failed))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
     return unpack(judged, *counts, "base_failed", "kept", "log_ratio")
 
 
+def _mean_log_ratio(spark: SparkSession, log_ratios: Sequence[float]) -> Column:
+    """The mean over a row's ``hashes`` and ``pairs``; 0 if it has none."""
+    ratios = array_literal(spark, log_ratios)
+
+    def add_ratio(total: Column, ngram: Column) -> Column:
+        return total + ratios[F.pmod(ngram, F.lit(len(log_ratios)))]
+
+    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), add_ratio)
+    return total / F.greatest(2 * F.size("hashes").cast("bigint"), F.lit(1))
+
+
 def _with_hashes(rows: DataFrame) -> DataFrame:
     """Hash each of the ``words``, and each with its successor; the last pairs with the text's end.
 

@@ -19,7 +19,7 @@ from daymark.llm.digest_index import DigestIndex
 from daymark.llm.fuzzy_lines import drop_repeated_lines
 from daymark.llm.mixing import Tempered, mix_to_targets
 from daymark.llm.near_duplicates import near_duplicate_groups
-from daymark.llm.quality import assess_quality, fit_log_ratios
+from daymark.llm.quality import assess_quality, fit_quality
 from daymark.llm.surrogates import replace_entities
 from daymark.llm.token_files import read_token_files, write_token_files
 from daymark.llm.topics import with_tokens_and_topic
@@ -68,7 +68,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``assess_quality``, with the documents whose label ``quality`` is 1 as the trusted ones."""
-    return assess_quality(documents, fit_log_ratios(documents, labels.where("quality = 1")))
+    return assess_quality(documents, *fit_quality(documents, labels.where("quality = 1")))
 
 
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from collections import Counter
 
 import pytest
 
-from daymark.llm.corpus import read_labels
+from daymark.llm.corpus import read_documents, read_labels
 from daymark.llm.cross_check import QUALITY_COUNTS_SQL
-from daymark.llm.quality import assess_quality, fit_log_ratios
-from daymark.llm.queries import quality_verdicts
+from daymark.llm.quality import assess_quality, fit_quality
+from daymark.llm.queries import judged_by_labels, quality_verdicts
 from tests.llm.corpora import ODD_ROWS, TEXTS, by_sql, cluttered, prose, words_in
 from tests.spark_tools import plan_of, steps_of
 from tests.tables import frame, nulls_last, rows_of, sorted_rows
@@ -33,7 +33,7 @@ def test_counts_equal_plain_python_also_on_odd_rows(spark):
     texts = ["a a a", "a a a a", "x\n\nx\n \n \nx \n<#>", "a b c d a b c", distinct_words(49)]
     texts += [f"{distinct_words(25)}{' a' * n}" for n in (25, 26)]
     rows = [*enumerate(texts), *ODD_ROWS]
-    judged = assess_quality(cluttered(spark, rows), [0.0]).select(*COUNTS, "kept", "words")
+    judged = assess_quality(cluttered(spark, rows), [0.0], 0.0).select(*COUNTS, "kept", "words")
     expected = [(*counts, not counts[-1], "extra") for counts in (counts_of(*row) for row in rows)]
     assert sorted_rows(judged) == sorted(expected, key=nulls_last)
 
@@ -45,10 +45,34 @@ def test_junk_is_rejected_and_unlabelled_prose_of_any_length_is_kept(spark):
     junk += [prose(seed, 200).replace(" ", " | ") for seed in range(30)]
     documents = frame(spark, TEXTS, enumerate(clean + junk))
     trusted = frame(spark, "doc_id bigint", [(None,), (0,), *((n,) for n in range(100))])
-    judged = assess_quality(documents, fit_log_ratios(documents, trusted))
+    judged = assess_quality(documents, *fit_quality(documents, trusted))
     assert sorted_rows(judged.where("kept").select("doc_id")) == [(n,) for n in range(200)]
 
 
+@pytest.mark.parametrize("copied_id", [427, 50], ids=["junk", "clean"])
+def test_unlabelled_copies_in_a_third_of_the_rows_change_no_verdict(spark, large_dir, copied_id):
+    def verdicts(rows):
+        return sorted_rows(judged_by_labels(rows, labels).select("doc_id", "kept").distinct())
+
+    documents = read_documents(spark, large_dir).select("doc_id", "text")
+    labels = read_labels(spark, large_dir)
+    text = documents.where(f"doc_id = {copied_id}").first().text
+    copies = frame(spark, TEXTS, [(-1, text)] * (documents.count() // 2))
+    plain = verdicts(documents)
+    assert verdicts(documents.union(copies)) == [(-1, dict(plain)[copied_id]), *plain]
+
+
+def test_the_threshold_follows_the_trusted_scores(spark):
+    # Half-shouted texts, and a flood of spam that lifts all other scores, made up for the test.
+    clean = [prose(seed, 300) for seed in range(200)]
+    junk = [f"{prose(seed, 150)} {prose(0, 150).upper()}" for seed in range(200, 220)]
+    spam = [f"{'BUY NOW ' * 600}{n}" for n in range(110)]
+    documents = frame(spark, TEXTS, enumerate(clean + junk + spam))
+    labels = frame(spark, "doc_id bigint, quality int", [(n, 1) for n in range(100)])
+    kept = judged_by_labels(documents, labels).where("kept")
+    assert sorted_rows(kept.select("doc_id")) == [(n,) for n in range(200)]
+
+
 def test_the_score_is_a_mean_and_the_threshold_itself_passes(spark):
     documents = frame(spark, TEXTS, [(1, prose(1, 60)), (2, prose(2, 6000)), (3, None)])
     judged = assess_quality(documents, [-0.25] * 7, min_log_ratio=-0.25)
@@ -58,14 +82,15 @@ def test_the_score_is_a_mean_and_the_threshold_itself_passes(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (None, None)]])
 def test_without_trusted_text_nothing_speaks_against_a_document(spark, rows):
     documents = frame(spark, TEXTS, rows)
-    ratios = fit_log_ratios(documents, documents.limit(0), buckets=4)
+    ratios, threshold = fit_quality(documents, documents.limit(0), buckets=4)
     assert ratios == [0.0] * 4
-    assert assess_quality(documents, ratios).count() == len(rows)
+    assert threshold < 0
+    assert assess_quality(documents, ratios, threshold).count() == len(rows)
 
 
 def test_filtering_needs_no_python_no_shuffle_and_one_evaluation(spark, sample_dir):
     kept = assess_quality(
-        spark.read.parquet(f"{sample_dir}/documents.parquet"), [0.0]
+        spark.read.parquet(f"{sample_dir}/documents.parquet"), [0.0], 0.0
     ).where("kept")
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(kept))
     assert steps_of(kept).count("slice(") == 1
