@@ -15,7 +15,7 @@ import numpy as np
 MAX_BLOCK = 4096
 
 _FIRST_EPOCH = 16
-_PAIR_SLOTS = 1024
+_PAIR_SLOTS = MAX_BLOCK
 _MAX_ODDS = 64
 _RECORDS = 8
 
@@ -25,7 +25,7 @@ _SYMBOL = np.dtype([(name, np.int16) for name in ("context", "count", "low", "wi
 # A context's entry holds its symbol above a record of three bits: "in use", and whether it was
 # right the last two times. As arrays, these constants need no conversion in every step.
 _ONE, _RECORD_BITS, _IN_USE, _RECORD_MASK, _PAIR_MULTIPLIER, _PAIR_MASK = (
-    np.array(value, np.int16) for value in (1, 3, 4, _RECORDS - 1, 633, _PAIR_SLOTS - 1)
+    np.array(value, np.int16) for value in (1, 3, 4, _RECORDS - 1, 2531, _PAIR_SLOTS - 1)
 )
 
 

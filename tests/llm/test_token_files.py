@@ -69,6 +69,11 @@ def test_each_order_of_the_model_saves_bits():
     assert bits_per_id(told_by_two) < 0.9
 
 
+def test_order_two_remembers_a_block_with_many_contexts():
+    phrase = np.random.default_rng(2).integers(0, 128, MAX_BLOCK // 4)
+    assert bits_per_id(np.tile(phrase, 4)) < 6
+
+
 def test_every_flipped_or_missing_byte_is_noticed():
     (block,) = encode_blocks(np.arange(40) % 9)
     for place in range(len(block)):
