@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +26,36 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(table, F.expr(f"{key} <=> _lookup_key"), how).drop("_lookup_key")
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, block_rows: int = 500) -> DataFrame:
-    """The inner join on ``key`` of two sides that may both hold a key many times.
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, block_rows: int = 500, keys: Sequence[str] = ("key",)
+) -> DataFrame:
+    """The inner join on ``keys`` of two sides that may both hold a key many times.
 
     Adaptive execution goes by the size of a join's input and misses one whose output explodes. Here
-    each key's rows are cut into blocks by their ``salt``, a stored column that tells rows apart,
+    a hot key's rows are cut into blocks by their ``salt``, a stored column that tells rows apart,
     and every two blocks meet in a tile of their own. The tasks are sized by the number of pairs.
+
+    Only hashes of the keys are counted, and only the hot ones are looked up, so as long as those
+    can be broadcast, the rows are shuffled once. A collision changes the tiles, never the pairs.
     """
-    sizes = left.groupBy("key").count().join(right.groupBy("key").count(), "key")
-    grids = stage(sizes.toDF("key", "m", "n"), "grids")
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    left, right = left.where(has_key), right.where(has_key)
+    both = left.selectExpr(*keys, "1 AS m", "0 AS n").union(right.selectExpr(*keys, "0", "1"))
+    hashed = F.hash(*(F.col(key).cast(both.schema[key].dataType) for key in keys)).alias("_hash")
+    sizes = both.groupBy(hashed).agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+    grids = stage(sizes.where(f"greatest(m, n, m * n) > {block_rows}"), "grids")
     pairs = grids.agg(F.expr("coalesce(sum(m * n), 0)")).first()[0]
     tasks = max(pairs // PAIRS_PER_TASK, shuffle_width(left.sparkSession))
+    tile = [*keys, "m_block", "n_block"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         block = f"pmod(xxhash64(salt), ceil({own} / {block_rows})) AS {own}_block"
         partners = f"explode(sequence(0, ceil({other} / {block_rows}) - 1)) AS {other}_block"
-        tiles = lookup(side, grids, "key").selectExpr("*", block, partners).drop("salt", "m", "n")
-        return tiles.repartition(tasks, "key", "m_block", "n_block")
+        sized = lookup(side.select("*", hashed), grids, "_hash", "left").fillna(1, ["m", "n"])
+        tiles = sized.where(f"{other} > 0").selectExpr("*", block, partners)
+        return tiles.drop("salt", "_hash", "m", "n").repartition(tasks, *tile)
 
-    joined = tiled(left, "m", "n").join(tiled(right, "n", "m"), ["key", "m_block", "n_block"])
-    return joined.drop("m_block", "n_block")
+    return tiled(left, "m", "n").join(tiled(right, "n", "m"), tile).drop("m_block", "n_block")
 
 
 def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:

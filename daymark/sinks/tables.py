@@ -1,6 +1,7 @@
 """Parquet tables that are replaced, appended to or updated by key, one atomic load at a time."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,6 +81,14 @@ class CommittedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A part that is written but not committed yet, and its ``rows`` as read from there."""
+
+    part: str
+    rows: DataFrame
+
+
 class AppendTable(CommittedTable):
     """A table that only grows, with a bookmark that moves in the same step as the rows."""
 
@@ -88,9 +97,17 @@ class AppendTable(CommittedTable):
         """How far the source had been read at the last load, or None."""
         return self._log.state.get("bookmark")
 
-    def append(self, rows: DataFrame | None, bookmark: Any = None) -> None:
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` ahead of their ``append``, to work on them without a second copy."""
+        part = self._write(rows.to(self.schema))
+        return Draft(part, self._scan([part], self.schema))
+
+    def append(self, rows: DataFrame | Draft | None, bookmark: Any = None) -> None:
         """Add ``rows``, if any, and store the ``bookmark``: both or neither."""
-        added = [] if rows is None else [self._write(rows.to(self.schema))]
+        if isinstance(rows, Draft):
+            added = [rows.part]
+        else:
+            added = [] if rows is None else [self._write(rows.to(self.schema))]
         self._commit(self.parts + added, bookmark=bookmark)
 
     def compact(self, order: Sequence[str], max_parts: int = 64) -> None:

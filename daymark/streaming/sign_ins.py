@@ -23,6 +23,11 @@ _EVENT_SCHEMA = (
 _LEDGER_SCHEMA = "device_type int, day date, contacts bigint"
 _PAIR_SCHEMA = "id bigint, uuid string, reg_platform string, device_type int, delay_seconds bigint"
 
+# Up to this many sign-ups of one account are each compared with all of its sign-ins.
+_FEW_SIGN_UPS = 8
+# Picking out a batch's accounts can take a shuffle, which only pays off in a much larger store.
+_STORED_PER_NEW_EVENT = 4
+
 
 class PlatformUsersStream(StreamJob):
     """The users per platform.
@@ -79,12 +84,13 @@ class ActivationStream(StreamJob):
         seen, pairs = AppendTable(self.spark, f"{self.folder}/events", _EVENT_SCHEMA), self._pairs()
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            batch = stage(batch.withColumn("salt", F.monotonically_increasing_id()), "events")
             # Each table notes the batch together with its rows, so a replay adds nothing twice.
-            if pairs.bookmark != batch_id:
-                pairs.append(_new_pairs(batch, seen.read(), max_delay_seconds), batch_id)
             if seen.bookmark != batch_id:
-                seen.append(batch.sortWithinPartitions("slot"), batch_id)
+                in_order = batch.sortWithinPartitions("slot", "uuid")
+                new = seen.draft(in_order.withColumn("salt", F.monotonically_increasing_id()))
+                if pairs.bookmark != batch_id:
+                    pairs.append(_new_pairs(new.rows, seen.read(), max_delay_seconds), batch_id)
+                seen.append(new, batch_id)
             seen.compact(order=["slot", "uuid", "at"])
             pairs.compact(order=["id"])
 
@@ -114,33 +120,51 @@ def _events(sign_ups: DataFrame, sign_ins: DataFrame, slot_seconds: int) -> Data
     )
 
 
-def _new_pairs(batch: DataFrame, seen: DataFrame, max_delay_seconds: int) -> DataFrame:
-    """The pairs of which at least one side is in the batch, which must lie in files."""
+def _stored_near(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Stored events among which are all that can pair with one of the batch."""
     # Valid times span fewer than 25,000 slots, which bounds this list.
-    slots = batch.agg(F.collect_set("slot")).first()[0]
+    slots, new_events = batch.agg(F.collect_set("slot"), F.count("*")).first()
     near = seen.where(F.col("slot").isin({slot + step for slot in slots for step in (-1, 0, 1)}))
-    near = lookup(near, batch.select("uuid").distinct(), "uuid", "semi")
+    if near.count() <= _STORED_PER_NEW_EVENT * new_events:
+        return near
+    return stage(lookup(near, batch.select("uuid").distinct(), "uuid", "semi"), "near_events")
+
+
+def _with_crowding(events: DataFrame) -> DataFrame:
+    """Mark all events of the accounts with many sign-ups, and of any that share their hash."""
+    hashed = events.withColumn("account", F.hash("uuid"))
+    counts = hashed.where("is_sign_up").groupBy("account").count()
+    crowded = counts.where(f"count > {_FEW_SIGN_UPS}").selectExpr("account", "true AS is_crowded")
+    marked = lookup(hashed, stage(crowded, "crowded_accounts"), "account", "left")
+    return marked.fillna(False, ["is_crowded"]).drop("account")
+
+
+def _new_pairs(batch: DataFrame, seen: DataFrame, max_delay_seconds: int) -> DataFrame:
+    """The pairs of which at least one side is in the batch, which must lie in files."""
+    near = _stored_near(batch, seen)
     new, old = batch.selectExpr("*", "true AS is_new"), near.selectExpr("*", "false AS is_new")
-    events = new.unionByName(old)
+    events = _with_crowding(new.unionByName(old))
 
-    # A sign-up meets the sign-ins of its own and the next slot: all if it is new, else new ones.
-    key = "struct(uuid, slot, meets_all) AS key"
+    # An ordinary account's events meet under one key, so that none is copied. In a crowded account,
+    # a sign-up meets the sign-ins of its own and the next slot: all if it is new, else new ones.
+    keys = ["uuid", "slot", "meets_all"]
     accounts = (
         events.where("is_sign_up")
-        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-        .withColumnRenamed("is_new", "meets_all")
-        .selectExpr(key, "salt", "id", "reg_platform", "at")
+        .withColumn("slot", F.expr("explode(if(is_crowded, array(slot, slot + 1), array(0L)))"))
+        .withColumn("meets_all", F.expr("is_new OR NOT is_crowded"))
+        .selectExpr(*keys, "salt", "is_new", "id", "reg_platform", "at")
     )
+    met_by = "explode(if(is_new AND is_crowded, array(true, false), array(true)))"
     links = (
         events.where("NOT is_sign_up")
-        .withColumn("meets_all", F.expr("explode(if(is_new, array(true, false), array(true)))"))
-        .selectExpr(key, "salt", "device_type", "at AS linked_at")
+        .withColumn("slot", F.expr("if(is_crowded, slot, 0)"))
+        .withColumn("meets_all", F.expr(met_by))
+        .selectExpr(*keys, "salt", "is_new AS is_new_link", "device_type", "at AS linked_at")
     )
     return (
-        join_in_tiles(accounts, links)
-        .selectExpr(
-            "id", "key.uuid", "reg_platform", "device_type", "linked_at - at AS delay_seconds"
-        )
+        join_in_tiles(accounts, links, keys=keys)
+        .where("is_new OR is_new_link")
+        .selectExpr("id", "uuid", "reg_platform", "device_type", "linked_at - at AS delay_seconds")
         .where(F.col("delay_seconds").between(0, max_delay_seconds))
     )
 

@@ -142,6 +142,13 @@ def test_the_pairs_of_a_hot_key_come_from_several_tasks(spark):
     assert max(pairs) <= 3_000_000
 
 
+def test_tiles_give_the_plain_join_for_null_lone_and_differently_typed_keys(spark):
+    left = spark.range(200).selectExpr("nullif(int(sqrt(id)), 3) AS key", "id AS salt", "id AS a")
+    right = spark.range(99).selectExpr("nullif(ceil(sqrt(id)), 5) AS key", "id AS salt", "id AS b")
+    tiled, plain = join_in_tiles(left, right, block_rows=4), left.join(right, "key")
+    assert sorted(tiled.select("a", "b").collect()) == sorted(plain.select("a", "b").collect())
+
+
 def test_a_small_load_never_shuffles_a_stored_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
     for value in range(3):

@@ -4,13 +4,16 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from daymark.plans.watch import watch, watch_platform_users, watch_snapshots
+from daymark.session import settings
 from daymark.sinks.tables import AppendTable
 from daymark.sources.tables import DEVICES, SCHEMAS, SNAPSHOTS, USERS
 from daymark.streaming.job import STATE_STORE, arriving_files
 from daymark.streaming.registrations import FirstRegistrationStream
 from daymark.streaming.snapshots import DailyDownloadsStream
+from tests.spark_tools import plan_of
 from tests.tables import (
     DAY,
     TODAY,
@@ -144,6 +147,48 @@ def test_activations_are_completed_after_a_stop_between_their_tables(landing, mo
     assert landing.catch_up("signup-activation") == [(1, "a", "BSNL", 1, 0), (1, "a", "BSNL", 2, 5)]
 
 
+def test_activations_write_an_event_once_and_shuffle_it_once_a_batch(spark, landing, monkeypatch):
+    write, written, plans = DataFrameWriter.parquet, [], []
+    append = AppendTable.append
+
+    def note_the_rows(writer, folder, **options):
+        write(writer, folder, **options)
+        written.append(spark.read.parquet(folder).count())
+
+    def note_the_plan(table, rows, bookmark):
+        if table.folder.endswith("table"):
+            plans.append(plan_of(rows))
+        append(table, rows, bookmark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_the_rows)
+    monkeypatch.setattr(AppendTable, "append", note_the_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        for half in (0, 1):
+            landing.land(USERS, *(user(n, f"u{n}") for n in range(half, 4000, 2)))
+            landing.land(DEVICES, *(sign_in(f"u{n}") for n in range(1 - half, 4000, 2)))
+            found = landing.catch_up("signup-activation")
+    assert found == [(n, f"u{n}", "BSNL", 1, 0) for n in range(4000)]
+    shuffles = [plan.count("Exchange hashpartitioning") for plan in plans]
+    assert (sum(written), shuffles) == (8000 + 4000, [2, 2])
+
+
+def test_activations_of_crowded_and_ordinary_accounts_over_large_and_small_batches(landing):
+    uuids = ["crowded"] * 60 + ["guest"] * 2 + [f"u{n % 9}" for n in range(27)]
+    users = [user(n, uuid, created_at=TODAY + n % 7 * DAY // 2) for n, uuid in enumerate(uuids)]
+    uuids = ["crowded"] * 300 + ["guest", "unknown"] * 1100 + [f"u{n % 11}" for n in range(99)]
+    links = [sign_in(uuid, linked_at=TODAY + n % 13 * DAY // 4) for n, uuid in enumerate(uuids)]
+    for lots in (range(10, 19), range(1, 10), [0]):
+        landing.land(USERS, *(row for lot in lots for row in users[lot::19]))
+        landing.land(DEVICES, *(row for lot in lots for row in links[lot::19]))
+        found = landing.catch_up("signup-activation")
+    assert found == sorted(
+        (number, uuid, channel, device_type, linked_at - created_at)
+        for number, uuid, channel, created_at, *_ in users
+        for user_id, device_type, _, linked_at in links
+        if user_id == uuid and 0 <= linked_at - created_at <= DAY
+    )
+
+
 def test_platform_users_are_distinct_across_batches(spark, landing):
     def catch_up():
         return sorted_rows(watch_platform_users(spark, landing.data_dir, MARCH_10, landing.output))
