@@ -1,9 +1,11 @@
 """Looking at plans."""
 
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from daymark.session import settings
 
@@ -18,6 +20,19 @@ def steps_of(result: DataFrame) -> str:
     return _explained(result, "formatted").partition("\n\n")[2]
 
 
+@contextmanager
+def plans_of_writes() -> Iterator[dict[str, str]]:
+    """The plan behind each Parquet folder that a block writes, by that folder."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def note_the_plan(writer, folder, **options):
+        plans[folder] = plan_of(writer._df)
+        write(writer, folder, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_the_plan):
+        yield plans
+
+
 def _explained(result: DataFrame, mode: str) -> str:
     unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
     with settings(result.sparkSession, unabridged), redirect_stdout(StringIO()) as printed:

@@ -9,16 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from daymark.audience.pairing import read_audience
 from daymark.plans.storage import stored_table
 from daymark.reports.backfill import downloads_backfill, registered_until_backfill
 from daymark.reports.daily import (
+    build_edition,
+    build_report,
     daily_report,
     report_current_edition,
     report_display_cells,
     report_publish_edition,
     report_section_table,
 )
-from daymark.reports.downloads import report_downloads
+from daymark.reports.downloads import read_counters, report_downloads
 from daymark.reports.platform_users import report_platform_users
 from daymark.reports.publication import Publication
 from daymark.reports.registered import (
@@ -28,12 +31,15 @@ from daymark.reports.registered import (
     report_registered_until,
 )
 from daymark.reports.scope import ReportScope
-from daymark.sources.tables import SchemaError
+from daymark.reports.stored import WEEKLY_DOWNLOADS
+from daymark.sources.tables import SNAPSHOTS, SchemaError
 from tests.tables import (
     DAY,
     TODAY,
     YESTERDAY,
     counter,
+    failing,
+    frame,
     rows_of,
     sign_in,
     sorted_rows,
@@ -218,6 +224,17 @@ def test_readers_keep_an_edition_until_the_next_is_whole(spark, tmp_path, monkey
     assert published_page(spark, f"{target}/{today}").tables[2][1][:3] == ["A", "0", "7"]
 
 
+def test_a_later_edition_is_the_full_report_without_reading_the_accounts_again(spark, data_dir):
+    today, scope = date(2024, 3, 10), ReportScope(stored_sections=[WEEKLY_DOWNLOADS])
+    (users, devices), morning = read_audience(spark, data_dir), read_counters(spark, data_dir)
+    ingested = [counter(1, '{"LG":999999999,"New":7}', "2024-03-10 22:00")] * 2
+    evening = morning.unionByName(frame(spark, SNAPSHOTS, [*ingested, counter(2, None)]))
+    first = build_edition(users, devices, morning, today, scope=scope)
+    second = build_edition(failing(users), failing(devices), evening, today, first, scope)
+    assert rows_of(second) == rows_of(build_report(users, devices, evening, today, scope))
+    assert rows_of(second) != rows_of(first)
+
+
 # Deliberately damaged counters, made up for the test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
