@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.operators.tally import Tally
 from daymark.session import shuffle_width
 from daymark.sinks.results import stage
 
@@ -43,9 +44,9 @@ def join_in_tiles(
     both = left.selectExpr(*keys, "1 AS m", "0 AS n").union(right.selectExpr(*keys, "0", "1"))
     hashed = F.hash(*(F.col(key).cast(both.schema[key].dataType) for key in keys)).alias("_hash")
     sizes = both.groupBy(hashed).agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
-    grids = stage(sizes.where(f"greatest(m, n, m * n) > {block_rows}"), "grids")
-    pairs = grids.agg(F.expr("coalesce(sum(m * n), 0)")).first()[0]
-    tasks = max(pairs // PAIRS_PER_TASK, shuffle_width(left.sparkSession))
+    hot, tally = sizes.where(f"greatest(m, n, m * n) > {block_rows}"), Tally()
+    grids = stage(tally.watch(hot, F.expr("coalesce(sum(m * n), 0) AS pairs")), "grids")
+    tasks = max(tally.result()["pairs"] // PAIRS_PER_TASK, shuffle_width(left.sparkSession))
     tile = [*keys, "m_block", "n_block"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 class Tally:
     """Aggregates over the rows that flow through one point of a job.
 
-    A task that is run again may be counted again, so use the figures for logs and for telling
-    none from some, not as results.
+    A task that is run again may be counted again, so use counts and sums for logs, for sizing work
+    and for telling none from some, not as results. A set of values is exact.
     """
 
     def __init__(self) -> None:

@@ -51,6 +51,10 @@ class CommittedTable:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._commit([self._write(rows.to(self.schema))])
 
+    def size_of(self, parts: Sequence[str]) -> int:
+        """How many bytes some parts take together. No file is opened."""
+        return sum(files.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
+
     def unused_folders(self) -> list[str]:
         """Superseded, staged and abandoned parts, which may be purged while the table is idle."""
         names = files.list_names(self.spark, self.folder)

@@ -12,8 +12,9 @@ from daymark.functions.contacts import contact, is_active
 from daymark.functions.days import SECONDS_PER_DAY, is_valid_time
 from daymark.operators.figures import with_growth
 from daymark.operators.joins import join_in_tiles, lookup
+from daymark.operators.tally import Tally
 from daymark.sinks.results import stage
-from daymark.sinks.tables import AppendTable, CommittedTable
+from daymark.sinks.tables import AppendTable, CommittedTable, Draft
 from daymark.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
@@ -86,10 +87,10 @@ class ActivationStream(StreamJob):
         def take_in(batch: DataFrame, batch_id: int) -> None:
             # Each table notes the batch together with its rows, so a replay adds nothing twice.
             if seen.bookmark != batch_id:
-                in_order = batch.sortWithinPartitions("slot", "uuid")
-                new = seen.draft(in_order.withColumn("salt", F.monotonically_increasing_id()))
+                new, slots, new_events = _draft_events(batch, seen)
                 if pairs.bookmark != batch_id:
-                    pairs.append(_new_pairs(new.rows, seen.read(), max_delay_seconds), batch_id)
+                    near = _stored_near(new, slots, new_events, seen)
+                    pairs.append(_new_pairs(new.rows, near, max_delay_seconds), batch_id)
                 seen.append(new, batch_id)
             seen.compact(order=["slot", "uuid", "at"])
             pairs.compact(order=["id"])
@@ -120,14 +121,26 @@ def _events(sign_ups: DataFrame, sign_ins: DataFrame, slot_seconds: int) -> Data
     )
 
 
-def _stored_near(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Stored events among which are all that can pair with one of the batch."""
-    # Valid times span fewer than 25,000 slots, which bounds this list.
-    slots, new_events = batch.agg(F.collect_set("slot"), F.count("*")).first()
-    near = seen.where(F.col("slot").isin({slot + step for slot in slots for step in (-1, 0, 1)}))
-    if near.count() <= _STORED_PER_NEW_EVENT * new_events:
+def _draft_events(batch: DataFrame, seen: AppendTable) -> tuple[Draft, list[int], int]:
+    """Write a batch, noting its slots and the number of its events on the way."""
+    tally = Tally()
+    # Valid times span fewer than 25,000 slots, which bounds this set. A retry cannot change it.
+    watched = tally.watch(batch, F.collect_set("slot").alias("slots"), F.count("*").alias("events"))
+    in_order = watched.sortWithinPartitions("slot", "uuid")
+    new = seen.draft(in_order.withColumn("salt", F.monotonically_increasing_id()))
+    noted = tally.result()
+    return new, noted["slots"], noted["events"]
+
+
+def _stored_near(new: Draft, slots: list[int], new_events: int, seen: AppendTable) -> DataFrame:
+    """Stored events among which are all that can pair with a new one."""
+    near_slots = {slot + step for slot in slots for step in (-1, 0, 1)}
+    near = seen.read().where(F.col("slot").isin(near_slots))
+    # If the file sizes show that even the whole store is small enough, there is no need to count.
+    is_small = seen.size_of(seen.parts) <= _STORED_PER_NEW_EVENT * seen.size_of([new.part])
+    if is_small or near.count() <= _STORED_PER_NEW_EVENT * new_events:
         return near
-    return stage(lookup(near, batch.select("uuid").distinct(), "uuid", "semi"), "near_events")
+    return stage(lookup(near, new.rows.select("uuid").distinct(), "uuid", "semi"), "near_events")
 
 
 def _with_crowding(events: DataFrame) -> DataFrame:
@@ -139,9 +152,8 @@ def _with_crowding(events: DataFrame) -> DataFrame:
     return marked.fillna(False, ["is_crowded"]).drop("account")
 
 
-def _new_pairs(batch: DataFrame, seen: DataFrame, max_delay_seconds: int) -> DataFrame:
+def _new_pairs(batch: DataFrame, near: DataFrame, max_delay_seconds: int) -> DataFrame:
     """The pairs of which at least one side is in the batch, which must lie in files."""
-    near = _stored_near(batch, seen)
     new, old = batch.selectExpr("*", "true AS is_new"), near.selectExpr("*", "false AS is_new")
     events = _with_crowding(new.unionByName(old))
 

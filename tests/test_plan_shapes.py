@@ -142,6 +142,12 @@ def test_the_pairs_of_a_hot_key_come_from_several_tasks(spark):
     assert max(pairs) <= 3_000_000
 
 
+def test_the_tasks_of_a_tiled_join_grow_with_its_pairs(spark):
+    side = spark.range(20_000).selectExpr("'hot' AS key", "id AS salt")
+    assert re.search(r"n_block#\w+, 40\)", plan_of(join_in_tiles(side, side)))
+    assert join_in_tiles(side.where("salt < 0"), side.where("salt < 0")).isEmpty()
+
+
 def test_tiles_give_the_plain_join_for_null_lone_and_differently_typed_keys(spark):
     left = spark.range(200).selectExpr("nullif(int(sqrt(id)), 3) AS key", "id AS salt", "id AS a")
     right = spark.range(99).selectExpr("nullif(ceil(sqrt(id)), 5) AS key", "id AS salt", "id AS b")

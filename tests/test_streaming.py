@@ -13,7 +13,7 @@ from daymark.sources.tables import DEVICES, SCHEMAS, SNAPSHOTS, USERS
 from daymark.streaming.job import STATE_STORE, arriving_files
 from daymark.streaming.registrations import FirstRegistrationStream
 from daymark.streaming.snapshots import DailyDownloadsStream
-from tests.spark_tools import plan_of
+from tests.spark_tools import plan_of, plans_of_writes
 from tests.tables import (
     DAY,
     TODAY,
@@ -172,6 +172,42 @@ def test_activations_write_an_event_once_and_shuffle_it_once_a_batch(spark, land
     assert (sum(written), shuffles) == (8000 + 4000, [2, 2])
 
 
+def test_activations_take_no_pass_just_to_size_a_batch(spark, landing, monkeypatch):
+    def refuse(rows):
+        raise AssertionError(f"a pass that writes nothing:\n{plan_of(rows)}")
+
+    for number in range(3):
+        landing.land(USERS, user(number, f"u{number}"))
+        landing.land(DEVICES, sign_in(f"u{2 - number}"))
+        with monkeypatch.context() as patch:
+            for action in ("count", "collect"):
+                patch.setattr(type(spark.range(0)), action, refuse)
+            found = watch(spark, landing.data_dir, "signup-activation", landing.output)
+    assert sorted_rows(found) == [(n, f"u{n}", "BSNL", 1, 0) for n in range(3)]
+
+
+def test_activations_go_on_past_empty_and_unusable_batches(landing):
+    landing.land(DEVICES)
+    assert landing.catch_up("signup-activation") == []
+    landing.land(USERS, *[user(1, "a", None)] * 2, user(2, None), user(3, "b", created_at=None))
+    assert landing.catch_up("signup-activation") == []
+    landing.land(DEVICES, sign_in(None), sign_in("a", linked_at=None), sign_in("a", linked_at=-1))
+    assert landing.catch_up("signup-activation") == []
+    landing.land(DEVICES, *[sign_in("a", None, linked_at=TODAY + DAY)] * 2, sign_in("b"))
+    assert landing.catch_up("signup-activation") == [(1, "a", None, None, DAY)] * 4
+
+
+def test_a_small_batch_is_matched_only_with_the_events_of_its_accounts(landing):
+    landing.land(USERS, *(user(n, f"u{n}") for n in range(10_000)))
+    landing.catch_up("signup-activation")
+    landing.land(DEVICES, sign_in("u7"))
+    with plans_of_writes() as plans:
+        assert landing.catch_up("signup-activation") == [(7, "u7", "BSNL", 1, 0)]
+    (matching,) = (plan for folder, plan in plans.items() if "/table/" in folder)
+    assert "near_events" in matching
+    assert "events/part_1_" not in matching
+
+
 def test_activations_of_crowded_and_ordinary_accounts_over_large_and_small_batches(landing):
     uuids = ["crowded"] * 60 + ["guest"] * 2 + [f"u{n % 9}" for n in range(27)]
     users = [user(n, uuid, created_at=TODAY + n % 7 * DAY // 2) for n, uuid in enumerate(uuids)]
