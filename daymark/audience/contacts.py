stream_platform_users: stop copying tables only to read them back

Symptom: Each start copied all active accounts, and each batch saved its platforms and its changes to scratch tables, read them back and wrote the changes a second time into the register.
Evidence: At 10 times sf0.1 these copies, with that of the first load's contacts, made up 179 of 305 MB written and 4.6 of 14.1 million rows read.
Fix: A catch-up reads the accounts in place; only a stream that keeps running copies them. Platforms go straight into the join, a first load skips the match with the empty register, and changes are written once, as the register's next part, which the ledger reads before it is committed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 583 s, shuffle 3.59 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2664 -> 1780 s, shuffle 21.61 -> 20.98 GB, spill 0.00 -> 0.00 GB, read 26.49 -> 15.08 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 659 -> 521 s, shuffle 3.28 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,7 +12,7 @@ from daymark.functions.days import epoch_day
 from daymark.functions.platforms import platform_name
 from daymark.operators.joins import lookup
 from daymark.sinks.results import stage
-from daymark.sinks.tables import KeyedTable
+from daymark.sinks.tables import Draft, KeyedTable
 from daymark.sources.tables import DEVICES, USERS, read_table
 
 
@@ -65,9 +65,15 @@ class ContactRegister:
         """
         keys = self._table.keys
         by_contact = per_platform(paired, self._types).groupBy(*keys)
-        seen = stage(by_contact.agg(F.min(epoch_day("created_at")).alias("day")), "first_seen")
+        seen = by_contact.agg(F.min(epoch_day("created_at")).alias("day"))
+        if self._table.parts:
+            seen = stage(seen, "first_seen")
+            known = self._table.read_matching(seen, keys)
+        else:
+            # The first load matches nothing, so Spark can drop the join and needs it only once.
+            known = self.read().limit(0)
         return (
-            seen.join(self._table.read_matching(seen, keys), keys, "left")
+            seen.join(known, keys, "left")
             .selectExpr(
                 *keys,
                 "first_load IS NOT NULL AS is_known",
@@ -78,7 +84,11 @@ class ContactRegister:
             .where("NOT is_known OR NOT first_day <=> old_day")
         )
 
-    def apply(self, changes: DataFrame) -> None:
+    def draft(self, changes: DataFrame) -> Draft:
+        """Write ``changes`` to where they will stay, so they can be read before ``apply``."""
+        return self._table.draft(changes)
+
+    def apply(self, changes: DataFrame | Draft) -> None:
         """Store the rows of ``changes``."""
         self._table.upsert(changes)
 

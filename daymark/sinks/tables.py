@@ -148,10 +148,19 @@ class KeyedTable(CommittedTable):
         """As for any table, but by its own ``keys``. Parts are narrowed before they are merged."""
         return self._current(lambda rows: rows.join(load.select(*keys), list(keys), "semi"))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` ahead of the next ``upsert``, to work on them without a second copy.
+
+        Further columns stay in the draft's rows, but never show in the table.
+        """
+        further = (field for field in rows.schema if field.name not in self.schema.names)
+        schema = StructType([*self.schema, *further])
+        part = self._write_changes(rows.to(schema))
+        return Draft(part, self._scan([part], schema))
+
+    def upsert(self, rows: DataFrame | Draft) -> None:
         """Insert the rows with new keys and let the others replace the stored ones."""
-        version = F.lit(self._log.version + 1).cast("long")
-        part = self._write(rows.to(self.schema).withColumn("_version", version))
+        part = rows.part if isinstance(rows, Draft) else self._write_changes(rows.to(self.schema))
         self._commit([*self.parts, part], keys=self.keys)
         if len(self.parts) > self.max_parts:
             settled, recent = self._settled_and_recent()
@@ -182,6 +191,9 @@ class KeyedTable(CommittedTable):
             .selectExpr(*self.keys, *(f"{value} AS {name}" for name, value in merged.items()))
         )
 
+    def _write_changes(self, rows: DataFrame) -> str:
+        return self._write(rows.withColumn("_version", F.lit(self._log.version + 1).cast("long")))
+
     def _current(self, narrow: Narrowing) -> DataFrame:
         base, later = narrow(self._scan(self.parts[:1], self.schema)), self.parts[1:]
         if not later:

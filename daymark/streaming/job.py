@@ -54,6 +54,11 @@ class StreamJob:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._state_partitions = state_partitions
 
+    @property
+    def keeps_running(self) -> bool:
+        """Whether a started job waits for more files once it has caught up."""
+        return "processingTime" in self._trigger
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**self._trigger).start()

@@ -40,18 +40,22 @@ class PlatformUsersStream(StreamJob):
     """
 
     def start(self, sign_ins: DataFrame, users: DataFrame, as_of: date) -> StreamingQuery:
-        """Start pairing a stream of sign-ins with the accounts as they are now."""
+        """Start pairing a stream of sign-ins with the accounts as they are now.
+
+        A job that keeps running takes a copy of them. One that only catches up reads them in place,
+        as a batch job would, so they must stay as they are until it ends.
+        """
         register, figures = ContactRegister(self.spark, f"{self.folder}/contacts"), self._figures()
         ledger = AppendTable(self.spark, f"{self.folder}/ledger", _LEDGER_SCHEMA)
         active = users.where(is_active()).select("uuid", contact().alias("contact"), "created_at")
-        accounts = stage(active, "active_accounts")
+        accounts = stage(active, "active_accounts") if self.keeps_running else active
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            paired = lookup(accounts, stage(account_platforms(batch), "platforms"), "uuid")
-            changes = stage(register.changes(paired, load_no=batch_id + 1), "changes")
+            paired = lookup(accounts, account_platforms(batch), "uuid")
+            changes = register.draft(register.changes(paired, load_no=batch_id + 1))
             # The ledger goes first: once the register has the rows, a replay finds no changes.
             if ledger.bookmark != batch_id:
-                ledger.append(_ledger_entries(changes), batch_id)
+                ledger.append(_ledger_entries(changes.rows), batch_id)
             register.apply(changes)
             ledger.compact(order=["device_type", "day"])
             figures.replace(_figures_of(ledger.read(), as_of))

@@ -1,17 +1,20 @@
 """The streaming jobs, with files that come out of order and a last batch that is replayed."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from daymark.audience.contacts import ContactRegister
 from daymark.plans.watch import watch, watch_platform_users, watch_snapshots
 from daymark.session import settings
 from daymark.sinks.tables import AppendTable
-from daymark.sources.tables import DEVICES, SCHEMAS, SNAPSHOTS, USERS
+from daymark.sources.tables import DEVICES, SCHEMAS, SNAPSHOTS, USERS, read_table
 from daymark.streaming.job import STATE_STORE, arriving_files
 from daymark.streaming.registrations import FirstRegistrationStream
+from daymark.streaming.sign_ins import PlatformUsersStream
 from daymark.streaming.snapshots import DailyDownloadsStream
 from tests.spark_tools import plan_of, plans_of_writes
 from tests.tables import (
@@ -48,6 +51,9 @@ class Landing:
     def catch_up(self, stream):
         return sorted_rows(watch(self.spark, self.data_dir, stream, self.output))
 
+    def catch_up_platform_users(self):
+        return sorted_rows(watch_platform_users(self.spark, self.data_dir, MARCH_10, self.output))
+
     def forget_last_commit(self):
         """Leave the checkpoint as if the job had stopped right after writing its last batch."""
         (commits,) = self.root.glob("**/checkpoint/commits")
@@ -238,6 +244,60 @@ def test_platform_users_are_distinct_across_batches(spark, landing):
     assert catch_up() == [(1, 1, 2, 1, 100.0)]
 
 
+def test_platform_users_copy_nothing_that_is_read_once(spark, landing):
+    def written(plans):
+        return [re.search(r"first_seen|\w+(?=/part_)|\w+$", folder)[0] for folder in plans]
+
+    landing.land(USERS, *(user(n, f"u{n}", mobile=str(n)) for n in range(10_000)))
+    landing.land(DEVICES, *(sign_in(f"u{n}") for n in range(10_000)))
+    with plans_of_writes() as plans:
+        landing.catch_up_platform_users()
+    assert written(plans) == ["contacts", "ledger", "table"]
+    landing.land(DEVICES, sign_in("u7"), sign_in("u7", 2))
+    only_the_batch_fits = {"spark.sql.autoBroadcastJoinThreshold": "10k"}
+    with settings(spark, only_the_batch_fits), plans_of_writes() as plans:
+        figures = landing.catch_up_platform_users()
+    assert figures == [(1, 0, 10_000, 10_000, None), (2, 0, 1, 1, None)]
+    assert written(plans) == ["first_seen", "contacts", "ledger", "table"]
+    with_accounts, with_register, *_ = plans.values()
+    assert re.search("BroadcastHashJoin.*Inner, BuildRight", with_accounts)
+    assert re.search("BroadcastHashJoin.*LeftSemi", with_register)
+
+
+def test_platform_users_survive_odd_rows_and_a_stop_before_the_register(landing, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    earlier, undated = user(1, "a", created_at=YESTERDAY), user(2, "b", created_at=None)
+    landing.land(USERS, earlier, earlier, undated, user(3, None), user(4, "c", status=None))
+    landing.land(DEVICES)
+    assert landing.catch_up_platform_users() == []
+    unpaired = sign_in(None, 2), sign_in("c", 3), sign_in("a", None)
+    landing.land(DEVICES, sign_in("b"), sign_in("b"), *unpaired)
+    assert landing.catch_up_platform_users() == [(1, 0, 1, 1, None)]
+    landing.land(DEVICES, sign_in("a"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ContactRegister, "apply", stop)
+        landing.catch_up_platform_users()
+    assert landing.catch_up_platform_users() == [(1, 1, 1, 0, 0.0)]
+    register = ContactRegister(landing.spark, f"{landing.output}/contacts")
+    assert sorted_rows(register.read()) == [(1, "_", MARCH_9, 2)]
+
+
+def test_platform_users_keep_running_while_the_accounts_are_replaced(spark, landing):
+    landing.land(USERS, user(1, "a"))
+    job = PlatformUsersStream(spark, landing.output, "50 milliseconds")
+    sign_ins = arriving_files(spark, str(landing.folder(DEVICES)), DEVICES)
+    query = job.start(sign_ins, read_table(spark, landing.data_dir, USERS), MARCH_10)
+    try:
+        write_file(landing.folder(USERS) / "0.parquet", USERS, [])
+        landing.land(DEVICES, sign_in("a"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted_rows(job.read()) == [(1, 0, 1, 1, None)]
+
+
 def test_snapshot_rows_are_stored_once(spark, landing, location):
     def catch_up():
         return sorted_rows(watch_snapshots(spark, landing.data_dir, location))
